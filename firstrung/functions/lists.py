@@ -8,6 +8,7 @@ _ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"))
 _NULL_ELEMENT = "None"
 _SEPARATOR = ", "
 _ELEMENT = rf"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|{_NULL_ELEMENT}"""
+_ESCAPE_OR_PLAIN_RUN = r"(?s)\\U\p{XDigit}{8}|\\.|[^\\]+"
 
 
 def element_set(elements: Column | str) -> Column:
@@ -37,16 +38,27 @@ def to_list_text(elements: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(elements, _quoted), _SEPARATOR), F.lit("]"))
 
 
-def from_list_text(text: Column | str) -> Column:
-    """Read bracketed text back into the list it was written from, elements intact."""
+def _json_piece(piece: Column) -> Column:
+    r"""Rewrite the two escapes that JSON lacks, \x with two digits and \U with eight, as \u."""
+    beyond_bmp = F.conv(F.substring(piece, 3, 8), 16, 10).cast("long") - 0x10000
+    surrogates = (F.shiftright(beyond_bmp, 10) + 0xD800, beyond_bmp % 0x400 + 0xDC00)
+    return (
+        F.when(piece.startswith(r"\x"), F.overlay(piece, F.lit(r"\u00"), 1, 2))
+        .when(piece.startswith(r"\U"), F.format_string(r"\u%04x\u%04x", *surrogates))
+        .otherwise(piece)
+    )
 
-    def as_json(element: Column) -> Column:
-        unicode_escapes = F.regexp_replace(element, r"(?<!\\)((?:\\\\)*+)\\x", r"$1\\u00")
-        return F.when(element == _NULL_ELEMENT, "null").otherwise(unicode_escapes)
 
-    elements = F.transform(F.regexp_extract_all(text, F.lit(_ELEMENT), 0), as_json)
+def _json_element(element: Column) -> Column:
+    pieces = F.transform(F.regexp_extract_all(element, F.lit(_ESCAPE_OR_PLAIN_RUN), 0), _json_piece)
+    return F.when(element == _NULL_ELEMENT, "null").otherwise(F.array_join(pieces, ""))
+
+
+def from_list_text(text: Column | str) -> Column:
+    """Read bracketed text back into the list it was written from, elements intact."""
+    elements = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_ELEMENT), 0), _json_element), ",")
     lenient = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
-    return F.from_json(F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]")), "array<string>", lenient)
+    return F.from_json(F.concat(F.lit("["), elements, F.lit("]")), "array<string>", lenient)
 
 
 def split_list_text(text: Column | str) -> Column:

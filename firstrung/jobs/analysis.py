@@ -116,6 +116,7 @@ def _layer_tables(workspace: Workspace) -> dict[str, SavedTable]:
 
 def _register(workspace: Workspace, tables: dict[str, SavedTable]) -> None:
     for namespace in NAMESPACES:
-        catalog.create_namespace(workspace.spark, namespace, f"{workspace.root}/layers/{namespace}")
+        # Dropping a namespace deletes its folder, so the tables are kept out of it.
+        catalog.create_namespace(workspace.spark, namespace, f"{workspace.root}/namespaces/{namespace}")
     for name, table in tables.items():
         catalog.register_table(workspace.spark, name, table)

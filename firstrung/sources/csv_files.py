@@ -55,9 +55,9 @@ class CsvLayout:
         as_text = schemas.record(**dict.fromkeys(self.header, schemas.TEXT))
         # Spark turns quoted empty text into null too unless null is spelled some other way.
         null_spelling = uuid.uuid4().hex if self.keeps_empty_text else ""
-        records = spark.read.csv(
-            path, as_text, multiLine=True, enforceSchema=False, nullValue=null_spelling, **_DIALECT
-        )
+        # Left unset, this option is the character 0, which the reader then drops from quoted text.
+        reader = spark.read.option("charToEscapeQuoteEscaping", '"')
+        records = reader.csv(path, as_text, multiLine=True, enforceSchema=False, nullValue=null_spelling, **_DIALECT)
         return records.select(*self.typed([records[name] for name in self.header]))
 
     def typed(self, fields: list[Column]) -> list[Column]:

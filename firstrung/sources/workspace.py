@@ -1,6 +1,7 @@
 """The folder layout of everything that the jobs save."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +31,11 @@ class Workspace:
         self.damaged_records = self.table("damaged_records", key=["file_name"])
         self.clean = self.table("clean", schemas.CLEAN, key=["uuid"])
 
+    @cached_property
+    def live(self) -> "Workspace":
+        """Where the streams write, so that no table has both a stream and a batch run as writers."""
+        return Workspace(self.spark, f"{self.root}/live")
+
     def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> SavedTable:
         """The saved table in the sub-folder ``name``."""
         return SavedTable(self.spark, f"{self.root}/{name}", schema, key)

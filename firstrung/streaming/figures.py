@@ -54,7 +54,7 @@ def live_daily_activity(
         .select(*keys, F.posexplode(F.array(*counted.values())).alias("count_no", "thing"))
         .dropna(subset=["scrape_day", "thing"])
     )
-    table = workspace.table("live/daily_activity", DAILY_ACTIVITY)
+    table = workspace.live.table("daily_activity", DAILY_ACTIVITY)
 
     def apply(new_things: DataFrame, number: int) -> None:
         counts = (F.count_if(F.col("count_no") == place).alias(name) for place, name in enumerate(counted))
@@ -66,8 +66,8 @@ def live_daily_activity(
 def live_fetch_health(responses: DataFrame, workspace: Workspace, days: int = HEALTH_WINDOW_DAYS) -> LiveTable:
     """Distinct pages, rate limits and errors in the window of ``days`` days from each day."""
     pages = responses.select("batch_id", "page", "status", stamp_date(F.col("scraped_raw")).alias("day"))
-    totals = workspace.table("live/fetch_counts")
-    table = workspace.table("live/fetch_health", FETCH_HEALTH)
+    totals = workspace.live.table("fetch_counts")
+    table = workspace.live.table("fetch_health", FETCH_HEALTH)
 
     def pages_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -96,9 +96,9 @@ def live_monthly_report(
     counts behind them can. A delivery adds what its postings now contribute and takes back what
     their earlier versions did.
     """
-    contributions = workspace.table("live/report_rows", key=["uuid"])
-    pay_counts, skill_counts = workspace.table("live/report_pay"), workspace.table("live/report_skills")
-    report = workspace.table("live/monthly_report", schemas.MONTHLY_REPORT)
+    contributions = workspace.live.table("report_rows", key=["uuid"])
+    pay_counts, skill_counts = workspace.live.table("report_pay"), workspace.live.table("report_skills")
+    report = workspace.live.table("monthly_report", schemas.MONTHLY_REPORT)
 
     def reported_rows(postings: DataFrame) -> DataFrame:
         return clean_postings(postings, rules).select(*_REPORTED_COLUMNS)

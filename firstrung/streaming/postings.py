@@ -28,7 +28,7 @@ def live_master(responses: DataFrame, workspace: Workspace, max_pages: int = MAX
     logged as in the ingest run, and a batch that arrives late never overwrites a higher one.
     """
     schema = schemas.record(*schemas.MASTER, batch_id=schemas.LONG, page=schemas.INT, place=schemas.INT)
-    table = workspace.table("live/master", schema, key=["uuid"])
+    table = workspace.live.table("master", schema, key=["uuid"])
     arrival = F.struct(*pages.PAGE_ARRIVAL)
 
     def upsert(valid: DataFrame, number: int) -> None:
@@ -44,8 +44,8 @@ def live_master(responses: DataFrame, workspace: Workspace, max_pages: int = MAX
         side_by_side(
             workspace.spark,
             lambda: upsert(valid, number),
-            lambda: archive_batches(valid, workspace),
-            lambda: log_batches(batch_counts(decoded), workspace),
+            lambda: archive_batches(valid, workspace.live),
+            lambda: log_batches(batch_counts(decoded), workspace.live),
         )
 
     return LiveTable(table, responses, apply, prepare=lambda delivery: pages.decode_pages(delivery, max_pages))
@@ -59,7 +59,7 @@ def live_clean_table(
     Each delivery replaces the rows of the postings it touches, and withdraws those of postings
     that no longer qualify. It never reads the table.
     """
-    table = workspace.table("live/clean", schemas.CLEAN, key=["uuid"])
+    table = workspace.live.table("clean", schemas.CLEAN, key=["uuid"])
     table.write(clean_postings(master, rules), number=0)
 
     def apply(updates: DataFrame, number: int) -> None:
@@ -72,7 +72,7 @@ def live_newcomers(observations: DataFrame, master: DataFrame, workspace: Worksp
     """The postings that ``master`` has never held, each as its earliest valid observation shows it."""
     columns = ["uuid", "title", "category", "salary_minimum", "salary_maximum", "scraped_raw", *ARRIVAL]
     firsts = first_per_key(observations.where(is_valid()).select(*columns), ["uuid"], ARRIVAL).drop("seq")
-    table = workspace.table("live/newcomers", firsts.schema, key=["uuid"])
+    table = workspace.live.table("newcomers", firsts.schema, key=["uuid"])
 
     def apply(seen: DataFrame, number: int) -> None:
         table.replace(absent_from(seen, master, "uuid"), number=number)
@@ -98,7 +98,7 @@ def live_pay_changes(
         .where(F.col("lowest_midpoint") < F.col("highest_midpoint"))
         .withColumn("direction", F.when(latest > first, "raised").when(latest < first, "cut").otherwise("reverted"))
     )
-    table = workspace.table("live/pay_changes", moved.schema, key=["uuid"])
+    table = workspace.live.table("pay_changes", moved.schema, key=["uuid"])
     return LiveTable(table, moved, lambda changed, number: table.replace(changed, number=number))
 
 
@@ -114,12 +114,12 @@ def live_pay_alerts(
     The medians are saved at the first start, so a resumed stream judges by the same figures.
     """
     published = report.where(F.col("timeframe") == ALERT_TIMEFRAME)
-    medians = workspace.table("live/pay_alert_medians").write(
+    medians = workspace.live.table("pay_alert_medians").write(
         published.select("role", F.col("median_salary").alias("role_median")), number=0
     )
     offer = ["uuid", "role", "salary_midpoint"]
     offers = clean_postings(observations.where(is_valid()), rules).select(*offer)
-    table = workspace.table("live/pay_alerts", schemas.record(*offers.schema, role_median=schemas.INT), key=offer)
+    table = workspace.live.table("pay_alerts", schemas.record(*offers.schema, role_median=schemas.INT), key=offer)
 
     def apply(new_offers: DataFrame, number: int) -> None:
         rated = lookup(new_offers, medians.read(), ["role"])
