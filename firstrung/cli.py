@@ -47,7 +47,7 @@ OBSERVATION_STREAMS = {
 
 EXPORTS = {
     "master": lambda space: space.export("master", space.master.read(), MASTER_CSV),
-    "clean": cleaning.export_clean_table,
+    "clean": lambda space: cleaning.export_clean_table(space, best_paid_first=True),
     "report": lambda space: space.exports("timeframe_report").location(),
     "monthly-report": lambda space: analysis.export_monthly_report(
         analysis.layer_table(space, "gold.monthly_output").read(), space
@@ -90,12 +90,11 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _restore(args: argparse.Namespace) -> None:
-    """Replace the master with the one that a folder of batch CSV files adds up to."""
+    """Create the master from a folder of archived batch CSV files."""
     workspace = _workspace(args)
-    rebuilt = ingest.replay_files(read_batch_folder(workspace.spark, args.folder), workspace)
-    if rebuilt.isEmpty():
-        raise SystemExit(f"{args.folder} holds no valid records; the master is left as it is")
-    workspace.master.write(MASTER_CSV.with_lists(rebuilt).select(*schemas.MASTER.names))
+    if workspace.master.exists():
+        raise SystemExit(f"{args.root} has a master already, and old files would overwrite its newer rows")
+    ingest.restore_master(read_batch_folder(workspace.spark, args.folder), workspace)
 
 
 def _clean(args: argparse.Namespace) -> None:
@@ -156,7 +155,7 @@ def _spark() -> SparkSession:
 
 
 def _workspace(args: argparse.Namespace) -> Workspace:
-    return Workspace(_spark(), args.root)
+    return Workspace(_spark(), args.root, getattr(args, "buckets", None))
 
 
 def _responses(args: argparse.Namespace) -> DataFrame:
@@ -191,13 +190,14 @@ def _parser() -> argparse.ArgumentParser:
     landing = _option("--landing", required=True, help="the folder where input files land")
     file_format = _option("--format", choices=("parquet", "json"), default="parquet", help="their format")
     seed = _option("--seed", help="a master, as Parquet or .csv, to start from if the workspace has none")
+    buckets = _option("--buckets", type=int, help="store tables updated by uuid in this many hash buckets")
     stamp = _option("--stamp", type=checked_stamp, default=current_stamp(), help="the run's yyyy-MM-dd_HH-mm-ss")
     as_of = _option("--as-of", type=date.fromisoformat, default=date.today(), help="the reporting date")
     output = _option("--output", help="write the result to this new Parquet folder instead of showing it")
     commands = {
-        _refresh: [root, landing, file_format, seed, stamp, as_of],
-        _ingest: [root, landing, file_format, seed],
-        _restore: [root, _option("folder", help="the folder of batch_<stamp>.csv files")],
+        _refresh: [root, landing, file_format, seed, buckets, stamp, as_of],
+        _ingest: [root, landing, file_format, seed, buckets],
+        _restore: [root, buckets, _option("folder", help="the folder of batch_<stamp>.csv files")],
         _clean: [root, stamp],
         _analyse: [root, as_of, _option("--rows", help="clean rows, as Parquet or .csv, in place of the clean table")],
         _export: [root, _option("dataset", choices=EXPORTS)],
@@ -207,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
             root,
             landing,
             file_format,
+            buckets,
             _option("table", choices=[*RESPONSE_STREAMS, *OBSERVATION_STREAMS]),
             _option("--every", help='keep running and look for files at this interval, such as "5 minutes"'),
             _option("--files-per-delivery", type=int, help="the most files to take at once"),

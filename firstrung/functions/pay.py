@@ -16,4 +16,4 @@ def published_pay(amount: str) -> Column:
 
 def whole_number(text: Column) -> Column:
     """Text such as ``2500`` or ``2500.0`` as an integer, truncated toward zero; else null."""
-    return F.coalesce(text.try_cast("long"), text.try_cast("decimal(38,18)").try_cast("long"))
+    return text.try_cast("decimal(38,18)").try_cast("long")

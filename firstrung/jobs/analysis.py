@@ -1,7 +1,6 @@
 """The analysis run: the bronze, silver and gold tables, and the reports exported from them."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +17,16 @@ from firstrung.sources.workspace import Workspace
 
 NAMESPACES = ("bronze", "silver", "gold")
 
-# The names under which analysts query the layers.
-LAYER_TABLES = (
-    "bronze.clean_jobs",
-    "silver.role_skills",
-    "silver.top5_skills",
-    "silver.job_months",
-    "silver.timeframe_table",
-    "gold.combined_output",
-    "gold.monthly_output",
-)
+# The names under which analysts query the layers, each with the order of the rows in its files.
+LAYER_TABLES = {
+    "bronze.clean_jobs": {},
+    "silver.role_skills": {"role": F.asc, "freq": F.desc},
+    "silver.top5_skills": {"role": F.asc},
+    "silver.job_months": {},
+    "silver.timeframe_table": {"role": F.asc, "timeframe": F.asc},
+    "gold.combined_output": {"avg_salary": F.desc},
+    "gold.monthly_output": {"avg_salary": F.desc},
+}
 
 
 def analyse(rows: DataFrame, workspace: Workspace, as_of: date, min_postings: int = MIN_POSTINGS) -> DataFrame:
@@ -48,7 +47,8 @@ def build_layers(
     spark, tables = workspace.spark, _layer_tables(workspace)
 
     def save(name: str, layer: DataFrame) -> DataFrame:
-        return tables[name].write(layer).read()
+        order = [direction(column) for column, direction in LAYER_TABLES[name].items()]
+        return tables[name].write(layer.sortWithinPartitions(*order) if order else layer).read()
 
     others = [name for name in rows.columns if name != statistics.PAY]
     bronze = save("bronze.clean_jobs", rows.select(*others, F.col(statistics.PAY).cast("double")))
@@ -57,7 +57,7 @@ def build_layers(
         return save("silver.top5_skills", top_skills_text(save("silver.role_skills", skill_frequencies(bronze))))
 
     def save_statistics() -> tuple[DataFrame, DataFrame]:
-        spans = checkpoint(statistics.pay_spans(bronze))
+        spans = checkpoint(statistics.merged_spans(statistics.pay_spans(bronze)))
         by_timeframe = statistics.period_statistics(spans, periods.timeframes(as_of))
         return save("silver.timeframe_table", by_timeframe), statistics.monthly_statistics(spans)
 
@@ -81,13 +81,12 @@ def open_layers(workspace: Workspace) -> None:
 
 def layer_summary(spark: SparkSession) -> DataFrame:
     """The rows and distinct roles of each layer table, as SQL finds it under its name."""
-
-    def summary(name: str) -> DataFrame:
-        return spark.table(name).agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.count_distinct("role").alias("role_count")
-        )
-
-    return reduce(DataFrame.union, map(summary, LAYER_TABLES))
+    # A row without a role makes sure that an empty table is listed too.
+    rows = spark.tvf.explode(F.lit(list(LAYER_TABLES))).select("col", F.lit(None).cast("string"))
+    for name in LAYER_TABLES:
+        rows = rows.union(spark.table(name).select(F.lit(name), "role"))
+    tables = rows.toDF("table_name", "role").groupBy("table_name")
+    return tables.agg((F.count("*") - 1).alias("row_count"), F.count_distinct("role").alias("role_count"))
 
 
 def export_timeframe_report(report: DataFrame, workspace: Workspace) -> str:
@@ -119,4 +118,4 @@ def _register(workspace: Workspace, tables: dict[str, SavedTable]) -> None:
         # Dropping a namespace deletes its folder, so the tables are kept out of it.
         catalog.create_namespace(workspace.spark, namespace, f"{workspace.root}/namespaces/{namespace}")
     for name, table in tables.items():
-        catalog.register_table(workspace.spark, name, table)
+        catalog.register_table(workspace.spark, name, table.location(), table.read().schema)

@@ -27,9 +27,11 @@ def refresh_clean_table(
     return workspace.clean.write(clean_postings(master, rules)).read()
 
 
-def export_clean_table(workspace: Workspace) -> str:
-    """Publish the clean table as CSV, each file best paid first, and return the folder."""
-    rows = workspace.clean.read().sortWithinPartitions(F.desc("salary_midpoint"), "uuid")
+def export_clean_table(workspace: Workspace, best_paid_first: bool = False) -> str:
+    """Publish the clean table as CSV and return the folder. Putting it in order costs a shuffle."""
+    rows = workspace.clean.read()
+    if best_paid_first:
+        rows = rows.orderBy(F.desc("salary_midpoint"), "uuid")
     return workspace.export("clean", rows, CLEAN_CSV)
 
 

@@ -10,6 +10,7 @@ from firstrung.plans.ingest import master, pages
 from firstrung.rules import MAX_PAGES
 from firstrung.session import side_by_side
 from firstrung.sources import batch_files, schemas
+from firstrung.sources.csv_files import MASTER_CSV
 from firstrung.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -94,9 +95,12 @@ def replay_files(files: DataFrame, workspace: Workspace) -> DataFrame:
 
     Lists stay text and ``file_name`` tells where each row came from. The live master is left alone.
     """
-    records = batch_files.typed_records(batch_files.split_records(files))
-    rebuilt = master.latest_valid(records, master.FILE_ARRIVAL).select(*schemas.MASTER.names, "file_name")
-    return workspace.table("rebuilt_master").write(rebuilt).read()
+    return workspace.table("rebuilt_master").write(master.master_from_files(files)).read()
+
+
+def restore_master(files: DataFrame, workspace: Workspace) -> DataFrame:
+    """Upsert what the archived files add up to into the master, with list text turned into lists."""
+    return store_postings(MASTER_CSV.with_lists(master.master_from_files(files)), workspace)
 
 
 def _stored_master(workspace: Workspace, seed: DataFrame | None) -> DataFrame | None:

@@ -154,6 +154,11 @@ def rebuild_master_from_files(spark: SparkSession, data_dir: str, root: str | No
     return ingest.replay_files(read_table(spark, data_dir, "batch_files"), Workspace(spark, root))
 
 
+def migrate_csv_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Turn the CSV archive into a working master, with its bracketed text read back into lists."""
+    return ingest.restore_master(read_table(spark, data_dir, "batch_files"), Workspace(spark, root))
+
+
 def export_master_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the master as CSV in the established layout, with lists as bracketed text."""
     folder = Workspace(spark, root).export("master", read_table(spark, data_dir, "job_master"), MASTER_CSV)

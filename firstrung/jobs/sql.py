@@ -1,7 +1,7 @@
 """What the batch runs return, stated in DuckDB SQL."""
 
 from firstrung.plans.cleaning.sql import MERGED_CLEAN_ROWS, STORED_CLEAN_ROWS, clean_rows
-from firstrung.plans.ingest.sql import FLATTEN_POSTINGS, IS_VALID, MASTER_COLUMNS, MASTER_FROM_FILES, merged_master
+from firstrung.plans.ingest.sql import FLATTEN_POSTINGS, IS_VALID, MASTER_FROM_FILES, merged_master
 from firstrung.plans.reports import sql as reports
 from firstrung.plans.skills.sql import ROLE_SKILL_COUNTS, TOP_SKILLS
 from firstrung.sources.sql import FILE_RECORDS, list_text

@@ -39,7 +39,8 @@ def predict_categories(master: DataFrame, workspace: Workspace) -> DataFrame:
     model = fit_and_save(Pipeline(stages=[NaiveBayes(smoothing=0.05), naming]), training, workspace, "category")
     predicted = checkpoint(model.transform(described.where(~learns)).select("uuid", "category", "predicted_category"))
     right = (F.col("category") == F.col("predicted_category")).cast("double")
-    report_quality(predicted.agg(F.count(right).alias("held_out"), F.avg(right).alias("accuracy")), workspace, "category")
+    quality = predicted.agg(F.count(right).alias("held_out"), F.avg(right).alias("accuracy"))
+    report_quality(quality, workspace, "category")
     return predicted
 
 
@@ -92,7 +93,8 @@ def _score_yes_or_no(
     blanks = workspace.spark.range(2, numPartitions=1).select(F.col("id").cast("string"), F.col("id").cast("double"))
     training = examples.union(with_features(blanks.toDF("uuid", "label"), token("blank")))
     model = fit_and_save(estimator, in_fixed_layout(training, ["uuid"], examples.count()), workspace, name)
-    scored = model.transform(postings).select("uuid", answer, "held_out", vector_to_array("probability")[1].alias(score))
+    chance_of_yes = vector_to_array("probability")[1]
+    scored = model.transform(postings).select("uuid", answer, "held_out", chance_of_yes.alias(score))
 
     tested = checkpoint(scored.where(F.col(answer).isNotNull() & F.col("held_out")).select(label, score))
     area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(tested)

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from datetime import date
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.functions.dates import label_of, month_number, month_of
@@ -42,7 +42,7 @@ def forecast_demand(rows: DataFrame, workspace: Workspace, start: date, horizon:
     market = dict(recent.groupBy("month").sum("postings").collect())
     market_year = sum(market.get(past, 0) for past in range(first - 12, first))
 
-    def postings_in(low: int, high: int):
+    def postings_in(low: int, high: int) -> Column:
         return F.sum(F.when(month.between(low, high), F.col("postings")).otherwise(0))
 
     own_year = postings_in(first - 12, first - 1)

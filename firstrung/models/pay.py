@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firstrung.models.features import list_tokens, token, with_features
 from firstrung.models.training import fit_and_save, in_fixed_layout, report_quality
 from firstrung.operators.lineage import checkpoint
-from firstrung.operators.quantiles import WEIGHT, histogram, quantiles
+from firstrung.operators.quantiles import WEIGHT, quantiles
 from firstrung.plans.reports.statistics import PAY
 from firstrung.sources.workspace import Workspace
 

@@ -1,126 +1,145 @@
 """Exact nearest neighbours by cosine among sparse, non-negative vectors.
 
-Joining all vectors on their features would pair nearly everything with everything, because a few
-features occur almost everywhere. This search follows L2Knng (Anastasiu and Karypis, 2015):
+Joining vectors on their features would pair nearly everything with everything, because a few
+features occur almost everywhere. This search prunes by block maxima instead, as text search does
+(Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011):
 
-1. A few likely neighbours give each vector a similarity, its *bar*, that its true nearest
-   neighbours are certain to reach.
-2. Its most common features are set aside for as long as they could not reach the bar on their
-   own. Any true neighbour must therefore share one of the rarer ones, and only those are joined.
-3. Candidates whose upper bound misses the bar are dropped, and the rest are scored in full.
+1. Vectors are sorted by their most telling feature and cut into blocks of a fixed size.
+2. Its own block gives each vector a similarity, its *bar*, that its true neighbours must reach.
+3. A vector visits another block only if that block's largest values could reach the bar.
 
-Step 1 affects only the speed; no neighbour is ever lost.
+A visit is a matrix product inside one task and yields only the few best matches, so pairs are
+never shuffled and no task holds more than two blocks. No neighbour is ever lost.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint
+from firstrung.operators.ordering import with_row_number
 from firstrung.operators.ranking import top_per_group
 
 # Similarities that agree to this many decimals tie. The bar is lowered enough to keep all ties.
 TIE_DECIMALS = 9
 _MARGIN = 1e-8
 
-# The features of a vector through which its likely neighbours are sought.
-SEED_FEATURES = 3
+BLOCK_SIZE = 512
+
+# A feature that more vectors of a block hold goes through a dense product, not pair by pair.
+_DENSE_FROM = 32
 
-# The vectors that hold a feature are joined in shards of about this size.
-VECTORS_PER_SHARD = 500
+_MATCH = "vector string, other string, similarity double, rounded double"
 
 
-def nearest_by_cosine(entries: DataFrame, count: int) -> DataFrame:
+def nearest_by_cosine(entries: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each vector the ``count`` most similar others that share a feature with it.
 
-    ``entries`` has three columns: vector, feature and positive value. The result has ``vector``,
-    ``rank`` from 1, ``other`` and ``similarity``; ties go to the least ``other``.
+    ``entries`` has three columns: the vector's name, a feature and its positive value. The result
+    has ``vector``, ``rank`` from 1, ``other`` and ``similarity``; ties go to the least ``other``.
     """
-    entries = checkpoint(_with_norms(entries.toDF("vector", "feature", "value")))
-    targets = _without_surplus_twins(entries, count)
-    seeds = _similarities(_likely_pairs(entries, count), entries)
-    bars = _best(seeds, count).where(F.col("rank") == count).select("vector", F.col("similarity").alias("bar"))
-    candidates = _candidates(lookup(entries, checkpoint(bars), ["vector"], "left").fillna({"bar": 0.0}), targets)
-    return _best(_similarities(candidates, entries), count).select("vector", "rank", "other", "similarity")
+    vectors = _in_blocks(checkpoint(entries.toDF("vector", "feature", "value")), block_size)
+    best_matches = _matcher(count)
+    at_home = checkpoint(vectors.groupBy("block").applyInArrow(lambda block: best_matches(block, block), _MATCH))
 
+    tile = ["block", "home"]
+    visits = checkpoint(_visits(vectors, at_home, count))
+    visitors = visits.join(vectors.drop("block"), "vector")
+    hosts = visits.select(*tile).distinct().join(vectors, "block")
+    away = visitors.groupBy(*tile).cogroup(hosts.toDF(*hosts.columns).groupBy(*tile)).applyInArrow(best_matches, _MATCH)
+    best = top_per_group(at_home.union(away), ["vector"], [F.desc("rounded"), "other"], count, "rank")
+    return best.select("vector", "rank", "other", "similarity")
 
-def _with_norms(entries: DataFrame) -> DataFrame:
-    """Add each feature's ``holders`` and, with every vector scaled to length 1:
 
-    ``unit``, the scaled value; ``commoner``, the length of the vector's part in more common
-    features; and ``shape``, a 128-bit fingerprint of the whole vector.
-    """
+def _in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
+    """One row per ``vector``: its ``block``, ``norm``, and the ``parts`` that others have too."""
     holders = entries.groupBy("feature").agg(F.count("*").alias("holders"))
-    common_first = Window.partitionBy("vector").orderBy(F.desc("holders"), "feature")
-    whole = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = common_first.rowsBetween(Window.unboundedPreceding, -1)
-    square = F.col("value") ** 2
-    norm = F.sqrt(F.sum(square).over(whole))
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "feature", "value")).over(whole) for seed in range(2))
-    return lookup(entries, holders, ["feature"]).withColumns(
-        {
-            "norm": norm,
-            "unit": F.col("value") / norm,
-            "commoner": F.sqrt(F.coalesce(F.sum(square).over(before), F.lit(0.0))) / norm,
-            "shape": F.array(*halves),
-        }
-    )
-
-
-def _without_surplus_twins(entries: DataFrame, count: int) -> DataFrame:
-    """Of equal vectors only the first ``count`` + 1 can be anyone's neighbour, as they win all ties."""
-    vectors = entries.where(F.col("commoner") == 0).select("vector", "shape")
-    return lookup(entries, top_per_group(vectors, ["shape"], ["vector"], count + 1, "twin"), ["vector"], "left_semi")
-
-
-def _likely_pairs(entries: DataFrame, count: int) -> DataFrame:
-    """Pair each vector with those that lean most on its own most telling features."""
-    shared = entries.where(F.col("holders") > count)
-    telling = (F.col("unit") / F.ln("holders")).desc()
-    anchors = top_per_group(shared, ["vector"], [telling, "feature"], SEED_FEATURES, "place")
-    champions = top_per_group(shared, ["feature"], [F.desc("unit"), "vector"], 2 * count, "place")
-    pairs = lookup(anchors, champions.select("feature", F.col("vector").alias("other")), ["feature"])
-    return pairs.where(F.col("vector") != F.col("other")).select("vector", "other").distinct()
-
-
-def _candidates(entries: DataFrame, targets: DataFrame) -> DataFrame:
-    """The pairs that share a rarer feature of ``vector`` and might reach its ``bar``."""
-    bar = F.col("bar") - _MARGIN
-    shards = F.ceil(F.col("holders") / VECTORS_PER_SHARD)
-    probes = (
-        entries.where(F.hypot("unit", "commoner") >= bar)
-        .withColumn("set_aside", F.min("commoner").over(Window.partitionBy("vector")))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    )
-    index = targets.select(
-        "feature",
-        F.pmod(F.xxhash64("vector"), shards).alias("shard"),
-        F.col("vector").alias("other"),
-        F.col("unit").alias("other_unit"),
-        F.col("commoner").alias("other_commoner"),
+    shared = F.col("holders") > 1
+    part = F.struct(F.xxhash64("feature").alias("feature"), F.col("value").cast("double").alias("value"))
+    telling = F.struct(F.col("value") / F.ln("holders"), "feature")
+    vectors = (
+        lookup(entries, holders, ["feature"], "left")
+        .groupBy("vector")
+        .agg(
+            F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"),
+            F.collect_list(F.when(shared, part)).alias("parts"),
+            F.max(F.when(shared, telling))["feature"].alias("topic"),
+        )
     )
-    # By Cauchy-Schwarz, the features set aside add at most the product of the two lengths there.
-    bound = F.sum(F.col("unit") * F.col("other_unit")) + F.min(F.col("set_aside") * F.col("other_commoner"))
-    return (
-        probes.join(index, ["feature", "shard"])
-        .where(F.col("vector") != F.col("other"))
-        .groupBy("vector", "other")
-        .agg((bound >= F.min(bar)).alias("promising"))
-        .where("promising")
-        .select("vector", "other")
+    numbered = with_row_number(vectors, ["topic", "vector"], "number")
+    return numbered.select("vector", F.floor((F.col("number") - 1) / block_size).alias("block"), "norm", "parts")
+
+
+def _visits(vectors: DataFrame, at_home: DataFrame, count: int) -> DataFrame:
+    """Each ``vector`` with its ``home`` block and every other ``block`` that might reach its bar."""
+    parts = vectors.select("vector", "block", "norm", F.inline("parts"))
+    units = parts.withColumn("unit", F.col("value") / F.col("norm"))
+    peaks = units.groupBy("feature", "block").agg(F.max("unit").alias("peak"))
+    # Nothing in a block beats the block's peaks, nor the part of the vector that the block covers.
+    bound = F.least(F.sum(F.col("unit") * F.col("peak")), F.sqrt(F.sum(F.col("unit") * F.col("unit"))))
+    bounds = (
+        lookup(units.withColumnRenamed("block", "home"), peaks, ["feature"])
+        .where(F.col("block") != F.col("home"))
+        .groupBy("vector", "home", "block")
+        .agg(bound.alias("bound"))
     )
+    bars = at_home.groupBy("vector").agg(F.when(F.count("*") == count, F.min("similarity")).alias("bar"))
+    promising = F.col("bar").isNull() | (F.col("bound") >= F.col("bar") - _MARGIN)
+    return bounds.join(bars, "vector", "left").where(promising).select("vector", "home", "block")
 
 
-def _similarities(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    own = entries.select("vector", "feature", "value", "norm")
-    products = pairs.join(own, "vector").join(
-        own.toDF("other", "feature", "other_value", "other_norm"), ["other", "feature"]
-    )
-    dot = F.sum(F.col("value").cast("double") * F.col("other_value"))
-    return products.groupBy("vector", "other").agg(
-        F.least(dot / F.max(F.col("norm") * F.col("other_norm")), F.lit(1.0)).alias("similarity")
-    )
+def _matcher(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives each visiting vector its ``count`` best matches among the hosts.
 
+    It is built here so that it travels with the task, and executors need not have this package.
+    """
 
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    return top_per_group(scored, ["vector"], [F.round("similarity", TIE_DECIMALS).desc(), "other"], count, "rank")
+    def unpacked(vectors: pa.Table) -> tuple[np.ndarray, ...]:
+        """Row, feature and value of every part, in order of feature."""
+        parts = vectors["parts"].combine_chunks()
+        features, values = (column.to_numpy() for column in parts.flatten().flatten())
+        rows, order = np.repeat(np.arange(len(parts)), parts.value_lengths()), features.argsort()
+        return rows[order], features[order], values[order]
+
+    def dot_products(visitors: pa.Table, hosts: pa.Table) -> np.ndarray:
+        (rows, features, values), (host_rows, host_features, host_values) = sides = unpacked(visitors), unpacked(hosts)
+        first = host_features.searchsorted(features)
+        partners = host_features.searchsorted(features, "right") - first
+
+        common = np.unique(features[partners > _DENSE_FROM])
+        dense = [np.zeros((len(side), len(common))) for side in (visitors, hosts)]
+        for matrix, (side_rows, side_features, side_values) in zip(dense, sides):
+            kept = np.isin(side_features, common)
+            matrix[side_rows[kept], common.searchsorted(side_features[kept])] = side_values[kept]
+        dots = dense[0] @ dense[1].T
+
+        partners[partners > _DENSE_FROM] = 0
+        own = np.repeat(np.arange(len(rows)), partners)
+        theirs = np.arange(len(own)) + (first + partners - partners.cumsum())[own]
+        np.add.at(dots.ravel(), rows[own] * len(hosts) + host_rows[theirs], values[own] * host_values[theirs])
+        return dots
+
+    def best_matches(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        hosts = hosts.sort_by("vector")
+        similarity = np.minimum(dot_products(visitors, hosts) / np.outer(visitors["norm"], hosts["norm"]), 1)
+        itself = pc.index_in(visitors["vector"], hosts["vector"]).fill_null(-1).to_numpy()
+        similarity[itself >= 0, itself[itself >= 0]] = 0
+        rounded = np.where(similarity > 0, similarity.round(TIE_DECIMALS), -1)
+        best = np.argsort(-rounded, kind="stable")[:, :count]
+        rows, ranks = np.nonzero(np.take_along_axis(similarity, best, axis=1))
+        columns = best[rows, ranks]
+        return pa.table(
+            {
+                "vector": visitors["vector"].take(rows),
+                "other": hosts["vector"].take(columns),
+                "similarity": similarity[rows, columns],
+                "rounded": rounded[rows, columns],
+            }
+        )
+
+    return best_matches

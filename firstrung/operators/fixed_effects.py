@@ -1,11 +1,11 @@
-"""Exact least squares for ``value = effect of the unit + effect of the period``.
+"""Least squares for ``value = effect of the unit + effect of the period``.
 
 There may be any number of units. Their effects are eliminated on the cluster (the
 Frisch-Waugh-Lovell theorem), which leaves one normal equation per period. Periods are calendar
-months or coarser, so that system is small whatever the size of the data.
+months or coarser, so the calendar bounds both a unit's cells and the vector of unknowns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from firstrung.operators.lineage import checkpoint
 
-# 400 years of months. The system then takes 180 MB; more periods than that are broken dates.
-MAX_PERIODS = 4800
+# Up to this many periods the equations' matrix is built in one pass and held in memory. With
+# more, it is never built, and every product with it is a pass over the units.
+MAX_PERIODS_IN_MEMORY = 240
+
+_TOLERANCE = 1e-12
+
+# Takes an effect per period, and gives per period the sum over its rows of their unit's mean effect.
+Coupling = Callable[[np.ndarray], np.ndarray]
 
 
 def period_effects(rows: DataFrame, unit: Sequence[str], period: str, value: str) -> DataFrame:
@@ -34,46 +40,67 @@ def period_effects(rows: DataFrame, unit: Sequence[str], period: str, value: str
             (F.sum("total") / F.sum("rows")).alias("unit_mean"),
         )
     )
-    unit_cells = units.select("*", F.inline("cells"))
     periods = (
-        unit_cells.groupBy("period")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.col("total") - F.col("rows") * F.col("unit_mean")).alias("excess"),
-        )
-        .orderBy("period")
-        .limit(MAX_PERIODS + 1)
+        units.select("unit_mean", F.inline("cells"))
+        .groupBy("period")
+        .agg(F.sum("rows"), F.sum(F.col("total") - F.col("rows") * F.col("unit_mean")))
         .toArrow()
+        .sort_by("period")
     )
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"Cannot fit more than {MAX_PERIODS} distinct values of {period}")
-    coupling = (
-        unit_cells.select("period", (F.col("rows") / F.col("unit_rows")).alias("share"), F.explode("cells"))
-        .groupBy("period", F.col("col.period").alias("other"))
-        .agg(F.sum(F.col("share") * F.col("col.rows")).alias("strength"))
-        .toArrow()
-    )
-    effects = pa.array(_solve(periods, coupling), pa.float64(), from_pandas=True)
-    solved = pa.table({period: periods["period"], "row_count": periods["row_count"], "effect": effects})
+    labels, row_counts, excess = (column.to_numpy() for column in periods.columns)
+    coupling = _coupling_in_memory if len(labels) <= MAX_PERIODS_IN_MEMORY else _coupling_on_cluster
+    effects = _solve(coupling(units, labels), row_counts, excess) if len(labels) else excess
+    solved = pa.table({period: labels, "row_count": row_counts, "effect": pa.array(effects, mask=np.isnan(effects))})
     return rows.sparkSession.createDataFrame(solved)
 
 
-def _solve(periods: pa.Table, coupling: pa.Table) -> np.ndarray:
+def _coupling_in_memory(units: DataFrame, labels: np.ndarray) -> Coupling:
+    entries = (
+        units.select("*", F.inline("cells"))
+        .select("period", (F.col("rows") / F.col("unit_rows")).alias("share"), F.explode("cells").alias("other"))
+        .groupBy("period", F.col("other.period").alias("other_period"))
+        .agg(F.sum(F.col("share") * F.col("other.rows")))
+    )
+    one, other, strength = (column.to_numpy() for column in entries.toArrow().columns)
+    matrix = np.zeros((len(labels), len(labels)))
+    matrix[labels.searchsorted(one), labels.searchsorted(other)] = strength
+    return matrix.dot
+
+
+def _coupling_on_cluster(units: DataFrame, labels: np.ndarray) -> Coupling:
+    def coupled(effects: np.ndarray) -> np.ndarray:
+        by_period = np.zeros(labels[-1] - labels[0] + 1)
+        by_period[labels - labels[0]] = effects
+        effect_of = F.split(F.lit(",".join(map(str, by_period))), ",").cast("array<double>")
+        unit_total = F.aggregate(
+            "cells", F.lit(0.0), lambda total, cell: total + cell["rows"] * effect_of[cell["period"] - int(labels[0])]
+        )
+        means = units.withColumn("mean", unit_total / F.col("unit_rows")).select("mean", F.inline("cells"))
+        sums = means.groupBy("period").agg(F.sum(F.col("rows") * F.col("mean")).alias("sum"))
+        return sums.toArrow().sort_by("period")["sum"].to_numpy()
+
+    return coupled
+
+
+def _solve(coupled: Coupling, row_counts: np.ndarray, excess: np.ndarray) -> np.ndarray:
     """Solve the normal equations with the base fixed at 0; NaN where the base is out of reach."""
-    labels, row_counts, excess = (periods[name].to_numpy() for name in ("period", "row_count", "excess"))
-    effects = np.full(len(labels), np.nan)
-    if not len(labels):
-        return effects
-    normal = np.diag(row_counts.astype(float))
-    one, other = (np.searchsorted(labels, coupling[name].to_numpy()) for name in ("period", "other"))
-    normal[one, other] -= coupling["strength"].to_numpy()
-
-    is_base = np.arange(len(labels)) == row_counts.argmax()
-    reached, frontier = is_base.copy(), is_base
-    while frontier.any():
-        frontier = normal[frontier].any(axis=0) & ~reached
-        reached |= frontier
+    is_base = np.arange(len(row_counts)) == row_counts.argmax()
+    reached = is_base
+    while (grown := coupled(reached.astype(float)) > 0).sum() > reached.sum():
+        reached = grown
     free = reached & ~is_base
-    effects[is_base] = 0.0
-    effects[free] = np.linalg.solve(normal[np.ix_(free, free)], excess[free])
-    return effects
+    effects = _conjugate_gradient(lambda trial: (row_counts * trial - coupled(trial)) * free, excess * free, row_counts)
+    return np.where(reached, effects, np.nan)
+
+
+def _conjugate_gradient(times: Coupling, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The x for which ``times(x)`` is ``target``, given a ``scale`` near the matrix's diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / scale
+    error = first_error = residual @ direction
+    while error > _TOLERANCE**2 * first_error:
+        image = times(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, last_error = residual @ (residual / scale), error
+        direction = residual / scale + error / last_error * direction
+    return solution

@@ -6,7 +6,7 @@ weight. Sums over a node's neighbours are combined before the shuffle, so hubs s
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
@@ -40,37 +40,41 @@ def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8
     advance, with no pass to test for convergence.
     """
     arcs = checkpoint(_arcs(links))
-    nodes = checkpoint(_nodes(arcs))
+    nodes = checkpoint(_nodes(arcs).withColumn("id", F.monotonically_increasing_id()))
     even_share = 1 / max(nodes.count(), 1)
-    # A node's loop carries its own last two ranks forward, so a step reads the ranks only once.
-    flows = stage(
-        lookup(arcs, nodes, ["node"])
-        .select("node", "neighbour", (damping * F.col("weight") / F.col("strength")).alias("share"))
-        .union(nodes.select("node", "node", F.lit(None).cast("double")))
+    flows = stage(_flows(arcs, nodes, damping))
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("share").isNull(), F.col(name)))
+
+    plain_step = (1 - damping) * even_share + F.sum(F.col("share") * F.col("rank"))
+    # The step's weight travels with the rows, so that all steps compile to the same code.
+    weight = own("weight")
+    next_state = (
+        (own("previous") + F.coalesce(weight, F.lit(1)) * (plain_step - own("previous"))).alias("rank"),
+        own("rank").alias("previous"),
+        (1 / (1 - damping**2 * F.coalesce(weight, F.lit(2)) / 4)).alias("weight"),
     )
-    is_loop = F.col("share").isNull()
-    updated = (1 - damping) * even_share + F.sum(F.col("share") * F.col("rank"))
-    own_rank, own_previous = (F.max(F.when(is_loop, F.col(name))) for name in ("rank", "previous"))
-
-    ranks = nodes.select("node", F.lit(even_share).alias("rank"), F.lit(even_share).alias("previous"))
-    for step, momentum in enumerate(_chebyshev_weights(damping, tolerance), start=1):
-        ranks = (
-            lookup(flows, ranks, ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg((own_previous + momentum * (updated - own_previous)).alias("rank"), own_rank.alias("previous"))
-        )
+    start = {"rank": F.lit(even_share), "previous": F.lit(even_share), "weight": F.lit(None).cast("double")}
+    ranks = nodes.select("id").withColumns(start)
+    error_per_step = damping / (1 + math.sqrt(1 - damping**2))
+    for step in range(1, math.ceil(math.log(tolerance, error_per_step)) + 1):
+        ranks = lookup(flows, ranks, ["id"]).groupBy(F.col("target").alias("id")).agg(*next_state)
         if step % STEPS_PER_CHECKPOINT == 0:
             ranks = checkpoint(ranks)
-    return nodes.join(ranks, "node").select("node", "link_count", "rank")
+    return nodes.join(ranks, "id").select("node", "link_count", "rank")
 
 
-def _chebyshev_weights(radius: float, tolerance: float) -> list[float]:
-    """The weight of each step, for an iteration whose eigenvalues lie within ``radius`` of 0."""
-    gain_per_step = radius / (1 + math.sqrt(1 - radius**2))
-    weights = [1.0, 1 / (1 - radius**2 / 2)]
-    while gain_per_step ** len(weights) > tolerance:
-        weights.append(1 / (1 - radius**2 * weights[-1] / 4))
-    return weights
+def _flows(arcs: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its rank that node ``id`` passes to each ``target``.
+
+    Every node also gets a loop with a null share. It carries the node's own state forward, so that
+    a step refers to the step before only once.
+    """
+    targets = nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("target"))
+    numbered = lookup(lookup(arcs, nodes, ["node"], "left"), targets, ["neighbour"], "left")
+    flows = numbered.select("id", "target", (damping * F.col("weight") / F.col("strength")).alias("share"))
+    return flows.union(nodes.select("id", "id", F.lit(None).cast("double")))
 
 
 def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firstrung.operators.ordering import with_running_total
 from firstrung.operators.ranking import last_per_key
 from firstrung.sources import schemas
+from firstrung.sources.batch_files import split_records, typed_records
 
 # The order in which observations, and the records of archived files, arrived.
 ARRIVAL = ("batch_id", "seq")
@@ -36,6 +37,12 @@ def latest_valid(postings: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataF
     return last_per_key(postings.where(is_valid()), ["uuid"], arrival)
 
 
+def master_from_files(batch_files: DataFrame) -> DataFrame:
+    """The master that upserting archived CSV files one by one would give, lists still as text."""
+    records = latest_valid(typed_records(split_records(batch_files)), FILE_ARRIVAL)
+    return records.select(*schemas.MASTER.names, "file_name")
+
+
 def merge(master: DataFrame, updates: DataFrame) -> DataFrame:
     """The master with ``updates``, one row per uuid, in place of the stored rows.
 

@@ -10,7 +10,7 @@ from firstrung.functions.dates import label_of, month_label, month_of
 from firstrung.plans.cleaning.postings import clean_postings
 from firstrung.plans.reports.periods import Period, per_month, timeframes_of_month
 from firstrung.plans.reports.published import published_figures
-from firstrung.plans.reports.statistics import PAY, monthly_statistics, pay_spans, period_statistics
+from firstrung.plans.reports.statistics import PAY, merged_spans, monthly_statistics, pay_spans, period_statistics
 from firstrung.rules import DEFAULT_RULES, MIN_POSTINGS, CleaningRules
 
 FIGURES = ("avg_salary", "median_salary", "job_count")
@@ -32,7 +32,7 @@ def past_reports(rows: DataFrame, first: date, last: date, min_postings: int = M
     uses_of_range = F.map_from_arrays(
         F.lit([period.name for period in uses]), F.array(*(F.array(*labels) for labels in uses.values()))
     )
-    figures = published_figures(period_statistics(pay_spans(rows), list(uses), "range"), min_postings)
+    figures = published_figures(period_statistics(merged_spans(pay_spans(rows)), list(uses), "range"), min_postings)
     return figures.select(F.inline(uses_of_range[F.col("range")]), "role", *FIGURES)
 
 

@@ -9,9 +9,14 @@ from firstrung.functions.dates import month_label
 from firstrung.functions.pay import published_pay
 from firstrung.operators.ranking import top_per_group
 from firstrung.plans.reports.periods import YEAR_TO_DATE, timeframes
+from firstrung.plans.reports.statistics import pay_spans, period_statistics
+from firstrung.plans.skills.per_role import skill_frequencies, top_skills_text
 from firstrung.rules import MIN_POSTINGS, TOP_ROLES
 from firstrung.sources import schemas
 
+# The clean columns that bear on the reports.
+REPORTED_COLUMNS = ("uuid", "role", "skills", "salary_midpoint", "posted_date", "last_seen_date")
+
 
 def published_figures(statistics: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:
     """The statistics that enough postings stand behind, with pay rounded."""
@@ -25,6 +30,12 @@ def timeframe_report(statistics: DataFrame, top_skills: DataFrame, min_postings:
     return figures.join(top_skills, "role", "left").select(*schemas.TIMEFRAME_REPORT.names)
 
 
+def report_on(rows: DataFrame, as_of: date, min_postings: int = MIN_POSTINGS) -> DataFrame:
+    """The :func:`timeframe_report` straight from clean rows, with no layers in between."""
+    statistics = period_statistics(pay_spans(rows), timeframes(as_of))
+    return timeframe_report(statistics, top_skills_text(skill_frequencies(rows)), min_postings)
+
+
 def monthly_report(statistics: DataFrame, top_skills: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:
     """What each role pays per month, with its all-time top skills (null if it has none)."""
     figures = published_figures(statistics, min_postings).withColumn("active_month", month_label(F.col("month")))

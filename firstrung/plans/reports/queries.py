@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstrung.plans.ingest.master import latest_valid
+from firstrung.operators.lineage import checkpoint
+from firstrung.plans.cleaning.postings import clean_postings
+from firstrung.plans.ingest.master import latest_valid, master_from_files
 from firstrung.plans.reports import over_time, periods, published, statistics
-from firstrung.plans.skills.per_role import skill_frequencies, top_skills_text
 from firstrung.rules import REPORT_DATE
 from firstrung.sources.tables import read_table
 
@@ -32,8 +33,13 @@ def approx_timeframe_stats(spark: SparkSession, data_dir: str, as_of: date = REP
 
 def timeframe_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """What each junior role pays per timeframe, with its top skills, without saving anything."""
-    top_skills = top_skills_text(skill_frequencies(read_table(spark, data_dir, "role_postings")))
-    return published.timeframe_report(timeframe_stats(spark, data_dir, as_of), top_skills)
+    return published.report_on(read_table(spark, data_dir, "role_postings"), as_of)
+
+
+def report_from_batch_files(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The timeframe report from the CSV archive alone, to reconcile with CSV-based reports."""
+    master = master_from_files(read_table(spark, data_dir, "batch_files"))
+    return published.report_on(checkpoint(clean_postings(master)), as_of)
 
 
 def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

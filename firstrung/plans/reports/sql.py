@@ -1,7 +1,8 @@
 """The results of the report queries, stated in DuckDB SQL."""
 
-from firstrung.plans.cleaning.sql import MERGED_CLEAN_ROWS, STORED_CLEAN_ROWS
-from firstrung.plans.skills.sql import top_skills_of
+from firstrung.plans.cleaning.sql import MERGED_CLEAN_ROWS, STORED_CLEAN_ROWS, clean_rows
+from firstrung.plans.ingest.sql import MASTER_FROM_FILES
+from firstrung.plans.skills.sql import SPLIT_SKILLS, top_skills_of
 
 _STATISTICS = """
 avg(salary_midpoint) AS avg_salary, median(salary_midpoint) AS median_salary,
@@ -66,6 +67,11 @@ SELECT * EXCLUDE (report_month) FROM ({_timeframe_rows("role_postings", "2026-04
 
 TIMEFRAME_REPORT = timeframe_report_of("role_postings")
 
+REPORT_FROM_BATCH_FILES = f"""
+WITH clean AS (SELECT * REPLACE ({SPLIT_SKILLS}) FROM ({clean_rows(f"({MASTER_FROM_FILES})")}))
+{timeframe_report_of("clean")}
+"""
+
 PAST_REPORTS = f"""
 SELECT report_month, timeframe, role, {_ROUNDED}, job_count
 FROM ({_timeframe_rows("role_postings", "2025-01", "2026-04")}) WHERE job_count >= 5

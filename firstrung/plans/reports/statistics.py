@@ -3,7 +3,7 @@
 A posting weighs once per active month in the mean and median but counts once in ``job_count``.
 Doing that literally would multiply the table by its months and carry every uuid into a distinct
 count. Instead the uuids are shuffled once, in :func:`pay_spans`; after that both weights and
-posting counts simply add up, over a table that hardly grows with the data.
+posting counts simply add up, into histograms of pay that hardly grow with the data.
 """
 
 from collections.abc import Sequence
@@ -22,15 +22,15 @@ MEDIAN_ACCURACY = 1000
 
 
 def pay_spans(rows: DataFrame, keys: Sequence[str] = ("role",)) -> DataFrame:
-    """Per ``keys``, pay and month span: the distinct ``postings``, and the ``rows`` with copies."""
-    span = [*keys, PAY, "first_month", "last_month"]
-    return (
-        with_month_span(rows)
-        .groupBy(*span, "uuid")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*span)
-        .agg(F.count("*").alias("postings"), F.sum("copies").alias("rows"))
-    )
+    """``keys``, pay and month span, with counts that add up: ``postings``, and ``rows`` with copies."""
+    postings = with_month_span(rows).groupBy("uuid", *keys, PAY, "first_month", "last_month")
+    return postings.agg(F.lit(1).alias("postings"), F.count("*").alias("rows")).drop("uuid")
+
+
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """Equal spans added together. That is worth its shuffle if they are to be used many times."""
+    counts = ("postings", "rows")
+    return spans.groupBy(*spans.drop(*counts).columns).agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def _pay_histogram(spans: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:

@@ -7,21 +7,20 @@ from firstrung.functions.spelling import slip_numbers, slip_pattern, spelling_fo
 from firstrung.operators.components import with_component
 from firstrung.operators.itemsets import pair_counts
 from firstrung.operators.joins import lookup
-from firstrung.operators.lineage import checkpoint
+from firstrung.operators.lineage import checkpoint, stage
+from firstrung.operators.ranking import first_per_key
 
 # Two roles are interchangeable once this many postings name both.
 MIN_SHARED_POSTINGS = 2
 
 
-def spelling_groups(rows: DataFrame) -> DataFrame:
-    """Each role with the most posted spelling in its group, ``canonical_role``, and the group's size.
+def canonical_roles(rows: DataFrame) -> DataFrame:
+    """Each role with the most posted spelling in its group, ``canonical_role``, and ``group_roles``.
 
     Roles are linked if they are equal but for case and punctuation, or one typing slip apart.
     """
-    postings = rows.select("role", "uuid").distinct()
-    roles = checkpoint(
-        postings.groupBy("role").agg(F.count("*").alias("postings")).withColumn("form", spelling_form("role"))
-    )
+    postings = rows.groupBy("role").agg(F.count_distinct("uuid").alias("postings"))
+    roles = checkpoint(postings.withColumn("form", spelling_form("role")))
     form = F.col("form")
     patterns = (
         roles.select(form)
@@ -30,17 +29,30 @@ def spelling_groups(rows: DataFrame) -> DataFrame:
         .select(form, slip_pattern(form, F.col("number")).alias("pattern"))
     )
     links = patterns.select(form, F.min(form).over(Window.partitionBy("pattern")).alias("similar"))
-    grouped = checkpoint(with_component(roles, "form", links, "group"))
+    grouped = with_component(roles, "form", links, "group")
     names = grouped.groupBy("group").agg(
         F.min(F.struct(-F.col("postings"), "role"))["role"].alias("canonical_role"),
         F.count("*").alias("group_roles"),
     )
+    return stage(lookup(grouped.select("role", "group"), names, ["group"]).drop("group"))
+
+
+def spelling_groups(rows: DataFrame) -> DataFrame:
+    """:func:`canonical_roles` with ``group_postings``, the distinct postings of the whole group."""
+    roles = canonical_roles(rows)
     sizes = (
-        lookup(rows.select("role", "uuid"), grouped.select("role", "group"), ["role"], "left")
-        .groupBy("group")
+        lookup(rows.select("role", "uuid"), roles, ["role"], "left")
+        .groupBy("canonical_role")
         .agg(F.count_distinct("uuid").alias("group_postings"))
     )
-    return lookup(grouped.select("role", "group"), names.join(sizes, "group"), ["group"]).drop("group")
+    return lookup(roles, sizes, ["canonical_role"])
+
+
+def respelled(rows: DataFrame) -> DataFrame:
+    """Clean rows under their canonical roles, each posting once per role."""
+    named = lookup(rows, canonical_roles(rows), ["role"], "left")
+    once = first_per_key(named, ["uuid", "canonical_role"], ["role"])
+    return once.withColumn("role", F.col("canonical_role")).select(*rows.columns)
 
 
 def families(rows: DataFrame, min_shared: int = MIN_SHARED_POSTINGS) -> DataFrame:

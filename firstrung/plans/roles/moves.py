@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firstrung.operators.cosine import nearest_by_cosine
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint, stage
+from firstrung.operators.ordering import with_row_number
 from firstrung.operators.quantiles import WEIGHT, histogram, quantiles
 from firstrung.plans.reports.statistics import PAY
 from firstrung.plans.skills.per_role import skill_frequencies, top_skill_lists
@@ -16,12 +17,15 @@ from firstrung.rules import MIN_POSTINGS, TOP_SKILLS
 # A move to another role must keep this many of the top skills in use.
 REUSED_SKILLS = 3
 
+# A goal is one number, its role's pay rank times this plus the moves to it, so the least is best.
+_RANK_STEP = 1 << 31
+
 
 def nearest_roles(rows: DataFrame, count: int = 5, min_postings: int = MIN_POSTINGS) -> DataFrame:
     """For each well-supported role, the ``count`` others closest by cosine of skill frequencies."""
     sizes = rows.groupBy("role").agg(F.count_distinct("uuid").alias("postings"))
     profiles = lookup(skill_frequencies(rows), sizes.where(F.col("postings") >= min_postings), ["role"], "left_semi")
-    return nearest_by_cosine(checkpoint(profiles), count).toDF("role", "similarity_rank", "similar_role", "similarity")
+    return nearest_by_cosine(profiles, count).toDF("role", "similarity_rank", "similar_role", "similarity")
 
 
 def best_reachable(rows: DataFrame, reused: int = REUSED_SKILLS, min_postings: int = MIN_POSTINGS) -> DataFrame:
@@ -34,49 +38,49 @@ def best_reachable(rows: DataFrame, reused: int = REUSED_SKILLS, min_postings: i
     """
     counts = histogram(rows.select("uuid", "role", PAY).distinct(), ["role"], PAY)
     medians = quantiles(counts, ["role"], PAY, {"median_salary": 0.5}, F.sum(WEIGHT).alias("postings"))
-    # Goals compare so that the least is the best: highest pay, then first name, then fewest moves.
-    stay = F.struct((-F.col("median_salary")).alias("cost"), "role", F.lit(0).alias("moves"))
-    roles = stage(
-        medians.where(F.col("postings") >= min_postings)
-        .join(top_skill_lists(skill_frequencies(rows)), "role", "left")
-        .select("role", "median_salary", F.sort_array("top_skills").alias("skills"), stay.alias("goal"))
+    supported = medians.where(F.col("postings") >= min_postings)
+    described = supported.join(top_skill_lists(skill_frequencies(rows)), "role", "left").select(
+        "role", "median_salary", _bridges(F.sort_array("top_skills"), reused).alias("bridges")
     )
+    roles = with_row_number(checkpoint(described), [F.desc("median_salary"), "role"], "rank")
+    goals = roles.withColumn("goal", F.col("rank") * _RANK_STEP).drop("role")
     while True:
-        roles = stage(_after_one_more_move(roles, reused))
-        if roles.where("improved").isEmpty():
-            return roles.select(
-                "role",
-                "median_salary",
-                F.col("goal.role").alias("best_role"),
-                (-F.col("goal.cost")).alias("best_salary"),
-                F.col("goal.moves").alias("move_count"),
-            )
+        goals = stage(_after_one_more_move(goals))
+        if goals.where("improved").isEmpty():
+            break
+    reached = roles.join(goals.select("rank", "goal"), "rank").select(
+        "role",
+        "median_salary",
+        F.call_function("div", F.col("goal"), F.lit(_RANK_STEP)).alias("rank"),
+        (F.col("goal") % _RANK_STEP).cast("int").alias("move_count"),
+    )
+    best = roles.select("rank", F.col("role").alias("best_role"), F.col("median_salary").alias("best_salary"))
+    return lookup(reached, best, ["rank"]).select("role", "median_salary", "best_role", "best_salary", "move_count")
 
 
 def _bridges(skills: Column, reused: int) -> Column:
-    """Every set of ``reused`` of the sorted top skills; null entries where there are too few."""
+    """A hash of every set of ``reused`` of the sorted top skills; nulls where there are too few."""
     return F.array(
         *(
-            F.when(F.size(skills) > places[-1], F.array(*(skills[place] for place in places)))
+            F.when(F.size(skills) > places[-1], F.xxhash64(*(F.get(skills, place) for place in places)))
             for places in combinations(range(TOP_SKILLS), reused)
         )
     )
 
 
-def _after_one_more_move(roles: DataFrame, reused: int) -> DataFrame:
+def _after_one_more_move(goals: DataFrame) -> DataFrame:
     """Offer each role the goals of those it can move to. Windows see one row per bridge and pay."""
     rung = ["bridge", "median_salary"]
-    on_bridges = roles.withColumn("bridge", F.explode(_bridges(F.col("skills"), reused)))
+    on_bridges = goals.withColumn("bridge", F.explode("bridges"))
     better_paid = Window.partitionBy("bridge").orderBy(F.desc("median_salary"))
-    above = F.min("goal").over(better_paid.rowsBetween(Window.unboundedPreceding, -1))
     offers = (
         on_bridges.where(F.col("bridge").isNotNull())
         .groupBy(*rung)
-        .agg(F.min(F.col("goal").withField("moves", F.col("goal.moves") + 1)).alias("goal"))
-        .select(*rung, above.alias("offer"))
+        .agg(F.min("goal").alias("goal"))
+        .select(*rung, (F.min("goal").over(better_paid.rowsBetween(Window.unboundedPreceding, -1)) + 1).alias("offer"))
     )
     return (
         lookup(on_bridges, offers, rung, "left")
-        .groupBy("role", "median_salary", "skills")
-        .agg(F.min(F.least("goal", "offer")).alias("goal"), F.bool_or(F.col("offer") < F.col("goal")).alias("improved"))
+        .groupBy("rank", "median_salary", "bridges")
+        .agg(F.min(F.least("goal", "offer")).alias("goal"), (F.min("offer") < F.min("goal")).alias("improved"))
     )

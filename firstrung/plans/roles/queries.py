@@ -1,8 +1,13 @@
 """Named queries on how roles relate. Each reads its input table from ``data_dir``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from firstrung.operators.lineage import stage
+from firstrung.plans.reports.published import REPORTED_COLUMNS, report_on
 from firstrung.plans.roles import groups, moves, recovery
+from firstrung.rules import REPORT_DATE
 from firstrung.sources.tables import read_table
 
 
@@ -11,6 +16,12 @@ def role_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.spelling_groups(read_table(spark, data_dir, "role_postings"))
 
 
+def report_by_canonical_role(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The timeframe report with misspelt roles counted under their usual spelling."""
+    rows = read_table(spark, data_dir, "role_postings").select(*REPORTED_COLUMNS)
+    return report_on(stage(groups.respelled(rows)), as_of)
+
+
 def role_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles that employers treat as interchangeable, since they keep naming them in one title."""
     return groups.families(read_table(spark, data_dir, "role_postings"))

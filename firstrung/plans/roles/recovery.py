@@ -39,7 +39,8 @@ def recovered_roles(
         )
     )
     named = juniors.select(F.explode("pieces").alias("role"), "skills").where(is_role(F.col("role")))
-    known = checkpoint(named.groupBy("role").agg(F.count("*").alias("postings")).where(F.col("postings") >= min_postings))
+    roles = named.groupBy("role").agg(F.count("*").alias("postings"))
+    known = checkpoint(roles.where(F.col("postings") >= min_postings))
     only_senior = (F.size("pieces") > 0) & F.forall("pieces", mentions_senior)
     rejected = juniors.where(~F.exists("pieces", is_role) & ~only_senior)
 

@@ -1,5 +1,6 @@
 """The results of the role queries, stated in DuckDB SQL by comparing every pair."""
 
+from firstrung.plans.reports.sql import timeframe_report_of
 from firstrung.plans.skills.sql import ROLE_SKILL_COUNTS, leading_skills
 
 _REACH = """
@@ -28,6 +29,15 @@ JOIN (SELECT canonical_role, count(DISTINCT uuid) AS group_postings
       FROM role_postings JOIN named USING (role) GROUP BY canonical_role) USING (canonical_role)
 """
 
+REPORT_BY_CANONICAL_ROLE = f"""
+WITH respelled AS (
+    SELECT * REPLACE (canonical_role AS role)
+    FROM (FROM role_postings JOIN ({ROLE_SPELLING_GROUPS}) USING (role)
+          QUALIFY row_number() OVER (PARTITION BY uuid, canonical_role ORDER BY role) = 1)
+)
+{timeframe_report_of("respelled")}
+"""
+
 ROLE_FAMILIES = f"""
 WITH RECURSIVE postings AS (SELECT DISTINCT uuid, role FROM role_postings),
 roles AS (SELECT DISTINCT role FROM postings),

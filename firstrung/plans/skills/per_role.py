@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.functions.dates import month_number, month_of
-from firstrung.functions.lists import element_set
+from firstrung.functions.lists import element_set, split_list_text
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint
 from firstrung.operators.ranking import top_per_group
@@ -19,8 +19,12 @@ TREND_MONTHS = 6
 
 
 def skill_frequencies(rows: DataFrame) -> DataFrame:
-    """``freq`` per role and skill: every mention counts, also in copies and within one list."""
-    mentions = rows.select("role", F.explode("skills").alias("skill")).where(F.col("skill").isNotNull())
+    """``freq`` per role and skill: every mention counts, also in copies and within one list.
+
+    Skills that are still the bracketed text of a CSV file are split as CSV-based reports do.
+    """
+    skills = split_list_text("skills") if dict(rows.dtypes)["skills"] == "string" else F.col("skills")
+    mentions = rows.select("role", F.explode(skills).alias("skill")).where(F.col("skill").isNotNull())
     return mentions.groupBy("role", "skill").agg(F.count("*").alias("freq"))
 
 

@@ -4,13 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstrung.functions.lists import split_list_text
 from firstrung.plans.cleaning.postings import with_roles
-from firstrung.plans.ingest.master import FILE_ARRIVAL, latest_valid
+from firstrung.plans.ingest.master import master_from_files
 from firstrung.plans.reports.periods import timeframes
 from firstrung.plans.skills import per_role, together
 from firstrung.rules import REPORT_DATE
-from firstrung.sources.batch_files import split_records, typed_records
 from firstrung.sources.tables import read_table
 
 
@@ -21,9 +19,7 @@ def role_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_skills_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills per role from the archived CSV files, split as CSV-based reports have always done."""
-    records = typed_records(split_records(read_table(spark, data_dir, "batch_files")))
-    roles = with_roles(latest_valid(records, FILE_ARRIVAL))
-    return per_role.skill_frequencies(roles.withColumn("skills", split_list_text("skills")))
+    return per_role.skill_frequencies(with_roles(master_from_files(read_table(spark, data_dir, "batch_files"))))
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:

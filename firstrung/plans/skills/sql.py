@@ -28,10 +28,9 @@ ROLE_SKILL_COUNTS = _frequencies("role_postings")
 
 TOP_SKILLS = top_skills_of("role_postings")
 
-ROLE_SKILLS_FROM_TEXT = _frequencies(
-    rf"""(SELECT role, string_split(regexp_replace(skills, '[\[\]'']', '', 'g'), ', ') AS skills
-          FROM ({role_rows(f"({MASTER_FROM_FILES})")}))"""
-)
+SPLIT_SKILLS = r"string_split(regexp_replace(skills, '[\[\]'']', '', 'g'), ', ') AS skills"
+
+ROLE_SKILLS_FROM_TEXT = _frequencies(f"(SELECT role, {SPLIT_SKILLS} FROM ({role_rows(f'({MASTER_FROM_FILES})')}))")
 
 _POSTINGS = """
 postings AS (SELECT DISTINCT * FROM role_postings),

@@ -12,7 +12,6 @@ from firstrung.sources.csv_files import MASTER_CSV
 # All repetition is possessive: matching takes linear time and no stack, however long a field is.
 _OPENED_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED_QUOTE}"?)?+[^,\n]*+'
-_CLOSED_FIELD = rf'(?:{_OPENED_QUOTE}"|(?!"))[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -23,34 +22,32 @@ def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_records(batch_files: DataFrame) -> DataFrame:
-    """One row per record after the header: ``file_name``, ``record_no``, ``record``, ``intact``.
+    """One row per record after the header: ``file_name``, ``record_no``, raw ``fields``, ``intact``.
 
-    A record is intact if it has exactly the declared number of fields and closes its quotes.
+    A record is intact if it has exactly the declared number of fields and closes its quotes. An
+    open quote runs to the end of the file, so only a record's last field can have one.
     """
     records = F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    whole_record = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{{len(MASTER_CSV.header) - 1}}}\z"
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
+    cut_off = F.element_at("fields", -1).rlike(rf"\A{_OPENED_QUOTE}\z")
     return (
         batch_files.select("file_name", F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("intact", F.col("record").rlike(whole_record))
+        # Passing through a generator stops later filters from repeating the split.
+        .select("file_name", "record_no", F.explode(F.array(fields)).alias("fields"))
+        .withColumn("intact", (F.size("fields") == len(MASTER_CSV.header)) & ~cut_off)
     )
 
 
 def damaged_records(records: DataFrame) -> DataFrame:
-    """The records of :func:`split_records` that cannot be read, as written."""
-    return records.where(~F.col("intact")).drop("intact")
+    """The records of :func:`split_records` that cannot be read, each as the text ``record``."""
+    return records.where(~F.col("intact")).select("file_name", "record_no", F.array_join("fields", ",").alias("record"))
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """The intact records of :func:`split_records` as master columns, lists still as text."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
-    values = [_unquoted(F.col("fields")[place]) for place in range(len(MASTER_CSV.header))]
-    return (
-        records.where("intact")
-        # Passing through a generator stops later filters from repeating the split.
-        .select("file_name", "record_no", F.explode(F.array(fields)).alias("fields"))
-        .select("file_name", "record_no", *MASTER_CSV.typed(values))
-    )
+    values = [_unquoted(F.get("fields", place)) for place in range(len(MASTER_CSV.header))]
+    return records.where("intact").select("file_name", "record_no", *MASTER_CSV.typed(values))
 
 
 def _unquoted(field: Column) -> Column:

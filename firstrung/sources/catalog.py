@@ -1,8 +1,14 @@
-"""Give saved tables names in Spark's catalog, so that analysts can query them with SQL."""
+"""Spark's catalog: SQL names for saved tables, and the bucketed files that only it can describe.
 
-from pyspark.sql import SparkSession
+All entries made here are external, so changing or dropping one touches no files.
+"""
 
-from firstrung.sources.saved import SavedTable
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _text_literal(text: str) -> str:
@@ -14,18 +20,40 @@ def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text_literal(folder)}")
 
 
-def register_table(spark: SparkSession, name: str, table: SavedTable) -> None:
-    """Point ``name`` at the newest full version of ``table``.
+def register_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    """Point ``name`` at a folder of Parquet files.
 
-    The entry is external, so changing it touches no files. While the columns stay the same the
-    switch is a single catalog update, and queries by name never find the table missing.
+    While the columns stay the same this is a single catalog update, so queries by name never find
+    the table missing.
     """
-    schema = table.read().schema
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table, so it is left as it is")
         if spark.table(name).schema == schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text_literal(table.location())}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text_literal(folder)}")
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, table.location(), "parquet", schema)
+    spark.catalog.createTable(name, folder, "parquet", schema)
+
+
+def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
+    """Write a new folder with one Parquet file per hash bucket of ``key``."""
+    with _borrowed_name(rows.sparkSession) as name:
+        rows.repartition(buckets, *key).write.bucketBy(buckets, *key).saveAsTable(name, "parquet", path=folder)
+
+
+def read_bucketed(spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], buckets: int) -> DataFrame:
+    """Read what :func:`write_bucketed` wrote, so that joins on ``key`` need not shuffle it."""
+    layout = f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS"
+    with _borrowed_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {_text_literal(folder)}")
+        return spark.table(name)
+
+
+@contextmanager
+def _borrowed_name(spark: SparkSession) -> Iterator[str]:
+    name = f"firstrung_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

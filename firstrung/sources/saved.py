@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from firstrung.sources import files
+from firstrung.sources import catalog, files
 from firstrung.sources.schemas import LONG, record
 
 FINISHED_MARKER = "_FINISHED"
 FULL, PATCH = "full", "patch"
+_BUCKETS_MARKER = "_BUCKETS-"
 _VERSION, _WITHDRAWN = "_version", "_withdrawn"
 
 
@@ -97,6 +98,10 @@ class SavedTable(VersionedFolder):
     Replacing some keys writes only their rows, as a patch, so the cost of a run follows the size
     of its delivery and not of the table. Once ``max_patches`` have piled up, the next write folds
     them into a new full version.
+
+    Reading joins the patched keys to the full version. Where they are too many to broadcast, give
+    the table ``buckets``: the full version is then stored by hash of the key and never shuffled.
+    Later full versions keep the number of buckets unless they are given another.
     """
 
     def __init__(
@@ -105,18 +110,30 @@ class SavedTable(VersionedFolder):
         folder: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
+        buckets: int | None = None,
         max_patches: int = 64,
     ):
         super().__init__(spark, folder)
         self.schema = schema
         self.key = list(key)
+        self.buckets = buckets
         self.max_patches = max_patches
         self._last_written: StructType | None = None
 
     def write(self, rows: DataFrame, number: int | None = None) -> "SavedTable":
         """Replace the whole table."""
+        current = self.current()
+        buckets = self.buckets or (self._buckets_of(current[0]) if current else None)
+
+        def write_full(version: Version) -> None:
+            if buckets:
+                catalog.write_bucketed(rows, version.path, self.key, buckets)
+                files.touch(self.spark, f"{version.path}/{_BUCKETS_MARKER}{buckets}")
+            else:
+                rows.write.parquet(version.path)
+
         self._last_written = rows.schema
-        self.publish(lambda version: rows.write.parquet(version.path), FULL, number)
+        self.publish(write_full, FULL, number)
         return self
 
     def replace(
@@ -151,6 +168,8 @@ class SavedTable(VersionedFolder):
         full, *patches = self._required()
         schema = self.schema or self._last_written
         base = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(full.path)
+        if buckets := self._buckets_of(full):
+            base = catalog.read_bucketed(self.spark, full.path, base.schema, self.key, buckets)
         if not patches:
             return base
         patch_schema = record(*base.schema, **{_WITHDRAWN: BooleanType(), _VERSION: LONG})
@@ -158,5 +177,12 @@ class SavedTable(VersionedFolder):
         newest = patched.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
         if len(patches) > 1:
             patched = patched.join(newest, [*self.key, _VERSION], "left_semi")
-        untouched = base.join(newest, self.key, "left_anti").select(*base.columns)
-        return untouched.unionByName(patched.where(~F.col(_WITHDRAWN)).select(*base.columns))
+        if buckets:
+            # Bring the keys to the buckets. Hashing one bucket's keys spares sorting its rows.
+            newest = newest.repartition(buckets, *self.key).hint("shuffle_hash")
+        untouched = base.join(newest, self.key, "left_anti")
+        return untouched.select(*base.columns).union(patched.where(~F.col(_WITHDRAWN)).select(*base.columns))
+
+    def _buckets_of(self, version: Version) -> int | None:
+        markers = files.find(self.spark, version.path, f"{_BUCKETS_MARKER}*") if self.key else []
+        return int(markers[0].rpartition("-")[2]) if markers else None

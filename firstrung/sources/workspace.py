@@ -16,11 +16,13 @@ from firstrung.sources.saved import FINISHED_MARKER, FULL, SavedTable, Versioned
 class Workspace:
     """One output folder, shared by the runs that build on each other.
 
-    Without a ``root`` it is a new, empty folder in the cluster's shared folder.
+    Without a ``root`` it is a new, empty folder in the cluster's shared folder. ``buckets`` applies
+    to the tables that are updated by uuid; see :class:`SavedTable`.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None):
         self.spark = spark
+        self.buckets = buckets
         self.root = files.qualified(spark, root or scratch_folder(spark, "workspace"))
         self.master = self.table("master", schemas.MASTER, key=["uuid"])
         self.batch_archive = self.table("batch_archive", key=["batch_id"])
@@ -29,16 +31,17 @@ class Workspace:
         self.rejected_observations = self.table("rejected_observations", key=["batch_id"])
         self.file_records = self.table("file_records", key=["file_name"])
         self.damaged_records = self.table("damaged_records", key=["file_name"])
-        self.clean = self.table("clean", schemas.CLEAN, key=["uuid"])
+        self.clean = self.table("clean", schemas.CLEAN)
 
     @cached_property
     def live(self) -> "Workspace":
         """Where the streams write, so that no table has both a stream and a batch run as writers."""
-        return Workspace(self.spark, f"{self.root}/live")
+        return Workspace(self.spark, f"{self.root}/live", self.buckets)
 
     def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> SavedTable:
         """The saved table in the sub-folder ``name``."""
-        return SavedTable(self.spark, f"{self.root}/{name}", schema, key)
+        buckets = self.buckets if list(key) == ["uuid"] else None
+        return SavedTable(self.spark, f"{self.root}/{name}", schema, key, buckets)
 
     def snapshot(self, stamp: str) -> SavedTable:
         """The clean table that the run with this stamp replaced."""

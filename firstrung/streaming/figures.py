@@ -4,6 +4,8 @@ All three keep saved counts that each delivery adds to, so their work follows th
 delivery and of the figures, and a late row corrects the day or month that it belongs to.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -17,6 +19,7 @@ from firstrung.plans.skills.per_role import skill_frequencies, top_skills_text
 from firstrung.rules import DEFAULT_RULES, CleaningRules
 from firstrung.session import side_by_side
 from firstrung.sources import schemas
+from firstrung.sources.saved import SavedTable
 from firstrung.sources.schemas import DATE, LONG, TEXT
 from firstrung.sources.workspace import Workspace
 from firstrung.streaming.deliveries import LiveTable, add_counts, first_arrivals
@@ -30,9 +33,6 @@ FETCH_HEALTH = schemas.record(
     window_start=DATE, page_count=LONG, rate_limited_count=LONG, error_count=LONG, ok_share=DoubleType()
 )
 
-# The clean columns that bear on the monthly report.
-_REPORTED_COLUMNS = ("uuid", "role", "skills", "salary_midpoint", "posted_date", "last_seen_date")
-
 
 def live_daily_activity(
     observations: DataFrame, workspace: Workspace, rules: CleaningRules = DEFAULT_RULES
@@ -101,10 +101,10 @@ def live_monthly_report(
     report = workspace.live.table("monthly_report", schemas.MONTHLY_REPORT)
 
     def reported_rows(postings: DataFrame) -> DataFrame:
-        return clean_postings(postings, rules).select(*_REPORTED_COLUMNS)
+        return clean_postings(postings, rules).select(*published.REPORTED_COLUMNS)
 
     def publish(added: DataFrame, removed: DataFrame, number: int) -> None:
-        def update(totals, count, keys):
+        def update(totals: SavedTable, count: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
             taken_back = count(removed)
             negated = {name: -F.col(name) for name in taken_back.columns if name not in keys}
             return add_counts(totals, count(added).unionByName(taken_back.withColumns(negated)), keys, number)

@@ -31,7 +31,7 @@ ODD_SKILLS = [None, "", " ", "filing", "Health, Safety", "Children's Care", 'It\
 ODD_DATES = [None, "", "soon", "2026-02-30", "03/02/2026", " 2026-02-03", "2026-2-3", "0000-01-01", "2026-02-03\n"]
 ODD_STAMPS = ["2026-01-05", "2026-01-05_24-00-00", "2026-02-30_01-00-00", "2026-01-05_09-00-60", "x", ""]
 ROLES = ["Clerk", "clerk", "Clerk -", "Cook", 'A, "B"\n', " Chef ", "厨师", "", "Engineer", "Enginer", "Engineers"]
-ROLES += ["Enginears", "C++ Developer", "C+ Developer", "Welder", "Driver"]
+ROLES += ["Enginears", "C++ Developer", "C+ Developer", "Welder", "Baker"]
 
 
 def odd_tables() -> dict[str, list[dict]]:

@@ -50,11 +50,12 @@ def test_the_stages_run_one_by_one_from_a_restored_master(run, landing, workspac
     assert run("analyse", "--as-of", "2026-04-15") == run("export", "report")
 
 
-def test_restoring_from_nothing_keeps_the_master(run, workspace, tmp_path):
-    (tmp_path / "batch_1.csv").write_text(batch_file_text([]))
-    with pytest.raises(SystemExit, match="no valid records"):
+def test_restoring_never_overwrites_a_master(run, workspace, tmp_path):
+    (tmp_path / "batch_1.csv").write_text(batch_file_text([posting()]))
+    run("restore", tmp_path, "--buckets", 2)
+    with pytest.raises(SystemExit, match="has a master already"):
         run("restore", tmp_path)
-    assert not workspace.master.exists()
+    assert len(workspace.master.versions()) == 1
 
 
 def test_a_stream_takes_what_has_landed_and_stops(run, landing, workspace):

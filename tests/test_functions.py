@@ -91,7 +91,8 @@ def test_letter_runs_are_capitalised_as_python_does(spark, drawn):
 
 def test_only_real_iso_dates_are_read(spark):
     good = ["2024-02-29", "2024-02-29T23:30:00-08:00", "2024-02-29 soon", "2024-02-29T"]
-    bad = [None, "", "2025-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "2024-02-290", "0000-01-01", "٢٠٢٤-02-29"]
+    bad = [None, "", "2025-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "2024-02-290", "0000-01-01"]
+    bad.append("\u0662\u0660\u0662\u0664-02-29")
     assert evaluate(spark, dates.leading_date, good + bad) == [date(2024, 2, 29)] * len(good) + [None] * len(bad)
 
 

@@ -1,5 +1,6 @@
 """What the batch runs save, and how they behave when repeated or stopped."""
 
+import ast
 import csv
 import logging
 from datetime import date
@@ -8,8 +9,9 @@ import pytest
 
 from firstrung.jobs import analysis, cleaning, ingest, queries
 from firstrung.jobs.refresh import full_refresh
+from firstrung.plans.ingest.sql import MASTER_FROM_FILES
 from firstrung.sources import schemas
-from firstrung.sources.csv_files import CLEAN_CSV, MONTHLY_REPORT_CSV
+from firstrung.sources.csv_files import CLEAN_CSV, MASTER_CSV, MONTHLY_REPORT_CSV
 from firstrung.sources.workspace import Workspace
 from tests.odd_tables import batch_file_text
 from tests.support import (
@@ -20,6 +22,7 @@ from tests.support import (
     posting,
     response,
     role_posting,
+    run_sql,
     stopping_at,
     tuples,
     write_tables,
@@ -92,6 +95,16 @@ def test_a_repaired_file_clears_its_damaged_records(spark, workspace):
         assert tuples(workspace.damaged_records.read().select("file_name", "record_no")) == damaged
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_a_migrated_archive_has_the_lists_that_python_reads_from_its_text(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = [
+        row | {name: ast.literal_eval(row[name] or "None") for name in MASTER_CSV.list_columns}
+        for row in run_sql(MASTER_FROM_FILES, data_dir).to_pylist()
+    ]
+    assert_same(queries.migrate_csv_archive(spark, data_dir), frame(spark, expected, schemas.MASTER))
+
+
 def test_each_cleaning_run_archives_the_previous_table_once(spark, workspace):
     def run(stamp: str, uuid: str) -> None:
         cleaning.refresh_clean_table(frame(spark, [posting(uuid)], schemas.MASTER), workspace, stamp)
@@ -135,16 +148,18 @@ def test_the_layers_answer_sql_and_can_be_reopened_and_replaced(spark, workspace
     analysis.open_layers(later)
     assert tuples(spark.sql("SELECT role FROM gold.monthly_output WHERE avg_salary > 3500")) == [("Cook",)]
     analysis.build_layers(rows({"Welder": 5000}), later, AS_OF)
-    assert {role for name in analysis.LAYER_TABLES for (role,) in tuples(spark.table(name).select("role"))} == {"Welder"}
+    for name in analysis.LAYER_TABLES:
+        assert set(tuples(spark.table(name).select("role"))) == {("Welder",)}
 
 
 def test_a_refresh_that_stops_at_every_stage_in_turn_loses_and_doubles_nothing(spark, workspace):
     seed = frame(spark, [posting(f"stored{n}") for n in range(3)], schemas.MASTER).coalesce(1)
     cleaning.refresh_clean_table(seed, workspace, FIRST_RUN)
-    landed = [response(1, 0, [posting(f"new{n}", salary_maximum=4000) for n in range(2)])]
+    page = response(1, 0, [posting(f"new{n}", salary_maximum=4000) for n in range(2)])
+    landed = frame(spark, [page], schemas.RESPONSE)
 
     def run():
-        return full_refresh(frame(spark, landed, schemas.RESPONSE), Workspace(spark, workspace.root), SECOND_RUN, AS_OF, seed)
+        return full_refresh(landed, Workspace(spark, workspace.root), SECOND_RUN, AS_OF, seed)
 
     for output in ("/batch_log", "/master", SECOND_RUN, "/clean", "/monthly_output"):
         with stopping_at(output):
@@ -152,7 +167,8 @@ def test_a_refresh_that_stops_at_every_stage_in_turn_loses_and_doubles_nothing(s
     assert tuples(run().drop("timeframe")) == [("Clerk", 2700, 2500, "Filing", 5)] * 3
     assert tuples(workspace.batch_log.read()) == [(1, False, 2, 2, 2, 5)]
     assert workspace.batch_archive.read().count() == 2
-    assert tuples(cleaning.clean_history(workspace).groupBy("clean_version").count()) == [(SECOND_RUN, 3), ("current", 5)]
+    sizes = cleaning.clean_history(workspace).groupBy("clean_version").count()
+    assert tuples(sizes) == [(SECOND_RUN, 3), ("current", 5)]
 
 
 def test_redoing_one_report_month_leaves_the_others(spark, workspace, tmp_path):

@@ -13,7 +13,17 @@ from firstrung.models.classifiers import latest_verdicts
 from firstrung.sources import schemas
 from firstrung.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import assert_same, frame, posting, role_posting, run_sql, skill_set, table_rows, tuples, write_tables
+from tests.support import (
+    assert_same,
+    frame,
+    posting,
+    role_posting,
+    run_sql,
+    skill_set,
+    table_rows,
+    tuples,
+    write_tables,
+)
 
 
 def is_held_out(row: dict) -> bool:
@@ -25,7 +35,8 @@ def quality(workspace, name: str):
 
 
 def area_under_roc(scored: list[tuple]) -> float:
-    answers, scores = zip(*((answer, score) for _, answer, held_out, score in scored if held_out and answer is not None))
+    tested = [(answer, score) for _, answer, held_out, score in scored if held_out and answer is not None]
+    answers, scores = zip(*tested)
     ranks, yes = pd.Series(scores).rank()[list(answers)], sum(answers)
     return (ranks.sum() - yes * (yes + 1) / 2) / (yes * (len(answers) - yes))
 
@@ -43,7 +54,8 @@ def test_the_pay_model_halves_the_error_of_the_median(spark, sample_dir, workspa
 
 def test_most_held_out_postings_get_their_own_category(spark, sample_dir, workspace):
     predicted = tuples(queries.category_fill(spark, sample_dir, workspace.root))
-    wanted = [row["uuid"] for row in table_rows(sample_dir, "job_master") if row["category"] is None or is_held_out(row)]
+    master = table_rows(sample_dir, "job_master")
+    wanted = [row["uuid"] for row in master if row["category"] is None or is_held_out(row)]
     assert [row[0] for row in predicted] == sorted(wanted)
     accuracy = np.mean([own == guess for _, own, guess in predicted if own is not None])
     assert accuracy >= 0.8
@@ -72,7 +84,8 @@ def test_the_latest_decided_review_gives_the_verdict(spark, odd_dir):
 
 def test_segments_are_compact_and_their_distances_exact(spark, sample_dir, workspace):
     sets = {row["uuid"]: skill_set(row) for row in table_rows(sample_dir, "job_master") if skill_set(row)}
-    uuids, segments, distances = map(np.array, zip(*tuples(queries.posting_segments(spark, sample_dir, workspace.root))))
+    found = tuples(queries.posting_segments(spark, sample_dir, workspace.root))
+    uuids, segments, distances = map(np.array, zip(*found))
     assert list(uuids) == sorted(sets)
     axis = {skill: place for place, skill in enumerate(set().union(*sets.values()))}
     points = np.zeros((len(uuids), len(axis)))
@@ -125,8 +138,8 @@ def test_the_forecast_halves_the_error_of_the_yearly_mean(spark, large_sample_di
     error = baseline = 0
     for category, month, count, forecast in forecasts:
         assert count == actual[category, month]
-        mean = sum(n for (other, past), n in actual.items() if other == category and "2025-02" <= past <= "2026-01") / 12
-        error, baseline = error + abs(forecast - count), baseline + abs(mean - count)
+        year = sum(n for (other, past), n in actual.items() if other == category and "2025-02" <= past <= "2026-01")
+        error, baseline = error + abs(forecast - count), baseline + abs(year / 12 - count)
     assert error <= 0.5 * baseline
     assert tuple(quality(workspace, "demand")) == pytest.approx((error, baseline))
 

@@ -9,9 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firstrung.operators import cosine, itemsets, networks
+from firstrung.operators import cosine, fixed_effects, itemsets, networks
 from firstrung.operators.components import with_component
-from firstrung.operators.fixed_effects import period_effects
 from firstrung.operators.jaccard import closest_sets
 from firstrung.operators.joins import absent_from, lookup
 from firstrung.operators.json_paths import json_path_counts
@@ -27,7 +26,8 @@ def chance() -> random.Random:
 
 
 def test_first_and_last_rows_are_taken_whole(spark):
-    rows = frame(spark, [("a", 1, 9, "old"), ("a", 2, 0, "mid"), ("a", 2, 1, None)], "key string, x int, y int, v string")
+    versions = [("a", 1, 9, "old"), ("a", 2, 0, "mid"), ("a", 2, 1, None)]
+    rows = frame(spark, versions, "key string, x int, y int, v string")
     assert tuples(last_per_key(rows, ["key"], ["x", "y"])) == [("a", 2, 1, None)]
     assert tuples(first_per_key(rows, ["key"], ["x", "y"])) == [("a", 1, 9, "old")]
 
@@ -170,8 +170,8 @@ def test_communities_find_planted_groups(spark):
     assert sorted(tuples(found)) == expected
 
 
-def test_cosine_neighbours_are_exact(spark, like_a_cluster, chance, monkeypatch):
-    monkeypatch.setattr(cosine, "VECTORS_PER_SHARD", 7)
+@pytest.mark.parametrize("block_size", [3, 10, 50])
+def test_cosine_neighbours_are_exact(spark, like_a_cluster, chance, block_size):
     vectors = {
         f"v{number:02d}": Counter(["common"] * chance.randrange(4) + chance.choices("abcdefghijklmnopqrst", k=5))
         for number in range(80)
@@ -190,7 +190,7 @@ def test_cosine_neighbours_are_exact(spark, like_a_cluster, chance, monkeypatch)
         best = sorted(similarities, key=lambda other: (-round(similarities[other], 9), other))[:3]
         expected += [(name, rank, other, pytest.approx(similarities[other])) for rank, other in enumerate(best, 1)]
     entries = [(name, *entry) for name, vector in vectors.items() for entry in vector.items()]
-    found = cosine.nearest_by_cosine(frame(spark, entries, "name string, part string, amount long"), 3)
+    found = cosine.nearest_by_cosine(frame(spark, entries, "name string, part string, amount long"), 3, block_size)
     assert sorted(tuples(found)) == sorted(expected, key=lambda row: row[:2])
 
 
@@ -215,7 +215,9 @@ def test_closest_sets_never_offer_a_set_to_itself(spark):
     assert tuples(closest_sets(frame(spark, [("a", ["x"])], "name string, e array<string>"))) == [("a", None, None)]
 
 
-def test_period_effects_match_least_squares(spark, like_a_cluster, chance):
+@pytest.mark.parametrize("periods_in_memory", [fixed_effects.MAX_PERIODS_IN_MEMORY, 0])
+def test_period_effects_match_least_squares(spark, chance, monkeypatch, periods_in_memory):
+    monkeypatch.setattr(fixed_effects, "MAX_PERIODS_IN_MEMORY", periods_in_memory)
     connected = [(unit, unit // 3 + chance.randrange(3), chance.gauss(unit, 1)) for unit in range(30) for _ in range(9)]
     apart = [(99, 50, 1.0), (99, 51, 2.0)]
     periods = sorted({period for _, period, _ in connected})
@@ -224,5 +226,6 @@ def test_period_effects_match_least_squares(spark, like_a_cluster, chance):
     row_counts = Counter(period for _, period, _ in connected + apart)
     base = fitted[periods.index(max(periods, key=row_counts.get))]
     effects = defaultdict(lambda: None, {p: pytest.approx(e - base, abs=1e-9) for p, e in zip(periods, fitted)})
-    found = period_effects(frame(spark, connected + apart, "u int, month int, v double"), ["u"], "month", "v")
+    rows = frame(spark, connected + apart, "u int, month int, v double")
+    found = fixed_effects.period_effects(rows, ["u"], "month", "v")
     assert sorted(tuples(found)) == [(period, rows, effects[period]) for period, rows in sorted(row_counts.items())]

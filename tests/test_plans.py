@@ -110,7 +110,7 @@ def test_a_report_worked_out_by_hand(spark):
 
 def test_in_january_december_is_in_every_timeframe_but_the_year_to_date():
     december = 2025 * 12 + 11
-    holding = {period.name for period in periods.timeframes(date(2026, 1, 31)) if period.first <= december <= period.last}
+    holding = {name for name, first, last in periods.timeframes(date(2026, 1, 31)) if first <= december <= last}
     assert holding == {"Last Month", "Last 6 Months", "Last Year"}
 
 
@@ -141,7 +141,11 @@ def test_careers_take_the_fewest_moves_and_only_go_up(spark):
         "Top Too": (4000, "efgz"),
         "Out Of Reach": (9000, "abxy"),
     }
-    rows = [role_posting(f"{role}{n}", role, pay, skills=list(s)) for role, (pay, s) in ladder.items() for n in range(5)]
+    rows = [
+        role_posting(f"{role}{number}", role, pay, skills=list(skills))
+        for role, (pay, skills) in ladder.items()
+        for number in range(5)
+    ]
     found = moves.best_reachable(frame(spark, rows, schemas.ROLE_POSTING)).select("role", "best_role", "move_count")
     assert {role: goal for role, *goal in tuples(found)} == {
         "Start": ["Top", 3],
@@ -181,7 +185,9 @@ def test_cleaning_is_one_scan_with_pushed_filters_and_no_shuffle(spark, sample_d
         assert pushed in plan
 
 
-@pytest.mark.parametrize("name", ["extract_roles", "clean_drop_reasons", "rejected_title_pieces", "role_skills_from_text"])
+@pytest.mark.parametrize(
+    "name", ["extract_roles", "clean_drop_reasons", "rejected_title_pieces", "role_skills_from_text"]
+)
 def test_each_title_is_normalised_once_and_in_the_jvm(spark, sample_dir, name):
     plan = physical_plan(named_queries()[name](spark, sample_dir))
     assert plan.count("initcap") == 1

@@ -9,7 +9,7 @@ from tests.support import assert_same, run_sql
 
 QUERIES = named_queries()
 
-# These are approximate, learnt or iterative; their tests check them in other ways.
+# SQL cannot state these, mostly as they are approximate or learnt; other tests check them.
 WITHOUT_SQL = {
     "adjusted_pay_index",
     "approx_distinct_postings",
@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "category_fill",
     "demand_forecast",
     "junior_level_model",
+    "migrate_csv_archive",
     "pay_model",
     "posting_segments",
     "recover_rejected_roles",

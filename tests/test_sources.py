@@ -12,7 +12,7 @@ from firstrung.sources import batch_files, catalog, files, schemas
 from firstrung.sources.csv_files import MASTER_CSV, TIMEFRAME_REPORT_CSV
 from firstrung.sources.saved import SavedTable
 from tests.odd_tables import batch_file_text
-from tests.support import all_texts, assert_same, frame, local_path, posting, tuples
+from tests.support import all_texts, assert_same, frame, local_path, physical_plan, posting, tuples
 
 MASTER_HEADER = (
     "uuid,position,title,salary minimum,salary maximum,type,employmentType,categories,updatedAt,"
@@ -68,6 +68,19 @@ def test_patches_replace_and_withdraw_keys_and_are_folded_in(spark, table, rows)
     assert [version.kind for version in table.versions()] == ["full", "patch", "patch", "full", "patch"]
 
 
+def test_a_bucketed_table_is_read_without_shuffling_its_full_version(spark, like_a_cluster, table, rows):
+    SavedTable(spark, table.folder, key=["key"], buckets=4).write(rows(*((f"k{n:02d}", 0) for n in range(50))))
+    for number in range(4):
+        table.replace(rows((f"k{number:02d}", 1)))
+    assert [version.kind for version in table.current()] == ["full", "patch"]
+    assert tuples(table.read()) == [(f"k{n:02d}", int(n < 4)) for n in range(50)]
+    down_to_the_full_version, found, _ = physical_plan(table.read()).partition("SelectedBucketsCount: 4")
+    assert found
+    assert "Exchange" not in down_to_the_full_version
+    assert "Sort" not in down_to_the_full_version
+    assert spark.catalog.listTables(pattern="firstrung_*") == []
+
+
 def test_a_numbered_write_happens_once(table, rows):
     table.replace(rows(("a", 1)), number=1).replace(rows(("b", 2)), number=2)
     table.replace(rows(("c", 3)), number=2).write(rows(), number=0)
@@ -76,14 +89,14 @@ def test_a_numbered_write_happens_once(table, rows):
 
 def test_a_catalog_name_follows_its_table_through_a_change_of_columns(spark, table, rows):
     for version in (rows(("a", 1)), rows(("b", 2)), rows(("c", 3)).drop("value")):
-        catalog.register_table(spark, "followed", table.write(version))
+        catalog.register_table(spark, "followed", table.write(version).location(), version.schema)
         assert_same(spark.sql("SELECT * FROM followed"), version)
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, table, rows):
     rows(("theirs", 1)).write.saveAsTable("taken")
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.register_table(spark, "taken", table.write(rows(("ours", 2))))
+        catalog.register_table(spark, "taken", table.write(rows(("ours", 2))).location(), rows().schema)
     assert tuples(spark.table("taken")) == [("theirs", 1)]
 
 

@@ -70,7 +70,13 @@ def test_a_withdrawn_posting_is_not_brought_back_by_an_older_observation(spark,
     for row, expected in steps:
         land(tmp_path / "landing", [row, observation("b", 9, salary_maximum=None)], schemas.OBSERVATION)
         stream = read_landing(spark, str(tmp_path / "landing"), schemas.OBSERVATION)
-        assert tuples(postings.live_clean_table(stream, master, workspace).catch_up().select("uuid", "role")) == expected
+        clean = postings.live_clean_table(stream, master, workspace).catch_up()
+        assert tuples(clean.select("uuid", "role")) == expected
+
+
+def test_alerts_are_the_same_when_the_medians_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(postings, "MAX_BROADCAST_MEDIANS", 0)
+    assert_same(queries.stream_pay_alerts(spark, odd_dir), run_sql(sql.STREAM_PAY_ALERTS, odd_dir))
 
 
 def test_a_replayed_batch_is_archived_and_logged_once(spark, workspace, tmp_path):
