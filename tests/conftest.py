@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -9,7 +10,7 @@ from firstrung.session import build_session
 from firstrung.sources.tables import INPUT_TABLES
 from firstrung.sources.workspace import Workspace
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import CLUSTER_LIKE, configured, crashes, write_tables
 
 # Each example is a whole list of inputs and costs one Spark job, so a few examples go a long way.
 settings.register_profile(
@@ -43,22 +44,19 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of one test."""
-    before = {}
+    with ExitStack() as stack:
+        yield lambda changes: stack.enter_context(configured(spark, changes))
 
-    def change(changes: dict) -> None:
-        for name, value in changes.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+@pytest.fixture
+def like_a_cluster(configure) -> None:
+    configure(CLUSTER_LIKE)
 
 
 @pytest.fixture
-def like_a_cluster(configure) -> None:
-    """Keep small inputs in many partitions and never broadcast, as with tables too large for it."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+def stopping_at() -> Iterator[Callable]:
+    with crashes() as stop:
+        yield stop
 
 
 @pytest.fixture

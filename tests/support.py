@@ -2,8 +2,9 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -23,6 +24,9 @@ from firstrung.sources.tables import INPUT_TABLES
 
 STAMP = "2026-03-10_09-00-00"
 
+# Keep small inputs in many partitions and never broadcast them, as with tables too large for it.
+CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def posting(uuid: str | None = "a", **changes) -> dict:
     """A master row that passes every rule."""
@@ -144,7 +148,7 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: repr([f"{value:.6g}" if isinstance(value, float) else value for value in row]))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; floats may differ by rounding."""
     tables = [result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected)]
     actual_columns, expected_columns = ([(field.name, field.type) for field in table.schema] for table in tables)
@@ -167,19 +171,51 @@ def local_path(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
 
+@contextmanager
+def configured(spark: SparkSession, changes: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class Stop(Exception):
     """Stands for a crash."""
 
 
 @contextmanager
-def stopping_at(folder_ending: str) -> Iterator[None]:
-    """Expect the block to crash after writing, but before finishing, a version of one output."""
-    touch = files.touch
+def crashes() -> Iterator[Callable[[str], AbstractContextManager]]:
+    """Give a function ``stopping_at(folder)``, for a block that is expected to crash there.
+
+    The crash comes after a version has been written to that folder but before it is finished.
+    """
+    doomed, touch = set(), files.touch
 
     def touch_or_stop(spark: SparkSession, marker: str) -> None:
-        if marker.rsplit("/", 2)[0].endswith(folder_ending):
+        if marker.rsplit("/", 2)[0] in doomed:
             raise Stop("stopped on purpose")
         touch(spark, marker)
 
-    with patch.object(files, "touch", touch_or_stop), pytest.raises(Exception, match="stopped on purpose"):
-        yield
+    @contextmanager
+    def stopping_at(folder: str) -> Iterator[None]:
+        doomed.add(folder)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+        doomed.remove(folder)
+
+    with patch.object(files, "touch", touch_or_stop):
+        yield stopping_at
+
+
+def run_ahead(request: pytest.FixtureRequest, case: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``case(name)`` for every selected test that uses the calling fixture, several at a time.
+
+    Small Spark jobs mostly wait, so this takes a fraction of the time of running them in turn.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(case, name) for name in names}

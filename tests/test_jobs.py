@@ -23,7 +23,6 @@ from tests.support import (
     response,
     role_posting,
     run_sql,
-    stopping_at,
     tuples,
     write_tables,
 )
@@ -105,14 +104,14 @@ def test_a_migrated_archive_has_the_lists_that_python_reads_from_its_text(spark,
     assert_same(queries.migrate_csv_archive(spark, data_dir), frame(spark, expected, schemas.MASTER))
 
 
-def test_each_cleaning_run_archives_the_previous_table_once(spark, workspace):
+def test_each_cleaning_run_archives_the_previous_table_once(spark, workspace, stopping_at):
     def run(stamp: str, uuid: str) -> None:
         cleaning.refresh_clean_table(frame(spark, [posting(uuid)], schemas.MASTER), workspace, stamp)
 
     run(FIRST_RUN, "a")
     run(FIRST_RUN, "a")
     assert workspace.snapshot_stamps() == []
-    with stopping_at(SECOND_RUN):
+    with stopping_at(workspace.snapshot(SECOND_RUN).folder):
         run(SECOND_RUN, "b")
     assert tuples(cleaning.clean_history(workspace).select("clean_version", "uuid")) == [("current", "a")]
     for stamp, uuid in ((SECOND_RUN, "b"), (SECOND_RUN, "b"), (THIRD_RUN, "c")):
@@ -152,7 +151,7 @@ def test_the_layers_answer_sql_and_can_be_reopened_and_replaced(spark, workspace
         assert set(tuples(spark.table(name).select("role"))) == {("Welder",)}
 
 
-def test_a_refresh_that_stops_at_every_stage_in_turn_loses_and_doubles_nothing(spark, workspace):
+def test_a_refresh_that_stops_at_every_stage_in_turn_loses_and_doubles_nothing(spark, workspace, stopping_at):
     seed = frame(spark, [posting(f"stored{n}") for n in range(3)], schemas.MASTER).coalesce(1)
     cleaning.refresh_clean_table(seed, workspace, FIRST_RUN)
     page = response(1, 0, [posting(f"new{n}", salary_maximum=4000) for n in range(2)])
@@ -161,8 +160,8 @@ def test_a_refresh_that_stops_at_every_stage_in_turn_loses_and_doubles_nothing(s
     def run():
         return full_refresh(landed, Workspace(spark, workspace.root), SECOND_RUN, AS_OF, seed)
 
-    for output in ("/batch_log", "/master", SECOND_RUN, "/clean", "/monthly_output"):
-        with stopping_at(output):
+    for output in ("batch_log", "master", f"snapshots/{SECOND_RUN}", "clean", "layers/gold/monthly_output"):
+        with stopping_at(f"{workspace.root}/{output}"):
             run()
     assert tuples(run().drop("timeframe")) == [("Clerk", 2700, 2500, "Filing", 5)] * 3
     assert tuples(workspace.batch_log.read()) == [(1, False, 2, 2, 2, 5)]

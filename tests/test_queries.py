@@ -1,11 +1,15 @@
 """Every named query against its statement in SQL, and on tables with no rows."""
 
 import importlib
+from contextlib import nullcontext
+from threading import Lock
 
+import pyarrow as pa
 import pytest
 
 from firstrung.cli import named_queries
-from tests.support import assert_same, run_sql
+from firstrung.jobs.analysis import LAYER_TABLES
+from tests.support import CLUSTER_LIKE, assert_same, configured, run_ahead, run_sql, tuples
 
 QUERIES = named_queries()
 
@@ -29,30 +33,56 @@ WITHOUT_SQL = {
 }
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
+# These all use the layers' names in the catalog, so they cannot run at the same time.
+NAMING_LAYERS = {"analysis_job", "full_refresh_job", "layer_tables_refresh"}
+
 
 def statement_of(name: str) -> str:
     package = QUERIES[name].__module__.removesuffix(".queries")
     return getattr(importlib.import_module(f"{package}.sql"), name.upper())
 
 
+def results_on(request, spark, data_dir: str) -> dict:
+    layer_names = Lock()
+
+    def run(name: str) -> pa.Table:
+        with layer_names if name in NAMING_LAYERS else nullcontext():
+            return QUERIES[name](spark, data_dir).toArrow()
+
+    return run_ahead(request, run)
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, sample_dir) -> dict:
+    return results_on(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir) -> dict:
+    with configured(spark, CLUSTER_LIKE):
+        return results_on(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, empty_dir) -> dict:
+    return results_on(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_tables(spark, sample_dir, name):
+def test_matches_sql_on_sample_tables(on_samples, sample_dir, name):
     expected = run_sql(statement_of(name), sample_dir)
     assert len(expected) > 0
-    assert_same(QUERIES[name](spark, sample_dir), expected)
+    assert_same(on_samples[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_in_many_partitions(spark, like_a_cluster, odd_dir, name):
+def test_matches_sql_on_odd_rows_in_many_partitions(on_odd_rows, odd_dir, name):
     expected = run_sql(statement_of(name), odd_dir)
     assert len(expected) > 0
-    assert_same(QUERIES[name](spark, odd_dir), expected)
+    assert_same(on_odd_rows[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    if name == "layer_tables_refresh":
-        assert [(row.row_count, row.role_count) for row in rows] == [(0, 0)] * 7
-    else:
-        assert rows == []
+def test_empty_tables_give_no_rows(on_no_rows, name):
+    expected = [(table, 0, 0) for table in sorted(LAYER_TABLES)] if name == "layer_tables_refresh" else []
+    assert tuples(on_no_rows[name].result()) == expected

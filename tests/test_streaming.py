@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from firstrung.sources import schemas
 from firstrung.sources.tables import INPUT_TABLES, read_landing
@@ -13,12 +14,13 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     arrow_table,
     assert_same,
+    crashes,
     frame,
     observation,
     posting,
     response,
+    run_ahead,
     run_sql,
-    stopping_at,
     tuples,
     write_tables,
 )
@@ -41,23 +43,35 @@ def land(folder: Path, rows: list[dict], schema) -> None:
     pq.write_table(arrow_table(rows, schema), folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
 
 
+@pytest.fixture(scope="module")
+def after_mishaps(request, spark, tmp_path_factory) -> dict:
+    """Each stream's result on the odd tables after three overlapping deliveries and a crash."""
+
+    def run(name: str) -> DataFrame:
+        source, last_output = STREAMS[name]
+        tables, root = odd_tables(), f"file:{folder / name / 'workspace'}"
+        rows = tables.pop(source)
+        data_dir = write_tables(folder / name / "data", **tables)
+        # The pages of a batch stay together; observations are divided within batches too.
+        thirds = [[row for row in rows if (row["batch_id"] // 3 + row.get("seq", 0)) % 3 == part] for part in range(3)]
+
+        def deliver(new_rows: list[dict]) -> DataFrame:
+            land(Path(data_dir, f"{source}.parquet"), new_rows, INPUT_TABLES[source])
+            return getattr(queries, name)(spark, data_dir, root)
+
+        deliver(thirds[2])
+        with stopping_at(f"{root}/{last_output}"):
+            deliver(thirds[0] + thirds[2])
+        return deliver(thirds[1] + thirds[2])
+
+    folder = tmp_path_factory.mktemp("streams")
+    with crashes() as stopping_at:
+        return run_ahead(request, run)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_late_and_repeated_rows_and_a_crash_leave_the_batch_result(spark, workspace, tmp_path, name):
-    source, last_output = STREAMS[name]
-    tables = odd_tables()
-    rows = tables.pop(source)
-    data_dir = write_tables(tmp_path / "data", **tables)
-    # The pages of a batch stay together; observations are divided within batches too.
-    thirds = [[row for row in rows if (row["batch_id"] // 3 + row.get("seq", 0)) % 3 == part] for part in range(3)]
-
-    def deliver(new_rows: list[dict]):
-        land(Path(data_dir, f"{source}.parquet"), new_rows, INPUT_TABLES[source])
-        return getattr(queries, name)(spark, data_dir, workspace.root)
-
-    deliver(thirds[2])
-    with stopping_at(last_output):
-        deliver(thirds[0] + thirds[2])
-    assert_same(deliver(thirds[1] + thirds[0]), run_sql(getattr(sql, name.upper()), data_dir))
+def test_late_and_repeated_rows_and_a_crash_leave_the_batch_result(after_mishaps, odd_dir, name):
+    assert_same(after_mishaps[name].result(), run_sql(getattr(sql, name.upper()), odd_dir))
 
 
 def test_a_withdrawn_posting_is_not_brought_back_by_an_older_observation(spark, workspace, tmp_path):
