@@ -144,6 +144,12 @@ def _query(args: argparse.Namespace) -> None:
     _present(query(_spark(), args.data, **options), args)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """List the old versions that may be expired once no job is reading them."""
+    for folder in _workspace(args).superseded():
+        print(folder)
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -219,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
             _option("--as-of", type=date.fromisoformat, help="the reporting date, for queries that have one"),
             output,
         ],
+        _superseded: [root],
         _list: [],
     }
     parser = argparse.ArgumentParser(prog="firstrung", description="Junior job-market analytics on Spark.")

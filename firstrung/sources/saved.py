@@ -61,10 +61,6 @@ class VersionedFolder:
         """Whether a full version has been finished."""
         return bool(self.current())
 
-    def reached(self, number: int) -> bool:
-        """Whether the version of this number, or a later one, has been finished."""
-        return any(version.number >= number for version in self.versions())
-
     def location(self) -> str:
         """The folder of the newest full version."""
         return self._required()[0].path

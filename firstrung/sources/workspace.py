@@ -52,6 +52,13 @@ class Workspace:
         markers = files.find(self.spark, self.root, f"snapshots/*/*-{FULL}-*/{FINISHED_MARKER}")
         return sorted({marker.split("/")[-3] for marker in markers})
 
+    def superseded(self) -> list[str]:
+        """The version folders of all outputs that no new reader needs, for a retention policy."""
+        patterns = (f"{'*/' * depth}{FINISHED_MARKER}" for depth in (2, 3, 4))
+        markers = (marker for pattern in patterns for marker in files.find(self.spark, self.root, pattern))
+        outputs = sorted({marker.rsplit("/", 2)[0] for marker in markers})
+        return [path for folder in outputs for path in VersionedFolder(self.spark, folder).superseded()]
+
     def model(self, name: str) -> VersionedFolder:
         """The saved copies of one fitted model."""
         return VersionedFolder(self.spark, f"{self.root}/models/{name}")

@@ -58,6 +58,14 @@ def test_restoring_never_overwrites_a_master(run, workspace, tmp_path):
     assert len(workspace.master.versions()) == 1
 
 
+def test_only_replaced_versions_are_listed_as_superseded(spark, run, workspace):
+    tables = [workspace.table(name, key=["id"]) for name in ("deep/down/table", "shallow")]
+    replaced = [table.write(spark.range(1)).location() for table in tables]
+    for table in tables:
+        table.write(spark.range(2)).replace(spark.range(1))
+    assert run("superseded").splitlines() == replaced
+
+
 def test_a_stream_takes_what_has_landed_and_stops(run, landing, workspace):
     run("stream", "master", *landing)
     assert tuples(workspace.live.master.read().select("uuid")) == [("new0",), ("new1",)]
