@@ -21,6 +21,8 @@ def slip_pattern(form: Column, number: Column) -> Column:
     """The form with a wildcard put between two letters (even numbers) or over one (odd numbers).
 
     Two different forms share a pattern exactly if one inserted, deleted or replaced letter turns
-    one into the other. At most 28 forms fit a pattern: one per character, and one without.
+    one into the other. At most 28 forms fit a pattern: one per character, and one without. A long
+    pattern is given as its SHA-256, so that a form's patterns take space linear in its length.
     """
-    return F.overlay(form, F.lit("?"), F.shiftright(number, 1) + 1, number % 2)
+    pattern = F.overlay(form, F.lit("?"), F.shiftright(number, 1) + 1, number % 2)
+    return F.when(F.octet_length(pattern) > 64, F.sha2(pattern, 256)).otherwise(pattern)

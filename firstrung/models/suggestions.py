@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.lists import element_set
 from firstrung.models.training import is_held_out, report_quality
-from firstrung.operators.itemsets import item_counts, pair_counts
+from firstrung.operators.itemsets import frequent_pairs, item_counts
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint
 from firstrung.operators.ranking import top_per_group
@@ -20,10 +20,12 @@ from firstrung.sources.workspace import Workspace
 SUGGESTIONS = 5
 MIN_SKILLS = 3
 
-# The least confidence of a rule. A skill can have only about ten rules per skill of a posting.
+# The postings and the confidence that a rule needs. A skill's confidences add up to less than the
+# mean length of its lists, so it has at most ten times that many rules.
+MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.1
 
-# Added to a skill's postings, so that one seen once does not make certain rules.
+# Added to a skill's postings, so that a rare one does not make certain rules.
 CONFIDENCE_PRIOR = 3
 
 # Scores are whole numbers of this many parts, so they add up the same in any order.
@@ -62,7 +64,8 @@ def _rules(training: DataFrame, popularity: DataFrame) -> DataFrame:
         F.struct(F.col("item_1").alias("item"), F.col("item_2").alias("skill")),
         F.struct(F.col("item_2").alias("item"), F.col("item_1").alias("skill")),
     )
-    pairs = pair_counts(training, "skills").select(F.inline(both_ways), F.col("baskets").alias("together"))
+    supported = frequent_pairs(training, "skills", MIN_SUPPORT)
+    pairs = supported.select(F.inline(both_ways), F.col("baskets").alias("together"))
     confidence = F.col("together") / (F.col("baskets") + CONFIDENCE_PRIOR)
     offer = F.struct("skill", (confidence**2 * _SCORE_PARTS).cast("long").alias("score"))
     return (

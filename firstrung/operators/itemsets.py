@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint, stage
 
+# A basket of more items than this is worth a join that removes its rare ones before pairing.
+LONG_BASKET = 128
+
 # One row pairs at most this many of a basket's items with the later ones.
 ITEMS_PER_ROW = 64
 
@@ -20,21 +23,27 @@ def item_counts(baskets: DataFrame, items: str) -> DataFrame:
     return baskets.select(F.explode(items).alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
 
 
-def pair_counts(baskets: DataFrame, items: str) -> DataFrame:
-    """For each ``item_1`` < ``item_2`` that share a basket, the number of such ``baskets``.
+def frequent_pairs(baskets: DataFrame, items: str, min_baskets: int) -> DataFrame:
+    """Each ``item_1`` < ``item_2`` that at least ``min_baskets`` hold, with that number, ``baskets``.
 
     Pairs arise inside a single row and are summed in the task that makes them; nothing is joined
-    on a common item. Equal baskets are paired once, and a very long one is dealt out over several
-    tasks by the same shuffle that finds the equal ones.
+    on a common item. Equal baskets are paired once. A very long one first loses the items that are
+    too rare to matter, and is then dealt out over several tasks.
     """
-    length = F.size(items)
+    length = F.size("items")
+    sets = baskets.select(F.col(items).alias("items"))
+    long_sets = sets.where(length > LONG_BASKET)
+    if not long_sets.isEmpty():
+        frequent = item_counts(sets, "items").where(F.col("baskets") >= min_baskets)
+        sets = sets.where(length <= LONG_BASKET).union(_restricted_by_join(long_sets, frequent))
+    starts = F.when(length > 1, F.sequence(F.lit(1), length - 1, F.lit(ITEMS_PER_ROW)))
     pieces = (
-        baskets.select(items, F.explode(F.when(length > 1, F.sequence(F.lit(1), length - 1, F.lit(ITEMS_PER_ROW)))))
-        .groupBy(F.slice(items, F.col("col"), length).alias("items"))
+        sets.withColumn("start", F.explode(starts))
+        .groupBy(F.slice("items", F.col("start"), length).alias("items"))
         .agg(F.count("*").alias("copies"))
     )
     singles = pieces.select("*", F.posexplode(F.slice("items", 1, ITEMS_PER_ROW)).alias("place", "item_1"))
-    return _count(_extend(singles, 2), 2)
+    return _frequent(_extend(singles, 2), 2, min_baskets)
 
 
 def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int, max_size: int) -> DataFrame:
@@ -44,13 +53,14 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int, max_size
     time and only while they stay frequent (Apriori). MLlib's FP-growth has no size limit, so one
     often-copied basket of 40 items would make it list 2**40 sets.
     """
-    frequent = item_counts(baskets, items).where(F.col("baskets") >= min_baskets)
-    kinds = _restricted(baskets, items, frequent).groupBy("items").agg(F.count("*").alias("copies"))
+    sets = baskets.select(F.col(items).alias("items"))
+    frequent = item_counts(sets, "items").where(F.col("baskets") >= min_baskets)
+    kinds = _restricted(sets, frequent).groupBy("items").agg(F.count("*").alias("copies"))
     occurrences = checkpoint(kinds).select("*", F.posexplode("items").alias("place", "item_1"))
     levels = []
     for size in range(2, max_size + 1):
         occurrences = _extend(occurrences, size)
-        levels.append(stage(_count(occurrences, size).where(F.col("baskets") >= min_baskets)))
+        levels.append(stage(_frequent(occurrences, size, min_baskets)))
         occurrences = lookup(occurrences, levels[-1], _members(size), "left_semi")
     stacked = reduce(lambda smaller, larger: smaller.unionByName(larger, allowMissingColumns=True), levels)
     return stacked.select(*_members(max_size), "baskets")
@@ -71,15 +81,20 @@ def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     return moved.withColumn(f"item_{size}", F.col("items")[F.col("place")])
 
 
-def _count(occurrences: DataFrame, size: int) -> DataFrame:
-    return occurrences.groupBy(*_members(size)).agg(F.sum("copies").alias("baskets"))
+def _frequent(occurrences: DataFrame, size: int, min_baskets: int) -> DataFrame:
+    counts = occurrences.groupBy(*_members(size)).agg(F.sum("copies").alias("baskets"))
+    return counts.where(F.col("baskets") >= min_baskets)
 
 
-def _restricted(baskets: DataFrame, items: str, frequent: DataFrame) -> DataFrame:
+def _restricted(sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """The baskets with only their frequent items left."""
     known = [row.item for row in frequent.take(MAX_INLINE_ITEMS + 1)]
-    if len(known) <= MAX_INLINE_ITEMS:
-        return baskets.select(F.filter(items, lambda item: item.isin(known)).alias("items"))
-    numbered = checkpoint(baskets.select(F.monotonically_increasing_id().alias("basket"), items))
-    kept = lookup(numbered.select("basket", F.explode(items).alias("item")), frequent, ["item"], "left_semi")
-    return kept.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    if len(known) > MAX_INLINE_ITEMS:
+        return _restricted_by_join(sets, frequent)
+    return sets.select(F.filter("items", lambda item: item.isin(known)).alias("items"))
+
+
+def _restricted_by_join(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    numbered = checkpoint(sets.withColumn("basket", F.monotonically_increasing_id()))
+    kept = lookup(numbered.select("basket", F.explode("items").alias("item")), frequent, ["item"], "left_semi")
+    return kept.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).drop("basket")

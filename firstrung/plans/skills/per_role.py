@@ -99,8 +99,9 @@ def year_on_year(
     recent, earlier = age.between(0, months - 1), age.between(12, months + 11)
     postings = (
         rows.where(recent | earlier)
-        .select("uuid", "category", "skills", recent.alias("recent"), earlier.alias("earlier"))
-        .distinct()
+        .groupBy("uuid", "category", recent.alias("recent"), earlier.alias("earlier"))
+        # A posting has a row for each role in its title, and their skills need not be the same.
+        .agg(F.flatten(F.collect_set("skills")).alias("skills"))
     )
     skills, categories = _tally(
         postings, ["category"], recent_count=F.count_if("recent"), earlier_count=F.count_if("earlier")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.lists import sorted_set
 from firstrung.operators import networks
-from firstrung.operators.itemsets import frequent_itemsets, item_counts, pair_counts
+from firstrung.operators.itemsets import frequent_itemsets, frequent_pairs, item_counts
 from firstrung.operators.jaccard import closest_sets
 from firstrung.operators.joins import lookup
 from firstrung.rules import MIN_POSTINGS
@@ -25,8 +25,7 @@ def skill_sets(master: DataFrame) -> DataFrame:
 
 def skill_links(master: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:
     """The pairs ``skill_a`` < ``skill_b`` that enough postings share, with that ``pair_count``."""
-    pairs = pair_counts(skill_sets(master), "skills").toDF("skill_a", "skill_b", "pair_count")
-    return pairs.where(F.col("pair_count") >= min_postings)
+    return frequent_pairs(skill_sets(master), "skills", min_postings).toDF("skill_a", "skill_b", "pair_count")
 
 
 def pair_lifts(master: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:

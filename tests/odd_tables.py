@@ -39,6 +39,7 @@ def odd_tables() -> dict[str, list[dict]]:
     master = [_valid_posting(chance, f"m{number:x}") for number in range(420)]
     master += [_valid_posting(chance, uuid) for uuid in ("", " ", "M1", "😀", "￿")]
     master.append(posting("huge", salary_minimum=2**62, salary_maximum=2**63 - 1, title="Tycoon"))
+    master.append(posting("ancient", posted_raw="1582-10-10"))
     master.append(posting("negative", salary_minimum=-5001, salary_maximum=2000))
     master.append(posting("long", skills=[*PLAIN_SKILLS, *(f"Tool {number}" for number in range(150))]))
     master += [posting(f"copy{number}", posted_raw=f"2025-{1 + number % 3 * 2:02d}-05") for number in range(200)]
@@ -144,22 +145,30 @@ def _batch_files(chance: random.Random) -> list[dict]:
 def _role_postings(chance: random.Random) -> list[dict]:
     rows = [role_posting(f"bare{number}", "No Skills", 0, skills=[None]) for number in range(6)]
     rows += [role_posting(f"blank{number}", "Blank Skill", 2500 + number % 2, skills=[""]) for number in range(6)]
+    rows.append(role_posting("ancient", posted_date=date(1582, 10, 10), category="History"))
     for number in range(600):
-        posted = date(2024, 10, 1) + timedelta(chance.randrange(600))
-        shared = {
-            "position": chance.choice(["Executive", "Junior Executive"]),
-            "category": chance.choice(["Admin", "Food", ""]),
-            "employment_types": chance.choices(["Full Time", "full time", "Contract", None], k=chance.randrange(3)),
-            "skills": _skills(chance),
-            "posted_date": posted,
-            "last_seen_date": posted + timedelta(_mostly(chance, chance.randrange(70), [-3, -45, 0, 900])),
-        }
-        pay = _mostly(chance, chance.randrange(20, 40) * 100 + chance.randrange(2), [0, -100, 36_000])
-        roles = {chance.choice(ROLES + ["Clerk"] * 7) for _ in range(_mostly(chance, 1, [2, 3]))}
-        rows += [role_posting(f"r{number}", role, pay, **shared) for role in sorted(roles)]
+        roles = {chance.choice(ROLES + ["Clerk"] * 7) for _ in range(chance.choice([1, 1, 1, 1, 1, 1, 2, 3]))}
+        shared = _role_details(chance)
+        for role in sorted(roles):
+            # The rows of one posting may differ in any column from role to role.
+            own = dict(chance.sample(list(_role_details(chance).items()), chance.randrange(2)))
+            rows.append(role_posting(f"r{number}", role, **shared | own))
     return _with_copies(chance, rows)
 
 
+def _role_details(chance: random.Random) -> dict:
+    posted = date(2024, 10, 1) + timedelta(chance.randrange(600))
+    return {
+        "position": chance.choice(["Executive", "Junior Executive"]),
+        "category": chance.choice(["Admin", "Food", ""]),
+        "employment_types": chance.choices(["Full Time", "full time", "Contract", None], k=chance.randrange(3)),
+        "skills": _skills(chance),
+        "salary_midpoint": _mostly(chance, chance.randrange(20, 40) * 100 + chance.randrange(2), [0, -100, 36_000]),
+        "posted_date": posted,
+        "last_seen_date": posted + timedelta(_mostly(chance, chance.randrange(70), [-3, -45, 0, 900])),
+    }
+
+
 def _reviews(chance: random.Random) -> list[dict]:
     return [
         {

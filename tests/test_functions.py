@@ -164,8 +164,9 @@ def test_the_established_split_of_list_text_is_lossy(spark):
     ]
 
 
-def test_forms_share_a_pattern_exactly_if_one_slip_apart(spark):
-    forms = ["worker" + "".join(ending) for length in (2, 3, 4) for ending in product("ab", repeat=length)]
+@pytest.mark.parametrize("stem", ["worker", "w" * 61])
+def test_forms_share_a_pattern_exactly_if_one_slip_apart(spark, stem):
+    forms = [stem + "".join(ending) for length in (2, 3, 4) for ending in product("ab", repeat=length)]
     patterns = evaluate(
         spark, lambda form: F.transform(spelling.slip_numbers(form), lambda n: spelling.slip_pattern(form, n)), forms
     )

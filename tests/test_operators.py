@@ -116,10 +116,18 @@ def random_baskets(chance: random.Random) -> list[list[str]]:
     return baskets + [items, items[:65], items[:66], items[:129]] + [items[3:8]] * 100
 
 
-def test_pairs_are_counted_in_long_and_repeated_baskets(spark, like_a_cluster, chance):
+@pytest.mark.parametrize("min_baskets", [1, 2])
+def test_pairs_are_counted_in_long_and_repeated_baskets(spark, like_a_cluster, chance, min_baskets):
     baskets = random_baskets(chance)
-    found = itemsets.pair_counts(frame(spark, zip(baskets), "things array<string>"), "things")
-    assert {(a, b): n for a, b, n in tuples(found)} == Counter(p for basket in baskets for p in combinations(basket, 2))
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    found = itemsets.frequent_pairs(frame(spark, zip(baskets), "things array<string>"), "things", min_baskets)
+    assert {row[:2]: row[2] for row in tuples(found)} == {pair: n for pair, n in counts.items() if n >= min_baskets}
+
+
+def test_a_huge_basket_of_rare_items_is_not_paired(spark):
+    baskets = [["a", "b", *(f"rare{number:06d}" for number in range(100_000))], ["a", "b"]]
+    found = itemsets.frequent_pairs(frame(spark, zip(baskets), "things array<string>"), "things", 2)
+    assert tuples(found) == [("a", "b", 2)]
 
 
 @pytest.mark.parametrize("inline_limit", [itemsets.MAX_INLINE_ITEMS, 3])
