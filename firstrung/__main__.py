@@ -1,3 +1,5 @@
+"""Lets the package be run as ``python -m firstrung``."""
+
 from firstrung.cli import main
 
 if __name__ == "__main__":

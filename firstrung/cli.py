@@ -74,7 +74,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firstrung").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from None
 
 
 def _refresh(args: argparse.Namespace) -> None:

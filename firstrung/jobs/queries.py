@@ -31,13 +31,13 @@ BACKFILL_START = date(2025, 1, 1)
 
 
 def ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn landed responses into validated postings, archive each batch and upsert the master."""
+    """The master after a day's responses are folded in; every batch is also archived and logged."""
     responses, stored = (read_table(spark, data_dir, name) for name in ("api_responses", "job_master"))
     return ingest.ingest_responses(responses, Workspace(spark, root), seed=stored)
 
 
 def clean_job(spark: SparkSession, data_dir: str, root: str | None = None, stamp: str | None = None) -> DataFrame:
-    """Turn the master into junior, monthly-paid postings by role, archiving the previous table."""
+    """The saved clean table that all reports start from. The one it replaces becomes a snapshot."""
     workspace = Workspace(spark, root)
     master = read_table(spark, data_dir, "job_master")
     clean = cleaning.refresh_clean_table(master, workspace, stamp or current_stamp())
@@ -46,14 +46,14 @@ def clean_job(spark: SparkSession, data_dir: str, root: str | None = None, stamp
 
 
 def analysis_job(spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = REPORT_DATE) -> DataFrame:
-    """Build the bronze, silver and gold tables and export what each role pays per timeframe."""
+    """The exported timeframe report, after rebuilding the seven SQL tables that lie behind it."""
     return analysis.analyse(read_table(spark, data_dir, "role_postings"), Workspace(spark, root), as_of)
 
 
 def full_refresh_job(
     spark: SparkSession, data_dir: str, root: str | None = None, stamp: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Ingest the responses, clean the master, rebuild all layers and export the salary report."""
+    """The exported timeframe report after all three stages have run, starting from raw responses."""
     responses, stored = (read_table(spark, data_dir, name) for name in ("api_responses", "job_master"))
     return full_refresh(responses, Workspace(spark, root), stamp or current_stamp(), as_of, seed=stored)
 
@@ -61,7 +61,7 @@ def full_refresh_job(
 def chart_leaderboards(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = REPORT_DATE, timeframe: str | None = None
 ) -> DataFrame:
-    """The ten best-paid roles of each timeframe in the exported report, labelled for a chart."""
+    """The data for a bar chart of the top ten roles by mean pay, taken from the report's CSV."""
     workspace = Workspace(spark, root)
     analysis.export_timeframe_report(timeframe_report(spark, data_dir, as_of), workspace)
     return published.leaderboards(analysis.read_timeframe_report(workspace), as_of, timeframe)
@@ -70,7 +70,7 @@ def chart_leaderboards(
 def snapshot_history(
     spark: SparkSession, data_dir: str, root: str | None = None, runs: Mapping[str, str | None] = HISTORY_RUNS
 ) -> DataFrame:
-    """Merge and clean several times, and read back every superseded clean table and the last."""
+    """The clean table as each of several successive runs left it, to trace how a posting changed."""
     workspace = Workspace(spark, root)
     stored, observations = (read_table(spark, data_dir, name) for name in ("job_master", "observations"))
     for stamp, fetched_before in runs.items():
@@ -88,7 +88,7 @@ def layer_tables_refresh(
     as_of: date = REPORT_DATE,
     earlier_as_of: date = date(2026, 1, 15),
 ) -> DataFrame:
-    """Build the layers for one date, replace them for a later one and report what each holds."""
+    """Row and role counts of the SQL tables after two builds, showing that the second replaced all."""
     workspace, rows = Workspace(spark, root), read_table(spark, data_dir, "role_postings")
     for day in (earlier_as_of, as_of):
         analysis.build_layers(rows, workspace, day)
@@ -96,7 +96,7 @@ def layer_tables_refresh(
 
 
 def monthly_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Save and export pay, posting count and top skills per role and month."""
+    """The published figures month by month, saved as a table and exported, for looking at trends."""
     workspace = Workspace(spark, root)
     by_month = statistics.monthly_statistics(statistics.pay_spans(read_table(spark, data_dir, "role_postings")))
     report = published.monthly_report(by_month, top_skills(spark, data_dir))
@@ -108,7 +108,7 @@ def monthly_report(spark: SparkSession, data_dir: str, root: str | None = None)
 def report_backfill(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = REPORT_DATE, since: date = BACKFILL_START
 ) -> DataFrame:
-    """Save the timeframe figures of a range of past reporting months, leaving other months be."""
+    """The figures that each past month's report would show today. Other saved months are kept."""
     reports = over_time.past_reports(read_table(spark, data_dir, "role_postings"), since, as_of)
     months = [label_of(month) for month in range(month_of(since), month_of(as_of) + 1)]
     redone = spark.tvf.explode(F.lit(months)).toDF("report_month")
@@ -117,7 +117,7 @@ def report_backfill(
 
 
 def validate_observations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Archive the valid observations by batch, set the rest aside and give each one's verdict."""
+    """Every observation with why it is or is not usable, after filing it in the archive or the rejects."""
     workspace = Workspace(spark, root)
     ingest.archive_observations(read_table(spark, data_dir, "observations"), workspace)
     archived = workspace.observation_archive.read().withColumn("verdict", F.lit("valid"))
@@ -127,39 +127,39 @@ def validate_observations(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def upsert_master(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the observations into the master so that each posting's last valid arrival wins."""
+    """The master rewritten with the observations applied, each row marked as new, replaced or kept."""
     stored, observations = (read_table(spark, data_dir, name) for name in ("job_master", "observations"))
     return ingest.rewrite_master(observations, Workspace(spark, root), seed=stored)
 
 
 def posting_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Save each version of a posting's title, level and pay, with the batches that it held for."""
+    """A saved change log of titles, levels and pay, since the master remembers only the latest."""
     versions = history.version_history(read_table(spark, data_dir, "observations"))
     return Workspace(spark, root).table("posting_versions").write(versions).read()
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Save small daily summaries and count distinct postings per month, year and overall from them."""
+    """How many different postings each month and year saw, estimated by merging saved daily sketches."""
     sketches = quality.daily_sketches(read_table(spark, data_dir, "observations"))
     return quality.distinct_postings(Workspace(spark, root).table("daily_sketches").write(sketches).read())
 
 
 def import_batch_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Read the archive of batch CSV files into one typed table, setting damaged records aside."""
+    """All readable records of the CSV archive as a saved table; broken ones go to a table of their own."""
     return ingest.import_files(read_table(spark, data_dir, "batch_files"), Workspace(spark, root))
 
 
 def rebuild_master_from_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Recover a lost master by replaying the archived batch CSV files in order."""
+    """The master that the CSV archive adds up to, with each row's file, in case the real one is lost."""
     return ingest.replay_files(read_table(spark, data_dir, "batch_files"), Workspace(spark, root))
 
 
 def migrate_csv_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn the CSV archive into a working master, with its bracketed text read back into lists."""
+    """A working master made from the CSV archive, with its list text read back into real lists."""
     return ingest.restore_master(read_table(spark, data_dir, "batch_files"), Workspace(spark, root))
 
 
 def export_master_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the master as CSV in the established layout, with lists as bracketed text."""
+    """The master as tools that expect its CSV file will see it: exported, then read back."""
     folder = Workspace(spark, root).export("master", read_table(spark, data_dir, "job_master"), MASTER_CSV)
     return MASTER_CSV.read(spark, folder)

@@ -18,38 +18,38 @@ FORECAST_START = date(2026, 2, 1)
 
 
 def pay_model(spark: SparkSession, data_dir: str, root: str | None = None, since: date = PRICING_START) -> DataFrame:
-    """Learn pay from role, level, category and skills, and price the newest postings."""
+    """A fair price for each recent posting beside what it offers, from a model of earlier ones."""
     return pay.price_postings(read_table(spark, data_dir, "role_postings"), Workspace(spark, root), since)
 
 
 def category_fill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Predict categories from title and skills, to rescue postings dropped for lacking one."""
+    """A likely category for postings without one, which cleaning would otherwise drop as incomplete."""
     return classifiers.predict_categories(read_table(spark, data_dir, "job_master"), Workspace(spark, root))
 
 
 def junior_level_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Score how likely each posting is really junior, to catch missing or misstated levels."""
+    """A second opinion on each posting's level, from everything but the level that it states."""
     return classifiers.score_junior_level(read_table(spark, data_dir, "job_master"), Workspace(spark, root))
 
 
 def scam_scores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Learn from moderators' verdicts which postings are likely scams."""
+    """How much each posting resembles those that moderators marked as scams."""
     master, reviews = (read_table(spark, data_dir, name) for name in ("job_master", "posting_reviews"))
     return classifiers.score_scams(master, reviews, Workspace(spark, root))
 
 
 def posting_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Divide postings into twenty segments by their skills, independent of noisy titles."""
+    """A map of the market in twenty clusters of postings that want similar skills."""
     return segments.segment_postings(read_table(spark, data_dir, "job_master"), Workspace(spark, root))
 
 
 def skill_suggestions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Suggest five further skills per posting, for completing ads or planning what to learn."""
+    """For each posting, the five skills that postings like it list and it does not."""
     return suggestions.suggest_skills(read_table(spark, data_dir, "job_master"), Workspace(spark, root))
 
 
 def demand_forecast(
     spark: SparkSession, data_dir: str, root: str | None = None, since: date = FORECAST_START
 ) -> DataFrame:
-    """Forecast each category's junior postings for three months, beside what really happened."""
+    """Expected postings per category for the coming quarter, next to the number that came."""
     return demand.forecast_demand(read_table(spark, data_dir, "role_postings"), Workspace(spark, root), since)

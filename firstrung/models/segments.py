@@ -53,8 +53,9 @@ def segment_postings(master: DataFrame, workspace: Workspace, segments: int = SE
 
 
 def _assign(sets: DataFrame, segments: int) -> DataFrame:
-    postings = sets.count()
-    if not postings:
+    postings, varied = sets.agg(F.count("*"), F.min("skills") != F.max("skills")).first()
+    # MLlib's k-means fails on fewer than two different points.
+    if not varied:
         return sets.withColumn("segment_no", F.lit(0))
     hashed = with_features(in_fixed_layout(sets, ["uuid"], postings), F.col("skills"), dimensions=DIMENSIONS)
     points = checkpoint(Normalizer(inputCol="features", outputCol="point").transform(hashed).drop("features"))

@@ -31,6 +31,9 @@ _MARGIN = 1e-8
 
 BLOCK_SIZE = 512
 
+# The holders of a common feature meet its block maxima in shards of about this many vectors.
+VECTORS_PER_SHARD = 2000
+
 # A feature that more vectors of a block hold goes through a dense product, not pair by pair.
 _DENSE_FROM = 32
 
@@ -60,7 +63,11 @@ def _in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     """One row per ``vector``: its ``block``, ``norm``, and the ``parts`` that others have too."""
     holders = entries.groupBy("feature").agg(F.count("*").alias("holders"))
     shared = F.col("holders") > 1
-    part = F.struct(F.xxhash64("feature").alias("feature"), F.col("value").cast("double").alias("value"))
+    part = F.struct(
+        F.xxhash64("feature").alias("feature"),
+        F.col("value").cast("double").alias("value"),
+        F.ceil(F.col("holders") / VECTORS_PER_SHARD).cast("int").alias("shards"),
+    )
     telling = F.struct(F.col("value") / F.ln("holders"), "feature")
     vectors = (
         lookup(entries, holders, ["feature"], "left")
@@ -78,12 +85,17 @@ def _in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
 def _visits(vectors: DataFrame, at_home: DataFrame, count: int) -> DataFrame:
     """Each ``vector`` with its ``home`` block and every other ``block`` that might reach its bar."""
     parts = vectors.select("vector", "block", "norm", F.inline("parts"))
-    units = parts.withColumn("unit", F.col("value") / F.col("norm"))
-    peaks = units.groupBy("feature", "block").agg(F.max("unit").alias("peak"))
+    units = parts.withColumns({"unit": F.col("value") / F.col("norm"), "shard": F.pmod(F.hash("vector"), "shards")})
+    peaks = (
+        units.groupBy("feature", "shards", "block")
+        .agg(F.max("unit").alias("peak"))
+        .select("feature", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "block", "peak")
+    )
     # Nothing in a block beats the block's peaks, nor the part of the vector that the block covers.
     bound = F.least(F.sum(F.col("unit") * F.col("peak")), F.sqrt(F.sum(F.col("unit") * F.col("unit"))))
     bounds = (
-        lookup(units.withColumnRenamed("block", "home"), peaks, ["feature"])
+        units.withColumnRenamed("block", "home")
+        .join(peaks, ["feature", "shard"])
         .where(F.col("block") != F.col("home"))
         .groupBy("vector", "home", "block")
         .agg(bound.alias("bound"))
@@ -102,7 +114,7 @@ def _matcher(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def unpacked(vectors: pa.Table) -> tuple[np.ndarray, ...]:
         """Row, feature and value of every part, in order of feature."""
         parts = vectors["parts"].combine_chunks()
-        features, values = (column.to_numpy() for column in parts.flatten().flatten())
+        features, values = (parts.flatten().field(name).to_numpy() for name in ("feature", "value"))
         rows, order = np.repeat(np.arange(len(parts)), parts.value_lengths()), features.argsort()
         return rows[order], features[order], values[order]
 

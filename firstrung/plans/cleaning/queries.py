@@ -8,37 +8,37 @@ from firstrung.sources.tables import read_table
 
 
 def normalize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title without codes, brackets, slogans and symbols, so that equal jobs group together."""
+    """Each title reduced to its plain words in title case, so that the same job reads the same."""
     return postings.with_clean_title(read_table(spark, data_dir, "job_master")).select("uuid", "title_clean")
 
 
 def extract_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roles that each title names, leaving out senior and garbled ones."""
+    """The junior roles in each title, numbered by their place between its slashes."""
     return postings.with_roles(read_table(spark, data_dir, "job_master")).select("uuid", "piece_no", "role")
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posting's first and last day as dates, and whether both could be read."""
+    """When each posting went up and was last seen, and whether its text gave both days."""
     dated = postings.with_dates(read_table(spark, data_dir, "job_master"))
     return dated.select("uuid", "posted_date", "last_seen_date", postings.has_dates().alias("usable"))
 
 
 def junior_pay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All junior postings ranked from best to worst paid."""
+    """The place of every junior posting in one overall order of pay, highest first."""
     return postings.pay_ranking(read_table(spark, data_dir, "job_master"))
 
 
 def clean_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many postings each cleaning rule removes, per category."""
+    """Where each category's postings are lost on the way to the clean table, rule by rule."""
     return audits.drop_reasons(read_table(spark, data_dir, "job_master"))
 
 
 def rejected_title_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title pieces that the role rules throw away and how often, for tuning those rules."""
+    """Title text that fails to become a role, with the postings lost to it: what a new rule would win."""
     return audits.rejected_pieces(read_table(spark, data_dir, "job_master"))
 
 
 def clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows that merging the observations adds, removes, edits or only sees again."""
+    """A row-level diff of the clean table before and after the observations are applied."""
     updates = latest_valid(read_table(spark, data_dir, "observations"))
     return audits.changes(read_table(spark, data_dir, "job_master"), updates)

@@ -13,17 +13,17 @@ AUDIT_DATES = (date(2025, 10, 1), date(2026, 1, 1), date(2026, 4, 1))
 
 
 def gate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fetched pages count, given rate limits, errors, empty pages and the page limit."""
+    """Each page's fate in its fetch run, which explains why a batch gave the postings that it did."""
     return pages.page_outcomes(read_table(spark, data_dir, "api_responses"))
 
 
 def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested postings of accepted pages as flat, stamped rows."""
+    """One plain row for every posting that a usable page holds, before any validation."""
     return pages.accepted_postings(pages.decode_pages(read_table(spark, data_dir, "api_responses")))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, how many postings were fetched, valid and new, and how large the master grew."""
+    """The funnel of each fetch run, from fetched to valid to new, and the master's size after it."""
     decoded = pages.decode_pages(read_table(spark, data_dir, "api_responses"))
     counted = checkpoint(
         decoded.select("batch_id", "outcome", "place", "uuid", "salary_minimum", "salary_maximum")
@@ -32,21 +32,21 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_as_of(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = AUDIT_DATES) -> DataFrame:
-    """The master as it stood on past dates, to reproduce and audit earlier reports."""
+    """What the master would have held on given days, for checking a report made back then."""
     observations = read_table(spark, data_dir, "observations")
     return history.masters_at(read_table(spark, data_dir, "job_master"), observations, cutoffs)
 
 
 def response_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which JSON fields the portal sent in each month and with which types, to spot changes."""
+    """A monthly inventory of JSON paths and types, in which a change of the portal's format shows up."""
     return quality.field_census(read_table(spark, data_dir, "api_responses"))
 
 
 def observation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and posting field, how many values are missing, empty and distinct."""
+    """Monthly health figures for each column of the feed, in which a field that breaks shows up."""
     return quality.column_profile(read_table(spark, data_dir, "observations"))
 
 
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw titles that flood the feed, such as promoted or mass-posted ads."""
+    """Titles behind at least one sighting in a thousand, which is the mark of promotion or spam."""
     return quality.flooding_titles(read_table(spark, data_dir, "observations"))

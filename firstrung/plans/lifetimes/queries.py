@@ -7,20 +7,20 @@ from firstrung.sources.tables import read_table
 
 
 def daily_open_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, how many postings opened, closed and were open in each category."""
+    """The stock of vacancies in each category day by day, with its inflow and outflow."""
     return stock.daily_stock(read_table(spark, data_dir, "role_postings"))
 
 
 def time_on_portal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long postings stay up in each category, allowing for those that are still open."""
+    """A survival curve per category: the share of postings that are still up after so many days."""
     return stock.survival_curve(read_table(spark, data_dir, "role_postings"))
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each posting was really being seen, and when it came back."""
+    """Each posting's stretches of steady sightings; a month's absence starts a new one."""
     return returns.spells(read_table(spark, data_dir, "observations"))
 
 
 def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ads posted again under new uuids, which inflate counts and mark jobs that are hard to fill."""
+    """Runs of one and the same ad under fresh uuids, each of which reports count as a new job."""
     return returns.reposts(read_table(spark, data_dir, "job_master"))

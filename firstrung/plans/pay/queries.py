@@ -7,30 +7,30 @@ from firstrung.sources.tables import read_table
 
 
 def role_pay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pay range of each role and level as exact percentiles."""
+    """What to expect in a role at a level: five percentiles of pay, from the 10th to the 90th."""
     return distributions.pay_bands(read_table(spark, data_dir, "role_postings"))
 
 
 def pay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay and posting counts by category, level and posting year, with every subtotal."""
+    """Ready-made totals for a dashboard, for any mix of category, level and year of posting."""
     return distributions.subtotals(read_table(spark, data_dir, "role_postings"))
 
 
 def employment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each role's demand is permanent, contract and so on, and what each kind pays."""
+    """The terms on which each role is offered, such as full time or contract, and their median pay."""
     return distributions.employment_mix(read_table(spark, data_dir, "role_postings"))
 
 
 def pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings whose pay is implausible for their role, such as yearly pay entered as monthly."""
+    """Offers so far from their role's usual pay that they are probably entry errors."""
     return offers.outliers(read_table(spark, data_dir, "role_postings"))
 
 
 def pay_against_recent_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every offer rated against what the same role offered in the 90 days before it."""
+    """Whether an offer was generous for its time: its pay over its role's mean of the prior 90 days."""
     return offers.against_recent_peers(read_table(spark, data_dir, "role_postings"))
 
 
 def adjusted_pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly index of junior pay that changes in the mix of roles and levels do not move."""
+    """How pay for the same jobs has moved by month, which a plain mean confuses with what is on offer."""
     return index.mix_adjusted_index(read_table(spark, data_dir, "role_postings"))

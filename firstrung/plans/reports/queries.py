@@ -14,19 +14,19 @@ from firstrung.sources.tables import read_table
 
 
 def active_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posting role once for every calendar month in which it was on the portal."""
+    """The month rows that pay statistics are weighted by: a posting's role once per month it was up."""
     months = periods.with_active_months(read_table(spark, data_dir, "role_postings"))
     return months.select("uuid", "role", F.col("salary_midpoint").cast("double"), "active_month")
 
 
 def timeframe_stats(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Mean pay, exact median pay and posting count per role for the four reporting timeframes."""
+    """The exact, unrounded figures behind the timeframe report, thinly supported roles included."""
     spans = statistics.pay_spans(read_table(spark, data_dir, "role_postings"))
     return statistics.period_statistics(spans, periods.timeframes(as_of))
 
 
 def approx_timeframe_stats(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """A quick preview of the timeframe statistics, with approximate medians and posting counts."""
+    """The timeframe figures from sketches, for when exact ones would take too long."""
     rows = read_table(spark, data_dir, "role_postings")
     return statistics.previewed_statistics(rows, periods.timeframes(as_of))
 
@@ -43,11 +43,11 @@ def report_from_batch_files(spark: SparkSession, data_dir: str, as_of: date = RE
 
 
 def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published monthly figures that change when the observations are merged."""
+    """Old and new values of every monthly figure that the observations would correct."""
     updates = latest_valid(read_table(spark, data_dir, "observations"))
     return over_time.restatements(read_table(spark, data_dir, "job_master"), updates)
 
 
 def role_pay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each role's pay month on month and year on year, with a smoothed level."""
+    """Whether a role's pay is rising: against last month, against last year and over a quarter."""
     return over_time.pay_trend(read_table(spark, data_dir, "role_postings"))

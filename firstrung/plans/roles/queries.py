@@ -12,7 +12,7 @@ from firstrung.sources.tables import read_table
 
 
 def role_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roles that differ only by typing slips or punctuation, so they can be reported together."""
+    """A map from every spelling of a role to its most common one."""
     return groups.spelling_groups(read_table(spark, data_dir, "role_postings"))
 
 
@@ -23,20 +23,20 @@ def report_by_canonical_role(spark: SparkSession, data_dir: str, as_of: date = R
 
 
 def role_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roles that employers treat as interchangeable, since they keep naming them in one title."""
+    """Clusters of roles tied together by titles such as "Cook/Baker" that name several at once."""
     return groups.families(read_table(spark, data_dir, "role_postings"))
 
 
 def similar_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each role, the five others that ask for the most similar skills."""
+    """Where else a role's skills are wanted: its five nearest roles by skill profile."""
     return moves.nearest_roles(read_table(spark, data_dir, "role_postings"))
 
 
 def career_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each role, the best-paid one reachable through moves that reuse its top skills."""
+    """How far each role can climb in pay by changing jobs without learning many new skills."""
     return moves.best_reachable(read_table(spark, data_dir, "role_postings"))
 
 
 def recover_rejected_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known role that each junior posting with a garbled or foreign title most likely means."""
+    """A best guess at the role of junior postings that cleaning loses to an unreadable title."""
     return recovery.recovered_roles(read_table(spark, data_dir, "job_master"))

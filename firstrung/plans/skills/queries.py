@@ -13,60 +13,60 @@ from firstrung.sources.tables import read_table
 
 
 def role_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each skill is asked for in each role, over all history."""
+    """The all-time tally of skill mentions per role, from which top skills are chosen."""
     return per_role.skill_frequencies(read_table(spark, data_dir, "role_postings"))
 
 
 def role_skills_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skills per role from the archived CSV files, split as CSV-based reports have always done."""
+    """Skill mentions per role in the CSV archive, cut apart the lossy way of CSV-based reports."""
     return per_role.skill_frequencies(with_roles(master_from_files(read_table(spark, data_dir, "batch_files"))))
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each role's five most requested skills in one text."""
+    """The skills column of the reports: a role's five commonest skills, joined by commas."""
     return per_role.top_skills_text(role_skill_counts(spark, data_dir))
 
 
 def timeframe_top_skills(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each role's top skills within each reporting timeframe instead of over all history."""
+    """What employers wanted from each role in each timeframe, as shares of its postings."""
     return per_role.top_skills_by_period(read_table(spark, data_dir, "role_postings"), timeframes(as_of))
 
 
 def distinctive_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skills that set each role apart, rather than the general ones that top every list."""
+    """Each role's signature skills: those far more common in it than on the market as a whole."""
     return per_role.distinctive(read_table(spark, data_dir, "role_postings"))
 
 
 def rising_skills(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Skill demand per category in the last six months against the same months a year earlier."""
+    """Which skills are gaining or losing ground in each category, compared with a year ago."""
     return per_role.year_on_year(read_table(spark, data_dir, "role_postings"), as_of)
 
 
 def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more or less a role pays when it asks for a given skill."""
+    """What a skill is worth within a role: mean pay of postings with it against those without."""
     return per_role.pay_premium(read_table(spark, data_dir, "role_postings"))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skills that employers ask for together, and how much more often than by chance."""
+    """The links of the skill network: pairs listed in the same postings, with their lift."""
     return together.pair_lifts(read_table(spark, data_dir, "job_master"))
 
 
 def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of two to four skills that many postings require together, as a basis for courses."""
+    """Combinations of up to four skills that recur across the market, and so are worth teaching as one."""
     return together.bundles(read_table(spark, data_dir, "job_master"))
 
 
 def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each skill is among skills asked for together, to show which open most doors."""
+    """PageRank over the skill network; a skill that ranks high connects to many kinds of work."""
     return together.centrality(read_table(spark, data_dir, "job_master"))
 
 
 def skill_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A skill taxonomy found from the postings themselves, without the portal's categories."""
+    """Clusters of the skill network: fields of work as employers' wishes define them."""
     return together.taxonomy(read_table(spark, data_dir, "job_master"))
 
 
 def similar_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A "more like this" link for every posting: another that asks for nearly the same skills."""
+    """Each posting's closest match by overlap of skills, to show to someone who is looking at it."""
     return together.look_alikes(read_table(spark, data_dir, "job_master"))

@@ -16,31 +16,31 @@ from firstrung.streaming import figures, postings
 
 
 def stream_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the master from nothing as batches of responses land, surviving stops and replays."""
+    """A master fed by the stream of responses alone, whatever order their batches land in."""
     responses = stream_table(spark, data_dir, "api_responses")
     return postings.live_master(responses, Workspace(spark, root)).catch_up().drop("page", "place")
 
 
 def stream_clean_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the clean table current, withdrawing the rows of postings that stop qualifying."""
+    """The clean table, patched posting by posting as observations land instead of rebuilt."""
     observations, master = stream_table(spark, data_dir, "observations"), read_table(spark, data_dir, "job_master")
     return postings.live_clean_table(observations, master, Workspace(spark, root)).catch_up()
 
 
 def stream_monthly_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the monthly report current, correcting past months when postings change."""
+    """The monthly report, republished after every delivery from counts that are updated in place."""
     observations, master = stream_table(spark, data_dir, "observations"), read_table(spark, data_dir, "job_master")
     return figures.live_monthly_report(observations, master, Workspace(spark, root)).catch_up()
 
 
 def stream_new_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep a list of the postings that the master has never held, each as it first appeared."""
+    """The earliest sighting of every posting that is new to the stored master."""
     observations, master = stream_table(spark, data_dir, "observations"), read_table(spark, data_dir, "job_master")
     return postings.live_newcomers(observations, master, Workspace(spark, root)).catch_up()
 
 
 def stream_pay_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Track which postings have raised or cut their monthly pay since they were first seen."""
+    """Postings whose monthly pay has not stayed the same, with its first, latest and extreme values."""
     observations = stream_table(spark, data_dir, "observations")
     return postings.live_pay_changes(observations, Workspace(spark, root)).catch_up()
 
@@ -48,18 +48,18 @@ def stream_pay_changes(spark: SparkSession, data_dir: str, root: str | None = No
 def stream_pay_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Alert once when a junior posting offers a quarter more than its role's published median."""
+    """A log of unusually good offers: 25% or more above the role's median of the last six months."""
     observations, report = stream_table(spark, data_dir, "observations"), timeframe_report(spark, data_dir, as_of)
     return postings.live_pay_alerts(observations, report, Workspace(spark, root)).catch_up()
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Daily figures per category, with repeats removed and late batches counted in their own day."""
+    """How busy each category was on each fetch day: sightings, postings and junior postings."""
     observations = stream_table(spark, data_dir, "observations")
     return figures.live_daily_activity(observations, Workspace(spark, root)).catch_up()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The portal's rate limits and errors over a sliding week."""
+    """How reliably the portal answered in every run of seven days."""
     responses = stream_table(spark, data_dir, "api_responses")
     return figures.live_fetch_health(responses, Workspace(spark, root)).catch_up()

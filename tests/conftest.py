@@ -61,7 +61,7 @@ def stopping_at() -> Iterator[Callable]:
 
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "workspace"))
+    return Workspace(spark, str(tmp_path / "team's workspace"))
 
 
 @pytest.fixture(scope="session")

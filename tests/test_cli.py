@@ -58,6 +58,11 @@ def test_restoring_never_overwrites_a_master(run, workspace, tmp_path):
     assert len(workspace.master.versions()) == 1
 
 
+def test_a_stage_without_its_input_says_so(run):
+    with pytest.raises(SystemExit, match="Nothing has been saved"):
+        run("clean")
+
+
 def test_only_replaced_versions_are_listed_as_superseded(spark, run, workspace):
     tables = [workspace.table(name, key=["id"]) for name in ("deep/down/table", "shallow")]
     replaced = [table.write(spark.range(1)).location() for table in tables]

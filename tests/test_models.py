@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from firstrung.models import demand, queries
@@ -18,6 +19,7 @@ from tests.support import (
     frame,
     posting,
     role_posting,
+    run_ahead,
     run_sql,
     skill_set,
     table_rows,
@@ -180,17 +182,38 @@ ANSWERS = {
 }
 
 
+@pytest.fixture(scope="module")
+def before_and_after(request, spark, odd_dir, changed_answers_dir, tmp_path_factory) -> dict:
+    """Each model's predictions for the odd tables, as they are and with held-out answers changed."""
+    folder, master = tmp_path_factory.mktemp("answers"), table_rows(odd_dir, "job_master")
+
+    def run(name: str) -> list[pa.Table]:
+        key, change = ANSWERS[name]
+        changed_dir = changed_answers_dir
+        if change:
+            changed = [row | change(row) if is_held_out(row) else row for row in reversed(master)]
+            changed_dir = write_tables(folder / name, parts=2, job_master=changed)
+        results = (getattr(queries, name)(spark, data_dir) for data_dir in (odd_dir, changed_dir))
+        return [result.select(*key, result.columns[-1]).toArrow() for result in results]
+
+    return run_ahead(request, run)
+
+
 @pytest.mark.parametrize("name", ANSWERS)
-def test_predictions_for_odd_rows_ignore_held_out_answers_and_row_order(
-    spark, odd_dir, changed_answers_dir, tmp_path, name
-):
-    key, change = ANSWERS[name]
-    if change:
-        master = [row | change(row) if is_held_out(row) else row for row in reversed(table_rows(odd_dir, "job_master"))]
-        changed_answers_dir = write_tables(tmp_path, parts=2, job_master=master)
-    before, after = (getattr(queries, name)(spark, data_dir) for data_dir in (odd_dir, changed_answers_dir))
-    prediction = before.columns[-1]
-    assert_same(after.select(*key, prediction), before.select(*key, prediction))
-    values = [value for (value,) in tuples(before.select(prediction))]
-    assert values
-    assert all(isinstance(value, str) or (math.isfinite(value) and value >= 0) for value in values)
+def test_predictions_for_odd_rows_ignore_held_out_answers_and_row_order(before_and_after, name):
+    before, after = before_and_after[name].result()
+    assert_same(after, before)
+    predictions = before.columns[-1].to_pylist()
+    assert predictions
+    assert all(isinstance(value, str) or (math.isfinite(value) and value >= 0) for value in predictions)
+
+
+def test_models_cope_with_a_single_example(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        job_master=[posting("a"), posting("b0", category=None, title=None, skills=None)],
+        role_postings=[role_posting("a", posted_date=date(2025, 1, 1)), role_posting("b", "Unheard Of", skills=[None])],
+    )
+    assert tuples(queries.category_fill(spark, data_dir)) == [("b0", None, "Admin")]
+    assert tuples(queries.posting_segments(spark, data_dir)) == [("a", 0, 0.0)]
+    assert tuples(queries.pay_model(spark, data_dir)) == [("b", "Unheard Of", 2500, pytest.approx(2500))]

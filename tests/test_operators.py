@@ -179,7 +179,8 @@ def test_communities_find_planted_groups(spark):
 
 
 @pytest.mark.parametrize("block_size", [3, 10, 50])
-def test_cosine_neighbours_are_exact(spark, like_a_cluster, chance, block_size):
+def test_cosine_neighbours_are_exact(spark, like_a_cluster, chance, monkeypatch, block_size):
+    monkeypatch.setattr(cosine, "VECTORS_PER_SHARD", 20)
     vectors = {
         f"v{number:02d}": Counter(["common"] * chance.randrange(4) + chance.choices("abcdefghijklmnopqrst", k=5))
         for number in range(80)
