@@ -76,8 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("firstrung").setLevel(logging.INFO)
     try:
         args.run(args)
-    except FileNotFoundError as missing:
-        raise SystemExit(str(missing)) from None
+    except (FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(str(problem)) from None
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -94,10 +94,7 @@ def _ingest(args: argparse.Namespace) -> None:
 
 def _restore(args: argparse.Namespace) -> None:
     """Create the master from a folder of archived batch CSV files."""
-    workspace = _workspace(args)
-    if workspace.master.exists():
-        raise SystemExit(f"{args.root} has a master already, and old files would overwrite its newer rows")
-    ingest.restore_master(read_batch_folder(workspace.spark, args.folder), workspace)
+    ingest.restore_master(read_batch_folder(_spark(), args.folder), _workspace(args))
 
 
 def _clean(args: argparse.Namespace) -> None:

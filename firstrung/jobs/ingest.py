@@ -99,7 +99,9 @@ def replay_files(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def restore_master(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """Upsert what the archived files add up to into the master, with list text turned into lists."""
+    """Create the workspace's master from archived files, with their list text turned into lists."""
+    if workspace.master.exists():
+        raise FileExistsError(f"{workspace.root} has a master already, and old files would overwrite its newer rows")
     return store_postings(MASTER_CSV.with_lists(master.master_from_files(files)), workspace)
 
 

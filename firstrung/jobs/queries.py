@@ -31,7 +31,7 @@ BACKFILL_START = date(2025, 1, 1)
 
 
 def ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The master after a day's responses are folded in; every batch is also archived and logged."""
+    """The master after the landed responses are folded in; every batch is also archived and logged."""
     responses, stored = (read_table(spark, data_dir, name) for name in ("api_responses", "job_master"))
     return ingest.ingest_responses(responses, Workspace(spark, root), seed=stored)
 

@@ -2,7 +2,8 @@
 
 The model is a table of association rules, "postings with this skill also ask for that one", with
 their confidence. A candidate scores the squared confidences of all rules that the shown skills
-fire, so one strong rule outweighs the weak ones that every general skill collects.
+fire, so one strong rule outweighs the weak ones that every general skill collects. Candidates go
+by their rank in popularity, which is quicker to add up than a name and also breaks ties.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.lists import element_set
 from firstrung.models.training import is_held_out, report_quality
-from firstrung.operators.itemsets import frequent_pairs, item_counts
+from firstrung.operators.itemsets import Baskets
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint
+from firstrung.operators.ordering import with_row_number
 from firstrung.operators.ranking import top_per_group
 from firstrung.plans.skills.together import skill_sets
 from firstrung.sources.workspace import Workspace
@@ -31,6 +33,9 @@ CONFIDENCE_PRIOR = 3
 # Scores are whole numbers of this many parts, so they add up the same in any order.
 _SCORE_PARTS = 1_000_000
 
+# The score that every skill gives itself, which rules it out wherever it is already shown.
+_VETO = -(1 << 62)
+
 
 def suggest_skills(master: DataFrame, workspace: Workspace, count: int = SUGGESTIONS) -> DataFrame:
     """Up to ``count`` ranked suggestions for every posting with at least ``MIN_SKILLS`` skills.
@@ -38,9 +43,8 @@ def suggest_skills(master: DataFrame, workspace: Workspace, count: int = SUGGEST
     A held-out posting hides its first skill. How often that skill is suggested is the model's
     quality, reported beside that of suggesting the most popular skills.
     """
-    training = skill_sets(master.where(~is_held_out()))
-    popularity = workspace.table("models/suggestions/popularity").write(item_counts(training, "skills")).read()
-    rules = workspace.table("models/suggestions/rules").write(_rules(training, popularity)).read()
+    training = Baskets(skill_sets(master.where(~is_held_out())), "skills")
+    model = workspace.table("models/suggestions").write(_fit(training)).read()
 
     skills = F.col("skills")
     postings = (
@@ -52,63 +56,68 @@ def suggest_skills(master: DataFrame, workspace: Workspace, count: int = SUGGEST
             F.when(is_held_out(), F.slice(skills, 2, F.size(skills))).otherwise(skills).alias("shown"),
         )
     )
-    postings = postings.withColumn("popular", _most_popular_unshown(postings, popularity, count))
-    suggested = checkpoint(_rank_candidates(postings, rules, count))
-    report_quality(_hit_rates(postings, suggested), workspace, "suggestions")
+    names = model.select(F.col("popularity").alias("candidate"), "skill")
+    best = lookup(_best_candidates(postings, model, count), names, ["candidate"])
+    suggested = checkpoint(best.select("uuid", "suggestion_rank", "skill"))
+    report_quality(_hit_rates(postings.where(is_held_out()), suggested, model, count), workspace, "suggestions")
     return suggested
 
 
-def _rules(training: DataFrame, popularity: DataFrame) -> DataFrame:
-    """One row per ``given`` skill, with the list of its ``offers``: a skill and a score each."""
+def _offer(candidate: Column, score: Column) -> Column:
+    return F.struct(candidate.cast("long").alias("candidate"), score.cast("long").alias("score"))
+
+
+def _fit(training: Baskets) -> DataFrame:
+    """One row per ``skill``: its ``popularity`` rank from 1, and the ``offers`` of its rules."""
+    skills = with_row_number(training.item_counts.toDF("skill", "own"), [F.desc("own"), "skill"], "popularity")
     both_ways = F.array(
-        F.struct(F.col("item_1").alias("item"), F.col("item_2").alias("skill")),
-        F.struct(F.col("item_2").alias("item"), F.col("item_1").alias("skill")),
+        F.struct(F.col("item_1").alias("skill"), F.col("item_2").alias("offered")),
+        F.struct(F.col("item_2").alias("skill"), F.col("item_1").alias("offered")),
     )
-    supported = frequent_pairs(training, "skills", MIN_SUPPORT)
-    pairs = supported.select(F.inline(both_ways), F.col("baskets").alias("together"))
-    confidence = F.col("together") / (F.col("baskets") + CONFIDENCE_PRIOR)
-    offer = F.struct("skill", (confidence**2 * _SCORE_PARTS).cast("long").alias("score"))
-    return (
-        lookup(pairs, popularity, ["item"])
-        .where(confidence >= MIN_CONFIDENCE)
-        .groupBy(F.col("item").alias("given"))
-        .agg(F.collect_list(offer).alias("offers"))
+    pairs = training.frequent_pairs(MIN_SUPPORT).select(F.inline(both_ways), "baskets")
+    confidence = F.col("baskets") / (F.col("own") + CONFIDENCE_PRIOR)
+    rules = lookup(pairs, skills, ["skill"], "left").where(confidence >= MIN_CONFIDENCE)
+    offers = (
+        lookup(rules, skills.drop("own").toDF("offered", "candidate"), ["offered"], "left")
+        .select("skill", "popularity", _offer(F.col("candidate"), confidence**2 * _SCORE_PARTS).alias("offer"))
+        .union(skills.select("skill", "popularity", _offer(F.col("popularity"), F.lit(_VETO))))
     )
+    return offers.groupBy("skill", "popularity").agg(F.collect_list("offer").alias("offers"))
 
 
-def _most_popular_unshown(postings: DataFrame, popularity: DataFrame, count: int) -> Column:
-    """The ``count`` most popular skills that a posting does not show. One list's worth is fetched."""
-    longest = postings.agg(F.max(F.size("shown"))).first()[0] or 0
-    leaders = [row.item for row in popularity.orderBy(F.desc("baskets"), "item").take(longest + count)]
-    enough = F.slice(F.lit(leaders).cast("array<string>"), 1, F.size("shown") + count)
-    return F.slice(F.array_except(enough, "shown"), 1, count)
-
-
-def _rank_candidates(postings: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    """Popular skills enter with scores below any rule's, to fill places that the rules leave open.
+def _best_candidates(postings: DataFrame, model: DataFrame, count: int) -> DataFrame:
+    """The most popular skills enter without a score, to fill the places that rules leave open.
 
-    Postings are partitioned before they fan out. While the rules are small enough for Spark to
+    Postings are partitioned before they fan out. While the model is small enough for Spark to
     broadcast, adding up and ranking the candidates then needs no further shuffle.
     """
-    fillers = F.transform(
-        "popular", lambda skill, place: F.struct(skill.alias("skill"), (count - place).cast("long").alias("score"))
-    )
-    given = F.explode(F.array_append("shown", F.lit(None).cast("string")))
+    popular = F.sequence(F.lit(1), F.size("shown") + count)
+    fillers = F.transform(popular, lambda candidate: _offer(candidate, F.lit(0)))
+    shown_and_none = F.explode(F.array_append("shown", F.lit(None).cast("string")))
     scored = (
-        lookup(postings.repartition("uuid").withColumn("given", given), rules, ["given"], "left")
-        .select("uuid", "shown", F.inline(F.when(F.col("given").isNull(), fillers).otherwise(F.col("offers"))))
-        .where(~F.array_contains("shown", F.col("skill")))
-        .groupBy("uuid", "skill")
+        lookup(postings.repartition("uuid").withColumn("skill", shown_and_none), model, ["skill"], "left")
+        .select("uuid", F.inline(F.when(F.col("skill").isNull(), fillers).otherwise(F.col("offers"))))
+        .groupBy("uuid", "candidate")
         .agg(F.sum("score").alias("score"))
+        .where(F.col("score") >= 0)
     )
-    best = top_per_group(scored, ["uuid"], [F.desc("score"), "skill"], count, "suggestion_rank")
-    return best.select("uuid", "suggestion_rank", "skill")
-
-
-def _hit_rates(postings: DataFrame, suggested: DataFrame) -> DataFrame:
-    tested = postings.where(F.col("hidden").isNotNull()).withColumn("skill", F.col("hidden"))
-    return tested.join(suggested, ["uuid", "skill"], "left").agg(
-        F.count("*").alias("held_out"),
-        F.avg(F.col("suggestion_rank").isNotNull().cast("double")).alias("hit_rate"),
-        F.avg(F.array_contains("popular", F.col("hidden")).cast("double")).alias("baseline_hit_rate"),
+    return top_per_group(scored, ["uuid"], [F.desc("score"), "candidate"], count, "suggestion_rank")
+
+
+def _hit_rates(tested: DataFrame, suggested: DataFrame, model: DataFrame, count: int) -> DataFrame:
+    """Popularity alone would find a hidden skill if fewer than ``count`` unshown ones rank above it."""
+    ranks = model.select("skill", "popularity")
+    ranked = lookup(tested, ranks.toDF("hidden", "hidden_rank"), ["hidden"], "left")
+    place_by_popularity = F.col("hidden_rank") - F.count_if(F.col("popularity") < F.col("hidden_rank"))
+    baseline = (
+        lookup(ranked.withColumn("skill", F.explode("shown")), ranks, ["skill"], "left")
+        .groupBy("uuid", "hidden", "hidden_rank")
+        .agg((place_by_popularity <= count).alias("is_popular"))
+        .withColumnRenamed("hidden", "skill")
+    )
+    held_out = F.count("*")
+    return baseline.join(suggested, ["uuid", "skill"], "left").agg(
+        held_out.alias("held_out"),
+        F.try_divide(F.count("suggestion_rank"), held_out).alias("hit_rate"),
+        F.try_divide(F.count_if("is_popular"), held_out).alias("baseline_hit_rate"),
     )

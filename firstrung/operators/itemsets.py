@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
@@ -18,66 +18,76 @@ ITEMS_PER_ROW = 64
 MAX_INLINE_ITEMS = 5_000
 
 
-def item_counts(baskets: DataFrame, items: str) -> DataFrame:
-    """For each ``item``, the number of ``baskets`` that hold it."""
-    return baskets.select(F.explode(items).alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
+class Baskets:
+    """A column of baskets, with what one counting pass over it tells.
 
-
-def frequent_pairs(baskets: DataFrame, items: str, min_baskets: int) -> DataFrame:
-    """Each ``item_1`` < ``item_2`` that at least ``min_baskets`` hold, with that number, ``baskets``.
-
-    Pairs arise inside a single row and are summed in the task that makes them; nothing is joined
-    on a common item. Equal baskets are paired once. A very long one first loses the items that are
-    too rare to matter, and is then dealt out over several tasks.
+    ``item_counts`` gives the number of ``baskets`` per ``item``, ``total`` is the number of all
+    baskets and ``longest`` the size of the largest.
     """
-    length = F.size("items")
-    sets = baskets.select(F.col(items).alias("items"))
-    long_sets = sets.where(length > LONG_BASKET)
-    if not long_sets.isEmpty():
-        frequent = item_counts(sets, "items").where(F.col("baskets") >= min_baskets)
-        sets = sets.where(length <= LONG_BASKET).union(_restricted_by_join(long_sets, frequent))
-    starts = F.when(length > 1, F.sequence(F.lit(1), length - 1, F.lit(ITEMS_PER_ROW)))
-    pieces = (
-        sets.withColumn("start", F.explode(starts))
-        .groupBy(F.slice("items", F.col("start"), length).alias("items"))
-        .agg(F.count("*").alias("copies"))
-    )
-    singles = pieces.select("*", F.posexplode(F.slice("items", 1, ITEMS_PER_ROW)).alias("place", "item_1"))
-    return _frequent(_extend(singles, 2), 2, min_baskets)
-
-
-def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int, max_size: int) -> DataFrame:
-    """Every set of 2 to ``max_size`` items that at least ``min_baskets`` baskets hold.
-
-    Gives ``item_1`` onward in order, null where unused, and ``baskets``. Sets grow one item at a
-    time and only while they stay frequent (Apriori). MLlib's FP-growth has no size limit, so one
-    often-copied basket of 40 items would make it list 2**40 sets.
-    """
-    sets = baskets.select(F.col(items).alias("items"))
-    frequent = item_counts(sets, "items").where(F.col("baskets") >= min_baskets)
-    kinds = _restricted(sets, frequent).groupBy("items").agg(F.count("*").alias("copies"))
-    occurrences = checkpoint(kinds).select("*", F.posexplode("items").alias("place", "item_1"))
-    levels = []
-    for size in range(2, max_size + 1):
-        occurrences = _extend(occurrences, size)
-        levels.append(stage(_frequent(occurrences, size, min_baskets)))
-        occurrences = lookup(occurrences, levels[-1], _members(size), "left_semi")
-    stacked = reduce(lambda smaller, larger: smaller.unionByName(larger, allowMissingColumns=True), levels)
-    return stacked.select(*_members(max_size), "baskets")
+
+    def __init__(self, rows: DataFrame, items: str):
+        self._sets = rows.select(F.col(items).alias("items"))
+        # A null item stands for the basket as a whole.
+        item = F.explode(F.array_append("items", F.lit(None).cast(rows.schema[items].dataType.elementType)))
+        tally = checkpoint(
+            self._sets.withColumn("size", F.size("items"))
+            .select("size", item.alias("item"))
+            .groupBy("item")
+            .agg(F.count("*").alias("baskets"), F.max("size").alias("longest"))
+        )
+        self.item_counts = tally.where(F.col("item").isNotNull()).drop("longest")
+        self.total, self.longest = tally.where(F.col("item").isNull()).drop("item").first() or (0, 0)
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """Each ``item_1`` < ``item_2`` that at least ``min_baskets`` hold, with that number, ``baskets``.
+
+        Pairs arise inside a single row and are summed in the task that makes them; nothing is joined
+        on a common item. Equal baskets are paired once. A very long one first loses the items that
+        are too rare to matter, and is then dealt out over several tasks.
+        """
+        sets, length = self._sets, F.size("items")
+        if self.longest > LONG_BASKET:
+            shortened = _restricted_by_join(sets.where(length > LONG_BASKET), self._frequent_items(min_baskets))
+            sets = sets.where(length <= LONG_BASKET).union(shortened)
+        starts = F.when(length > 1, F.sequence(F.lit(1), length - 1, F.lit(ITEMS_PER_ROW)))
+        pieces = (
+            sets.withColumn("start", F.explode(starts))
+            .groupBy(F.slice("items", F.col("start"), length).alias("items"))
+            .agg(F.count("*").alias("copies"))
+        )
+        singles = pieces.select("*", F.posexplode(F.slice("items", 1, ITEMS_PER_ROW)).alias("place", "item_1"))
+        return _frequent(_extend(singles, 2), 2, min_baskets)
+
+    def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
+        """Every set of 2 to ``max_size`` items that at least ``min_baskets`` baskets hold.
+
+        Gives ``item_1`` onward in order, null where unused, and ``baskets``. Sets grow one item at a
+        time and only while they stay frequent (Apriori). MLlib's FP-growth has no size limit, so one
+        often-copied basket of 40 items would make it list 2**40 sets.
+        """
+        sets = _restricted(self._sets, self._frequent_items(min_baskets))
+        kinds = checkpoint(sets.groupBy("items").agg(F.count("*").alias("copies")))
+        occurrences = kinds.select("*", F.posexplode("items").alias("place", "item_1"))
+        levels = []
+        for size in range(2, max_size + 1):
+            occurrences = _extend(occurrences, size)
+            levels.append(stage(_frequent(occurrences, size, min_baskets)))
+            occurrences = lookup(occurrences, levels[-1], _members(size), "left_semi")
+        stacked = reduce(lambda smaller, larger: smaller.unionByName(larger, allowMissingColumns=True), levels)
+        return stacked.select(*_members(max_size), "baskets")
+
+    def _frequent_items(self, min_baskets: int) -> DataFrame:
+        return self.item_counts.where(F.col("baskets") >= min_baskets)
 
 
 def _members(size: int) -> list[str]:
     return [f"item_{number}" for number in range(1, size + 1)]
 
 
-def _later_places() -> Column:
-    first, last = F.col("place") + 1, F.size("items") - 1
-    return F.when(first <= last, F.sequence(first, last))
-
-
 def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     """Grow each occurrence of a set by every item that stands later in its basket."""
-    moved = occurrences.withColumn("place", F.explode(_later_places()))
+    first, last = F.col("place") + 1, F.size("items") - 1
+    moved = occurrences.withColumn("place", F.explode(F.when(first <= last, F.sequence(first, last))))
     return moved.withColumn(f"item_{size}", F.col("items")[F.col("place")])
 
 

@@ -87,14 +87,14 @@ def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     arcs = stage(_arcs(links))
     members = stage(_nodes(arcs).select("node", "strength", F.col("node").alias("community")))
     total = float(members.agg(F.sum("strength")).first()[0] or 1)
-    between, modularity = arcs, 0.0
+    between, modularity = arcs, -math.inf
     while True:
         moved = stage(_move_nodes(arcs, stage(_merge_communities(members, between, total)), total))
         between = stage(_arcs_between_communities(arcs, moved))
-        gain = _modularity(between, total) - modularity
-        if gain >= 0:
-            members, modularity = moved, modularity + gain
-        if gain < min_gain:
+        before, modularity = modularity, _modularity(between, total)
+        if modularity >= before:
+            members = moved
+        if modularity <= before + min_gain:
             break
     names = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
     return lookup(members, names, ["community"]).select("node", F.col("name").alias("community"), "community_size")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.spelling import slip_numbers, slip_pattern, spelling_form
 from firstrung.operators.components import with_component
-from firstrung.operators.itemsets import frequent_pairs
+from firstrung.operators.itemsets import Baskets
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint, stage
 from firstrung.operators.ranking import first_per_key
@@ -62,7 +62,7 @@ def families(rows: DataFrame, min_shared: int = MIN_SHARED_POSTINGS) -> DataFram
     """
     titles = rows.groupBy("uuid").agg(F.sort_array(F.collect_set("role")).alias("roles"))
     shared_titles = checkpoint(titles.where(F.size("roles") > 1).drop("uuid"))
-    links = checkpoint(frequent_pairs(shared_titles, "roles", min_shared).drop("baskets"))
+    links = checkpoint(Baskets(shared_titles, "roles").frequent_pairs(min_shared).drop("baskets"))
     link_counts = (
         links.select(F.explode(F.array(*links.columns)).alias("role"))
         .groupBy("role")

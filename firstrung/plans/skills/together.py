@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.lists import sorted_set
 from firstrung.operators import networks
-from firstrung.operators.itemsets import frequent_itemsets, frequent_pairs, item_counts
+from firstrung.operators.itemsets import Baskets
 from firstrung.operators.jaccard import closest_sets
 from firstrung.operators.joins import lookup
 from firstrung.rules import MIN_POSTINGS
@@ -25,18 +25,20 @@ def skill_sets(master: DataFrame) -> DataFrame:
 
 def skill_links(master: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:
     """The pairs ``skill_a`` < ``skill_b`` that enough postings share, with that ``pair_count``."""
-    return frequent_pairs(skill_sets(master), "skills", min_postings).toDF("skill_a", "skill_b", "pair_count")
+    return _links(Baskets(skill_sets(master), "skills"), min_postings)
+
+
+def _links(postings: Baskets, min_postings: int) -> DataFrame:
+    return postings.frequent_pairs(min_postings).toDF("skill_a", "skill_b", "pair_count")
 
 
 def pair_lifts(master: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:
     """:func:`skill_links` with each skill's own count and ``lift``, the excess over chance."""
-    sets = skill_sets(master)
-    singles = item_counts(sets, "skills")
-    pairs = skill_links(master, min_postings)
+    postings = Baskets(skill_sets(master), "skills")
+    pairs = _links(postings, min_postings)
     for side in ("a", "b"):
-        pairs = lookup(pairs, singles.toDF(f"skill_{side}", f"{side}_count"), [f"skill_{side}"], "left")
-    postings = sets.select(F.count("*")).scalar()
-    return pairs.withColumn("lift", F.col("pair_count") / F.col("a_count") * postings / F.col("b_count"))
+        pairs = lookup(pairs, postings.item_counts.toDF(f"skill_{side}", f"{side}_count"), [f"skill_{side}"], "left")
+    return pairs.withColumn("lift", F.col("pair_count") / F.col("a_count") * postings.total / F.col("b_count"))
 
 
 def bundles(
@@ -46,11 +48,10 @@ def bundles(
     min_postings: int = MIN_POSTINGS,
 ) -> DataFrame:
     """The sets of two to ``max_size`` skills that ``min_share`` of postings with skills require."""
-    sets = skill_sets(master)
-    postings = sets.count()
-    found = frequent_itemsets(sets, "skills", max(min_postings, math.ceil(min_share * postings)), max_size)
+    postings = Baskets(skill_sets(master), "skills")
+    found = postings.frequent_sets(max(min_postings, math.ceil(min_share * postings.total)), max_size)
     named = found.toDF(*(f"skill_{number}" for number in range(1, max_size + 1)), "posting_count")
-    return named.withColumn("posting_share", F.col("posting_count") / postings)
+    return named.withColumn("posting_share", F.col("posting_count") / postings.total)
 
 
 def centrality(master: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:

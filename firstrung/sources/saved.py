@@ -55,7 +55,7 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
         current = self.current()
-        return [version.path for version in self.versions() if current and version not in current]
+        return [version.path for version in self.versions() if current and version.number < current[0].number]
 
     def exists(self) -> bool:
         """Whether a full version has been finished."""

@@ -110,6 +110,10 @@ def test_json_paths_are_counted_at_any_depth(spark):
     }
 
 
+def counted(spark, baskets: list[list[str]]) -> itemsets.Baskets:
+    return itemsets.Baskets(frame(spark, zip(baskets), "things array<string>"), "things")
+
+
 def random_baskets(chance: random.Random) -> list[list[str]]:
     items = [f"i{number:03d}" for number in range(200)]
     baskets = [sorted(set(chance.choices(items[:12], k=chance.randrange(7)))) for _ in range(200)]
@@ -120,13 +124,13 @@ def random_baskets(chance: random.Random) -> list[list[str]]:
 def test_pairs_are_counted_in_long_and_repeated_baskets(spark, like_a_cluster, chance, min_baskets):
     baskets = random_baskets(chance)
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    found = itemsets.frequent_pairs(frame(spark, zip(baskets), "things array<string>"), "things", min_baskets)
+    found = counted(spark, baskets).frequent_pairs(min_baskets)
     assert {row[:2]: row[2] for row in tuples(found)} == {pair: n for pair, n in counts.items() if n >= min_baskets}
 
 
 def test_a_huge_basket_of_rare_items_is_not_paired(spark):
     baskets = [["a", "b", *(f"rare{number:06d}" for number in range(100_000))], ["a", "b"]]
-    found = itemsets.frequent_pairs(frame(spark, zip(baskets), "things array<string>"), "things", 2)
+    found = counted(spark, baskets).frequent_pairs(2)
     assert tuples(found) == [("a", "b", 2)]
 
 
@@ -141,7 +145,7 @@ def test_frequent_itemsets_match_enumeration(spark, chance, monkeypatch, inline_
         for size in (2, 3, 4)
         for members in combinations([item for item in basket if singles[item] >= 6], size)
     )
-    found = itemsets.frequent_itemsets(frame(spark, zip(baskets), "things array<string>"), "things", 6, 4)
+    found = counted(spark, baskets).frequent_sets(6, 4)
     assert {row[:4]: row[4] for row in tuples(found)} == {members: n for members, n in counts.items() if n >= 6}
 
 
