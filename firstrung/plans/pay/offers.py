@@ -21,19 +21,17 @@ def outliers(rows: DataFrame, spreads: float = OUTLIER_SPREADS, min_postings: in
     Median and spread are both medians, so the outliers themselves cannot mask each other. A role
     in which most postings pay exactly the same has no spread and is not judged.
     """
-    offers = rows.select("uuid", "role", PAY)
-    counts = histogram(offers.distinct(), ["role"], PAY)
+    offers = rows.select("uuid", "role", PAY).distinct()
+    counts = histogram(offers, ["role"], PAY)
     medians = quantiles(counts, ["role"], PAY, {"role_median": 0.5}, F.sum(WEIGHT).alias("postings"))
     deviation = F.abs(F.col(PAY) - F.col("role_median"))
     deviations = counts.join(medians.where(F.col("postings") >= min_postings), "role")
     roles = quantiles(
         deviations.withColumn("deviation", deviation), ["role", "role_median"], "deviation", {"role_spread": 0.5}
     )
-    # Copies are dropped after the filter, so that only the outliers are shuffled a second time.
     return (
         lookup(offers, stage(roles.where(F.col("role_spread") > 0)), ["role"])
         .where(deviation > spreads * F.col("role_spread"))
-        .distinct()
         .withColumn("direction", F.when(F.col(PAY) > F.col("role_median"), "high").otherwise("low"))
     )
 

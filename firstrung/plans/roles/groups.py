@@ -41,7 +41,7 @@ def spelling_groups(rows: DataFrame) -> DataFrame:
     """:func:`canonical_roles` with ``group_postings``, the distinct postings of the whole group."""
     roles = canonical_roles(rows)
     sizes = (
-        lookup(rows.select("role", "uuid"), roles, ["role"], "left")
+        lookup(rows.select("role", "uuid").distinct(), roles, ["role"], "left")
         .groupBy("canonical_role")
         .agg(F.count_distinct("uuid").alias("group_postings"))
     )
@@ -50,7 +50,7 @@ def spelling_groups(rows: DataFrame) -> DataFrame:
 
 def respelled(rows: DataFrame) -> DataFrame:
     """Clean rows under their canonical roles, each posting once per role."""
-    named = lookup(rows, canonical_roles(rows), ["role"], "left")
+    named = lookup(rows.distinct(), canonical_roles(rows), ["role"], "left")
     once = first_per_key(named, ["uuid", "canonical_role"], ["role"])
     return once.withColumn("role", F.col("canonical_role")).select(*rows.columns)
 
