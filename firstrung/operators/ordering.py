@@ -25,12 +25,16 @@ def sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Slice bounds come from a sample, so the result is checkpointed: all who read it, retried tasks
     included, see the same slices.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(with_places(rows.repartitionByRange(*order).sortWithinPartitions(*order)))
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """Take the partitions as they are for slices. The numbers hold only once the rows are stored."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)
-    return checkpoint(ranged.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
+    return rows.withColumns({SLICE: F.spark_partition_id(), PLACE: place})
 
 
-def _total_before_slice(slices: DataFrame, amount: Column) -> Column:
+def total_before_slice(slices: DataFrame, amount: Column) -> Column:
     """The sum of ``amount`` over all earlier slices. Fetches one number per shuffle partition."""
     totals = dict(slices.groupBy(SLICE).agg(F.sum(amount)).collect())
     before = accumulate((totals.get(number) or 0 for number in range(max(totals, default=0))), initial=0)
@@ -40,7 +44,7 @@ def _total_before_slice(slices: DataFrame, amount: Column) -> Column:
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in a total ``order``."""
     slices = sliced(rows, order)
-    number = _total_before_slice(slices, F.lit(1)) + F.col(PLACE) + 1
+    number = total_before_slice(slices, F.lit(1)) + F.col(PLACE) + 1
     return slices.select(*rows.columns, number.alias(name))
 
 
@@ -48,7 +52,7 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     """Add up the whole-number column ``amount`` over this and all earlier rows of a total ``order``."""
     slices = sliced(rows, order)
     within_slice = F.sum(amount).over(Window.partitionBy(SLICE).orderBy(PLACE))
-    total = _total_before_slice(slices, F.col(amount)) + within_slice
+    total = total_before_slice(slices, F.col(amount)) + within_slice
     return slices.select(*rows.columns, total.alias(name))
 
 
