@@ -9,14 +9,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstrung.functions.dates import checked_stamp, current_stamp
+from firstrung.functions.dates import checked_date_format, checked_stamp, current_stamp
 from firstrung.jobs import analysis, cleaning, ingest
 from firstrung.jobs.refresh import full_refresh
+from firstrung.jobs.takedown import take_down
+from firstrung.operators.lineage import stage
 from firstrung.plans.reports.published import leaderboards
+from firstrung.rules import CleaningRules
 from firstrung.session import build_session
-from firstrung.sources import schemas
+from firstrung.sources import csv_types, schemas
 from firstrung.sources.batch_files import read_batch_folder
-from firstrung.sources.csv_files import CLEAN_CSV, MASTER_CSV, CsvLayout
+from firstrung.sources.csv_files import CLEAN_CSV, MASTER_CSV, MISSING_TOKENS, CsvLayout, CsvOptions
 from firstrung.sources.tables import read_landing
 from firstrung.sources.workspace import Workspace
 from firstrung.streaming import figures, postings
@@ -82,14 +85,32 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Ingest landed responses, clean, rebuild the layers and export the report."""
-    workspace = _workspace(args)
-    full_refresh(_responses(args), workspace, args.stamp, args.as_of, _read_rows(args.seed, MASTER_CSV))
+    workspace, seed = _workspace(args), _read_rows(args.seed, MASTER_CSV, args)
+    full_refresh(_responses(args), workspace, args.stamp, args.as_of, seed, _rules(args))
     print(EXPORTS["report"](workspace))
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Validate landed responses, archive each batch and upsert the master."""
-    ingest.ingest_responses(_responses(args), _workspace(args), _read_rows(args.seed, MASTER_CSV))
+    ingest.ingest_responses(_responses(args), _workspace(args), _read_rows(args.seed, MASTER_CSV, args))
+
+
+def _ingest_csv(args: argparse.Namespace) -> None:
+    """Upsert a folder of CSV deliveries into the master and set their unusable records aside."""
+    files = read_batch_folder(_spark(), args.folder, "*.csv")
+    ingest.ingest_files(files, _workspace(args), _read_rows(args.seed, MASTER_CSV, args), _csv_options(args))
+
+
+def _load_csv(args: argparse.Namespace) -> None:
+    """Read a folder of CSV files of any layout as one table, with inferred types."""
+    files = read_batch_folder(_spark(), args.folder, "*.csv")
+    _present(csv_types.typed_table(files, csv_types.column_types(files)), args)
+
+
+def _takedown(args: argparse.Namespace) -> None:
+    """Remove confirmed scams from the saved tables, keep them out and republish the report."""
+    account = take_down(_spark().read.schema(schemas.REVIEW).parquet(args.reviews), _workspace(args), args.as_of)
+    _present(account.where("blocking_review_id IS NOT NULL"), args)
 
 
 def _restore(args: argparse.Namespace) -> None:
@@ -100,13 +121,13 @@ def _restore(args: argparse.Namespace) -> None:
 def _clean(args: argparse.Namespace) -> None:
     """Snapshot the clean table and rebuild it from the master."""
     workspace = _workspace(args)
-    cleaning.refresh_clean_table(workspace.master.read(), workspace, args.stamp)
+    cleaning.refresh_clean_table(workspace.master.read(), workspace, args.stamp, _rules(args))
 
 
 def _analyse(args: argparse.Namespace) -> None:
     """Rebuild the bronze, silver and gold tables and export the report."""
     workspace = _workspace(args)
-    rows = _read_rows(args.rows, CLEAN_CSV) if args.rows else workspace.clean.read()
+    rows = _read_rows(args.rows, CLEAN_CSV, args) if args.rows else workspace.clean.read()
     analysis.analyse(rows, workspace, args.as_of)
     print(EXPORTS["report"](workspace))
 
@@ -168,12 +189,21 @@ def _responses(args: argparse.Namespace) -> DataFrame:
     return _spark().read.schema(schemas.RESPONSE).format(args.format).load(args.landing)
 
 
-def _read_rows(path: str | None, layout: CsvLayout) -> DataFrame | None:
+def _rules(args: argparse.Namespace) -> CleaningRules:
+    return CleaningRules(date_formats=tuple(args.date_format))
+
+
+def _csv_options(args: argparse.Namespace) -> CsvOptions:
+    return CsvOptions(args.by_name, (*(MISSING_TOKENS if args.usual_null_tokens else ()), *args.null_token))
+
+
+def _read_rows(path: str | None, layout: CsvLayout, args: argparse.Namespace) -> DataFrame | None:
     """A table given on the command line: CSV in ``layout`` if its name says so, else Parquet."""
     if path is None:
         return None
     if path.endswith(".csv"):
-        return layout.with_lists(layout.read(_spark(), path))
+        # Line breaks in fields keep Spark from splitting a file, so it is parsed only once.
+        return layout.with_lists(stage(layout.read(_spark(), path, _csv_options(args))))
     return _spark().read.parquet(path)
 
 
@@ -200,12 +230,24 @@ def _parser() -> argparse.ArgumentParser:
     stamp = _option("--stamp", type=checked_stamp, default=current_stamp(), help="the run's yyyy-MM-dd_HH-mm-ss")
     as_of = _option("--as-of", type=date.fromisoformat, default=date.today(), help="the reporting date")
     output = _option("--output", help="write the result to this new Parquet folder instead of showing it")
+    dates = _option(
+        "--date-format", type=checked_date_format, action="append", default=[], help="a further one, as dd/MM/yyyy"
+    )
+    csv = [
+        _option("--by-name", action="store_true", help="match CSV columns by their header, in any order"),
+        _option("--usual-null-tokens", action="store_true", help="read N/A, NA, null and the like in CSV as missing"),
+        _option("--null-token", action="append", default=[], help="read this CSV field as missing"),
+    ]
+    csv_folder = _option("folder", help="the folder of CSV files")
     commands = {
-        _refresh: [root, landing, file_format, seed, buckets, stamp, as_of],
-        _ingest: [root, landing, file_format, seed, buckets],
+        _refresh: [root, landing, file_format, seed, buckets, stamp, as_of, dates, *csv],
+        _ingest: [root, landing, file_format, seed, buckets, *csv],
+        _ingest_csv: [root, csv_folder, seed, buckets, *csv],
+        _load_csv: [csv_folder, output],
+        _takedown: [root, as_of, output, _option("--reviews", required=True, help="all moderators' reviews")],
         _restore: [root, buckets, _option("folder", help="the folder of batch_<stamp>.csv files")],
-        _clean: [root, stamp],
-        _analyse: [root, as_of, _option("--rows", help="clean rows, as Parquet or .csv, in place of the clean table")],
+        _clean: [root, stamp, dates],
+        _analyse: [root, as_of, *csv, _option("--rows", help="clean rows, as Parquet or .csv, to use instead")],
         _export: [root, _option("dataset", choices=EXPORTS)],
         _leaderboards: [root, as_of, output, _option("--timeframe", help="only this timeframe")],
         _sql: [root, output, _option("statement")],
@@ -231,6 +273,6 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firstrung", description="Junior job-market analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for run, options in commands.items():
-        name = run.__name__.removeprefix("_")
+        name = run.__name__.removeprefix("_").replace("_", "-")
         subparsers.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__).set_defaults(run=run)
     return parser

@@ -4,6 +4,7 @@ A *stamp* is a time written as ``yyyy-MM-dd_HH-mm-ss``. A *month number* counts
 January of year 0, so that spans of months can be compared and measured as integers.
 """
 
+import re
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ SECONDS_PER_DAY = 86_400
 # Spark would accept the year 0000, which the calendar does not have.
 _DAY = r"\A(?!0000)(\d{4}-\d{2}-\d{2})"
 _TIME_OF_DAY = r"_(?:[01]\d|2[0-3])-[0-5]\d-[0-5]\d\z"
+_DATE_PARTS = {"yyyy": r"(?<year>\d{4})", "MM": r"(?<month>\d{2})", "dd": r"(?<day>\d{2})"}
 
 
 def leading_date(text: Column) -> Column:
@@ -22,6 +24,20 @@ def leading_date(text: Column) -> Column:
     return F.regexp_extract(text, _DAY + r"(?:[T ]|\z)", 1).try_cast("date")
 
 
+def formatted_date(text: Column, date_format: str) -> Column:
+    """The real date that ``text`` spells exactly in a format such as ``dd/MM/yyyy``; else null."""
+    pieces = re.findall("yyyy|MM|dd|.", checked_date_format(date_format))
+    pattern = rf"\A{''.join(_DATE_PARTS.get(piece) or re.escape(piece) for piece in pieces)}\z"
+    return F.when(text.rlike(pattern), leading_date(F.regexp_replace(text, pattern, "${year}-${month}-${day}")))
+
+
+def checked_date_format(date_format: str) -> str:
+    """Return a format that has ``yyyy``, ``MM`` and ``dd`` once and no other letters, else raise ``ValueError``."""
+    if sorted(re.findall("yyyy|MM|dd|[A-Za-z]", date_format)) != sorted(_DATE_PARTS):
+        raise ValueError(f"{date_format!r} is not made of yyyy, MM, dd and separators")
+    return date_format
+
+
 def stamp_date(stamp: Column) -> Column:
     """The day of a well-formed stamp; null for anything else."""
     return F.regexp_extract(stamp, _DAY + _TIME_OF_DAY, 1).try_cast("date")

@@ -8,6 +8,7 @@ _ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"))
 _NULL_ELEMENT = "None"
 _SEPARATOR = ", "
 _ELEMENT = rf"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|{_NULL_ELEMENT}"""
+_LIST = rf"\A\[\s*+(?:(?:{_ELEMENT})\s*+(?:,\s*+|(?=\])))*+\]\z"
 _ESCAPE_OR_PLAIN_RUN = r"(?s)\\U\p{XDigit}{8}|\\.|[^\\]+"
 
 
@@ -44,7 +45,7 @@ def _json_piece(piece: Column) -> Column:
     surrogates = (F.shiftright(beyond_bmp, 10) + 0xD800, beyond_bmp % 0x400 + 0xDC00)
     return (
         F.when(piece.startswith(r"\x"), F.overlay(piece, F.lit(r"\u00"), 1, 2))
-        .when(piece.startswith(r"\U"), F.format_string(r"\u%04x\u%04x", *surrogates))
+        .when(piece.startswith(r"\U") & (beyond_bmp >= 0), F.format_string(r"\u%04x\u%04x", *surrogates))
         .otherwise(piece)
     )
 
@@ -55,10 +56,14 @@ def _json_element(element: Column) -> Column:
 
 
 def from_list_text(text: Column | str) -> Column:
-    """Read bracketed text back into the list it was written from, elements intact."""
+    """Read bracketed text back into the list it was written from, elements intact.
+
+    Text that is not, as a whole, a list of quoted texts and ``None`` gives null.
+    """
     elements = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_ELEMENT), 0), _json_element), ",")
     lenient = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
-    return F.from_json(F.concat(F.lit("["), elements, F.lit("]")), "array<string>", lenient)
+    parsed = F.from_json(F.concat(F.lit("["), elements, F.lit("]")), "array<string>", lenient)
+    return F.when(F.regexp_like(text, F.lit(_LIST)), parsed)
 
 
 def split_list_text(text: Column | str) -> Column:

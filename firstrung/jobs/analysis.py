@@ -17,7 +17,8 @@ from firstrung.sources.workspace import Workspace
 
 NAMESPACES = ("bronze", "silver", "gold")
 
-# The names under which analysts query the layers, each with the order of the rows in its files.
+# The names under which analysts query the layers, each with the order of its rows. Silver
+# tables keep it across their files. Gold ones keep it within each, as their exports are sorted anyway.
 LAYER_TABLES = {
     "bronze.clean_jobs": {},
     "silver.role_skills": {"role": F.asc, "freq": F.desc},
@@ -48,7 +49,8 @@ def build_layers(
 
     def save(name: str, layer: DataFrame) -> DataFrame:
         order = [direction(column) for column, direction in LAYER_TABLES[name].items()]
-        return tables[name].write(layer.sortWithinPartitions(*order) if order else layer).read()
+        in_order = layer.orderBy if name.startswith("silver.") else layer.sortWithinPartitions
+        return tables[name].write(in_order(*order) if order else layer).read()
 
     others = [name for name in rows.columns if name != statistics.PAY]
     bronze = save("bronze.clean_jobs", rows.select(*others, F.col(statistics.PAY).cast("double")))

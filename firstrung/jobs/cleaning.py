@@ -19,12 +19,10 @@ def refresh_clean_table(
     The snapshot step happens once per stamp, even if there was nothing to archive. Repeating a
     run therefore never mistakes its own output for the previous table.
     """
-    snapshot = workspace.snapshot(stamp)
-    if workspace.clean.exists():
-        snapshot.write(workspace.clean.read(), number=0)
-    else:
-        snapshot.publish(lambda version: None, kind="nothing", number=0)
-    return workspace.clean.write(clean_postings(master, rules)).read()
+    workspace.snapshot(stamp).take()
+    workspace.clean.write(clean_postings(master, rules))
+    workspace.run_record(stamp).publish(lambda version: None, number=0)
+    return workspace.clean.read()
 
 
 def export_clean_table(workspace: Workspace, best_paid_first: bool = False) -> str:

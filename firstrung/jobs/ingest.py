@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint
 from firstrung.plans.ingest import master, pages
 from firstrung.rules import MAX_PAGES
 from firstrung.session import side_by_side
 from firstrung.sources import batch_files, schemas
-from firstrung.sources.csv_files import MASTER_CSV
+from firstrung.sources.csv_files import STRICT, CsvOptions
+from firstrung.sources.saved import SavedTable
 from firstrung.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -24,7 +26,7 @@ def ingest_responses(
     ``seed`` is an existing master to start from while the workspace has none. The master is
     written last, so a run that stops earlier counts the same postings as new when it is repeated.
     """
-    decoded = checkpoint(pages.decode_pages(responses, max_pages))
+    decoded = checkpoint(_blocked_as_invalid(pages.decode_pages(responses, max_pages), workspace))
     valid = pages.accepted_postings(decoded).where(master.is_valid())
     side_by_side(
         workspace.spark,
@@ -40,9 +42,9 @@ def archive_batches(valid: DataFrame, workspace: Workspace) -> None:
 
 
 def log_batches(entries: DataFrame, workspace: Workspace) -> None:
-    """Add batches to the run log and warn of failed ones. A replayed batch keeps its first entry."""
+    """Add batches to the run log and warn of failed ones. An exact repeat keeps its entry."""
     if workspace.batch_log.exists():
-        entries = entries.join(workspace.batch_log.read(), "batch_id", "left_anti")
+        entries = master.changed_entries(entries, workspace.batch_log.read())
     entries = checkpoint(entries)
     workspace.batch_log.replace(entries)
     if failed := entries.where("failed").count():
@@ -51,14 +53,12 @@ def log_batches(entries: DataFrame, workspace: Workspace) -> None:
 
 def store_postings(updates: DataFrame, workspace: Workspace, seed: DataFrame | None = None) -> DataFrame:
     """Upsert one row per uuid and return the master. After the first run only updates are written."""
-    if seed is not None and not workspace.master.exists():
-        return workspace.master.write(master.merge(seed, updates)).read()
-    return workspace.master.replace(updates.select(*schemas.MASTER.names)).read()
+    return _upsert(workspace.master, workspace.without_blocked(updates), seed)
 
 
 def rewrite_master(observations: DataFrame, workspace: Workspace, seed: DataFrame | None = None) -> DataFrame:
     """Merge observations and save the master whole, recording each row's ``merge_action``."""
-    updates = master.latest_valid(observations)
+    updates = workspace.without_blocked(master.latest_valid(observations))
     stored = _stored_master(workspace, seed)
     merged = master.merge_with_actions(updates.limit(0) if stored is None else stored, updates)
     return workspace.spark.read.schema(merged.schema).parquet(workspace.master.write(merged).location())
@@ -69,12 +69,14 @@ def archive_observations(observations: DataFrame, workspace: Workspace) -> None:
 
     A batch that is delivered again replaces its rows in both tables, even where it now has none.
     """
-    distinct = observations.select(*schemas.OBSERVATION.names).distinct()
+    ranged = observations.select(*schemas.OBSERVATION.names).repartitionByRange(*master.ARRIVAL)
+    distinct = ranged.dropDuplicates(list(master.ARRIVAL))
     judged = checkpoint(distinct.withColumn("verdict", master.verdict()).sortWithinPartitions(*master.ARRIVAL))
     valid = F.col("verdict") == "valid"
+    admitted = workspace.without_blocked(judged.where(valid).drop("verdict"))
     side_by_side(
         workspace.spark,
-        lambda: workspace.observation_archive.replace(judged.where(valid).drop("verdict"), withdraw=judged),
+        lambda: workspace.observation_archive.replace(admitted, withdraw=judged),
         lambda: workspace.rejected_observations.replace(judged.where(~valid), withdraw=judged),
     )
 
@@ -99,10 +101,42 @@ def replay_files(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def restore_master(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """Create the workspace's master from archived files, with their list text turned into lists."""
+    """Create the workspace's master from archived files, by :func:`ingest_files`."""
     if workspace.master.exists():
         raise FileExistsError(f"{workspace.root} has a master already, and old files would overwrite its newer rows")
-    return store_postings(MASTER_CSV.with_lists(master.master_from_files(files)), workspace)
+    return ingest_files(files, workspace).drop("file_name")
+
+
+def ingest_files(
+    files: DataFrame, workspace: Workspace, seed: DataFrame | None = None, options: CsvOptions = STRICT
+) -> DataFrame:
+    """Upsert the records of CSV files, and return the master with the ``file_name`` that each row came from.
+
+    List text is turned into lists. Records that are damaged, invalid or hold a malformed list
+    replace nothing; they are set aside with their verdict.
+    """
+    records = checkpoint(master.judged_records(files, options))
+    valid = F.col("verdict") == "valid"
+    rejected = records.where(~valid).select(*master.FILE_ARRIVAL, "verdict", "record")
+    workspace.rejected_records.replace(rejected, withdraw=files)
+    updates = workspace.without_blocked(master.latest_valid(records.where(valid), master.FILE_ARRIVAL))
+    with_origin = workspace.table("master", schemas.record(*schemas.MASTER, file_name=schemas.TEXT), key=["uuid"])
+    return _upsert(with_origin, updates, seed)
+
+
+def _upsert(table: SavedTable, updates: DataFrame, seed: DataFrame | None) -> DataFrame:
+    if seed is not None and not table.exists():
+        return table.write(master.merge(seed, updates, extra=table.schema.names[len(schemas.MASTER) :])).read()
+    return table.replace(updates.select(*table.schema.names)).read()
+
+
+def _blocked_as_invalid(decoded: DataFrame, workspace: Workspace) -> DataFrame:
+    """Without its key, a blocked posting counts as fetched and goes no further."""
+    if not workspace.blocked.exists():
+        return decoded
+    marked = lookup(decoded, workspace.blocked.read().select("uuid", "blocking_review_id"), ["uuid"], "left")
+    admitted_uuid = F.when(F.col("blocking_review_id").isNull(), F.col("uuid"))
+    return marked.withColumn("uuid", admitted_uuid).drop("blocking_review_id")
 
 
 def _stored_master(workspace: Workspace, seed: DataFrame | None) -> DataFrame | None:

@@ -6,6 +6,7 @@ Pass ``root`` to work in a lasting workspace; without it a new one in the shared
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 from firstrung.functions.dates import current_stamp, label_of, month_of
 from firstrung.jobs import analysis, cleaning, ingest
 from firstrung.jobs.refresh import full_refresh
+from firstrung.jobs.takedown import take_down
+from firstrung.plans.cleaning.postings import clean_postings, posted_date
 from firstrung.plans.ingest import history, quality
 from firstrung.plans.ingest.master import ARRIVAL, latest_valid
 from firstrung.plans.reports import over_time, published, statistics
 from firstrung.plans.reports.queries import timeframe_report
 from firstrung.plans.skills.queries import top_skills
-from firstrung.rules import REPORT_DATE
-from firstrung.sources.csv_files import MASTER_CSV
+from firstrung.rules import CSV_DATE_FORMATS, REPORT_DATE, CleaningRules
+from firstrung.session import side_by_side
+from firstrung.sources import csv_types, schemas
+from firstrung.sources.csv_files import MASTER_CSV, MISSING_TOKENS, CsvOptions
 from firstrung.sources.tables import read_table
 from firstrung.sources.workspace import Workspace
 
@@ -73,9 +78,17 @@ def snapshot_history(
     """The clean table as each of several successive runs left it, to trace how a posting changed."""
     workspace = Workspace(spark, root)
     stored, observations = (read_table(spark, data_dir, name) for name in ("job_master", "observations"))
-    for stamp, fetched_before in runs.items():
-        due = observations if fetched_before is None else observations.where(F.col("scraped_raw") < fetched_before)
-        cleaning.refresh_clean_table(ingest.store_postings(latest_valid(due), workspace, stored), workspace, stamp)
+    fetched = F.col("scraped_raw")
+    for stamp, (since, before) in zip(runs, pairwise(["", *runs.values()])):
+        # A finished run is not repeated: by now the master may hold what a later one merged.
+        if workspace.run_record(stamp).exists():
+            continue
+        if not workspace.master.exists():
+            workspace.master.write(stored)
+        if before != since:
+            latest = latest_valid(observations if before is None else observations.where(fetched < before))
+            ingest.store_postings(latest.where(fetched >= since), workspace)
+        cleaning.refresh_clean_table(workspace.master.read(), workspace, stamp)
     return cleaning.clean_history(workspace).select(
         "clean_version", "uuid", "role", "salary_midpoint", "posted_date", "last_seen_date"
     )
@@ -159,6 +172,45 @@ def migrate_csv_archive(spark: SparkSession, data_dir: str, root: str | None = N
     return ingest.restore_master(read_table(spark, data_dir, "batch_files"), Workspace(spark, root))
 
 
+def csv_ingest_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    null_tokens: tuple[str, ...] = MISSING_TOKENS,
+    date_formats: tuple[str, ...] = CSV_DATE_FORMATS,
+) -> DataFrame:
+    """The master after CSV deliveries of any column order are merged in, with each row's date and file."""
+    files, stored = (read_table(spark, data_dir, name) for name in ("batch_files", "job_master"))
+    options = CsvOptions(by_name=True, null_tokens=null_tokens)
+    master = ingest.ingest_files(files, Workspace(spark, root), stored, options)
+    day = posted_date(CleaningRules(date_formats=date_formats))
+    return master.select(*schemas.MASTER.names, day.alias("posted_date"), "file_name")
+
+
+def infer_csv_schema(
+    spark: SparkSession, data_dir: str, root: str | None = None, null_tokens: tuple[str, ...] = MISSING_TOKENS
+) -> DataFrame:
+    """The type that each CSV column has in its file and overall; the records are saved under those types."""
+    files = read_table(spark, data_dir, "batch_files")
+    types = csv_types.column_types(files, null_tokens)
+    Workspace(spark, root).table("inferred_records").write(csv_types.typed_table(files, types, null_tokens))
+    return types
+
+
+def takedown_job(spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = REPORT_DATE) -> DataFrame:
+    """Per posting, what taking confirmed scams out of archive, master and clean table removed and left."""
+    workspace = Workspace(spark, root)
+    if not workspace.clean.exists():
+        stored, observations = (read_table(spark, data_dir, name) for name in ("job_master", "observations"))
+        _, master = side_by_side(
+            spark,
+            lambda: ingest.archive_observations(observations, workspace),
+            lambda: ingest.rewrite_master(observations, workspace, stored),
+        )
+        workspace.clean.write(clean_postings(master))
+    return take_down(read_table(spark, data_dir, "posting_reviews"), workspace, as_of)
+
+
 def export_master_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The master as tools that expect its CSV file will see it: exported, then read back."""
     folder = Workspace(spark, root).export("master", read_table(spark, data_dir, "job_master"), MASTER_CSV)

@@ -85,6 +85,25 @@ IMPORT_BATCH_FILES = FILE_RECORDS
 
 REBUILD_MASTER_FROM_FILES = MASTER_FROM_FILES
 
+TAKEDOWN_JOB = f"""
+WITH blocked AS (
+    SELECT uuid, last(review_id ORDER BY reviewed_at, review_id) AS blocking_review_id
+    FROM posting_reviews WHERE is_scam IS NOT NULL
+    GROUP BY uuid HAVING last(is_scam ORDER BY reviewed_at, review_id)
+), held AS (
+    SELECT uuid, count(*) FILTER (place = 1) AS archived, count(*) FILTER (place = 2) AS stored,
+           count(*) FILTER (place = 3) AS cleaned
+    FROM (SELECT uuid, 1 AS place FROM ({VALIDATE_OBSERVATIONS}) WHERE verdict = 'valid'
+          UNION ALL SELECT uuid, 2 FROM ({merged_master()})
+          UNION ALL SELECT uuid, 3 FROM ({MERGED_CLEAN_ROWS}))
+    GROUP BY uuid
+)
+SELECT uuid, blocking_review_id, coalesce(archived, 0) AS archive_removed, coalesce(stored, 0) AS master_removed,
+       coalesce(cleaned, 0) AS clean_removed, 0::BIGINT AS rows_left
+FROM blocked LEFT JOIN held USING (uuid)
+UNION ALL SELECT uuid, NULL, 0, 0, 0, archived + stored + cleaned FROM held ANTI JOIN blocked USING (uuid)
+"""
+
 EXPORT_MASTER_CSV = f"""
 SELECT nullif(uuid, '') AS uuid, nullif(position, '') AS position, nullif(title, '') AS title,
        salary_minimum, salary_maximum, nullif(salary_type, '') AS salary_type,

@@ -1,22 +1,18 @@
 """Count the paths and types that occur in JSON of unknown shape."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+from firstrung.operators.lineage import checkpoint
+from firstrung.session import configured
+
+# One pass over the records opens this many levels. Only deeper records take part in the next.
+_LEVELS_PER_PASS = 4
+
+# Without this, an object that names a member twice is no JSON to Spark. With it, the last counts.
+_REPEATED_MEMBERS = {"spark.sql.variant.allowDuplicateKeys": True}
 
 
 def json_path_counts(documents: DataFrame, group: str, document: str, array_member: str) -> DataFrame:
@@ -25,51 +21,59 @@ def json_path_counts(documents: DataFrame, group: str, document: str, array_memb
     The records are the objects in each document's top-level array ``array_member``; documents
     without one are skipped. Paths join member names with "." and mark elements with "[]".
 
-    No built-in function descends to any depth, so the walk runs in Python. It returns counts per
-    Arrow batch, not values, so hardly anything crosses back or is shuffled. The helpers are nested
-    so that they travel with the task, and executors need not have this package installed.
+    A record stays one row, with the paths ``seen`` so far and the values still ``waiting`` to be
+    opened. Passes go on until none waits, so no depth is fixed and nothing leaves the JVM.
     """
-    texts = [(name, pa.string()) for name in (group, "field_path", "json_type")]
-    schema = pa.schema([*texts, ("value_count", pa.int64()), ("record_count", pa.int64())])
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def records_of(text: str | None) -> list[dict]:
-        try:
-            parsed = json.loads(text or "", parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        array = parsed.get(array_member) if type(parsed) is dict else None
-        return [element for element in array if type(element) is dict] if type(array) is list else []
-
-    def paths_of(record: dict) -> list[tuple[str, type]]:
-        values = list(record.items())
-        for path, value in values:
-            if type(value) is dict:
-                values += [(f"{path}.{name}", member) for name, member in value.items()]
-            elif type(value) is list:
-                values += [(f"{path}[]", element) for element in value]
-        return [(path, type(value)) for path, value in values]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tallies: dict[str, tuple[Counter, Counter]] = {}
-            for label, text in zip(batch[group].to_pylist(), batch[document]):
-                values, records = tallies.setdefault(label, (Counter(), Counter()))
-                for paths in map(paths_of, records_of(text.as_py())):
-                    values.update(paths)
-                    records.update(set(paths))
-            rows = [
-                (label, path.encode(errors="replace"), _JSON_TYPES[kind], number, records[path, kind])
-                for label, (values, records) in tallies.items()
-                for (path, kind), number in values.items()
-            ]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-
+    with configured(documents.sparkSession, _REPEATED_MEMBERS):
+        array = F.try_variant_get(F.try_parse_json(document), f"$.{array_member}", "array<variant>")
+        records = documents.select(group, F.explode(array).alias("record"))
+        top = _members(F.col("record"), F.lit(""))
+        nothing = F.array().cast("array<struct<field_path: string, json_type: string>>")
+        unfinished = records.select(group, nothing.alias("seen"), F.coalesce(top, F.array()).alias("waiting"))
+        passes = [_deeper(unfinished, group)]
+    while not (unfinished := passes[-1].where(F.size("waiting") > 0)).isEmpty():
+        passes.append(_deeper(unfinished, group))
+    finished = reduce(DataFrame.union, passes).where(F.size("waiting") == 0)
+    lists = finished.select(group, F.posexplode(F.array("seen", F.array_distinct("seen"))).alias("once", "paths"))
     return (
-        documents.select(group, document)
-        .mapInArrow(count, from_arrow_schema(schema))
+        lists.select(group, "once", F.inline("paths"))
         .groupBy(group, "field_path", "json_type")
-        .agg(F.sum("value_count").alias("value_count"), F.sum("record_count").alias("record_count"))
+        .agg(F.count_if(F.col("once") == 0).alias("value_count"), F.count_if(F.col("once") == 1).alias("record_count"))
     )
+
+
+def _deeper(records: DataFrame, group: str) -> DataFrame:
+    for _ in range(_LEVELS_PER_PASS):
+        # Passing through a generator keeps the two uses below from opening every value twice.
+        opened = records.select(group, "seen", F.explode(F.array(F.transform("waiting", _opened))).alias("opened"))
+        seen = F.concat("seen", F.transform("opened", lambda entry: entry["seen"]))
+        waiting = F.flatten(F.transform("opened", lambda entry: entry["inside"]))
+        records = opened.select(group, seen.alias("seen"), waiting.alias("waiting"))
+    return checkpoint(records)
+
+
+def _opened(entry: Column) -> Column:
+    """A value's path and type, and the values directly inside it."""
+    path, value = entry["path"], entry["value"]
+    members = _members(value, F.concat(path, F.lit(".")))
+    elements = F.transform(value.try_cast("array<variant>"), lambda item: _entry(F.concat(path, F.lit("[]")), item))
+    names = F.create_map(*map(F.lit, ("VOID", "null", "STRING", "string", "BOOLEAN", "boolean")))
+    plain = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number"))
+
+    def found(kind: Column, inside: Column) -> Column:
+        return F.struct(F.struct(path.alias("field_path"), kind.alias("json_type")).alias("seen"), inside.alias("inside"))
+
+    return (
+        F.when(value.try_cast("map<string, variant>").isNotNull(), found(F.lit("object"), members))
+        .when(value.try_cast("array<variant>").isNotNull(), found(F.lit("array"), elements))
+        .otherwise(found(plain, F.array()))
+    )
+
+
+def _members(value: Column, prefix: Column) -> Column:
+    entries = F.map_entries(value.try_cast("map<string, variant>"))
+    return F.transform(entries, lambda member: _entry(F.concat(prefix, member["key"]), member["value"]))
+
+
+def _entry(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstrung.functions.dates import leading_date, stamp_date
+from firstrung.functions.dates import formatted_date, leading_date, stamp_date
 from firstrung.functions.pay import salary_midpoint
 from firstrung.functions.titles import is_role, normalized_title, title_pieces
 from firstrung.operators.ordering import with_row_number
@@ -45,11 +45,15 @@ def with_clean_title(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     return postings.withColumn("title_clean", normalized_title(F.col("title"), rules.slogans))
 
 
-def with_dates(postings: DataFrame) -> DataFrame:
+def posted_date(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """The date that ``posted_raw`` spells in ISO or one of the rules' formats; null if in none."""
+    text = F.col("posted_raw")
+    return F.coalesce(leading_date(text), *(formatted_date(text, spelling) for spelling in rules.date_formats))
+
+
+def with_dates(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``posted_date`` and ``last_seen_date``, each null where its text is no real date."""
-    return postings.withColumns(
-        {"posted_date": leading_date(F.col("posted_raw")), "last_seen_date": stamp_date(F.col("scraped_raw"))}
-    )
+    return postings.withColumns({"posted_date": posted_date(rules), "last_seen_date": stamp_date(F.col("scraped_raw"))})
 
 
 def with_roles(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -72,7 +76,7 @@ def clean_postings(master: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
 
     Each posting is handled on its own, so this shuffles nothing and works on streams as well.
     """
-    qualifying = with_dates(master)
+    qualifying = with_dates(master, rules)
     for requirement in requirements(rules).values():
         qualifying = qualifying.where(requirement)
     priced = qualifying.withColumn("salary_midpoint", salary_midpoint())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from firstrung.operators.ordering import with_running_total
 from firstrung.operators.ranking import last_per_key
 from firstrung.sources import schemas
-from firstrung.sources.batch_files import split_records, typed_records
+from firstrung.sources.batch_files import master_columns, record_text, split_records, typed_records
+from firstrung.sources.csv_files import MASTER_CSV, STRICT, CsvOptions
 
 # The order in which observations, and the records of archived files, arrived.
 ARRIVAL = ("batch_id", "seq")
@@ -37,30 +38,46 @@ def latest_valid(postings: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataF
     return last_per_key(postings.where(is_valid()), ["uuid"], arrival)
 
 
-def master_from_files(batch_files: DataFrame) -> DataFrame:
+def master_from_files(batch_files: DataFrame, options: CsvOptions = STRICT) -> DataFrame:
     """The master that upserting archived CSV files one by one would give, lists still as text."""
-    records = latest_valid(typed_records(split_records(batch_files)), FILE_ARRIVAL)
+    records = latest_valid(typed_records(split_records(batch_files, options), options), FILE_ARRIVAL)
     return records.select(*schemas.MASTER.names, "file_name")
 
 
-def merge(master: DataFrame, updates: DataFrame) -> DataFrame:
+def judged_records(batch_files: DataFrame, options: CsvOptions = STRICT) -> DataFrame:
+    """The records of CSV files as postings with real lists, each with its ``verdict``.
+
+    Besides those of :func:`verdict` there are ``damaged``, for a record that cannot be split, and
+    ``malformed_list``. A record that is not ``valid`` also has its text as ``record``.
+    """
+    typed = split_records(batch_files, options).select(*FILE_ARRIVAL, "intact", "fields", *master_columns(options))
+    given = [F.col(name).isNotNull() for name in MASTER_CSV.list_columns]
+    postings = MASTER_CSV.with_lists(typed.withColumn("given", F.array(*given)))
+    outcome = (
+        F.when(~F.col("intact"), "damaged")
+        .when(is_valid() & (F.col("given") != F.array(*given)), "malformed_list")
+        .otherwise(verdict())
+    )
+    text = F.when(F.col("verdict") != "valid", record_text()).alias("record")
+    return postings.withColumn("verdict", outcome).select(*FILE_ARRIVAL, *schemas.MASTER.names, "verdict", text)
+
+
+def merge(master: DataFrame, updates: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The master with ``updates``, one row per uuid, in place of the stored rows.
 
-    Only the updated keys are joined, so a small delivery leaves the master unshuffled.
+    Only the updated keys are joined, so a small delivery leaves the master unshuffled. The
+    updates' ``extra`` columns come along, and are null in the other rows.
     """
-    untouched = master.join(updates, "uuid", "left_anti")
-    return untouched.select(*schemas.MASTER.names).unionByName(updates.select(*schemas.MASTER.names))
+    untouched = master.join(updates, "uuid", "left_anti").select(*schemas.MASTER.names)
+    return untouched.unionByName(updates.select(*schemas.MASTER.names, *extra), allowMissingColumns=True)
 
 
 def merge_with_actions(master: DataFrame, updates: DataFrame) -> DataFrame:
     """Like :func:`merge`, with a ``merge_action`` of ``inserted``, ``replaced`` or ``untouched``."""
-    columns = schemas.MASTER.names
-    untouched = master.join(updates, "uuid", "left_anti").select(
-        *columns, F.lit("untouched").alias("merge_action")
-    )
-    stored = master.select("uuid", F.lit("replaced").alias("merge_action"))
-    written = updates.select(*columns).join(stored, "uuid", "left").fillna({"merge_action": "inserted"})
-    return untouched.unionByName(written)
+    posting = F.struct(*(name for name in schemas.MASTER.names if name != "uuid"))
+    both = master.select("uuid", posting.alias("old")).join(updates.select("uuid", posting.alias("new")), "uuid", "full")
+    action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "untouched").otherwise("replaced")
+    return both.withColumn("row", F.coalesce("new", "old")).select("uuid", "row.*", action.alias("merge_action"))
 
 
 def batch_counts(decoded: DataFrame) -> DataFrame:
@@ -75,14 +92,32 @@ def batch_counts(decoded: DataFrame) -> DataFrame:
 def run_log(decoded: DataFrame, master: DataFrame | None) -> DataFrame:
     """:func:`batch_counts` with the postings that each batch added and the master's size after it.
 
-    ``decoded`` is read twice, so pass it checkpointed.
+    The last column lists the ``added_uuids``. ``decoded`` is read twice, so pass it checkpointed.
     """
     first_seen = decoded.where(is_valid()).groupBy("uuid").agg(F.min("batch_id").alias("batch_id"))
     stored_count = 0
     if master is not None:
         first_seen = first_seen.join(master, "uuid", "left_anti")
         stored_count = master.count()
-    added = first_seen.groupBy("batch_id").agg(F.count("*").alias("added_count"))
+    added = first_seen.groupBy("batch_id").agg(
+        F.count("*").alias("added_count"), F.sort_array(F.collect_list("uuid")).alias("uuids")
+    )
     log = batch_counts(decoded).join(added, "batch_id", "left").fillna({"added_count": 0})
     grown = with_running_total(log, ["batch_id"], "added_count", "master_size")
-    return grown.withColumn("master_size", F.col("master_size") + stored_count)
+    final = {"master_size": F.col("master_size") + stored_count, "added_uuids": F.coalesce("uuids", F.array())}
+    return grown.withColumns(final).drop("uuids")
+
+
+def changed_entries(entries: DataFrame, logged: DataFrame) -> DataFrame:
+    """The log entries of batches that are new, or that came again with other pages.
+
+    What a batch added on its first arrival is in the master by now, but still counts as its doing.
+    """
+    earlier = logged.join(entries, "batch_id", "left_semi")
+    if "added_uuids" in entries.columns:
+        before = earlier.select("batch_id", F.col("added_uuids").alias("before"))
+        added = F.sort_array(F.array_union("added_uuids", F.coalesce("before", F.array())))
+        totals = {"added_uuids": added, "added_count": F.size(added).cast("long")}
+        entries = entries.join(before, "batch_id", "left").withColumns(totals).drop("before")
+    compared = [name for name in entries.columns if name not in ("master_size", "added_uuids")]
+    return entries.join(earlier, compared, "left_anti")

@@ -1,5 +1,7 @@
 """Decide which fetched pages count, and decode their JSON into flat postings."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ HTTP_OK, HTTP_RATE_LIMITED = 200, 429
 # The order in which the postings of landed pages arrived.
 PAGE_ARRIVAL = ("batch_id", "page", "place")
 
-_ENVELOPE = "page struct<results: array<string>>, whole boolean, damage string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -52,17 +53,27 @@ def accepted_postings(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("place").isNotNull()).drop("outcome")
 
 
-def _read_pages(responses: DataFrame, max_pages: int) -> DataFrame:
-    """Each page's outcome taken on its own, with its results as one JSON text per posting.
+def with_results(responses: DataFrame, wanted: Column) -> DataFrame:
+    """Add the ``results`` of the ``wanted`` pages, as one JSON text per posting.
 
-    Postings are typed later, one at a time, so that a wrongly typed one cannot spoil its page.
+    They are null unless the status is 200 and the body is exactly one JSON object with such an
+    array. Postings are typed later, one at a time, so a wrongly typed one cannot spoil its page.
     """
-    requested = F.col("page").between(0, max_pages - 1)
-    # from_json ignores whatever follows the first JSON value. Inside an envelope such leftovers
-    # are a syntax error.
-    enveloped = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
-    parsed = F.when(requested & (F.col("status") == HTTP_OK), F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-    results = F.when(F.col("parsed.whole") & F.col("parsed.damage").isNull(), F.col("parsed.page.results"))
+    # from_json ignores whatever follows the first JSON value. So the body goes into an array that
+    # must hold just one more element, whose name no body can know.
+    marker = f"m{uuid.uuid4().hex}"
+    enveloped = F.concat(F.lit(f'{{"{marker}":['), F.col("body"), F.lit(f',{{"{marker}":true}}]}}'))
+    envelope = f"{marker} array<struct<results: array<string>, {marker}: boolean>>, damage string"
+    parsed = F.when(wanted & (F.col("status") == HTTP_OK), F.from_json(enveloped, envelope, _STRICT_JSON))
+    values = F.col("parsed")[marker]
+    whole = (F.size(values) == 2) & F.get(values, 1)[marker] & F.col("parsed.damage").isNull()
+    results = F.when(whole, F.get(values, 0)["results"])
+    return responses.withColumn("parsed", parsed).withColumn("results", results).drop("parsed")
+
+
+def _read_pages(responses: DataFrame, max_pages: int) -> DataFrame:
+    """Each page's outcome taken on its own, with its results."""
+    requested, results = F.col("page").between(0, max_pages - 1), F.col("results")
     outcome = (
         F.when(~requested, "unreached")
         .when(F.col("status") == HTTP_RATE_LIMITED, "rate_limited")
@@ -70,13 +81,8 @@ def _read_pages(responses: DataFrame, max_pages: int) -> DataFrame:
         .when(F.size(results) == 0, "end")
         .otherwise("accepted")
     )
-    return responses.withColumn("parsed", parsed).select(
-        "batch_id",
-        "page",
-        "scraped_raw",
-        outcome.alias("outcome"),
-        F.size(results).alias("result_count"),
-        results.alias("results"),
+    return with_results(responses, requested).select(
+        "batch_id", "page", "scraped_raw", outcome.alias("outcome"), F.size(results).alias("result_count"), results
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructField
 
 from firstrung.functions.dates import stamp_date, stamp_month
 from firstrung.operators.json_paths import json_path_counts
-from firstrung.operators.lineage import checkpoint
+from firstrung.operators.lineage import stage
 from firstrung.plans.ingest.master import ARRIVAL
-from firstrung.plans.ingest.pages import HTTP_OK
+from firstrung.plans.ingest.pages import HTTP_OK, with_results
 from firstrung.sources import schemas
 
 # 2**14 registers make a summary of at most 16 KB with a standard error of 0.8%.
@@ -24,12 +24,10 @@ def field_census(responses: DataFrame) -> DataFrame:
     All readable pages count, those of failed batches too: a change of format is a likely reason
     for a failure.
     """
-    pages = (
-        responses.where(F.col("status") == HTTP_OK)
-        .select("batch_id", "page", stamp_month(F.col("scraped_raw")).alias("scrape_month"), "body")
-        .distinct()
-    )
-    counts = json_path_counts(pages, group="scrape_month", document="body", array_member="results")
+    pages = with_results(responses.where(F.col("status") == HTTP_OK).dropDuplicates(["batch_id", "page"]), F.lit(True))
+    readable = F.when(F.col("results").isNotNull(), F.col("body")).alias("body")
+    months = pages.select(stamp_month(F.col("scraped_raw")).alias("scrape_month"), readable)
+    counts = json_path_counts(months, group="scrape_month", document="body", array_member="results")
     return counts.withColumnRenamed("record_count", "posting_count")
 
 
@@ -69,20 +67,14 @@ def _profiled_value(field: StructField) -> Column:
 
 
 def flooding_titles(observations: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:
-    """The raw titles that hold at least ``share`` of all sightings, with their counts.
+    """The raw titles that hold at least ``share`` of all sightings, with their exact counts.
 
-    A Misra-Gries pass names at most ``2 / share`` candidates and cannot miss such a title. A second
-    pass counts only those, so the long tail of titles is never shuffled.
+    Every task counts its own rows first, so a flooding title is shuffled once per task.
     """
-    titles = observations.select("title").where(F.col("title").isNotNull())
-    candidates = titles.freqItems(["title"], share / 2).select(F.explode("title_freqItems").alias("candidate"))
-    counts = checkpoint(
-        titles.join(F.broadcast(candidates), F.col("title") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("title"))
-        .agg(F.count("*").alias("sighting_count"))
-    )
+    titles = observations.where(F.col("title").isNotNull())
+    counts = stage(titles.groupBy("title").agg(F.count("*").alias("sighting_count")))
     total = counts.select(F.sum("sighting_count")).scalar()
-    return counts.where(F.col("title").isNotNull() & (F.col("sighting_count") / total >= share))
+    return counts.where(F.col("sighting_count") / total >= share)
 
 
 def posting_sketch() -> Column:

@@ -28,7 +28,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = checkpoint(
         decoded.select("batch_id", "outcome", "place", "uuid", "salary_minimum", "salary_maximum")
     )
-    return master.run_log(counted, read_table(spark, data_dir, "job_master"))
+    return master.run_log(counted, read_table(spark, data_dir, "job_master")).drop("added_uuids")
 
 
 def master_as_of(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = AUDIT_DATES) -> DataFrame:

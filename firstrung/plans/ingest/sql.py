@@ -142,7 +142,15 @@ GROUP BY title
 HAVING count(*) * 1000 >= (SELECT count(title) FROM observations)
 """
 
-MASTER_FROM_FILES = f"""
-SELECT {MASTER_COLUMNS}, file_name FROM ({FILE_RECORDS}) WHERE {IS_VALID}
-QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY file_name DESC, record_no DESC) = 1
-"""
+
+def master_from_files(null_tokens: tuple[str, ...] = ()) -> str:
+    """SQL for the master that the archived files add up to, with these tokens read as null."""
+    texts = [name for name in MASTER_COLUMNS.split(", ") if name not in ("salary_minimum", "salary_maximum")]
+    values = ", ".join(f"if(list_contains({list(null_tokens)}, {name}), NULL, {name}) AS {name}" for name in texts)
+    return f"""
+    SELECT {MASTER_COLUMNS}, file_name FROM (SELECT * REPLACE ({values}) FROM ({FILE_RECORDS})) WHERE {IS_VALID}
+    QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY file_name DESC, record_no DESC) = 1
+    """
+
+
+MASTER_FROM_FILES = master_from_files()

@@ -10,6 +10,7 @@ from firstrung.plans.cleaning.postings import clean_postings
 from firstrung.plans.ingest.master import latest_valid, master_from_files
 from firstrung.plans.reports import over_time, periods, published, statistics
 from firstrung.rules import REPORT_DATE
+from firstrung.sources.csv_files import MISSING_TOKENS, CsvOptions
 from firstrung.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def timeframe_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 def report_from_batch_files(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The timeframe report from the CSV archive alone, to reconcile with CSV-based reports."""
-    master = master_from_files(read_table(spark, data_dir, "batch_files"))
+    master = master_from_files(read_table(spark, data_dir, "batch_files"), CsvOptions(null_tokens=MISSING_TOKENS))
     return published.report_on(checkpoint(clean_postings(master)), as_of)
 
 

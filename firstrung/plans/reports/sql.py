@@ -1,8 +1,9 @@
 """The results of the report queries, stated in DuckDB SQL."""
 
 from firstrung.plans.cleaning.sql import MERGED_CLEAN_ROWS, STORED_CLEAN_ROWS, clean_rows
-from firstrung.plans.ingest.sql import MASTER_FROM_FILES
+from firstrung.plans.ingest.sql import master_from_files
 from firstrung.plans.skills.sql import SPLIT_SKILLS, top_skills_of
+from firstrung.sources.csv_files import MISSING_TOKENS
 
 _STATISTICS = """
 avg(salary_midpoint) AS avg_salary, median(salary_midpoint) AS median_salary,
@@ -68,7 +69,7 @@ SELECT * EXCLUDE (report_month) FROM ({_timeframe_rows("role_postings", "2026-04
 TIMEFRAME_REPORT = timeframe_report_of("role_postings")
 
 REPORT_FROM_BATCH_FILES = f"""
-WITH clean AS (SELECT * REPLACE ({SPLIT_SKILLS}) FROM ({clean_rows(f"({MASTER_FROM_FILES})")}))
+WITH clean AS (SELECT * REPLACE ({SPLIT_SKILLS}) FROM ({clean_rows(f"({master_from_files(MISSING_TOKENS)})")}))
 {timeframe_report_of("clean")}
 """
 

@@ -27,6 +27,9 @@ SLOGANS = (
 PAY_PERIOD = "Monthly"
 PAY_FLOOR = 2000
 
+# The posting-date formats, besides ISO, that CSV deliveries are known to use.
+CSV_DATE_FORMATS = ("dd/MM/yyyy", "yyyy/MM/dd")
+
 # A figure is published only if this many distinct postings stand behind it.
 MIN_POSTINGS = 5
 
@@ -40,12 +43,16 @@ REPORT_DATE = date(2026, 4, 15)
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What a posting must satisfy to enter the clean table."""
+    """What a posting must satisfy to enter the clean table.
+
+    ``date_formats``, such as ``dd/MM/yyyy``, are tried in turn on posting dates that are not ISO.
+    """
 
     junior_levels: tuple[str, ...] = JUNIOR_LEVELS
     slogans: tuple[str, ...] = SLOGANS
     pay_period: str = PAY_PERIOD
     pay_floor: int = PAY_FLOOR
+    date_formats: tuple[str, ...] = ()
 
 
 DEFAULT_RULES = CleaningRules()

@@ -1,13 +1,14 @@
-"""Split archived batch CSV files, held as one text per file, into numbered and typed records.
+"""Split batch CSV files, held as one text per file, into numbered and typed records.
 
 Spark's CSV reader tells neither a record's number nor whether its last quote was closed, and
-replaying an archive needs both. Each file is split on its own, so damage never spreads.
+replaying an archive needs both. Each file is split on its own, so damage never spreads and every
+file may have a header of its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstrung.sources.csv_files import MASTER_CSV
+from firstrung.sources.csv_files import MASTER_CSV, STRICT, CsvOptions
 
 # All repetition is possessive: matching takes linear time and no stack, however long a field is.
 _OPENED_QUOTE = r'"(?:[^"]++|"")*+'
@@ -15,41 +16,78 @@ _FIELD = rf'(?:{_OPENED_QUOTE}"?)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 
 
-def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ``batch_<stamp>.csv`` files as rows of ``file_name`` and ``content``."""
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="batch_*.csv")
+def read_batch_folder(spark: SparkSession, folder: str, pattern: str = "batch_*.csv") -> DataFrame:
+    """A folder's files whose names match ``pattern``, as rows of ``file_name`` and ``content``."""
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
-def split_records(batch_files: DataFrame) -> DataFrame:
+def header_names() -> Column:
+    """The column names in a file's ``content``; null if it has not even a header."""
+    return F.transform(_fields(F.regexp_substr("content", F.lit(_RECORD))), _unquoted)
+
+
+def split_records(batch_files: DataFrame, options: CsvOptions = STRICT) -> DataFrame:
     """One row per record after the header: ``file_name``, ``record_no``, raw ``fields``, ``intact``.
 
     A record is intact if it has exactly the declared number of fields and closes its quotes. An
-    open quote runs to the end of the file, so only a record's last field can have one.
+    open quote runs to the end of the file, so only a record's last field can have one. If columns
+    go by name, records carry their file's ``header``, and that declares the number.
     """
+    files = batch_files.select("file_name", "content")
+    width = F.lit(len(MASTER_CSV.header))
+    if options.by_name:
+        files, width = files.withColumn("header", header_names()), F.size("header")
     records = F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
     cut_off = F.element_at("fields", -1).rlike(rf"\A{_OPENED_QUOTE}\z")
     return (
-        batch_files.select("file_name", F.posexplode(records).alias("record_no", "record"))
+        files.select("*", F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         # Passing through a generator stops later filters from repeating the split.
-        .select("file_name", "record_no", F.explode(F.array(fields)).alias("fields"))
-        .withColumn("intact", (F.size("fields") == len(MASTER_CSV.header)) & ~cut_off)
+        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .withColumn("intact", (F.size("fields") == width) & ~cut_off)
+        .drop("content", "record")
     )
 
 
+def record_text() -> Column:
+    """A record of :func:`split_records` as its file has it."""
+    return F.array_join("fields", ",").alias("record")
+
+
 def damaged_records(records: DataFrame) -> DataFrame:
     """The records of :func:`split_records` that cannot be read, each as the text ``record``."""
-    return records.where(~F.col("intact")).select("file_name", "record_no", F.array_join("fields", ",").alias("record"))
+    return records.where(~F.col("intact")).select("file_name", "record_no", record_text())
 
 
-def typed_records(records: DataFrame) -> DataFrame:
+def typed_records(records: DataFrame, options: CsvOptions = STRICT) -> DataFrame:
     """The intact records of :func:`split_records` as master columns, lists still as text."""
-    values = [_unquoted(F.get("fields", place)) for place in range(len(MASTER_CSV.header))]
-    return records.where("intact").select("file_name", "record_no", *MASTER_CSV.typed(values))
+    return records.where("intact").select("file_name", "record_no", *master_columns(options))
+
+
+def master_columns(options: CsvOptions = STRICT) -> list[Column]:
+    """The fields of a record under the master's names and types, lists still as text."""
+    fields = (
+        field_named(name) if options.by_name else F.get("fields", place) for place, name in enumerate(MASTER_CSV.header)
+    )
+    return MASTER_CSV.typed([field_value(field, options) for field in fields])
+
+
+def field_named(name: str) -> Column:
+    """The raw field in the first column of this name; null if the record's file has none."""
+    return F.get("fields", F.array_position("header", name) - 1)
+
+
+def field_value(field: Column, options: CsvOptions = STRICT) -> Column:
+    """The text that a raw field stands for; null if that is empty or a missing-value token."""
+    spellings = [spelling for token in ("", *options.null_tokens) for spelling in (token, f'"{token}"')]
+    return F.when(~field.isin(spellings), _unquoted(field))
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), F.lit(None)).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

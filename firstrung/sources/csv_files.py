@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from firstrung.functions.lists import from_list_text, to_list_text
@@ -20,6 +21,27 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What spreadsheets and data-frame libraries write for a missing value.
+MISSING_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+@dataclass(frozen=True)
+class CsvOptions:
+    """How leniently files are read.
+
+    With ``by_name``, columns are found by their exact header, in any order; absent ones are null
+    and extra ones are ignored. Fields that equal one of the ``null_tokens`` are null.
+    """
+
+    by_name: bool = False
+    null_tokens: tuple[str, ...] = ()
+
+
+STRICT = CsvOptions()
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -49,15 +71,21 @@ class CsvLayout:
         writer = flat.select(*self.schema.names).toDF(*self.header).write
         writer.csv(path, emptyValue='""' if self.keeps_empty_text else "", **_DIALECT)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a file or folder of this layout, lists still as text. A wrong header is an error."""
-        as_text = schemas.record(**dict.fromkeys(self.header, schemas.TEXT))
+    def read(self, spark: SparkSession, path: str, options: CsvOptions = STRICT) -> DataFrame:
+        """Read a file, or a folder of files with one header, lists still as text.
+
+        Unless columns go by name, a header that is not this layout's is an error.
+        """
+        as_text = None if options.by_name else schemas.record(**dict.fromkeys(self.header, schemas.TEXT))
         # Spark turns quoted empty text into null too unless null is spelled some other way.
         null_spelling = uuid.uuid4().hex if self.keeps_empty_text else ""
         # Left unset, this option is the character 0, which the reader then drops from quoted text.
         reader = spark.read.option("charToEscapeQuoteEscaping", '"')
         records = reader.csv(path, as_text, multiLine=True, enforceSchema=False, nullValue=null_spelling, **_DIALECT)
-        return records.select(*self.typed([records[name] for name in self.header]))
+        fields = [records[name] if name in records.columns else F.lit(None).cast("string") for name in self.header]
+        if options.null_tokens:
+            fields = [F.when(~text.isin(*options.null_tokens), text) for text in fields]
+        return records.select(*self.typed(fields))
 
     def typed(self, fields: list[Column]) -> list[Column]:
         """A record's text fields under their column names and types; unreadable values are null."""
@@ -65,7 +93,7 @@ class CsvLayout:
         return [_typed(text, column) for text, column in zip(fields, declared, strict=True)]
 
     def with_lists(self, records: DataFrame) -> DataFrame:
-        """Turn the bracketed text in ``records`` back into lists."""
+        """Turn the bracketed text in ``records`` back into lists; null where it is malformed."""
         return records.withColumns({name: from_list_text(name) for name in self.list_columns})
 
 

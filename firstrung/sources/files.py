@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,39 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must be new."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, from a single listing that does not look inside them."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
+    if not paths:
+        return []
+    # One text for all of them spares two calls into the JVM per name.
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listed}".split(f",{paths[0].getParent()}/")[1:])
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -5,8 +5,9 @@ Here every write goes to a new numbered folder, which counts only once it holds
 Readers never see a half-written version, and nothing is deleted. Each output has one writer.
 """
 
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from firstrung.sources.schemas import LONG, record
 
 FINISHED_MARKER = "_FINISHED"
 FULL, PATCH = "full", "patch"
-_BUCKETS_MARKER = "_BUCKETS-"
+_BUCKETS_MARKER, _PIN = "_BUCKETS-", "_PINNED"
+_VERSION_NAME = re.compile(r"(\d+)-(\w+)-\w+")
 _VERSION, _WITHDRAWN = "_version", "_withdrawn"
 
 
@@ -29,6 +31,11 @@ class Version(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def name(self) -> str:
+        """The name of its folder."""
+        return self.path.rpartition("/")[2]
+
 
 class VersionedFolder:
     """The versions of one output, in folders named ``<number>-<kind>-<attempt>``."""
@@ -37,20 +44,25 @@ class VersionedFolder:
         self.spark = spark
         self.folder = folder
 
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions. Only those that the caller goes on to are looked into."""
+        for name in reversed(files.names_in(self.spark, self.folder)):
+            parts, path = _VERSION_NAME.fullmatch(name), f"{self.folder}/{name}"
+            if parts and files.exists(self.spark, f"{path}/{FINISHED_MARKER}"):
+                yield Version(int(parts[1]), parts[2], path)
+
     def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        versions = []
-        for marker in files.find(self.spark, self.folder, f"[0-9]*-*-*/{FINISHED_MARKER}"):
-            path = marker.rpartition("/")[0]
-            number, kind, _ = path.rpartition("/")[2].split("-")
-            versions.append(Version(int(number), kind, path))
-        return versions
+        """All finished versions, oldest first."""
+        return sorted(self.newest_first())
 
     def current(self) -> list[Version]:
         """The newest full version followed by the later patches; empty before the first write."""
-        versions = self.versions()
-        fulls = [place for place, version in enumerate(versions) if version.kind == FULL]
-        return versions[fulls[-1] :] if fulls else []
+        needed = []
+        for version in self.newest_first():
+            needed.append(version)
+            if version.kind == FULL:
+                return needed[::-1]
+        return []
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
@@ -71,11 +83,11 @@ class VersionedFolder:
         A caller that numbers its own versions gets exactly-once writes: a number that has been
         reached already is not written again.
         """
-        versions = self.versions()
+        newest = next(self.newest_first(), None)
         if number is None:
-            number = versions[-1].number + 1 if versions else 0
-        elif versions and versions[-1].number >= number:
-            return versions[-1].path
+            number = newest.number + 1 if newest else 0
+        elif newest and newest.number >= number:
+            return newest.path
         version = Version(number, kind, f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         write(version)
         files.touch(self.spark, f"{version.path}/{FINISHED_MARKER}")
@@ -159,6 +171,13 @@ class SavedTable(VersionedFolder):
         self.publish(write_patch, PATCH, number)
         return self
 
+    def remove(self, keys: DataFrame) -> "SavedTable":
+        """Take out every row that agrees with one of ``keys``, so that no current file holds it."""
+        rows = self.read()
+        if len(self.current()) == 1 and rows.join(keys, keys.columns, "left_semi").isEmpty():
+            return self
+        return self.write(rows.join(keys, keys.columns, "left_anti").select(*rows.columns))
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
         full, *patches = self._required()
@@ -182,3 +201,29 @@ class SavedTable(VersionedFolder):
     def _buckets_of(self, version: Version) -> int | None:
         markers = files.find(self.spark, version.path, f"{_BUCKETS_MARKER}*") if self.key else []
         return int(markers[0].rpartition("-")[2]) if markers else None
+
+
+class Snapshot(VersionedFolder):
+    """One full version of a table, kept for good. Versions never change, so naming it is enough."""
+
+    def __init__(self, table: SavedTable, folder: str):
+        super().__init__(table.spark, folder)
+        self.table = table
+
+    def take(self) -> None:
+        """Pin the table as it is, or note that there is none yet. Only the first call counts."""
+        current = self.table.current()
+        if len(current) > 1:
+            raise ValueError(f"The table in {self.table.folder} has patches, so no one version holds it")
+        if current:
+            self.publish(lambda pin: files.write_text(self.spark, f"{pin.path}/{_PIN}", current[0].name), number=0)
+        else:
+            self.publish(lambda pin: None, kind="nothing", number=0)
+
+    def pinned(self) -> str:
+        """The folder of the pinned Parquet files."""
+        return f"{self.table.folder}/{files.read_text(self.spark, f'{self.location()}/{_PIN}')}"
+
+    def read(self) -> DataFrame:
+        """The table as it was."""
+        return self.spark.read.schema(self.table.schema).parquet(self.pinned())

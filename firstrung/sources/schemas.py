@@ -1,4 +1,4 @@
-"""The declared schema of every dataset. Nothing that enters the library has its types inferred."""
+"""The declared schema of every dataset that the jobs read or save."""
 
 from pyspark.sql.types import (
     ArrayType,

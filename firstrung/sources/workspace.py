@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firstrung.functions.dates import checked_stamp
+from firstrung.operators.joins import lookup
 from firstrung.session import scratch_folder
 from firstrung.sources import files, schemas
+from firstrung.sources.archive import Archive
 from firstrung.sources.csv_files import CsvLayout
-from firstrung.sources.saved import FINISHED_MARKER, FULL, SavedTable, VersionedFolder
+from firstrung.sources.saved import FINISHED_MARKER, FULL, SavedTable, Snapshot, VersionedFolder
 
 
 class Workspace:
@@ -25,13 +27,15 @@ class Workspace:
         self.buckets = buckets
         self.root = files.qualified(spark, root or scratch_folder(spark, "workspace"))
         self.master = self.table("master", schemas.MASTER, key=["uuid"])
-        self.batch_archive = self.table("batch_archive", key=["batch_id"])
-        self.batch_log = self.table("batch_log", key=["batch_id"])
-        self.observation_archive = self.table("observation_archive", schemas.OBSERVATION, key=["batch_id"])
-        self.rejected_observations = self.table("rejected_observations", key=["batch_id"])
+        self.batch_archive = Archive(spark, f"{self.root}/batch_archive")
+        self.batch_log = Archive(spark, f"{self.root}/batch_log")
+        self.observation_archive = Archive(spark, f"{self.root}/observation_archive")
+        self.rejected_observations = Archive(spark, f"{self.root}/rejected_observations")
         self.file_records = self.table("file_records", key=["file_name"])
         self.damaged_records = self.table("damaged_records", key=["file_name"])
+        self.rejected_records = self.table("rejected_records", key=["file_name"])
         self.clean = self.table("clean", schemas.CLEAN)
+        self.blocked = self.table("blocked")
 
     @cached_property
     def live(self) -> "Workspace":
@@ -43,9 +47,17 @@ class Workspace:
         buckets = self.buckets if list(key) == ["uuid"] else None
         return SavedTable(self.spark, f"{self.root}/{name}", schema, key, buckets)
 
-    def snapshot(self, stamp: str) -> SavedTable:
+    def without_blocked(self, postings: DataFrame) -> DataFrame:
+        """The rows whose uuid no takedown has blocked."""
+        return lookup(postings, self.blocked.read(), ["uuid"], "left_anti") if self.blocked.exists() else postings
+
+    def run_record(self, stamp: str) -> VersionedFolder:
+        """Exists once the cleaning run with this stamp has come to its end."""
+        return VersionedFolder(self.spark, f"{self.root}/runs/{checked_stamp(stamp)}")
+
+    def snapshot(self, stamp: str) -> Snapshot:
         """The clean table that the run with this stamp replaced."""
-        return self.table(f"snapshots/{checked_stamp(stamp)}", schemas.CLEAN)
+        return Snapshot(self.clean, f"{self.root}/snapshots/{checked_stamp(stamp)}")
 
     def snapshot_stamps(self) -> list[str]:
         """The stamps of the finished snapshots, oldest first."""
@@ -57,7 +69,13 @@ class Workspace:
         patterns = (f"{'*/' * depth}{FINISHED_MARKER}" for depth in (2, 3, 4))
         markers = (marker for pattern in patterns for marker in files.find(self.spark, self.root, pattern))
         outputs = sorted({marker.rsplit("/", 2)[0] for marker in markers})
-        return [path for folder in outputs for path in VersionedFolder(self.spark, folder).superseded()]
+        archives = {archive.folder: archive for space in (self, self.live) for archive in space._archives()}
+        pinned = {self.snapshot(stamp).pinned() for stamp in self.snapshot_stamps()}
+        folders = (archives.get(folder) or VersionedFolder(self.spark, folder) for folder in outputs)
+        return [path for folder in folders for path in folder.superseded() if path not in pinned]
+
+    def _archives(self) -> list[Archive]:
+        return [self.batch_archive, self.batch_log, self.observation_archive, self.rejected_observations]
 
     def model(self, name: str) -> VersionedFolder:
         """The saved copies of one fitted model."""

@@ -6,11 +6,11 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from firstrung.session import build_session
+from firstrung.session import build_session, configured
 from firstrung.sources.tables import INPUT_TABLES
 from firstrung.sources.workspace import Workspace
 from tests.odd_tables import odd_tables
-from tests.support import CLUSTER_LIKE, configured, crashes, write_tables
+from tests.support import CLUSTER_LIKE, crashes, write_tables
 
 # Each example is a whole list of inputs and costs one Spark job, so a few examples go a long way.
 settings.register_profile(
@@ -64,14 +64,20 @@ def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "team's workspace"))
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -172,15 +173,19 @@ def local_path(path: str) -> Path:
 
 
 @contextmanager
-def configured(spark: SparkSession, changes: dict) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Give a list that afterwards holds the physical plan of everything that the block ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    label = f"watched {uuid.uuid4().hex}"
+    spark.sparkContext.setJobDescription(label)
     try:
-        yield
+        yield plans
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = store.executionsList().takeRight(200)
+    executions = (latest.apply(place) for place in range(latest.size()))
+    plans += [execution.physicalPlanDescription() for execution in executions if execution.description() == label]
 
 
 class Stop(Exception):

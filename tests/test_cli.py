@@ -1,13 +1,16 @@
 """The command line, from files on disk to printed results."""
 
+import csv
 import json
+from datetime import date, datetime
 
 import pytest
 
 from firstrung.cli import main, named_queries
+from firstrung.sources import schemas
 from firstrung.sources.csv_files import MASTER_CSV
 from tests.odd_tables import batch_file_text
-from tests.support import local_path, posting, response, tuples
+from tests.support import frame, local_path, posting, response, tuples
 
 
 @pytest.fixture
@@ -50,6 +53,20 @@ def test_the_stages_run_one_by_one_from_a_restored_master(run, landing, workspac
     assert run("analyse", "--as-of", "2026-04-15") == run("export", "report")
 
 
+def test_csv_of_another_layout_is_ingested_cleaned_and_taken_down(spark, run, workspace, tmp_path):
+    rows = [posting("a", posted_raw="03/02/2026"), posting("b", title="N/A"), posting("c", title="?"), posting("scam")]
+    records = csv.reader(batch_file_text(rows).splitlines())
+    (tmp_path / "late.csv").write_text("".join(",".join(["extra", *reversed(record)]) + "\n" for record in records))
+    run("ingest-csv", tmp_path, "--by-name", "--usual-null-tokens", "--null-token", "?")
+    run("clean", "--date-format", "dd/MM/yyyy")
+    frame(spark, [(1, "scam", datetime(2026, 4, 1), True)], schemas.REVIEW).write.parquet(str(tmp_path / "reviews"))
+    assert "scam" in run("takedown", "--reviews", tmp_path / "reviews")
+    assert tuples(workspace.master.read().select("uuid", "title")) == [("a", "Clerk"), ("b", None), ("c", None)]
+    assert tuples(workspace.clean.read().select("uuid", "posted_date")) == [("a", date(2026, 2, 3))]
+    main(["load-csv", str(tmp_path), "--output", str(tmp_path / "loaded")])
+    assert ("salary minimum", "bigint") in spark.read.parquet(str(tmp_path / "loaded")).dtypes
+
+
 def test_restoring_never_overwrites_a_master(run, workspace, tmp_path):
     (tmp_path / "batch_1.csv").write_text(batch_file_text([posting()]))
     run("restore", tmp_path, "--buckets", 2)

@@ -154,6 +154,20 @@ def test_any_text_survives_list_text(spark, elements):
     assert evaluate(spark, lists.from_list_text, [repr(elements)]) == [elements]
 
 
+def test_text_that_is_no_whole_list_is_not_read_as_one(spark):
+    malformed = ["Excel, Filing", "['a', 'b", "Nonesuch", "['a' 'b']", "['a'] x", "[1]", "[,]", r"['\xZZ']", ""]
+    found = evaluate(spark, lists.from_list_text, [*malformed, "[ 'a',None, ]", repr(["a"] * 50_000)])
+    assert found == [*[None] * len(malformed), ["a", None], ["a"] * 50_000]
+
+
+def test_further_date_formats_must_be_met_exactly(spark):
+    texts = ["03/02/2026", "3/2/2026", "30/02/2026", "03/02/0000", "03/02/2026\n", "03.02.2026", None]
+    found = evaluate(spark, lambda text: dates.formatted_date(text, "dd/MM/yyyy"), texts)
+    assert found == [date(2026, 2, 3), *[None] * 6]
+    with pytest.raises(ValueError):
+        dates.checked_date_format("dd MMM yyyy")
+
+
 def test_the_established_split_of_list_text_is_lossy(spark):
     texts = ["[]", "['Health, Safety', None]", '["Children\'s Care"]', None]
     assert evaluate(spark, lists.split_list_text, texts) == [

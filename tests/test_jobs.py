@@ -5,9 +5,10 @@ import csv
 import logging
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from firstrung.jobs import analysis, cleaning, ingest, queries
+from firstrung.jobs import analysis, cleaning, ingest, queries, sql
 from firstrung.jobs.refresh import full_refresh
 from firstrung.plans.ingest.sql import MASTER_FROM_FILES
 from firstrung.sources import schemas
@@ -52,14 +53,22 @@ def test_ingest_archives_logs_and_upserts_and_a_repeat_changes_nothing(spark, wo
         archived = workspace.batch_archive.read().select("batch_id", "uuid")
         assert tuples(archived) == [(1, "a"), (1, "a"), (5, "b"), (5, "stored")]
         assert tuples(workspace.batch_log.read()) == [
-            (1, False, 3, 2, 1, 3),
-            (2, True, 0, 0, 0, 3),
-            (3, False, 0, 0, 0, 3),
-            (5, False, 2, 2, 1, 4),
+            (1, False, 3, 2, 1, 3, ["a"]),
+            (2, True, 0, 0, 0, 3, []),
+            (3, False, 0, 0, 0, 3, []),
+            (5, False, 2, 2, 1, 4, ["b"]),
         ]
     assert "1 batches failed" in caplog.text
 
 
+def test_the_log_follows_a_batch_that_gains_a_page(spark, workspace):
+    pages = [response(1, 0, [posting("a")]), response(1, 1, [posting("b"), posting("c")])]
+    for landed in (pages[:1], pages, pages):
+        master = ingest.ingest_responses(frame(spark, landed, schemas.RESPONSE), workspace)
+    assert tuples(workspace.batch_log.read()) == [(1, False, 3, 3, 3, 3, ["a", "b", "c"])]
+    assert master.count() == workspace.batch_archive.read_batch(1).count() == 3
+
+
 def test_ingest_creates_the_master_and_later_writes_only_the_updates(spark, workspace):
     for batch, uuids in enumerate(["abc", "cd"]):
         rows = [response(batch, 0, [posting(uuid, title=str(batch)) for uuid in uuids])]
@@ -121,6 +130,43 @@ def test_each_cleaning_run_archives_the_previous_table_once(spark, workspace, st
     assert workspace.snapshot(SECOND_RUN).read().columns == schemas.CLEAN.names
 
 
+def test_the_snapshot_history_survives_a_stop_at_every_step(spark, odd_dir, workspace, stopping_at):
+    for stamp in queries.HISTORY_RUNS:
+        for output in ("master", f"snapshots/{stamp}", "clean", f"runs/{stamp}"):
+            # The tables are written by every run, so only the first can be made to stop at them.
+            if stamp in output or not workspace.clean.exists():
+                with stopping_at(f"{workspace.root}/{output}"):
+                    queries.snapshot_history(spark, odd_dir, workspace.root)
+    for _ in range(2):
+        assert_same(queries.snapshot_history(spark, odd_dir, workspace.root), run_sql(sql.SNAPSHOT_HISTORY, odd_dir))
+    pinned = {workspace.snapshot(stamp).pinned() for stamp in workspace.snapshot_stamps()}
+    assert len(pinned) == 2 and pinned <= set(workspace.clean.superseded()) - set(workspace.superseded())
+
+
+def test_exports_and_silver_tables_are_ordered_across_their_files(spark, sample_dir, workspace, like_a_cluster):
+    def exported(name: str, column: str) -> list[list[int]]:
+        parts = sorted(local_path(workspace.exports(name).location()).glob("*.csv"))
+        return [[-int(record[column]) for record in csv.DictReader(part.open(newline="\n"))] for part in parts]
+
+    def saved(name: str, key) -> list[list]:
+        parts = sorted(local_path(analysis.layer_table(workspace, name).location()).glob("*.parquet"))
+        return [list(map(key, pq.read_table(part).to_pylist())) for part in parts]
+
+    for job in (queries.analysis_job, queries.monthly_report, queries.clean_job):
+        job(spark, sample_dir, workspace.root)
+    cleaning.export_clean_table(workspace, best_paid_first=True)
+    for parts in (
+        exported("timeframe_report", "avg_salary"),
+        exported("monthly_report", "avg_salary"),
+        exported("clean", "salary_midpoint"),
+        saved("silver.role_skills", lambda row: (row["role"], -row["freq"])),
+        saved("silver.top5_skills", lambda row: row["role"]),
+        saved("silver.timeframe_table", lambda row: (row["role"], row["timeframe"])),
+    ):
+        keys = [key for part in parts for key in part]
+        assert len(parts) > 3 and keys == sorted(keys)
+
+
 def test_the_clean_table_and_monthly_report_are_offered_as_csv(spark, sample_dir, workspace):
     clean = queries.clean_job(spark, sample_dir, workspace.root)
     assert_same(CLEAN_CSV.with_lists(CLEAN_CSV.read(spark, workspace.exports("clean").location())), clean)
@@ -164,7 +210,7 @@ def test_a_refresh_that_stops_at_every_stage_in_turn_loses_and_doubles_nothing(s
         with stopping_at(f"{workspace.root}/{output}"):
             run()
     assert tuples(run().drop("timeframe")) == [("Clerk", 2700, 2500, "Filing", 5)] * 3
-    assert tuples(workspace.batch_log.read()) == [(1, False, 2, 2, 2, 5)]
+    assert tuples(workspace.batch_log.read()) == [(1, False, 2, 2, 2, 5, ["new0", "new1"])]
     assert workspace.batch_archive.read().count() == 2
     sizes = cleaning.clean_history(workspace).groupBy("clean_version").count()
     assert tuples(sizes) == [(SECOND_RUN, 3), ("current", 5)]

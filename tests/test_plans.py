@@ -6,7 +6,7 @@ import pytest
 
 from firstrung.cli import named_queries
 from firstrung.plans.cleaning.postings import clean_postings
-from firstrung.plans.ingest import master, pages
+from firstrung.plans.ingest import master, pages, quality
 from firstrung.plans.lifetimes import returns
 from firstrung.plans.reports import periods, published, statistics
 from firstrung.plans.roles import moves, recovery
@@ -14,7 +14,7 @@ from firstrung.plans.skills.per_role import skill_frequencies, top_skills_text
 from firstrung.rules import CleaningRules
 from firstrung.sources import schemas
 from firstrung.sources.tables import read_table
-from tests.support import frame, observation, physical_plan, posting, response, role_posting, tuples
+from tests.support import executed_plans, frame, observation, physical_plan, posting, response, role_posting, tuples
 
 FULL, EMPTY, LIMITED, BROKEN = {}, {"body": '{"results": []}'}, {"status": 429}, {"status": 500}
 
@@ -35,6 +35,17 @@ def test_pages_are_judged_in_order_within_their_batch(spark):
     assert [outcome for _, _, outcome, _ in outcomes] == " ".join(expected for _, expected in batches).split()
 
 
+def test_a_body_must_be_exactly_one_json_object(spark):
+    # Each of these is broken on purpose, to continue or close whatever text is put around it.
+    full = '{"results":[{"uuid":"a"}]}'
+    tails = [',"total":1', ",{}", "]}", "}", ',{}]} ', '],"x":[1', ',"whole":true}']
+    bodies = [*(full + tail for tail in tails), f'null,"page":{full}', '{"results":[]},"a":{}', f"[{full}]", f" {full}\n"]
+    responses = frame(spark, [response(batch, 0, body=body) for batch, body in enumerate(bodies)], schemas.RESPONSE)
+    outcomes = [outcome for _, _, outcome, _ in sorted(tuples(pages.page_outcomes(responses)))]
+    assert outcomes == ["error"] * 10 + ["accepted"]
+    assert tuples(quality.field_census(responses)) == [("2026-03", "uuid", "string", 1, 1)]
+
+
 def test_copies_of_pages_collapse_when_there_are_too_many_batches_to_hash(spark):
     rows = [response(batch, page, [posting(f"{batch}")]) for batch in range(400) for page in range(2)]
     responses = frame(spark, rows * 3, schemas.RESPONSE).repartition(2)
@@ -197,7 +208,7 @@ def test_each_title_is_normalised_once_and_in_the_jvm(spark, sample_dir, name):
 def test_response_bodies_are_parsed_once_and_shuffled_once(spark, sample_dir):
     plan = physical_plan(named_queries()["flatten_postings"](spark, sample_dir))
     assert plan.count("Exchange") == 1
-    assert plan.count('"whole":true') == 1
+    assert plan.count('":true}]}') == 1
     assert plan.count("from_json") == 2
 
 
@@ -206,3 +217,16 @@ def test_pay_statistics_read_only_their_five_columns(spark, sample_dir):
     assert plan.count("FileScan") == 1
     assert "skills" not in plan
     assert "Join" not in plan
+
+
+def test_the_upsert_scans_each_input_once(spark, sample_dir, like_a_cluster):
+    stored, observations = (read_table(spark, sample_dir, name) for name in ("job_master", "observations"))
+    plan = physical_plan(master.merge_with_actions(stored, master.latest_valid(observations)))
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
+
+
+def test_flooding_titles_take_one_scan_that_no_single_task_merges(spark, sample_dir):
+    with executed_plans(spark) as plans:
+        quality.flooding_titles(read_table(spark, sample_dir, "observations")).collect()
+    (scanning,) = (plan for plan in plans if "observations.parquet" in plan)
+    assert "partial_count" in scanning and "SinglePartition" not in scanning

@@ -9,7 +9,8 @@ import pytest
 
 from firstrung.cli import named_queries
 from firstrung.jobs.analysis import LAYER_TABLES
-from tests.support import CLUSTER_LIKE, assert_same, configured, run_ahead, run_sql, tuples
+from firstrung.session import configured
+from tests.support import CLUSTER_LIKE, assert_same, run_ahead, run_sql, tuples
 
 QUERIES = named_queries()
 
@@ -19,7 +20,9 @@ WITHOUT_SQL = {
     "approx_distinct_postings",
     "approx_timeframe_stats",
     "category_fill",
+    "csv_ingest_job",
     "demand_forecast",
+    "infer_csv_schema",
     "junior_level_model",
     "migrate_csv_archive",
     "pay_model",
