@@ -1,43 +1,31 @@
 """Classify master postings: their category, whether they are junior and whether they are scams."""
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstrung.models import naive_bayes
 from firstrung.models.features import list_tokens, log_band, title_tokens, token, with_features
 from firstrung.models.training import fit_and_save, in_fixed_layout, is_held_out, report_quality
 from firstrung.operators.lineage import checkpoint
-from firstrung.operators.ranking import last_per_key
 from firstrung.plans.cleaning.postings import is_junior
+from firstrung.plans.ingest.reviews import deciding_reviews
 from firstrung.rules import DEFAULT_RULES, CleaningRules
 from firstrung.sources.workspace import Workspace
 
-# The model takes half a megabyte per category, so it chooses among the most common ones only.
-MAX_CATEGORIES = 256
-
 
 def predict_categories(master: DataFrame, workspace: Workspace) -> DataFrame:
-    """The ``predicted_category``, from title and skills, of postings that lack one or are held out.
-
-    Naive Bayes learns in a single pass, and from whole counts, so it is exactly repeatable.
-    """
+    """The ``predicted_category``, from title and skills, of postings that lack one or are held out."""
     learns = F.col("category").isNotNull() & ~is_held_out()
-    common = master.where(learns).groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in common.take(MAX_CATEGORIES)]
-    if not categories:
-        return master.select("uuid", "category", F.lit(None).cast("string").alias("predicted_category"))
-
-    described = with_features(master, title_tokens(), list_tokens("skill", "skills"))
-    training = described.where(learns & F.col("category").isin(categories)).select(
-        "features", (F.array_position(F.lit(categories), F.col("category")) - 1).alias("label")
-    )
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    model = fit_and_save(Pipeline(stages=[NaiveBayes(smoothing=0.05), naming]), training, workspace, "category")
-    predicted = checkpoint(model.transform(described.where(~learns)).select("uuid", "category", "predicted_category"))
+    tokens = F.concat(title_tokens(), list_tokens("skill", "skills")).alias("tokens")
+    weights = naive_bayes.fit(master.where(learns).select(F.col("category").alias("label"), tokens))
+    folder = workspace.model("category").publish(lambda version: weights.write.parquet(version.path))
+    saved = workspace.spark.read.schema(weights.schema).parquet(folder)
+    asked = master.where(~learns).select("uuid", "category", tokens)
+    predicted = checkpoint(naive_bayes.predict(asked, saved).withColumnRenamed("label", "predicted_category"))
     right = (F.col("category") == F.col("predicted_category")).cast("double")
     quality = predicted.agg(F.count(right).alias("held_out"), F.avg(right).alias("accuracy"))
     report_quality(quality, workspace, "category")
@@ -60,8 +48,7 @@ def score_junior_level(master: DataFrame, workspace: Workspace, rules: CleaningR
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
     """``is_scam`` from each posting's last review that reached a verdict."""
-    decided = reviews.where(F.col("is_scam").isNotNull())
-    return last_per_key(decided, ["uuid"], ["reviewed_at", "review_id"]).select("uuid", "is_scam")
+    return deciding_reviews(reviews).select("uuid", "is_scam")
 
 
 def score_scams(master: DataFrame, reviews: DataFrame, workspace: Workspace) -> DataFrame:

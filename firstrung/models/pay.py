@@ -13,8 +13,8 @@ from firstrung.operators.quantiles import WEIGHT, quantiles
 from firstrung.plans.reports.statistics import PAY
 from firstrung.sources.workspace import Workspace
 
-# Pay more than this factor away from the median, such as yearly pay, is not learnt from.
-PLAUSIBLE_FACTOR = 4
+# In the second fit, a row that the first misses by this much in log pay weighs half.
+HALF_WEIGHT_RESIDUAL = 0.25
 
 _INPUTS = ("role", "position", "category", "employment_types", "skills", "posted_date")
 
@@ -23,22 +23,28 @@ def price_postings(rows: DataFrame, workspace: Workspace, cutoff: date) -> DataF
     """The ``predicted_midpoint`` of each role posted from ``cutoff`` on, learnt from earlier ones.
 
     The model is a ridge regression of log pay. A role counts both whole and word by word, so that
-    one never seen before is still priced like its relatives.
+    one never seen before is still priced like its relatives. All earlier rows are learnt from, twice:
+    the second fit weighs down those that the first could not explain. Yearly pay entered as monthly
+    thus hardly counts, while a role that simply pays well counts in full.
     """
     postings = checkpoint(rows.select("uuid", *_INPUTS, PAY).distinct())
     is_past = F.col("posted_date") < F.lit(cutoff)
-    past, newest = postings.where(is_past & (F.col(PAY) > 0)), postings.where(~is_past)
+    past, newest = postings.where(is_past), postings.where(~is_past)
     counts = past.groupBy(PAY).agg(F.count("*").alias(WEIGHT), F.max("posted_date").alias("last_day"))
     summary = F.sum(WEIGHT).alias("rows"), F.max("last_day").alias("last_day")
     median, past_rows, last_day = quantiles(counts, [], PAY, {"median": 0.5}, *summary).first()
-    median = median or 0.0
-    plausible = past.where(F.col(PAY).between(median / PLAUSIBLE_FACTOR, median * PLAUSIBLE_FACTOR))
-    if plausible.isEmpty():
-        return newest.select("uuid", "role", PAY, F.lit(median).alias("predicted_midpoint"))
+    if not past_rows:
+        # One blank row keeps the model defined while there is nothing to learn from.
+        past = past.unionByName(rows.sparkSession.range(1).select(F.lit("").alias("uuid")), allowMissingColumns=True)
+        median, past_rows, last_day = 0.0, 1, cutoff
 
-    training = _described(in_fixed_layout(plausible, ["uuid", "role"], past_rows), last_day)
+    described = _described(in_fixed_layout(past, ["uuid", "role"], past_rows), last_day)
+    training = checkpoint(described.select("features", F.ln(F.greatest(PAY, F.lit(1))).alias("label")))
     estimator = LinearRegression(regParam=0.1, maxIter=15, solver="l-bfgs")
-    model = fit_and_save(estimator, checkpoint(training.select("features", F.ln(PAY).alias("label"))), workspace, "pay")
+    residual = (F.col("label") - F.col("prediction")) / HALF_WEIGHT_RESIDUAL
+    first_fit = estimator.fit(training).transform(training)
+    weighted = first_fit.select("features", "label", (1 / (1 + residual**2)).alias(WEIGHT))
+    model = fit_and_save(estimator.setWeightCol(WEIGHT), weighted, workspace, "pay")
     priced = checkpoint(
         model.transform(_described(newest, last_day)).select(
             "uuid", "role", PAY, F.exp("prediction").alias("predicted_midpoint")

@@ -64,6 +64,35 @@ def test_most_held_out_postings_get_their_own_category(spark, sample_dir, worksp
     assert quality(workspace, "category").accuracy == pytest.approx(accuracy)
 
 
+def test_hundreds_of_categories_are_all_learnt(spark, tmp_path):
+    master = [
+        posting(f"{number}-{ending}", category=f"Field {number}", skills=["Teamwork", f"Skill {number}"])
+        for number in range(600)
+        for ending in "0abcdef"
+    ]
+    predicted = tuples(queries.category_fill(spark, write_tables(tmp_path, job_master=master)))
+    assert len(predicted) == 600 and all(own == guess for _, own, guess in predicted)
+
+
+def test_a_well_paid_role_is_priced_near_its_pay_despite_yearly_amounts(spark, tmp_path):
+    usual = {"Clerk": 2400, "Cook": 2600, "Pilot": 12_500}
+    past = [
+        role_posting(f"{role}{n}", role, (pay + n % 200 - 100) * (12 if n % 13 == 0 else 1), posted_date=date(2025, 6, 1))
+        for role, pay in usual.items()
+        for n in range(1000)
+    ]
+    newest = [role_posting("new", role, pay) for role, pay in usual.items()]
+    for _, _, pay, predicted in tuples(queries.pay_model(spark, write_tables(tmp_path, role_postings=past + newest))):
+        assert predicted == pytest.approx(pay, rel=0.08)
+
+
+@pytest.mark.parametrize(("query", "name"), [(queries.pay_model, "pay"), (queries.category_fill, "category")])
+def test_a_model_with_nothing_to_learn_is_still_saved_and_reported(spark, tmp_path, workspace, query, name):
+    data_dir = write_tables(tmp_path / "data", job_master=[posting("a0")], role_postings=[role_posting("a")])
+    assert query(spark, data_dir, workspace.root).count() == 1
+    assert workspace.model(name).exists() and workspace.model_quality(name).exists()
+
+
 def test_junior_scores_separate_held_out_levels(spark, sample_dir, workspace):
     area = area_under_roc(tuples(queries.junior_level_model(spark, sample_dir, workspace.root)))
     assert area >= 0.85
