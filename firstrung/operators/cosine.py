@@ -1,15 +1,16 @@
 """Exact nearest neighbours by cosine among sparse, non-negative vectors.
 
 Joining vectors on their features would pair nearly everything with everything, because a few
-features occur almost everywhere. This search prunes by block maxima instead, as text search does
-(Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011):
+features occur almost everywhere. This search uses prefix filtering instead (Bayardo, Ma and
+Srikant, "Scaling Up All Pairs Similarity Search", 2007):
 
 1. Vectors are sorted by their most telling feature and cut into blocks of a fixed size.
 2. Its own block gives each vector a similarity, its *bar*, that its true neighbours must reach.
-3. A vector visits another block only if that block's largest values could reach the bar.
+3. A vector leaves out its common features, as long as together they stay well below its bar. It
+   finds its candidates through the rest, and keeps those that could still reach the bar.
+4. Candidates are verified on whole vectors, by a matrix product for each two blocks.
 
-A visit is a matrix product inside one task and yields only the few best matches, so pairs are
-never shuffled and no task holds more than two blocks. No neighbour is ever lost.
+No task holds more than two blocks, and no neighbour is ever lost.
 """
 
 from collections.abc import Callable
@@ -17,11 +18,11 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
-from firstrung.operators.lineage import checkpoint
+from firstrung.operators.lineage import checkpoint, stage
 from firstrung.operators.ordering import with_row_number
 from firstrung.operators.ranking import top_per_group
 
@@ -31,9 +32,12 @@ _MARGIN = 1e-8
 
 BLOCK_SIZE = 512
 
-# The holders of a common feature meet its block maxima in shards of about this many vectors.
+# Those who probe a common feature are spread over a shard for every so many of its holders.
 VECTORS_PER_SHARD = 2000
 
+# The norm that a vector leaves out, as a share of its bar. Less finds more and prunes harder.
+_LEFT_OUT_SHARE = 0.8
+
 # A feature that more vectors of a block hold goes through a dense product, not pair by pair.
 _DENSE_FROM = 32
 
@@ -51,9 +55,9 @@ def nearest_by_cosine(entries: DataFrame, count: int, block_size: int = BLOCK_SI
     at_home = checkpoint(vectors.groupBy("block").applyInArrow(lambda block: best_matches(block, block), _MATCH))
 
     tile = ["block", "home"]
-    visits = checkpoint(_visits(vectors, at_home, count))
-    visitors = visits.join(vectors.drop("block"), "vector")
-    hosts = visits.select(*tile).distinct().join(vectors, "block")
+    pairs = stage(_candidates(vectors, at_home, count))
+    visitors = lookup(pairs.select(*tile, "vector").distinct(), vectors.drop("block"), ["vector"])
+    hosts = lookup(pairs.select("home", F.col("other").alias("vector")).distinct(), vectors, ["vector"])
     away = visitors.groupBy(*tile).cogroup(hosts.toDF(*hosts.columns).groupBy(*tile)).applyInArrow(best_matches, _MATCH)
     best = top_per_group(at_home.union(away), ["vector"], [F.desc("rounded"), "other"], count, "rank")
     return best.select("vector", "rank", "other", "similarity")
@@ -66,7 +70,7 @@ def _in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     part = F.struct(
         F.xxhash64("feature").alias("feature"),
         F.col("value").cast("double").alias("value"),
-        F.ceil(F.col("holders") / VECTORS_PER_SHARD).cast("int").alias("shards"),
+        "holders",
     )
     telling = F.struct(F.col("value") / F.ln("holders"), "feature")
     vectors = (
@@ -82,27 +86,48 @@ def _in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     return numbered.select("vector", F.floor((F.col("number") - 1) / block_size).alias("block"), "norm", "parts")
 
 
-def _visits(vectors: DataFrame, at_home: DataFrame, count: int) -> DataFrame:
-    """Each ``vector`` with its ``home`` block and every other ``block`` that might reach its bar."""
-    parts = vectors.select("vector", "block", "norm", F.inline("parts"))
-    units = parts.withColumns({"unit": F.col("value") / F.col("norm"), "shard": F.pmod(F.hash("vector"), "shards")})
-    peaks = (
-        units.groupBy("feature", "shards", "block")
-        .agg(F.max("unit").alias("peak"))
-        .select("feature", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "block", "peak")
+def _candidates(vectors: DataFrame, at_home: DataFrame, count: int) -> DataFrame:
+    """Each ``vector`` and its ``home`` block, with every ``other`` of another ``block`` that might reach its bar."""
+    # Of vectors that are alike, only the first few by name can ever be chosen.
+    alike = vectors.withColumn("parts", F.sort_array("parts"))
+    eligible = top_per_group(alike, ["norm", "parts"], ["vector"], count + 1, "rank")
+    shards = F.ceil(F.col("holders") / VECTORS_PER_SHARD)
+    index = eligible.select(F.col("vector").alias("other"), "block", "norm", F.inline("parts")).select(
+        "feature",
+        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+        "other",
+        "block",
+        (F.col("value") / F.col("norm")).alias("theirs"),
     )
-    # Nothing in a block beats the block's peaks, nor the part of the vector that the block covers.
-    bound = F.least(F.sum(F.col("unit") * F.col("peak")), F.sqrt(F.sum(F.col("unit") * F.col("unit"))))
-    bounds = (
-        units.withColumnRenamed("block", "home")
-        .join(peaks, ["feature", "shard"])
+    probes = _probes(vectors, at_home, count).withColumn("shard", F.pmod(F.hash("vector"), shards))
+    met = (
+        probes.join(index, ["feature", "shard"])
         .where(F.col("block") != F.col("home"))
-        .groupBy("vector", "home", "block")
-        .agg(bound.alias("bound"))
+        .groupBy("vector", "home", "bar", "left_out", "other", "block")
+        .agg(F.sum(F.col("unit") * F.col("theirs")).alias("dot"), F.sum(F.col("theirs") ** 2).alias("spent"))
     )
+    # The features left out can only meet what the other vector has not spent on the probed ones.
+    bound = F.col("dot") + F.sqrt(F.col("left_out") * (1 + _MARGIN - F.col("spent")))
+    return met.where(bound >= F.col("bar") - _MARGIN).select("vector", "home", "other", "block")
+
+
+def _probes(vectors: DataFrame, at_home: DataFrame, count: int) -> DataFrame:
+    """The features through which each vector looks for candidates, and the squared norm ``left_out``.
+
+    Features are left out in the order of how many holders they spare per weight given up.
+    """
     bars = at_home.groupBy("vector").agg(F.when(F.count("*") == count, F.min("similarity")).alias("bar"))
-    promising = F.col("bar").isNull() | (F.col("bound") >= F.col("bar") - _MARGIN)
-    return bounds.join(bars, "vector", "left").where(promising).select("vector", "home", "block")
+    barred = vectors.join(bars, "vector", "left").fillna({"bar": 0.0})
+    parts = barred.select("vector", F.col("block").alias("home"), "bar", "norm", F.inline("parts"))
+    weight, own = F.col("unit") ** 2, Window.partitionBy("vector")
+    so_far = F.sum(weight).over(own.orderBy(weight / F.col("holders"), "feature"))
+    spared = F.col("so_far") < (_LEFT_OUT_SHARE * F.col("bar")) ** 2
+    return (
+        parts.withColumn("unit", F.col("value") / F.col("norm"))
+        .withColumn("so_far", so_far)
+        .withColumn("left_out", F.max(F.when(spared, F.col("so_far")).otherwise(0.0)).over(own))
+        .where(~spared)
+    )
 
 
 def _matcher(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

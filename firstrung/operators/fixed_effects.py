@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from firstrung.operators.lineage import checkpoint
 
-# Up to this many periods the equations' matrix is built in one pass and held in memory. With
-# more, it is never built, and every product with it is a pass over the units.
-MAX_PERIODS_IN_MEMORY = 240
-
-_TOLERANCE = 1e-12
+_TOLERANCE, _STEPS_PER_UNKNOWN = 1e-12, 20
 
 # Takes an effect per period, and gives per period the sum over its rows of their unit's mean effect.
 Coupling = Callable[[np.ndarray], np.ndarray]
@@ -48,13 +44,13 @@ def period_effects(rows: DataFrame, unit: Sequence[str], period: str, value: str
         .sort_by("period")
     )
     labels, row_counts, excess = (column.to_numpy() for column in periods.columns)
-    coupling = _coupling_in_memory if len(labels) <= MAX_PERIODS_IN_MEMORY else _coupling_on_cluster
-    effects = _solve(coupling(units, labels), row_counts, excess) if len(labels) else excess
+    effects = _solve(_coupling(units, labels), row_counts, excess) if len(labels) else excess
     solved = pa.table({period: labels, "row_count": row_counts, "effect": pa.array(effects, mask=np.isnan(effects))})
     return rows.sparkSession.createDataFrame(solved)
 
 
-def _coupling_in_memory(units: DataFrame, labels: np.ndarray) -> Coupling:
+def _coupling(units: DataFrame, labels: np.ndarray) -> Coupling:
+    """Built in one pass, and sparse: it has an entry only for two periods that share a unit."""
     entries = (
         units.select("*", F.inline("cells"))
         .select("period", (F.col("rows") / F.col("unit_rows")).alias("share"), F.explode("cells").alias("other"))
@@ -62,24 +58,8 @@ def _coupling_in_memory(units: DataFrame, labels: np.ndarray) -> Coupling:
         .agg(F.sum(F.col("share") * F.col("other.rows")))
     )
     one, other, strength = (column.to_numpy() for column in entries.toArrow().columns)
-    matrix = np.zeros((len(labels), len(labels)))
-    matrix[labels.searchsorted(one), labels.searchsorted(other)] = strength
-    return matrix.dot
-
-
-def _coupling_on_cluster(units: DataFrame, labels: np.ndarray) -> Coupling:
-    def coupled(effects: np.ndarray) -> np.ndarray:
-        by_period = np.zeros(labels[-1] - labels[0] + 1)
-        by_period[labels - labels[0]] = effects
-        effect_of = F.split(F.lit(",".join(map(str, by_period))), ",").cast("array<double>")
-        unit_total = F.aggregate(
-            "cells", F.lit(0.0), lambda total, cell: total + cell["rows"] * effect_of[cell["period"] - int(labels[0])]
-        )
-        means = units.withColumn("mean", unit_total / F.col("unit_rows")).select("mean", F.inline("cells"))
-        sums = means.groupBy("period").agg(F.sum(F.col("rows") * F.col("mean")).alias("sum"))
-        return sums.toArrow().sort_by("period")["sum"].to_numpy()
-
-    return coupled
+    one, other = labels.searchsorted(one), labels.searchsorted(other)
+    return lambda effects: np.bincount(one, strength * effects[other], len(labels))
 
 
 def _solve(coupled: Coupling, row_counts: np.ndarray, excess: np.ndarray) -> np.ndarray:
@@ -97,10 +77,13 @@ def _conjugate_gradient(times: Coupling, target: np.ndarray, scale: np.ndarray)
     """The x for which ``times(x)`` is ``target``, given a ``scale`` near the matrix's diagonal."""
     solution, residual, direction = np.zeros(len(target)), target, target / scale
     error = first_error = residual @ direction
-    while error > _TOLERANCE**2 * first_error:
+    # Without rounding, as many steps as unknowns would do.
+    for _ in range(_STEPS_PER_UNKNOWN * len(target) + 1):
+        if error <= _TOLERANCE**2 * first_error:
+            return solution
         image = times(direction)
         step = error / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         error, last_error = residual @ (residual / scale), error
         direction = residual / scale + error / last_error * direction
-    return solution
+    raise ArithmeticError("The least-squares fit did not converge")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint, stage
+from firstrung.session import shuffle_partitions
 
 # A basket of more items than this is worth a join that removes its rare ones before pairing.
 LONG_BASKET = 128
@@ -64,15 +65,20 @@ class Baskets:
         Gives ``item_1`` onward in order, null where unused, and ``baskets``. Sets grow one item at a
         time and only while they stay frequent (Apriori). MLlib's FP-growth has no size limit, so one
         often-copied basket of 40 items would make it list 2**40 sets.
+
+        An occurrence of a set keeps only the rest of its basket, so that equal ones merge. They are
+        stored and dealt out anew before each step, which spreads a long basket over all tasks.
         """
         sets = _restricted(self._sets, self._frequent_items(min_baskets))
-        kinds = checkpoint(sets.groupBy("items").agg(F.count("*").alias("copies")))
-        occurrences = kinds.select("*", F.posexplode("items").alias("place", "item_1"))
+        occurrences = sets.groupBy("items").agg(F.count("*").alias("copies"))
         levels = []
-        for size in range(2, max_size + 1):
-            occurrences = _extend(occurrences, size)
-            levels.append(stage(_frequent(occurrences, size, min_baskets)))
-            occurrences = lookup(occurrences, levels[-1], _members(size), "left_semi")
+        for size in range(1, max_size):
+            grown = _take_next(occurrences, size).where(F.size("items") > 0)
+            if levels:
+                grown = lookup(grown, levels[-1], _members(size), "left_semi")
+            spread = grown.repartition(shuffle_partitions(sets.sparkSession), *_members(size), "items")
+            occurrences = checkpoint(spread.groupBy(*_members(size), "items").agg(F.sum("copies").alias("copies")))
+            levels.append(stage(_frequent(_take_next(occurrences, size + 1), size + 1, min_baskets)))
         stacked = reduce(lambda smaller, larger: smaller.unionByName(larger, allowMissingColumns=True), levels)
         return stacked.select(*_members(max_size), "baskets")
 
@@ -91,6 +97,12 @@ def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     return moved.withColumn(f"item_{size}", F.col("items")[F.col("place")])
 
 
+def _take_next(occurrences: DataFrame, size: int) -> DataFrame:
+    """Grow each occurrence by every one of its ``items``, and keep only those after that one."""
+    taken = occurrences.select("*", F.posexplode("items").alias("place", f"item_{size}"))
+    return taken.withColumn("items", F.slice("items", F.col("place") + 2, F.size("items"))).drop("place")
+
+
 def _frequent(occurrences: DataFrame, size: int, min_baskets: int) -> DataFrame:
     counts = occurrences.groupBy(*_members(size)).agg(F.sum("copies").alias("baskets"))
     return counts.where(F.col("baskets") >= min_baskets)

@@ -1,15 +1,18 @@
 """For every set, a nearly most similar other set by Jaccard similarity.
 
-This is an LSH forest (Bawa, Condie and Ganesan, 2005) laid out as sorts. The sets are put in
-several orders, each by its own string of MinHash values; the more two sets share, the longer
-their strings agree and the closer they stand. Each set is compared with those near it. There are
-no buckets that could grow hot, and the work is linear however densely the sets crowd together.
+This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), applied again and again. With each
+set's elements ordered from rare to common, a similar set lacks only a few of them, so the first
+element that the two share is among the first few. Sets are put in a bucket for each of those. A
+crowded bucket is divided by the next shared element in the same way, and never cut short. Nothing
+is left to chance, so what is found does not depend on how many sets there are.
 
-The task functions are nested so that they travel with the task, and executors need not have this
+The task function is nested so that it travels with the task, and executors need not have this
 package installed.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
-from firstrung.operators.lineage import checkpoint
+from firstrung.operators.lineage import checkpoint, stage
 
-# More orders or a longer reach find the best match more often, at proportional cost.
-ORDERS = 16
-REACH = 24
-HASHES_PER_ORDER = 12
+# The most sets that are compared with each other directly.
+MAX_BUCKET = 512
 
 
-def closest_sets(sets: DataFrame, orders: int = ORDERS, reach: int = REACH) -> DataFrame:
+def closest_sets(sets: DataFrame, sure_from: float = 0.6, within: float = 0.9, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """For each ``id``, a similar ``other`` and the pair's exact ``similarity``; null if none is found.
 
-    ``sets`` has two columns: a unique text id and a non-empty, sorted array of distinct elements.
-    Equal sets are matched exactly, by grouping, and enter the search only once.
+    Every set whose best possible similarity is at least ``sure_from`` gets at least ``within``
+    times that. ``sets`` has two columns: a unique text id and a non-empty, sorted array of distinct
+    elements. Equal sets are matched exactly, by grouping, and enter the search only once.
     """
     sets = sets.toDF("id", "elements")
     kinds = checkpoint(sets.groupBy("elements").agg(F.min("id").alias("first"), F.max("id").alias("last")))
@@ -39,72 +41,77 @@ def closest_sets(sets: DataFrame, orders: int = ORDERS, reach: int = REACH) -> D
         F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first")).alias("other"),
         F.lit(1.0).alias("similarity"),
     )
-    hashed = kinds.select(
-        F.col("first").alias("id"),
-        alone.alias("alone"),
-        F.transform("elements", lambda element: F.xxhash64(element)).alias("hashes"),
-    )
-    placed = _with_signatures(hashed, orders).repartitionByRange("signature", "id")
-    offers = _best_nearby(placed.sortWithinPartitions("signature", "id").drop("signature"), reach)
+    distinct = kinds.select(F.col("first").alias("id"), alone.alias("asking"), "elements")
+    offers = reduce(DataFrame.union, _offers(_rarest_first(distinct), sure_from, within, max_bucket))
     best = offers.groupBy("id").agg(F.max(F.struct("similarity", "other")).alias("best"))
-    return twins.unionByName(best.select("id", "best.*"))
+    return twins.unionByName(distinct.where("asking").join(best, "id", "left").select("id", "best.*"))
 
 
-def _with_signatures(hashed: DataFrame, orders: int) -> DataFrame:
-    """Repeat each set once per order, with the order's number and MinHash bytes as ``signature``."""
-    multipliers = np.random.default_rng(0).integers(1 << 64, size=(orders, HASHES_PER_ORDER), dtype=np.uint64) | 1
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Replace the elements by their hashes, in an order that all sets agree on."""
+    held = sets.select("id", "asking", F.explode("elements").alias("element")).withColumn("element", F.xxhash64("element"))
+    counted = lookup(held, held.groupBy("element").count(), ["element"])
+    ordered = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
+    return counted.groupBy("id", "asking").agg(ordered.alias("elements"))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            elements = batch["hashes"].flatten().to_numpy().view(np.uint64)
-            sizes = batch["hashes"].value_lengths().to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            for order, factors in enumerate(multipliers):
-                least = [np.minimum.reduceat(elements * factor, starts) >> 24 for factor in factors]
-                letters = np.column_stack([np.full(len(batch), order, np.uint64), *least]).astype(np.uint8)
-                words = pa.Array.from_buffers(pa.binary(letters.shape[1]), len(batch), [None, pa.py_buffer(letters)])
-                yield batch.append_column("signature", words.cast(pa.binary()))
-
-    return hashed.mapInArrow(sign, "id string, alone boolean, hashes array<bigint>, signature binary")
-
-
-def _best_nearby(ordered: DataFrame, reach: int) -> DataFrame:
-    """For each set without a twin, the most similar one at most ``reach`` rows away."""
-
-    def shared_ahead(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Entry [i, d] counts the elements that row i shares with row i + d."""
-        by_element = np.argsort(elements, kind="stable")
-        rows = np.repeat(np.arange(len(sizes)), sizes)[by_element]
-        element_no = np.cumsum(np.diff(elements[by_element], prepend=0) != 0)
-        # On this line two entries lie within reach only if they are the same element.
-        line = np.append(element_no * (len(sizes) + reach) + rows, np.iinfo(np.int64).max)
-        shared = np.zeros(len(sizes) * (reach + 1), np.int64)
-        entries = np.arange(len(rows))
-        for step in range(1, reach + 1):
-            distance = line[entries + step] - line[entries]
-            entries, distance = entries[distance <= reach], distance[distance <= reach]
-            np.add.at(shared, rows[entries] * (reach + 1) + distance, 1)
-        return shared.reshape(len(sizes), reach + 1)
+
+def _offers(sets: DataFrame, sure_from: float, within: float, max_bucket: int) -> Iterator[DataFrame]:
+    """Matches from buckets whose members share one element, then two, and so on while any is crowded.
+
+    A member's ``place`` is that of its bucket's last element, and ``skipped`` counts those of its
+    elements before that place which the bucket leaves out.
+    """
+    size, crowded = F.size("elements"), F.col("members") > max_bucket
+    members = sets.withColumns({"bucket": F.lit(0), "place": F.lit(-1), "skipped": F.lit(0)})
+    while True:
+        spare = F.floor(size * (1 - sure_from) + 1e-9).cast("int") - F.col("skipped")
+        most = F.least(spare, size - F.col("place") - 2)
+        moved = members.withColumn("step", F.explode(F.when(most >= 0, F.sequence(F.lit(0), most))))
+        moved = moved.withColumns({"place": F.expr("place + step + 1"), "skipped": F.expr("skipped + step")})
+        members = stage(moved.withColumn("bucket", F.xxhash64("bucket", F.expr("elements[place]"))).drop("step"))
+        buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.bool_or("asking").alias("asked"))
+        buckets = stage(buckets.where("asked AND members > 1"))
+        yield _best_in_buckets(lookup(members, buckets.where(~crowded), ["bucket"], "left_semi"))
+        if buckets.where(crowded).isEmpty():
+            return
+        # Of the sets that share nothing further with a member, the smallest is the most similar.
+        members = _with_smallest(lookup(members, buckets.where(crowded), ["bucket"], "left_semi"))
+        pairs = members.where(F.col("id") != F.col("other"))
+        yield pairs.select(F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other"), "similarity")
+        content = (F.col("id") != F.col("other")) & (F.col("similarity") > within * (1 - F.col("skipped") / size))
+        members = members.withColumn("asking", F.col("asking") & ~content).drop("other", "similarity")
+
+
+def _with_smallest(members: DataFrame) -> DataFrame:
+    """Add the smallest set of each member's bucket as ``other``, and its ``similarity``."""
+    size = F.size("elements")
+    smallest = members.groupBy("bucket").agg(F.min(F.struct(size.alias("size"), "id", "elements")).alias("least"))
+    shared = F.size(F.array_intersect("elements", "least.elements"))
+    compared = {"other": F.col("least.id"), "similarity": shared / (size + F.col("least.size") - shared)}
+    return lookup(members, stage(smallest), ["bucket"]).withColumns(compared).drop("least")
+
+
+def _best_in_buckets(members: DataFrame) -> DataFrame:
+    """For each member the most similar other one, from one matrix product per bucket."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = []
-        for fresh in filter(len, batches):
-            batch = pa.concat_batches([*tail, fresh])
-            tail = [batch[-reach:]]
-            sizes = batch["hashes"].value_lengths().to_numpy()
-            shared = shared_ahead(batch["hashes"].flatten().to_numpy(), sizes)
-            # Row reach + d holds the similarity to the set d rows further on; d may be negative.
-            similarity = np.zeros((2 * reach + 1, len(batch)))
-            for distance in range(1, reach + 1):
-                both = shared[:-distance, distance]
-                ratio = both / (sizes[:-distance] + sizes[distance:] - both)
-                similarity[reach + distance, :-distance] = similarity[reach - distance, distance:] = ratio
-            # All sets differ, so a full match is the set itself, met again in the next order.
-            similarity[similarity == 1] = 0
-            best = similarity.max(axis=0)
-            partner = np.arange(len(batch)) + similarity.argmax(axis=0) - reach
-            other = batch["id"].take(pa.array(partner, mask=best == 0))
-            offers = pa.record_batch({"id": batch["id"], "other": other, "similarity": pa.array(best, mask=best == 0)})
-            yield offers.filter(batch["alone"])
-
-    return ordered.mapInArrow(compare, "id string, other string, similarity double")
+        for batch in filter(len, batches):
+            ids, lists = batch["sets"].flatten().flatten()
+            elements, starts, sizes = lists.flatten().to_numpy(), lists.offsets.to_numpy(), lists.value_lengths().to_numpy()
+            partners, both = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+            for first, last in pairwise(batch["sets"].offsets.to_pylist()):
+                own, rows = sizes[first:last], np.arange(last - first)
+                distinct, columns = np.unique(elements[starts[first] : starts[last]], return_inverse=True)
+                holds = np.zeros((len(rows), len(distinct)), bool)
+                holds[rows.repeat(own), columns] = True
+                holds = holds[:, np.bincount(columns) > 1].astype(np.float32)
+                shared = holds @ holds.T
+                np.fill_diagonal(shared, 0)
+                # This ratio rises and falls with the similarity.
+                best = (shared / np.add.outer(own, own)).argmax(axis=1)
+                partners[first:last], both[first:last] = first + best, shared[rows, best]
+            similarity = both / (sizes + sizes[partners] - both)
+            yield pa.record_batch({"id": ids, "other": ids.take(partners), "similarity": similarity})
+
+    buckets = members.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("id", "elements"))).alias("sets"))
+    return buckets.select("sets").mapInArrow(compare, "id string, other string, similarity double")

@@ -14,10 +14,11 @@ from firstrung.operators.components import with_component
 from firstrung.operators.jaccard import closest_sets
 from firstrung.operators.joins import absent_from, lookup
 from firstrung.operators.json_paths import json_path_counts
+from firstrung.operators.lineage import checkpoint
 from firstrung.operators.ordering import SLICE, equal_runs, sliced, with_row_number, with_running_total
 from firstrung.operators.quantiles import histogram, quantiles
 from firstrung.operators.ranking import first_per_key, last_per_key, top_per_group
-from tests.support import frame, physical_plan, tuples
+from tests.support import executed_plans, frame, physical_plan, tuples
 
 
 @pytest.fixture
@@ -110,6 +111,14 @@ def test_json_paths_are_counted_at_any_depth(spark):
     }
 
 
+def test_json_paths_need_no_python_however_deep(spark):
+    text = '{"rows": [{"twice": 1, "twice": 1e999, "a": ' + "[" * 21 + '"x"' + "]" * 21 + "}]}"
+    with executed_plans(spark) as plans:
+        found = tuples(json_path_counts(frame(spark, [("g", text)], "label string, text string"), "label", "text", "rows"))
+    assert len(found) == 23 and {("g", "a" + "[]" * 21, "string", 1, 1), ("g", "twice", "number", 1, 1)} < set(found)
+    assert plans and not any("InArrow" in plan or "Python" in plan for plan in plans)
+
+
 def counted(spark, baskets: list[list[str]]) -> itemsets.Baskets:
     return itemsets.Baskets(frame(spark, zip(baskets), "things array<string>"), "things")
 
@@ -149,6 +158,15 @@ def test_frequent_itemsets_match_enumeration(spark, chance, monkeypatch, inline_
     assert {row[:4]: row[4] for row in tuples(found)} == {members: n for members, n in counts.items() if n >= 6}
 
 
+def test_a_long_and_often_copied_basket_is_spread_over_the_tasks(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(itemsets, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    found = counted(spark, [[f"i{number:02d}" for number in range(30)]] * 9).frequent_sets(5, 4)
+    assert found.count() == sum(math.comb(30, size) for size in (2, 3, 4))
+    loads = [load for _, load in tuples(stored[-1].groupBy(F.spark_partition_id()).count())]
+    assert max(loads) < sum(loads) / 4
+
+
 def test_components_follow_long_chains_and_hubs(spark, chance):
     nodes = chance.sample(range(700), 700)
     chain, hub, ring, loners = nodes[:300], nodes[300:650], nodes[650:690], nodes[690:]
@@ -207,6 +225,34 @@ def test_cosine_neighbours_are_exact(spark, like_a_cluster, chance, monkeypatch,
     assert sorted(tuples(found)) == sorted(expected, key=lambda row: row[:2])
 
 
+def test_the_share_of_pairs_compared_falls_as_vectors_grow(spark, chance, monkeypatch):
+    def share_compared(count: int) -> float:
+        entries = []
+        for number in range(count):
+            own = {f"t{number % (count // 20)}-{part}": chance.randint(3, 9) for part in chance.sample(range(8), 6)}
+            general = {f"general{part}": chance.randint(1, 4) for part in range(4)}
+            entries += [(f"v{number}", *entry) for entry in (own | general).items()]
+        stored = []
+        monkeypatch.setattr(cosine, "stage", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+        cosine.nearest_by_cosine(frame(spark, entries, "name string, part string, amount long"), 3, 50)
+        return stored[0].count() / count**2
+
+    small, large = share_compared(200), share_compared(1600)
+    assert 0 < large < small / 4 and small < 0.1
+
+
+@pytest.mark.parametrize("max_bucket", [4, 40, 1000])
+def test_closest_sets_miss_nothing_however_crowded_the_buckets(spark, chance, max_bucket):
+    sets = {f"s{number}": set(chance.sample("abcdefghijklmn", chance.randint(1, 7))) for number in range(700)}
+    rows = frame(spark, [(name, sorted(elements)) for name, elements in sets.items()], "name string, e array<string>")
+    found = tuples(closest_sets(rows, max_bucket=max_bucket))
+    assert len(found) == len(sets)
+    for name, other, similarity in found:
+        exact = {key: len(sets[name] & theirs) / len(sets[name] | theirs) for key, theirs in sets.items() if key != name}
+        assert similarity == exact.get(other)
+        assert max(exact.values()) < 0.6 or similarity >= 0.9 * max(exact.values())
+
+
 def test_closest_sets_find_near_copies_in_a_crowd(spark, like_a_cluster, configure, chance):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     sets = {}
@@ -228,9 +274,23 @@ def test_closest_sets_never_offer_a_set_to_itself(spark):
     assert tuples(closest_sets(frame(spark, [("a", ["x"])], "name string, e array<string>"))) == [("a", None, None)]
 
 
-@pytest.mark.parametrize("periods_in_memory", [fixed_effects.MAX_PERIODS_IN_MEMORY, 0])
-def test_period_effects_match_least_squares(spark, chance, monkeypatch, periods_in_memory):
-    monkeypatch.setattr(fixed_effects, "MAX_PERIODS_IN_MEMORY", periods_in_memory)
+def test_a_solver_that_cannot_converge_says_so():
+    skewed = np.array([[1.0, 9.0], [-9.0, 1.0]])
+    with pytest.raises(ArithmeticError):
+        fixed_effects._conjugate_gradient(skewed.dot, np.array([1.0, 2.0]), np.ones(2))
+
+
+def test_stray_periods_cost_no_further_jobs(spark):
+    def jobs(strays: int) -> int:
+        rows = [(unit, period, float(unit * period % 7)) for unit in range(3 + strays) for period in (0, unit, unit + 1)]
+        with executed_plans(spark) as plans:
+            fixed_effects.period_effects(frame(spark, rows, "u int, month int, v double"), ["u"], "month", "v")
+        return len(plans)
+
+    assert jobs(400) == jobs(0) > 0
+
+
+def test_period_effects_match_least_squares(spark, chance):
     connected = [(unit, unit // 3 + chance.randrange(3), chance.gauss(unit, 1)) for unit in range(30) for _ in range(9)]
     apart = [(99, 50, 1.0), (99, 51, 2.0)]
     periods = sorted({period for _, period, _ in connected})
