@@ -21,11 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.select("*", key).join(values, _KEY, how).drop(_KEY)
 
 
-def absent_from(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def absent_from(delivery: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     """The rows of a ``delivery`` whose key a much larger ``stored`` table lacks.
 
     A plain anti-join cannot broadcast its left side and would shuffle every stored key. Asking
     first which delivered keys are stored lets a small delivery be broadcast to the scan.
     """
-    known = stored.select(key).join(delivery.select(key), key, "left_semi")
-    return delivery.join(known, key, "left_anti")
+    known = stored.select(*key).join(delivery.select(*key), list(key), "left_semi")
+    return delivery.join(known, list(key), "left_anti")

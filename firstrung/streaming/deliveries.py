@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firstrung.operators.joins import lookup
 from firstrung.sources import files
 from firstrung.sources.saved import SavedTable
 
@@ -77,8 +78,26 @@ def add_counts(totals: SavedTable, changes: DataFrame, keys: Sequence[str], numb
     """Add a delivery's counts to saved totals, exactly once, and return the new totals.
 
     Every column but the ``keys`` is a count. Keys whose counts have all returned to 0 are dropped.
+    The table is written whole, which suits totals that the calendar keeps small.
     """
-    counts = [name for name in changes.columns if name not in keys]
     combined = changes.unionByName(totals.read()) if totals.exists() else changes
-    summed = combined.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-    return totals.write(summed.where(F.array_max(F.array(*counts)) > 0), number).read()
+    return totals.write(_summed(combined, keys), number).read()
+
+
+def patch_counts(
+    totals: SavedTable, changes: DataFrame, keys: Sequence[str], touched: DataFrame, number: int
+) -> DataFrame:
+    """Like :func:`add_counts`, but writes and returns only the rows of the ``touched`` table keys."""
+
+    def touched_rows() -> DataFrame:
+        return lookup(totals.read(), touched, totals.key, "left_semi")
+
+    combined = changes.unionByName(touched_rows()) if totals.exists() else changes
+    totals.replace(_summed(combined, keys), withdraw=touched, number=number)
+    return touched_rows()
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = [name for name in rows.columns if name not in keys]
+    summed = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+    return summed.where(F.array_max(F.array(*counts)) > 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from firstrung.functions.dates import stamp_date
+from firstrung.operators.lineage import checkpoint
 from firstrung.plans.cleaning.postings import clean_postings, is_junior
 from firstrung.plans.ingest.master import ARRIVAL, is_valid, latest_valid
 from firstrung.plans.ingest.pages import HTTP_OK, HTTP_RATE_LIMITED
@@ -22,7 +23,7 @@ from firstrung.sources import schemas
 from firstrung.sources.saved import SavedTable
 from firstrung.sources.schemas import DATE, LONG, TEXT
 from firstrung.sources.workspace import Workspace
-from firstrung.streaming.deliveries import LiveTable, add_counts, first_arrivals
+from firstrung.streaming.deliveries import LiveTable, add_counts, first_arrivals, patch_counts
 
 HEALTH_WINDOW_DAYS = 7
 
@@ -94,20 +95,23 @@ def live_monthly_report(
 
     Exact medians and top skills cannot be updated in place, but the pay histogram and the skill
     counts behind them can. A delivery adds what its postings now contribute and takes back what
-    their earlier versions did.
+    their earlier versions did. It writes and ranks only the roles that either of them names.
     """
     contributions = workspace.live.table("report_rows", key=["uuid"])
-    pay_counts, skill_counts = workspace.live.table("report_pay"), workspace.live.table("report_skills")
-    report = workspace.live.table("monthly_report", schemas.MONTHLY_REPORT)
+    pay_counts, skill_counts = (workspace.live.table(name, key=["role"]) for name in ("report_pay", "report_skills"))
+    report = workspace.live.table("monthly_report", schemas.MONTHLY_REPORT, key=["role"])
 
     def reported_rows(postings: DataFrame) -> DataFrame:
         return clean_postings(postings, rules).select(*published.REPORTED_COLUMNS)
 
     def publish(added: DataFrame, removed: DataFrame, number: int) -> None:
+        roles = checkpoint(added.select("role").union(removed.select("role")).distinct())
+
         def update(totals: SavedTable, count: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
             taken_back = count(removed)
             negated = {name: -F.col(name) for name in taken_back.columns if name not in keys}
-            return add_counts(totals, count(added).unionByName(taken_back.withColumns(negated)), keys, number)
+            changes = count(added).unionByName(taken_back.withColumns(negated))
+            return patch_counts(totals, changes, keys, roles, number)
 
         pay, skills = side_by_side(
             workspace.spark,
@@ -115,10 +119,10 @@ def live_monthly_report(
             lambda: update(skill_counts, skill_frequencies, ["role", "skill"]),
         )
         by_month = statistics.summarize_pay(pay, ["month", "role"])
-        report.write(published.monthly_report(by_month, top_skills_text(skills)), number)
+        report.replace(published.monthly_report(by_month, top_skills_text(skills)), withdraw=roles, number=number)
 
     def apply(updates: DataFrame, number: int) -> None:
-        added = reported_rows(updates)
+        added = checkpoint(reported_rows(updates))
         publish(added, contributions.read().join(updates, "uuid", "left_semi"), number)
         # Written last: until the counts are safe, a repeated delivery must find the earlier rows.
         contributions.replace(added, withdraw=updates, number=number)

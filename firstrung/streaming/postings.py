@@ -14,15 +14,12 @@ from firstrung.rules import DEFAULT_RULES, MAX_PAGES, CleaningRules
 from firstrung.session import side_by_side
 from firstrung.sources import schemas
 from firstrung.sources.workspace import Workspace
-from firstrung.streaming.deliveries import LiveTable, first_arrivals
+from firstrung.streaming.deliveries import LiveTable
 
 # An offer raises an alert from this multiple of its role's published median in this timeframe.
 ALERT_FACTOR = 1.25
 ALERT_TIMEFRAME = "Last 6 Months"
 
-# Up to this many role medians are broadcast to the stream; more are joined after each delivery.
-MAX_BROADCAST_MEDIANS = 500_000
-
 
 def live_master(responses: DataFrame, workspace: Workspace, max_pages: int = MAX_PAGES) -> LiveTable:
     """The master built from a stream of responses, with each posting's batch, page and place.
@@ -114,24 +111,19 @@ def live_pay_alerts(
 ) -> LiveTable:
     """One alert per distinct offer of at least ``factor`` times its role's median in ``report``.
 
-    The medians are saved at the first start, so a resumed stream judges by the same figures.
+    The medians are saved at the first start, so a resumed stream judges by the same figures. The
+    stream keeps no state: the saved alerts tell which offers have alerted before.
     """
     published = report.where(F.col("timeframe") == ALERT_TIMEFRAME).select(
         "role", F.col("median_salary").alias("role_median")
     )
     medians = workspace.live.table("pay_alert_medians").write(published, number=0).read()
     offer = ["uuid", "role", "salary_midpoint"]
-
-    def alerts(offers: DataFrame, role_medians: DataFrame) -> DataFrame:
-        return lookup(offers, role_medians, ["role"]).where(F.col("salary_midpoint") >= factor * F.col("role_median"))
-
     offers = clean_postings(observations.where(is_valid()), rules).select(*offer)
-    if medians.count() <= MAX_BROADCAST_MEDIANS:
-        # The stream then has to remember only the few offers that alert, not all of them.
-        offers = alerts(offers, F.broadcast(medians)).select(*offer)
     table = workspace.live.table("pay_alerts", schemas.record(*offers.schema, role_median=schemas.INT), key=offer)
 
-    def apply(new_offers: DataFrame, number: int) -> None:
-        table.replace(alerts(new_offers, medians), number=number)
+    def apply(delivered: DataFrame, number: int) -> None:
+        alerts = lookup(delivered, medians, ["role"]).where(F.col("salary_midpoint") >= factor * F.col("role_median"))
+        table.replace(absent_from(alerts, table.read(), *offer) if table.exists() else alerts, number=number)
 
-    return LiveTable(table, first_arrivals(offers), apply)
+    return LiveTable(table, offers, apply, prepare=DataFrame.distinct)

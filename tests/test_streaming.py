@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from firstrung.sources import schemas
 from firstrung.sources.tables import INPUT_TABLES, read_landing
-from firstrung.streaming import postings, queries, sql
+from firstrung.streaming import figures, postings, queries, sql
 from firstrung.streaming.deliveries import LiveTable, first_arrivals
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -16,6 +16,7 @@ from tests.support import (
     assert_same,
     crashes,
     frame,
+    local_path,
     observation,
     posting,
     response,
@@ -88,9 +89,21 @@ def test_a_withdrawn_posting_is_not_brought_back_by_an_older_observation(spark,
         assert tuples(clean.select("uuid", "role")) == expected
 
 
-def test_alerts_are_the_same_when_the_medians_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(postings, "MAX_BROADCAST_MEDIANS", 0)
-    assert_same(queries.stream_pay_alerts(spark, odd_dir), run_sql(sql.STREAM_PAY_ALERTS, odd_dir))
+def test_alerts_are_the_same_when_the_medians_are_too_many_to_broadcast(spark, odd_dir, workspace, like_a_cluster):
+    assert_same(queries.stream_pay_alerts(spark, odd_dir, workspace.root), run_sql(sql.STREAM_PAY_ALERTS, odd_dir))
+    progress = local_path(workspace.root) / "live" / "pay_alerts" / "_stream"
+    assert (progress / "commits").exists() and not (progress / "state").exists()
+
+
+def test_a_delivery_of_one_posting_writes_only_its_roles(spark, workspace, tmp_path):
+    stored = [posting(f"{role}{n}", title=role) for role in ("Baker", "Clerk", "Cook") for n in range(5)]
+    land(tmp_path / "landing", [observation("Cook0", 1, title="Clerk")], schemas.OBSERVATION)
+    stream = read_landing(spark, str(tmp_path / "landing"), schemas.OBSERVATION)
+    report = figures.live_monthly_report(stream, frame(spark, stored, schemas.MASTER), workspace).catch_up()
+    assert tuples(report.select("role", "job_count")) == [("Baker", 5), ("Clerk", 6)]
+    for name in ("report_pay", "report_skills", "monthly_report"):
+        written = spark.read.parquet(workspace.live.table(name).versions()[-1].path)
+        assert tuples(written.select("role").distinct()) == [("Clerk",), ("Cook",)]
 
 
 def test_a_replayed_batch_is_archived_and_logged_once(spark, workspace, tmp_path):
