@@ -38,8 +38,8 @@ _NO_BAR = -(2**63)
 # Bounds are computed in floating point and loosened by this much, so rounding never prunes a match.
 _SLACK = 1e-6
 
-# From this local threshold on, the query's largest few coordinates do the pruning.
-_COORDINATE_COSINE, _FOCUS = 0.7, 8
+# Coordinate pruning looks at this many of a query's largest coordinates.
+_FOCUS = 8
 
 # Each pass visits so many times the buckets of all before it, and then raises the bars.
 _GROWTH = 8
@@ -103,7 +103,9 @@ class Bucket:
         needed = np.maximum(bars, 0) / np.maximum(query_lengths, 1) * (1 - _SLACK)
         long_enough = np.searchsorted(-self.lengths, -needed, "right")
         cosines = needed / max(self.lengths[0], 1)
-        by_coordinates = (cosines >= _COORDINATE_COSINE) & (4 * long_enough > len(self.ids)) & (query_lengths > 0)
+        # Coordinates prune well once the rest of the query could not reach the threshold on its own.
+        rest = np.linalg.norm(np.sort(np.abs(queries))[:, :-_FOCUS], axis=1)
+        by_coordinates = (cosines * query_lengths > rest) & (4 * long_enough > len(self.ids))
         for place in np.flatnonzero(by_coordinates):
             yield np.array([place]), self._close_to(queries[place] / query_lengths[place], needed[place])
         # Queries whose prefixes are within a factor of two are verified in one matrix product.
