@@ -40,7 +40,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def key_columns() -> list[Column]:
     """The ``KEY`` of a document, which is never null."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return [doc_id.alias("id"), F.hash(whole_text()).cast("long").alias("checksum")]
+    return [doc_id.alias("id"), F.xxhash64(whole_text()).alias("checksum")]
 
 
 def key_doc_id(column: str = "id") -> Column:
@@ -49,12 +49,13 @@ def key_doc_id(column: str = "id") -> Column:
 
 
 def beside(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
-    """Join documents to ``results`` that have one row per ``KEY``.
+    """Join documents to ``results`` that have one row per ``KEY``, or per ``id`` if they lack a checksum.
 
     Each document's own columns come as the struct ``doc``, so their names can clash with nothing.
     The slim results are the hashed side of the join, which spares sorting the texts.
     """
-    return docs.select(F.struct("*").alias("doc"), *key_columns()).join(results.hint("shuffle_hash"), KEY, how)
+    key = [name for name in KEY if name in results.columns]
+    return docs.select(F.struct("*").alias("doc"), *key_columns()).join(results.hint("shuffle_hash"), key, how)
 
 
 def with_ids_among(docs: DataFrame, ids: DataFrame) -> DataFrame:

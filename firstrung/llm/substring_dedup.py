@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstrung.llm.blocks import block_slices, list_view, number_lists, run_offsets
+from firstrung.llm.blocks import block_slices, list_view, run_offsets
 from firstrung.llm.documents import BLANK, KEY, WORD, beside, key_columns, let, whole_text, words
 from firstrung.llm.parcels import PARCELS, Route, at_each_address, scatter, shard_count, unpack_all
 from firstrung.llm.scratch import store
@@ -66,18 +66,23 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def removal_intervals(docs: DataFrame, window: int = 20) -> DataFrame:
-    """The ``KEY`` and the ``removed`` intervals of each document that has any."""
+    """The ``KEY`` and the ``removed`` intervals of each document that has any.
+
+    The key travels with every window, so it has a checksum only if the ids alone are not unique.
+    """
     if window < 1:
         raise ValueError("A window must hold at least one word")
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    route = Route(shard_count(docs.sparkSession, text_bytes, _SHARD_TEXT_BYTES))
+    keyed = docs.select(*key_columns(), whole_text().alias("text"))
+    text_bytes, unique_ids = keyed.agg(F.sum(F.octet_length("text")), F.count_distinct("id") == F.count("*")).first()
+    key = ["id"] if unique_ids else KEY
+    route = Route(shard_count(docs.sparkSession, text_bytes or 0, _SHARD_TEXT_BYTES))
     # In key order a block's first occurrence is its earliest, and a retried task cuts the same blocks.
-    ordered = docs.select(*key_columns(), whole_text().alias("text")).sortWithinPartitions(*KEY)
-    hashed = ordered.select(*KEY, F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
-    sent = hashed.mapInArrow(partial(_send_windows, window=window, route=route), PARCELS)
-    repeats = at_each_address(route.deliver(sent), _later_occurrences, "id long, checksum long, starts array<int>")
-    starts = repeats.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-    return store(starts.select(*KEY, let(F.col("starts"), partial(_merged, window=window)).alias("removed")))
+    ordered = keyed.select(*key, "text").sortWithinPartitions(*key)
+    hashed = ordered.select(*key, F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
+    windows = route.deliver(hashed.mapInArrow(partial(_send_windows, key=key, window=window, route=route), PARCELS))
+    repeats = route.deliver(at_each_address(windows, partial(_send_repeats, route=route), PARCELS))
+    schema = ", ".join([*(f"{name} long" for name in key), "removed array<struct<start: int, end: int>>"])
+    return store(at_each_address(repeats, partial(_merged, key=key, window=window), schema))
 
 
 def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -92,54 +97,52 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
     return ((sums[window:] - sums[:-window]) * powers[window - 1 :]).view(np.int64)
 
 
-def _send_windows(batches: Iterator[pa.RecordBatch], window: int, route: Route) -> Iterator[pa.RecordBatch]:
-    """Records of shard, hash, document id, checksum and start."""
+def _send_windows(
+    batches: Iterator[pa.RecordBatch], key: list[str], window: int, route: Route
+) -> Iterator[pa.RecordBatch]:
+    """Records of a window's shard, its hash, its document's key and its start."""
     for batch in batches:
         for rows in block_slices(list_view(batch["words"])[1], _BLOCK_WORDS):
             block = batch[rows]
-            block = block.take(run_offsets(*(block[name].to_numpy() for name in KEY))[:-1])
+            block = block.take(run_offsets(*(block[name].to_numpy() for name in key))[:-1])
             values, offsets = list_view(block["words"])
             owners = np.repeat(np.arange(len(block)), np.diff(offsets))
             firsts = np.flatnonzero(np.arange(len(values)) + window <= offsets[owners + 1])
             owners = owners[firsts]
-            ids, checksums = (block[name].to_numpy()[owners] for name in KEY)
+            keys = [block[name].to_numpy()[owners] for name in key]
             hashes = rolling_hashes(values, window, _IDENTITY_BASE)[firsts]
             known = pd.Index(hashes).duplicated()
             # Known repeats only pass through a shard, so their document may choose which.
-            chooser = np.where(known, ids + checksums, rolling_hashes(values, window, _SHARD_BASE)[firsts])
+            chooser = np.where(known, sum(keys), rolling_hashes(values, window, _SHARD_BASE)[firsts])
             hashes[known] = _KNOWN_REPEAT
-            records = np.stack([scatter(chooser, route.addresses), hashes, ids, checksums, firsts - offsets[owners]])
+            records = np.stack([scatter(chooser, route.addresses), hashes, *keys, firsts - offsets[owners]])
             yield from route.send(records).to_batches()
 
 
-def _later_occurrences(shard: pa.Table) -> pa.Table:
-    """Per document, the starts of the shard's windows that are not the first with their hash."""
+def _send_repeats(shard: pa.Table, route: Route) -> pa.Table:
+    """The windows that are not the first with their hash, each addressed by its document."""
     records = unpack_all(shard["parcel"])[1:]
     known = records[0] == _KNOWN_REPEAT
     shared = records[:, pd.Index(records[0]).duplicated(keep=False) & ~known]
     shared = shared[:, np.lexsort(shared[::-1])]
     shared = shared[:, run_offsets(*shared)[:-1]]
     later = np.delete(shared, run_offsets(shared[0])[:-1], axis=1)
-    marks = np.concatenate([later[1:], records[1:, known]], axis=1)
-    ids, checksums, starts = marks[:, np.lexsort(marks[::-1])]
-    offsets = run_offsets(ids, checksums)
-    lists = number_lists(starts.astype(np.int32), offsets)
-    return pa.table({"id": ids[offsets[:-1]], "checksum": checksums[offsets[:-1]], "starts": lists})
-
-
-def _merged(starts: Column, window: int) -> Column:
-    """Windows with these ascending starts, joined wherever they overlap or touch."""
-
-    def without_neighbour(side: int) -> Column:
-        def is_apart(start: Column, place: Column) -> Column:
-            return F.coalesce(F.abs(F.get(starts, place + side) - start) > window, F.lit(True))
-
-        return F.filter(starts, is_apart)
-
-    def interval(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("start"), (last + window).alias("end"))
-
-    return F.zip_with(without_neighbour(-1), without_neighbour(1), interval)
+    repeats = np.concatenate([later[1:], records[1:, known]], axis=1)
+    repeats = repeats[:, np.lexsort(repeats[::-1])]
+    return route.send(np.vstack([scatter(repeats[:-1].sum(axis=0), route.addresses), repeats]))
+
+
+def _merged(rows: pa.Table, key: list[str], window: int) -> pa.Table:
+    """Each document's repeated windows, joined wherever they overlap or touch."""
+    repeats = unpack_all(rows["parcel"])[1:]
+    *keys, starts = repeats[:, np.lexsort(repeats[::-1])]
+    edges = run_offsets(*keys, np.cumsum(np.diff(starts, prepend=0) > window))
+    bounds = [starts[edges[:-1]], starts[edges[1:] - 1] + window]
+    intervals = pa.StructArray.from_arrays([bound.astype(np.int32) for bound in bounds], ["start", "end"])
+    owners = [column[edges[:-1]] for column in keys]
+    offsets = run_offsets(*owners)
+    removed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), intervals)
+    return pa.table([*(column[offsets[:-1]] for column in owners), removed], [*key, "removed"])
 
 
 def _with_intervals(docs: DataFrame, window: int) -> DataFrame:
