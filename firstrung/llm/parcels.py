@@ -15,31 +15,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from firstrung.llm.blocks import run_offsets
+from firstrung.session import shuffle_partitions
 
 PARCELS = "address int, parcel binary"
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress records. Ascending fields are kept as steps, and bytes of like weight side by side."""
+    """Compress one or more records.
+
+    A field is kept as its excess over its least value, or as its steps if it ascends. The bytes of
+    each weight in a field are compressed on their own, and left out if they are all zero.
+    """
     records = np.ascontiguousarray(records, np.int64)
-    fields, count = records.shape
-    ascending = (records[:, 1:] >= records[:, :-1]).all(axis=1)
-    coded = records.copy()
-    coded[ascending, 1:] -= records[ascending, :-1]
-    planes = coded.view(np.uint8).reshape(fields, count, 8).transpose(0, 2, 1)
-    header = np.array([fields, count], np.int32).tobytes() + ascending.tobytes()
-    return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    least, ascending = records.min(axis=1), (records[:, 1:] >= records[:, :-1]).all(axis=1)
+    coded = records - least[:, None]
+    for field in np.flatnonzero(ascending):
+        coded[field, 1:] = np.diff(records[field])
+    used, planes = np.bitwise_or.reduce(coded, axis=1), coded.view(np.uint8)
+    header, codec = np.concatenate([records.shape, least, ascending, used]).tobytes(), pa.Codec("zstd")
+    frames = (codec.compress(planes[at // 8, at % 8 :: 8].tobytes()) for at in np.flatnonzero(used.view(np.uint8)))
+    return b"".join([header, *frames])
 
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The reverse of :func:`pack`."""
-    fields, count = np.frombuffer(parcel, np.int32, 2).tolist()
-    ascending = np.frombuffer(parcel, bool, fields, offset=8)
-    planes = np.frombuffer(pa.decompress(parcel[8 + fields :], 8 * fields * count, "zstd"), np.uint8)
-    records = np.empty((fields, count), np.int64)
-    for place, plane in enumerate(planes.reshape(fields, 8, count).transpose(1, 0, 2)):
-        records.view(np.uint8)[:, place::8] = plane
-    records[ascending] = records[ascending].cumsum(axis=1)
+    fields, count = np.frombuffer(parcel, np.int64, 2).tolist()
+    least, ascending, used = np.frombuffer(parcel, np.int64, 3 * fields, offset=16).reshape(3, fields)
+    records, places = np.zeros((fields, count), np.int64), np.flatnonzero(used.view(np.uint8))
+    planes = pa.decompress(parcel[16 + 24 * fields :], len(places) * count, "zstd")
+    for at, plane in zip(places, np.frombuffer(planes, np.uint8).reshape(-1, count)):
+        records.view(np.uint8)[at // 8, at % 8 :: 8] = plane
+    for field in np.flatnonzero(ascending & (used != 0)):
+        np.cumsum(records[field], out=records[field])
+    records += least[:, None]
     return records
 
 
@@ -56,20 +64,16 @@ def scatter(keys: np.ndarray, addresses: int) -> np.ndarray:
 
 def shard_count(spark: SparkSession, amount: int, per_shard: int) -> int:
     """Enough shards for ``per_shard`` of the ``amount`` in each, and as many in every partition."""
-    partitions = _partitions(spark)
+    partitions = shuffle_partitions(spark)
     return partitions * (amount // (partitions * per_shard) + 1)
 
 
 def at_each_address(parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Shuffle rows by their ``address`` and call ``work`` on those of each address."""
-    dealt = parcels.repartitionById(_partitions(parcels.sparkSession), "address")
+    dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "address")
     return dealt.groupBy("address").applyInArrow(lambda rows: work(rows), schema)
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Route:
     """The way of records to the addresses from 0 to ``addresses`` - 1.

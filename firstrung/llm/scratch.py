@@ -10,10 +10,10 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstrung.session import scratch_folder
+from firstrung.session import configured, scratch_folder
 from firstrung.sources.files import temporary_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 # Rows may be megabytes each, so the writer looks at its buffers after every one of them.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
@@ -23,12 +23,8 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet table, by default in the shared folder, and read them back."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "corpus")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    with configured(spark, _RELEASE_SHUFFLES):
         rows.write.options(**_LARGE_ROWS).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
