@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.llm import kneser_ney
-from firstrung.llm.documents import KEY, beside, key_columns, key_doc_id, whole_text
+from firstrung.llm.documents import KEY, beside, key_columns, key_doc_id
 from firstrung.llm.scratch import passing_tables, store
 from firstrung.operators.joins import lookup
-from firstrung.operators.quantiles import histogram, quantiles
 
 
 @dataclass(frozen=True)
@@ -52,15 +51,14 @@ def keep_fluent_documents(docs: DataFrame, trusted: DataFrame, rules: Perplexity
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules) -> DataFrame:
-    text_hash = F.xxhash64(whole_text()).alias("text_hash")
     with passing_tables(docs.sparkSession) as keep:
-        training = keep(trusted.select("text"))
+        training = keep(trusted.select(*key_columns(), "text"))
         model = kneser_ney.train(training, rules.order, rules.vocabulary_size)
-        learnt = store(training.select(text_hash).distinct())
-    scores = kneser_ney.perplexities(docs, model, [*key_columns(), "lang", text_hash])
-    # Steps of a thousandth in the logarithm shrink a language of any size to a few thousand counts.
-    levels = lookup(scores, learnt, ["text_hash"], "left_anti").withColumn("level", F.ceil(1000 * F.log("perplexity")))
-    usual = quantiles(histogram(levels, ["lang"], "level"), ["lang"], "level", {"usual": rules.quantile})
-    thresholds = usual.select("lang", (rules.margin * F.exp(F.col("usual") / 1000)).alias("threshold"))
+        learnt = store(training.select("checksum").distinct())
+    scores = kneser_ney.perplexities(docs, model, [*key_columns(), "lang"])
+    # In steps of a thousandth of the logarithm, each task sums a language up in a few thousand counts.
+    usual = F.exp(F.percentile(F.ceil(1000 * F.log("perplexity")), rules.quantile) / 1000)
+    unseen = lookup(scores, learnt, ["checksum"], "left_anti")
+    thresholds = unseen.groupBy("lang").agg((rules.margin * usual).alias("threshold"))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return lookup(scores, store(thresholds), ["lang"], "left").withColumn("kept", kept)
