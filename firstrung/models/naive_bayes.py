@@ -42,7 +42,8 @@ def predict(rows: DataFrame, weights: DataFrame) -> DataFrame:
     held = rows.select(*others, F.size("tokens").alias("size"), F.explode(F.array_append("tokens", _ANY)).alias("token"))
     score = F.max(F.col("prior") + F.col("size") * F.col("unseen")) + F.sum("gain")
     scores = lookup(held, weights, ["token"], "left").groupBy(*others, "label").agg(score.alias("score"))
-    return scores.groupBy(*others).agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("label"))
+    order = F.when(F.col("label").isNotNull(), F.struct(-F.col("score"), "label"))
+    return scores.groupBy(*others).agg(F.min_by("label", order).alias("label"))
 
 
 def _log_weight(value: Column) -> Column:
