@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
-from firstrung.operators.lineage import stage
+from firstrung.operators.lineage import passing_stages, stage
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -19,10 +19,11 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     """
     one, other = links.columns
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = stage(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)).distinct())
-    roots = edges.select(F.col("high").alias(node), F.col("low").alias(name))
+    with passing_stages(links.sparkSession) as keep:
+        edges = keep(ordered.where(F.col("high") != F.col("low")).distinct())
+        while not _are_stars(edges):
+            edges = keep(_small_star(_large_star(edges)).distinct())
+        roots = stage(edges.select(F.col("high").alias(node), F.col("low").alias(name)))
     return lookup(nodes, roots, [node], "left").withColumn(name, F.coalesce(name, node))
 
 

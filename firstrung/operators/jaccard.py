@@ -10,7 +10,7 @@ The task function is nested so that it travels with the task, and executors need
 package installed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
-from firstrung.operators.lineage import checkpoint, stage
+from firstrung.operators.lineage import checkpoint, passing_stages, stage
 
 # The most sets that are compared with each other directly.
 MAX_BUCKET = 512
@@ -42,8 +42,9 @@ def closest_sets(sets: DataFrame, sure_from: float = 0.6, within: float = 0.9, m
         F.lit(1.0).alias("similarity"),
     )
     distinct = kinds.select(F.col("first").alias("id"), alone.alias("asking"), "elements")
-    offers = reduce(DataFrame.union, _offers(_rarest_first(distinct), sure_from, within, max_bucket))
-    best = offers.groupBy("id").agg(F.max(F.struct("similarity", "other")).alias("best"))
+    with passing_stages(sets.sparkSession) as keep:
+        offers = reduce(DataFrame.union, _offers(_rarest_first(distinct), sure_from, within, max_bucket, keep))
+        best = stage(offers.groupBy("id").agg(F.max(F.struct("similarity", "other")).alias("best")))
     return twins.unionByName(distinct.where("asking").join(best, "id", "left").select("id", "best.*"))
 
 
@@ -55,7 +56,9 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return counted.groupBy("id", "asking").agg(ordered.alias("elements"))
 
 
-def _offers(sets: DataFrame, sure_from: float, within: float, max_bucket: int) -> Iterator[DataFrame]:
+def _offers(
+    sets: DataFrame, sure_from: float, within: float, max_bucket: int, keep: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
     """Matches from buckets whose members share one element, then two, and so on while any is crowded.
 
     A member's ``place`` is that of its bucket's last element, and ``skipped`` counts those of its
@@ -68,27 +71,27 @@ def _offers(sets: DataFrame, sure_from: float, within: float, max_bucket: int) -
         most = F.least(spare, size - F.col("place") - 2)
         moved = members.withColumn("step", F.explode(F.when(most >= 0, F.sequence(F.lit(0), most))))
         moved = moved.withColumns({"place": F.expr("place + step + 1"), "skipped": F.expr("skipped + step")})
-        members = stage(moved.withColumn("bucket", F.xxhash64("bucket", F.expr("elements[place]"))).drop("step"))
+        members = keep(moved.withColumn("bucket", F.xxhash64("bucket", F.expr("elements[place]"))).drop("step"))
         buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.bool_or("asking").alias("asked"))
-        buckets = stage(buckets.where("asked AND members > 1"))
+        buckets = keep(buckets.where("asked AND members > 1"))
         yield _best_in_buckets(lookup(members, buckets.where(~crowded), ["bucket"], "left_semi"))
         if buckets.where(crowded).isEmpty():
             return
         # Of the sets that share nothing further with a member, the smallest is the most similar.
-        members = _with_smallest(lookup(members, buckets.where(crowded), ["bucket"], "left_semi"))
+        members = _with_smallest(lookup(members, buckets.where(crowded), ["bucket"], "left_semi"), keep)
         pairs = members.where(F.col("id") != F.col("other"))
         yield pairs.select(F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other"), "similarity")
         content = (F.col("id") != F.col("other")) & (F.col("similarity") > within * (1 - F.col("skipped") / size))
         members = members.withColumn("asking", F.col("asking") & ~content).drop("other", "similarity")
 
 
-def _with_smallest(members: DataFrame) -> DataFrame:
+def _with_smallest(members: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add the smallest set of each member's bucket as ``other``, and its ``similarity``."""
     size = F.size("elements")
     smallest = members.groupBy("bucket").agg(F.min(F.struct(size.alias("size"), "id", "elements")).alias("least"))
     shared = F.size(F.array_intersect("elements", "least.elements"))
     compared = {"other": F.col("least.id"), "similarity": shared / (size + F.col("least.size") - shared)}
-    return lookup(members, stage(smallest), ["bucket"]).withColumns(compared).drop("least")
+    return lookup(members, keep(smallest), ["bucket"]).withColumns(compared).drop("least")
 
 
 def _best_in_buckets(members: DataFrame) -> DataFrame:

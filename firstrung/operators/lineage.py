@@ -1,8 +1,13 @@
 """Store an intermediate result in the shared folder, where losing an executor cannot lose it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 
 from firstrung.session import scratch_folder, shared_folder
+from firstrung.sources.files import temporary_folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -11,13 +16,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table.
 
     That costs a little more to write. In return readers skip the columns they do not need, and
     the planner sees the true size, so it broadcasts the table exactly when it is small enough.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "staged")
+    path = path or scratch_folder(spark, "staged")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def passing_stages(
+    spark: SparkSession, write: Callable[[DataFrame, str], DataFrame] = stage
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`stage` whose tables, such as a loop's, are removed when the block ends."""
+    with temporary_folder(spark, "passes") as folder:
+        numbers = count()
+        yield lambda rows: write(rows, f"{folder}/{next(numbers)}")
