@@ -70,7 +70,8 @@ def with_ids_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     bitmap = ids.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
     likely = docs.select(F.struct("*").alias("doc"), "doc_id", cell).join(F.broadcast(bitmap), "cell")
     likely = likely.where(F.col("bits").bitwiseAND(bit) != 0)
-    return likely.join(ids.select("doc_id"), "doc_id", "left_semi").select("doc.*")
+    # Spark would move a semi-join ahead of the bitmap, and so shuffle every text.
+    return likely.join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id").select("doc.*")
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
