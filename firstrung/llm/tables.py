@@ -5,11 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 # Looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 
+# Spark's default of 64 MB would make every task hold several copies of that much text.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder, with all the columns it has.
 
     The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``pages``
-    (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+    (page_id, url, html) and ``embeddings`` (vec_id, embedding). Their rows are large, so a session
+    that sets no size for Arrow batches is given a small one.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
