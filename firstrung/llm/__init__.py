@@ -3,9 +3,9 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks receive this package's code with their closures, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import firstrung
+
+# Tasks receive the library's code with their closures, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(firstrung)
