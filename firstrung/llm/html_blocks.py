@@ -58,6 +58,11 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def plain_length(self) -> float:
+        """Its characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks, both in page order.
@@ -117,23 +122,17 @@ class _Page:
         if is_box or tag in UNSHOWN:
             self.current.box = self.current
         self.elements.append(self.current)
-        self._open_tags[tag] += 1
+        self._open_tags[_scoped(tag, self.current)] += 1
 
     def close(self, tag: str) -> None:
         """An inline element's end tag reaches no further than the current block."""
-        if tag in INLINE:
-            element = self.current
-            while self._open_tags[tag] and element.tag != tag and element is not element.box:
-                element = element.parent
-            if element.tag == tag:
-                self._leave(element)
-            elif tag == "a":
-                self._end_link_around_block()
-        elif self._open_tags[tag] and tag not in ("body", "html"):
+        if self._open_tags[_scoped(tag, self.current)] and tag not in ("body", "html"):
             element = self.current
             while element.tag != tag:
                 element = element.parent
             self._leave(element)
+        elif tag == "a":
+            self._end_link_around_block()
         elif tag == "p":
             self.end_block()
 
@@ -150,7 +149,7 @@ class _Page:
         if element is element.box and not element.hidden:
             self.end_block()
         while self.current is not element.parent:
-            self._open_tags[self.current.tag] -= 1
+            self._open_tags[_scoped(self.current.tag, self.current)] -= 1
             self.current = self.current.parent
 
     def _end_link_around_block(self) -> None:
@@ -159,6 +158,11 @@ class _Page:
             element.in_link, element = False, element.parent
 
 
+def _scoped(tag: str, place: Element) -> tuple[str, Element | None]:
+    """Open inline tags are counted per box, and all others for the whole page."""
+    return tag, place.box if tag in INLINE else None
+
+
 def _hides(tag: str, attributes: dict[str, str]) -> bool:
     """A page that hides its whole body only does so until its scripts have run."""
     hiding = "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))

@@ -146,4 +146,5 @@ def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             layout = Layout(elements, blocks)
             if layout.article:
                 labels = [block.element in layout.article and block.element not in layout.furniture for block in blocks]
-                yield pa.record_batch({"features": [_features(block, layout) for block in blocks], "is_content": labels})
+                features = [_features(block, layout) for block in blocks]
+                yield pa.record_batch({"features": features, "is_content": labels})

@@ -19,11 +19,24 @@ FURNITURE_NAMES = frozenset(
     "trending widget".split()
 )
 
+# Classes that begin so describe a topic or a layout, as ``tag-cookies`` and ``has-sidebar`` do.
+_DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
+
+# Headings that open what readers wrote or what else they might read.
+_APPENDIX = re.compile(
+    r"\W*\d* ?(reader'?s?'? )?(comments?|comentarios|commentaires|kommentare|replies|responses)[\W\d]*"
+    r"|leave a (comment|reply)\W*|related (articles|posts|stories)\W*",
+    re.IGNORECASE,
+)
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Text counts this much less for each level further up, so a parent wins only by adding enough.
 _DECAY = 0.7
 
+# Text right beside the title counts so many times more for its own container.
+_TITLE_BONUS = 3
+
 
 class Layout:
     """Sets of elements: ``furniture``, the marked ``article``, if any, and the ``densest`` part.
@@ -38,23 +51,32 @@ class Layout:
         rest = [block for block in blocks if block.element not in self.furniture]
         self.article = self._within(self._find_articles(self._text_below(rest)))
         gathered = self._text_below(rest, _DECAY)
+        with_title = {block.element.box.parent for block in rest if block.element.box.tag == "h1"}
+        for block in rest:
+            if block.element.box.parent in with_title and block.element.box.tag not in HEADINGS:
+                gathered[block.element.box.parent] += _TITLE_BONUS * block.plain_length
         self.densest = self._within([max(gathered, key=gathered.get)] if gathered else [])
 
     def _find_furniture(self, blocks: list[Block]) -> set[Element]:
-        """Names and forms also wrap whole pages, as in ``has-sidebar``; those mark nothing."""
+        """Names and forms also wrap whole pages, as in ``sidebar-layout``; those mark nothing."""
         text = self._text_below(blocks)
         total = text[self._elements[0]]
         in_content = self._within(element for element in self._elements if _is_article(element) or _is_main(element))
         around_main = self._around(filter(_is_main, self._elements))
         around_story = self._around(element for element in self._titled if _is_article(element))
+        headings = (block for block in blocks if block.element.box.tag in HEADINGS)
+        appendices = {block.element.box.parent for block in headings if _APPENDIX.fullmatch(block.text)}
+        appendices = appendices - self._titled if self._titled else set()
 
         def is_furniture(element: Element) -> bool:
-            if element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES:
+            role = element.attributes.get("role")
+            if element.tag in FURNITURE_TAGS or role in FURNITURE_ROLES or element in appendices:
                 return True
             if element.tag == "header":
                 return element not in in_content
             names = _names(element)
-            if not (element.tag == "form" or names & FURNITURE_NAMES or "header" in names and element not in in_content):
+            page_header = "header" in names and element not in in_content
+            if not (element.tag == "form" or names & FURNITURE_NAMES or page_header):
                 return False
             mostly = element in self._titled and 2 * text[element] > total
             return not (element in around_main or element in around_story or mostly)
@@ -74,7 +96,7 @@ class Layout:
         """Characters outside links in each element. They start to decay above a block's container."""
         own, total = defaultdict(float), defaultdict(float)
         for block in blocks:
-            own[block.element.box] += len(block.text) * (1 - block.link_share)
+            own[block.element.box] += block.plain_length
         for element in reversed(self._elements):
             if element.parent and (element in own or element in total):
                 total[element.parent] += own.get(element, 0) + decay * total.get(element, 0)
@@ -113,5 +135,4 @@ def _names(element: Element) -> set[str]:
     if not attributes or element.tag in ("body", "html") or element.box.tag == "pre":
         return set()
     names = [*attributes.get("class", "").split(), "" if element.tag in HEADINGS else attributes.get("id", "")]
-    topical = ("category-", "tag-")
-    return {part.lower() for name in names if not name.startswith(topical) for part in _NAME_PARTS.findall(name)}
+    return {part.lower() for name in names if not name.startswith(_DESCRIPTIVE) for part in _NAME_PARTS.findall(name)}

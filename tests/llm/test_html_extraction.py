@@ -21,19 +21,36 @@ STORY = f"<h1>The title</h1><p>{ONE}</p><h2>Part two</h2><p>{TWO}<p>Yes.<ul><li>
 BLOCKS = ["The title", ONE, "Part two", TWO, "Yes.", "first", "second", THREE]
 
 LAYOUTS = {
-    "landmarks": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
-    f"<section><article><p>{ASIDE}</p></article></section></main><aside><p>{ASIDE}</aside><footer>{ASIDE}</footer>",
-    "furniture inside the article": "<article>"
-    + STORY.replace("<h2>", f'<div class="ad-slot">{ASIDE}</div><h2>')
-    + f'<ul>{MENU}</ul><form><p>{ASIDE}<input><button>Go</button></form><div id="comments"><p>{ASIDE * 30}</div></article>',
-    "names only": f'<div id="header">{ASIDE}</div><div class="cookieNotice"><p>{ASIDE}</div><div class="post">{STORY}</div>'
-    f'<div class="comment-list"><p>{ASIDE * 30}</div><div class="sidebar"><p>{ASIDE}</div><div id="footer">{ASIDE}</div>',
-    "no marks at all": f"<div><ul>{MENU}</ul></div><div><div>{ASIDE}</div></div><div><div>{STORY}</div></div><div>© Site</div>",
+    "landmarks": f"""
+        <header><h1>Site</h1><nav>{MENU}</nav></header>
+        <main><article>{STORY}</article><section><article><p>{ASIDE}</p></article></section></main>
+        <aside><p>{ASIDE}</aside><footer>{ASIDE}</footer>
+    """,
+    "furniture inside the article": f"""
+        <article>{STORY.replace("<h2>", f'<div class="ad-slot">{ASIDE}</div><h2>')}<ul>{MENU}</ul>
+        <form><p>{ASIDE}<input><button>Go</button></form><div id="comments"><p>{ASIDE * 30}</div></article>
+    """,
+    "names only": f"""
+        <div id="header">{ASIDE}</div><div class="cookieNotice"><p>{ASIDE}</div><div class="post">{STORY}</div>
+        <div class="comment-list"><p>{ASIDE * 30}</div><div class="sidebar"><p>{ASIDE}</div>
+        <div id="footer">{ASIDE}</div>
+    """,
+    "no marks at all": f"""
+        <div><ul>{MENU}</ul></div><div><div>{ASIDE}</div></div><div><div>{STORY}</div></div><div>© Site</div>
+    """,
+    "unmarked comments": f"<div><div>{STORY}</div><div>{f'<div><b>Ann</b><p>{ASIDE}</div>' * 20}</div></div>",
+    "comments under a heading": f"<article>{STORY}<div><h3>99 Comments</h3>{f'<p>{ASIDE}' * 99}</div></article>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td>All rights reserved</table>",
-    "wrapped in a form": f'<body class="ads"><form><div class="has-sidebar"><nav>{MENU}</nav><div>{STORY}</div></div></form>',
-    "sections": f"<article><header><h1>The title</h1></header><section>{STORY[18:].replace('<h2>', '</section><section><h2>')}",
+    "wrapped in a form": f"""
+        <body class="ads"><form><div class="sidebar-layout"><nav>{MENU}</nav><div>{STORY}</div></div></form>
+    """,
+    "sections": f"""
+        <article><header>{STORY.replace("</h1>", "</h1></header><section>").replace("<h2>", "</section><section><h2>")}
+    """,
 }
 
+SOUP = "< > </ <! -- = \" ' & # x / <p> </p> <a <li> <td> <tr> <svg> </a> </svg> <h1> <main>".split()
+
 
 @pytest.fixture(scope="module")
 def fitted(spark, sample_dir):
@@ -52,9 +69,10 @@ def test_layouts_that_training_never_saw(fitted, layout):
         ("<p>a &amp;lt; b&nbsp;&#233;&#x41; &copy c &unknown; 1 < 2", ["a &lt; b éA © c &unknown; 1 < 2"]),
         ("<p>un<b>bro</b>ken<br>line \n\t end", ["unbroken line end"]),
         ('<p>a<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no -->b', ["ab"]),
-        ('<P TITLE="a > b">one<p hidden>no<p style="display: none">no<p><b>two<br><p>three</b>!', ["one", "two", "three!"]),
+        ('<P TITLE="a > b">one<p hidden>no<p style="display: none">no<p>two', ["one", "two"]),
+        ("<p><b>two<br><p>three</b>!", ["two", "three!"]),
         ("<p>a<svg><title>no</title><text>no</text></svg><svg/>b<select><option>no</select>c", ["abc"]),
-        (f"<p>&#{'9' * 5000}; &#0000000065;", ["� A"]),
+        (f"<p>&#{'9' * 5000}; &#0000000065;", ["\ufffd A"]),
         ('<p>cut off <a href="', ["cut off"]),
         ("<p>cut off <!-- here", ["cut off"]),
     ],
@@ -64,7 +82,8 @@ def test_markup_is_read_as_a_browser_would(html, expected):
 
 
 def test_neighbours_keep_a_block_that_would_go_on_its_own(monkeypatch):
-    page = f'<div><p>{ONE}</p><div><a href="/x">the full report</a></div><p>{TWO}</p></div><div><a href="/">Home</a></div>'
+    link = '<div><a href="/x">the full report</a></div>'
+    page = f'<div><p>{ONE}</p>{link}<p>{TWO}</p></div><div><a href="/">Home</a></div>'
     assert content_blocks(page, PRIOR) == [ONE, "the full report", TWO]
     monkeypatch.setattr(html_extraction, "_smoothness", lambda blocks: [])
     assert content_blocks(page, PRIOR) == [ONE, TWO]
@@ -85,7 +104,7 @@ def test_the_cut_is_the_cheapest_labelling(seed):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! -- = \" ' & # x / <p> </p> <a <li> <td> <tr> <svg> </a> </svg> <h1> <main>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_never_crashes(pieces):
     assert all(block == block.strip() != "" for block in content_blocks("".join(pieces), PRIOR))
 
@@ -93,6 +112,7 @@ def test_tag_soup_never_crashes(pieces):
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert len(content_blocks("<article>" + "<p>A line." * 30_000, PRIOR)) == 30_000
     assert len(content_blocks("<article>" + "<div><b>A line." * 20_000, PRIOR)) == 20_000
+    assert content_blocks("<b><article>" + "<i>" * 50_000 + "</b>" * 50_000 + "A line.", PRIOR) == ["A line."]
 
 
 def test_null_empty_and_repeated_pages(spark):
