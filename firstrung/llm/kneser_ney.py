@@ -26,7 +26,8 @@ from pyspark.sql.types import ArrayType, StructType
 from firstrung.llm.blocks import offsets_of, run_offsets, text_blocks
 from firstrung.llm.documents import whole_text, words
 from firstrung.llm.parcels import PARCELS, Route, at_each_address, pack, scatter, shard_count, unpack, unpack_all
-from firstrung.llm.scratch import passing_tables, store
+from firstrung.llm.scratch import Store, passing_tables, store
+from firstrung.operators.joins import lookup
 from firstrung.operators.ordering import PLACE, total_before_slice, with_places
 
 START, END, UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
@@ -81,23 +82,21 @@ class KneserNeyModel:
     discounts: list[tuple[float, float, float]]
 
 
-def train(texts: DataFrame, order: int = 3, vocabulary_size: int = 50_000) -> KneserNeyModel:
-    """Count all n-grams in the column ``text``, which is read twice.
+def train(texts: DataFrame, order: int = 3, vocabulary_size: int = 50_000, keep: Store = store) -> KneserNeyModel:
+    """Count all n-grams in the column ``text``, which is read twice, and ``keep`` the counts.
 
-    The vocabulary is the most frequent words among those seen twice, ties going by spelling. All
-    others count as one unknown word, so the model learns where such words occur.
+    The vocabulary is the most frequent words among those seen twice in a ``lang``. Counts are divided
+    by the root of their language's size, so that small languages get their share, and ties go by
+    spelling. All other words count as one unknown word, so the model learns where such words occur.
     """
     if order < 1 or (vocabulary_size + _FIRST_WORD) ** order >= 2**63:
         raise ValueError("The order must be positive, and the vocabulary small enough for an n-gram to fit 63 bits")
-    spark, texts = texts.sparkSession, texts.select(whole_text().alias("text"))
-    with passing_tables(spark) as keep:
-        frequencies = keep(texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count())
-        common = frequencies.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(vocabulary_size)
-        route = Route(shard_count(spark, frequencies.agg(F.sum("count")).first()[0] or 0, _SHARD_TOKENS))
-    keys = NgramKeys(pa.array([row.word for row in common], pa.string()), order)
-    sent, tables = texts.mapInArrow(partial(_send_longest, keys=keys, route=route), PARCELS), []
+    texts = texts.select("lang", whole_text().alias("text"))
+    vocabulary, word_count = _vocabulary(texts, vocabulary_size)
+    keys, route = NgramKeys(vocabulary, order), Route(shard_count(texts.sparkSession, word_count, _SHARD_TOKENS))
+    sent, tables = texts.select("text").mapInArrow(partial(_send_longest, keys=keys, route=route), PARCELS), []
     for _ in range(order + 1):
-        tables.insert(0, store(at_each_address(route.deliver(sent), _sum_shard, f"{PARCELS}, rare array<long>")))
+        tables.insert(0, keep(at_each_address(route.deliver(sent), _sum_shard, f"{PARCELS}, rare array<long>")))
         sent = tables[0].mapInArrow(partial(_send_shorter, base=keys.base, route=route), PARCELS)
     rare = [table.agg(*(F.sum(F.col("rare")[place]) for place in range(4))).first() for table in tables[1:]]
     counts = reduce(DataFrame.union, tables).drop("rare")
@@ -145,6 +144,18 @@ def perplexities(
     return reduce(DataFrame.union, scored).select("doc.*", "n_tokens", "perplexity")
 
 
+def _vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
+    """The chosen words, and the number of words in all texts."""
+    with passing_tables(texts.sparkSession) as keep:
+        spelt = texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
+        counts = keep(spelt.groupBy("lang", "word").count())
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+        weight = F.max(F.col("count") / F.sqrt("total")).alias("weight")
+        weighed = lookup(counts.where(F.col("count") > 1), totals, ["lang"]).groupBy("word").agg(weight)
+        chosen = [row.word for row in weighed.orderBy(F.desc("weight"), "word").take(size)]
+        return pa.array(chosen, pa.string()), counts.agg(F.sum("count")).first()[0] or 0
+
+
 def _answers(blocks: DataFrame, model: KneserNeyModel, copies: int, back: Route) -> DataFrame:
     """Join the blocks' n-grams to their counts. Each of a shard's ``copies`` serves some of the blocks."""
     there = Route(model.shards * copies)

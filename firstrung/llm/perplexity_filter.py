@@ -52,10 +52,11 @@ def keep_fluent_documents(docs: DataFrame, trusted: DataFrame, rules: Perplexity
 
 def _judged(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules) -> DataFrame:
     with passing_tables(docs.sparkSession) as keep:
-        training = keep(trusted.select(*key_columns(), "text"))
-        model = kneser_ney.train(training, rules.order, rules.vocabulary_size)
-        learnt = store(training.select("checksum").distinct())
-    scores = kneser_ney.perplexities(docs, model, [*key_columns(), "lang"])
+        with passing_tables(docs.sparkSession) as hold:
+            training = hold(trusted.select(*key_columns(), "lang", "text"))
+            model = kneser_ney.train(training, rules.order, rules.vocabulary_size, keep)
+            learnt = store(training.select("checksum").distinct())
+        scores = kneser_ney.perplexities(docs, model, [*key_columns(), "lang"])
     # In steps of a thousandth of the logarithm, each task sums a language up in a few thousand counts.
     usual = F.exp(F.percentile(F.ceil(1000 * F.log("perplexity")), rules.quantile) / 1000)
     unseen = lookup(scores, learnt, ["checksum"], "left_anti")

@@ -4,14 +4,15 @@ Steps over a whole corpus shuffle about as much as the corpus holds. Once a step
 stored where no lost executor can take it along, its shuffle files serve nothing and are released.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import count
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstrung.operators.lineage import passing_stages
 from firstrung.session import configured, scratch_folder
-from firstrung.sources.files import temporary_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -28,9 +29,6 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def passing_tables(spark: SparkSession) -> AbstractContextManager[Store]:
     """Give a function like :func:`store` whose tables are removed when the block ends."""
-    with temporary_folder(spark, "corpus") as folder:
-        numbers = count()
-        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+    return passing_stages(spark, store)

@@ -28,7 +28,8 @@ class TextbookModel:
             counts = Counter(ngram[1:] for ngram in counts)
 
     def ngrams(self, text):
-        tokens = [" start"] * (self.order - 1) + [w if w in self.words else " unknown" for w in words_of(text)] + [" end"]
+        words = [word if word in self.words else " unknown" for word in words_of(text)]
+        tokens = [*[" start"] * (self.order - 1), *words, " end"]
         return list(zip(*(tokens[step:] for step in range(self.order))))
 
     def probability(self, ngram):
@@ -64,8 +65,15 @@ def test_sharded_scores_equal_the_textbook_model(spark, configure, monkeypatch,
     assert [row.perplexity for row in scored] == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-9)
 
 
+def test_a_small_language_gets_its_share_of_the_vocabulary(spark):
+    rows = [(1, prose(1, 40_000), "en"), (2, prose(2, 400, "klmpuy"), "xx")]
+    vocabulary = kneser_ney.train(documents(spark, rows), order=1, vocabulary_size=100).keys.vocabulary.to_pylist()
+    assert len(set(vocabulary) & set(words_of(rows[1][1]))) >= 5
+
+
 def two_languages():
-    return [(seed, prose(seed, 200, "aeinorst" if seed % 4 else "klmpuy"), "en" if seed % 4 else None) for seed in range(160)]
+    letters = {"en": "aeinorst", None: "klmpuy"}
+    return [(seed, prose(seed, 200, letters[lang]), lang) for seed, lang in enumerate([None, "en", "en", "en"] * 40)]
 
 
 def test_gibberish_goes_and_unseen_clean_text_stays(spark):
@@ -89,7 +97,8 @@ def test_without_a_margin_each_language_keeps_its_quantile(spark, like_a_cluster
 def test_awkward_rows_without_any_trusted_text(spark):
     rows = awkward_rows()
     judged = judge_perplexity(documents(spark, rows), documents(spark, [])).collect()
-    assert Counter(row[:3] for row in judged) == Counter((key, lang, len(words_of(text)) + 1) for key, text, lang in rows)
+    expected = [(key, lang, len(words_of(text)) + 1) for key, text, lang in rows]
+    assert Counter(row[:3] for row in judged) == Counter(expected)
     assert all(row.kept and row.perplexity == pytest.approx(2 * 1e7 ** (1 - 1 / row.n_tokens)) for row in judged)
 
 
