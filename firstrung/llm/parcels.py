@@ -112,7 +112,8 @@ class Route:
         addresses, parcels = [], []
         for start, stop in pairwise(run_offsets(ranges[order])):
             contents = records.take(order[start:stop], axis=1)
-            # Any record's address lies in the range, and taking one spreads the senders over it.
-            addresses.append(contents[0, (stop - start) // 2])
+            # A sum spreads the senders over the range, and is the same when a task is run again.
+            first = contents[0, 0] // width * width
+            addresses.append(first + contents[0].sum() % min(width, self.addresses - first))
             parcels.append(pack(contents))
         return pa.table({"address": pa.array(addresses, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
