@@ -5,6 +5,8 @@ result is written as Parquet to the shared folder before the next one starts, so
 never sends the run back to an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from firstrung.llm.scratch import store
 from firstrung.llm.simhash import drop_near_duplicates
 from firstrung.llm.substring_dedup import without_repeats
 from firstrung.llm.tables import WORD_TOKENIZER, read_corpus_table
+from firstrung.session import build_session
 
 SEQUENCE_LENGTH = 2048
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the corpus folder, with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from firstrung.llm import queries, sql
+from firstrung.llm.__main__ import main
 from firstrung.llm.scratch import store
 from firstrung.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, read_corpus_table
 from tests.llm.corpus import awkward_rows, documents, library_ids, prose, words_of
@@ -52,8 +53,9 @@ def test_nearest_vectors_equal_their_sql(spark, large_sample_dir):
     assert_same(queries.nearest_vectors(spark, large_sample_dir), run_sql(sql.NEAREST_VECTORS, large_sample_dir))
 
 
-def test_shards_are_near_equal(spark, sample_dir):
-    loads = dict(queries.balanced_shards(spark, sample_dir).groupBy("shard").sum("size").collect())
+def test_shards_from_the_command_line_are_near_equal(spark, sample_dir, tmp_path):
+    main(["balanced_shards", "--data", sample_dir, "--output", str(tmp_path / "places")])
+    loads = dict(spark.read.parquet(str(tmp_path / "places")).groupBy("shard").sum("size").collect())
     assert sorted(loads) == list(range(16)) and max(loads.values()) < 1.15 * min(loads.values())
 
 
