@@ -12,7 +12,7 @@ the same principle. No link is lost and no task gets more than a bounded bucket.
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from firstrung.llm.blocks import block_slices, list_view
 from firstrung.llm.documents import KEY, beside, key_columns, key_doc_id, let, whole_text, words
-from firstrung.llm.scratch import passing_tables, store
+from firstrung.llm.scratch import Store, passing_tables, store
 from firstrung.operators.components import with_component
 from firstrung.operators.joins import lookup
 
@@ -63,11 +63,15 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
 
     def hashes(all_words: Column) -> Column:
-        firsts = F.slice(all_words, 1, F.greatest(F.size(all_words) - shingle_words + 1, F.lit(1)))
-        return F.transform(firsts, lambda _, at: F.xxhash64(F.concat_ws(" ", F.slice(all_words, at + 1, shingle_words))))
+        def shingle_hash(_: Column, start: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", F.slice(all_words, start + 1, shingle_words)))
+
+        count = F.greatest(F.size(all_words) - shingle_words + 1, F.lit(1))
+        return F.transform(F.slice(all_words, 1, count), shingle_hash)
 
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    shingles = docs.select(*key_columns(), "text").select(*KEY, F.explode_outer(let(words(lowered), hashes)).alias("h"))
+    keyed = docs.select(*key_columns(), "text")
+    shingles = keyed.select(*KEY, F.explode_outer(let(words(lowered), hashes)).alias("h"))
     # Each sum counts two bits, 32 apart. A text's shingles are summed before they leave their task.
     sums = [F.expr(f"sum(shiftright(h, {bit}) & {1 << 32 | 1})").alias(f"set{bit}") for bit in range(32)]
     votes = shingles.groupBy(*KEY).agg(F.count("h").alias("shingles"), *sums)
@@ -92,15 +96,12 @@ def hamming_links(values: DataFrame, max_distance: int = 2, max_bucket: int = 10
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
     prints = store(fingerprints(docs, shingle_words))
     classes = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"))
-    linked = with_component(classes, "fingerprint", hamming_links(prints, max_distance, max_bucket), "root")
-    linked = store(linked)
+    linked = store(with_component(classes, "fingerprint", hamming_links(prints, max_distance, max_bucket), "root"))
     firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
     return lookup(prints, lookup(linked.drop("first"), firsts, ["root"]), ["fingerprint"])
 
 
-def _bounded_buckets(
-    members: DataFrame, segments: int, max_bucket: int, keep: Callable[[DataFrame], DataFrame]
-) -> Iterator[DataFrame]:
+def _bounded_buckets(members: DataFrame, segments: int, max_bucket: int, keep: Store) -> Iterator[DataFrame]:
     """Level by level, the buckets that are small enough to search: their ``ring`` and ``members``."""
     # With fewer varying bits than segments, a bucket is small in any case.
     crowded = (F.col("size") > max_bucket) & (F.bit_count("varying") >= segments)
@@ -127,7 +128,8 @@ def _into_buckets(members: DataFrame, segments: int) -> DataFrame:
 
 def _ring_of(bits: Column, segments: int) -> Column:
     """Deal the set bits out over the masks of a ring's segments."""
-    singles = F.filter(F.expr("transform(sequence(0, 63), n -> shiftleft(1L, n))"), lambda one: one.bitwiseAND(bits) != 0)
+    all_singles = F.expr("transform(sequence(0, 63), n -> shiftleft(1L, n))")
+    singles = F.filter(all_singles, lambda single: single.bitwiseAND(bits) != 0)
     numbers = F.lit(list(range(segments)))
     return F.transform(numbers, lambda number: _union(F.filter(singles, lambda _, place: place % segments == number)))
 

@@ -83,8 +83,8 @@ def top_inner_products(
                 F.col("parcel").alias("queries"), F.explode(F.expr(f"sequence({first}L, {last}L)")).alias("number")
             )
             found = lookup(visits, visited, ["number"]).mapInArrow(partial(_visit, k=k), _MATCHES)
-            ranking = top_per_group(best.drop("rank").union(found), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-            best, first = keep(ranking), last + 1
+            matches = best.drop("rank").union(found)
+            best, first = keep(top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")), last + 1
         return store(best.select("query_id", "rank", "vec_id", "score"))
 
 

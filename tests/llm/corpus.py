@@ -27,11 +27,11 @@ AWKWARD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r ",
     "one",
-    "  two words or\x85more\x1c  \n\n",
+    "  two\u00a0words\u2003or\x85more\x1c  \n\n",
     "It's they'RE we'll've 's ''d !'t\n'm 1'll x'",
     "a<|endoftext|>b <|endoftext|>  <|startoftext|>'s<|ENDOFTEXT|><|endoftext",
-    "|>ΟΔΥΣΣΕΥΣ İstanbul Straße é ́x 2½ ٣٤ 1234.5",
-    "日本語のテキスト 👩‍🔬🙂 \U0010ffff\x00 ﻿�",
+    "|>ΟΔΥΣΣΕΥΣ İstanbul Straße e\u0301 \u0301x 2½ ٣٤ 1234.5",
+    "日本語のテキスト 👩\u200d🔬🙂 \U0010ffff\x00 \ufeff\ufffd",
     "same line\nsame line\n \n \nsame line\r\nsame line",
 ]
 

@@ -46,7 +46,7 @@ def test_sequences_hold_every_token_once(spark, like_a_cluster, tokenizer):
     exact_fits = [(900 + count, " a" * count, "en") for count in (62, 63, 64, 127)]
     rows = [*((seed, prose(seed, seed % 40), "en") for seed in range(150)), *exact_fits, *awkward_rows()]
     encoded = [(doc_id, [*library_ids(tokenizer, text), 0]) for doc_id, text, _ in rows]
-    expected = [(key, start, tuple(ids[start : start + 64])) for key, ids in encoded for start in range(0, len(ids), 64)]
+    expected = [(key, at, tuple(ids[at : at + 64])) for key, ids in encoded for at in range(0, len(ids), 64)]
     sequences = assemble_sequences(pack_pieces(cut_pieces(documents(spark, rows), tokenizer, 64), 64)).collect()
     found = []
     for row in sequences:

@@ -60,7 +60,8 @@ def test_awkward_rows_all_get_a_slot(spark):
     rows = awkward_rows()
     placed = assign_shards(documents(spark, rows), 16).collect()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text, _ in rows]
-    assert Counter(row[:3] for row in placed) == Counter((key, len(text) + 1, zlib.crc32(text)) for key, text in encoded)
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded]
+    assert Counter(row[:3] for row in placed) == Counter(expected)
     slots = defaultdict(list)
     for row in placed:
         slots[row.shard].append(row.slot)

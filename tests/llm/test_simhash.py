@@ -38,7 +38,8 @@ def all_close_pairs(values, distance):
 def test_groups_equal_brute_force(spark):
     story = prose(1, 3000)
     rows = [(number, f"{story} {prose(number, number)}", "en") for number in range(60)]
-    rows += [(100 + number, prose(number % 7, 30).upper() if number % 2 else prose(number % 7, 30), "en") for number in range(30)]
+    rows += [(100 + number, prose(number % 7, 30), "en") for number in range(15)]
+    rows += [(150 + number, prose(number % 7, 30).upper(), "en") for number in range(15)]
     rows += [(200, "ÉÉ two", "fr"), (201, "éé TWO", "fr"), (None, story, "en"), *awkward_rows()]
     prints = {row[:2]: fingerprint(row[1]) for row in rows}
     groups = components(prints.values(), all_close_pairs(set(prints.values()), 2))
@@ -70,8 +71,8 @@ def test_dividing_crowded_buckets_loses_no_link(spark, distance, max_bucket):
 
 def test_a_pair_over_its_chain_budget_is_left_to_another_start():
     ring = np.array([[0xF, 0xF0, 0xF00, 0xF000, 0xF0000]])
-    found = [close_pairs(np.array([0, other]), np.array([0, 2]), ring, 2).size > 0 for other in (0x300, 0x1100, 0x10100)]
-    assert found == [False, False, True]
+    found = [close_pairs(np.array([0, other]), np.array([0, 2]), ring, 2) for other in (0x300, 0x1100, 0x10100)]
+    assert [pairs.size > 0 for pairs in found] == [False, False, True]
 
 
 def test_one_document_of_each_group_stays(spark):

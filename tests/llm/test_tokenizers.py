@@ -16,7 +16,7 @@ from firstrung.llm.word_bpe import WordEncoder
 from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, documents, library, library_ids
 from tests.support import all_texts, evaluate, tuples
 
-FRAGMENTS = [*"' \n\tstrevlmdAé1٣!<| 　̸́İΣ漢🙂", "'ll", "  ", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"' \n\tstrevlmdAé1٣!<|\u00a0\u3000\u0301\u0338İΣ漢🙂", "'ll", "  ", "<|endoftext|>", "<|startoftext|>"]
 TEXT_LISTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1)
 
 # Made up: words far longer than any token, which no white space interrupts.
@@ -63,7 +63,8 @@ def test_all_short_texts_and_endless_words(vocabulary, whole, word_encoder):
 
 def test_characters_from_all_of_unicode(vocabulary, whole, word_encoder):
     points = [*range(0x3000), *range(0x3000, 0xD800, 41), *range(0xE000, 0x34000, 13)]
-    assert_like_the_library([f"a{chr(point)}'s 1{chr(point)}" for point in points], vocabulary, whole, word_encoder, 1 << 20)
+    texts = [f"a{chr(point)}'s 1{chr(point)}" for point in points]
+    assert_like_the_library(texts, vocabulary, whole, word_encoder, 1 << 20)
 
 
 def test_the_encoder_holds_a_bounded_tail_of_an_endless_word(vocabulary):
@@ -141,7 +142,7 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 
 def test_bytes_that_are_no_text_and_no_documents(spark):
     broken = spark.sql("SELECT 1L AS doc_id, string(X'61FF') AS text")
-    assert count_tokens(broken, BYTE_TOKENIZER).first().n_tokens == len(library_ids(BYTE_TOKENIZER, "a�"))
+    assert count_tokens(broken, BYTE_TOKENIZER).first().n_tokens == len(library_ids(BYTE_TOKENIZER, "a\ufffd"))
     nothing = documents(spark, [])
     assert count_tokens(nothing, BYTE_TOKENIZER).count() == 0
     assert nothing.select(decoded_text(token_ids("text", BYTE_TOKENIZER), BYTE_TOKENIZER)).collect() == []

@@ -22,21 +22,21 @@ def made_up_vectors(shape):
     draw = np.random.default_rng(0)
     noise = draw.normal(size=(700, 12))
     return {
-        "very different lengths": 30 * noise * draw.lognormal(0, 1.5, (700, 1)),
+        "unequal lengths": 30 * noise * draw.lognormal(0, 1.5, (700, 1)),
         "tight clusters": 200 * draw.normal(size=(9, 12))[draw.integers(9, size=700)] + 4 * noise,
         "ties and copies": draw.integers(-1, 2, (700, 3)),
         "beyond exact floats": 400_000_000 + 3 * noise,
     }[shape].astype(np.int64)
 
 
-@pytest.mark.parametrize("shape", ["very different lengths", "tight clusters", "ties and copies", "beyond exact floats"])
+@pytest.mark.parametrize("shape", ["unequal lengths", "tight clusters", "ties and copies", "beyond exact floats"])
 def test_the_search_equals_brute_force(spark, shape):
     rows = list(enumerate(made_up_vectors(shape).tolist()))
     found = top_inner_products(table(spark, rows[::10]), table(spark, rows), 5, bucket_size=64, block_size=32)
     assert sorted(tuples(found)) == brute_force(rows[::10], rows, 5)
 
 
-@pytest.mark.parametrize("shape", ["very different lengths", "tight clusters"])
+@pytest.mark.parametrize("shape", ["unequal lengths", "tight clusters"])
 def test_pruning_spares_most_products_but_no_match(shape):
     vectors = made_up_vectors(shape)
     vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
