@@ -20,7 +20,7 @@ def fit(examples: DataFrame, smoothing: float = 0.05) -> DataFrame:
     A label's score is its ``prior``, plus ``unseen`` for every token, plus the ``gain`` of those that
     it was seen with. The most common label also answers to any row, so that all have a candidate.
     """
-    held = examples.select("label", F.explode(F.array_append("tokens", _ANY)).alias("token"))
+    held = examples.select("label", _each_token())
     counts = stage(held.groupBy("token", "label").count())
     is_real, count = F.col("token") != _ANY, F.col("count")
     vocabulary = counts.select("token").distinct().count()
@@ -39,12 +39,16 @@ def predict(rows: DataFrame, weights: DataFrame) -> DataFrame:
     The candidates are the labels seen with any of a row's tokens. Ties go to the least label.
     """
     others = [name for name in rows.columns if name != "tokens"]
-    held = rows.select(*others, F.size("tokens").alias("size"), F.explode(F.array_append("tokens", _ANY)).alias("token"))
+    held = rows.select(*others, F.size("tokens").alias("size"), _each_token())
     score = F.max(F.col("prior") + F.col("size") * F.col("unseen")) + F.sum("gain")
     scores = lookup(held, weights, ["token"], "left").groupBy(*others, "label").agg(score.alias("score"))
     order = F.when(F.col("label").isNotNull(), F.struct(-F.col("score"), "label"))
     return scores.groupBy(*others).agg(F.min_by("label", order).alias("label"))
 
 
+def _each_token() -> Column:
+    return F.explode(F.array_append("tokens", _ANY)).alias("token")
+
+
 def _log_weight(value: Column) -> Column:
     return F.round(1e6 * F.log(value)).cast("long")

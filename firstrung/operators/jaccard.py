@@ -26,7 +26,9 @@ from firstrung.operators.lineage import checkpoint, passing_stages, stage
 MAX_BUCKET = 512
 
 
-def closest_sets(sets: DataFrame, sure_from: float = 0.6, within: float = 0.9, max_bucket: int = MAX_BUCKET) -> DataFrame:
+def closest_sets(
+    sets: DataFrame, sure_from: float = 0.6, within: float = 0.9, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
     """For each ``id``, a similar ``other`` and the pair's exact ``similarity``; null if none is found.
 
     Every set whose best possible similarity is at least ``sure_from`` gets at least ``within``
@@ -50,7 +52,8 @@ def closest_sets(sets: DataFrame, sure_from: float = 0.6, within: float = 0.9, m
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Replace the elements by their hashes, in an order that all sets agree on."""
-    held = sets.select("id", "asking", F.explode("elements").alias("element")).withColumn("element", F.xxhash64("element"))
+    hashes = F.transform("elements", lambda element: F.xxhash64(element))
+    held = sets.select("id", "asking", F.explode(hashes).alias("element"))
     counted = lookup(held, held.groupBy("element").count(), ["element"])
     ordered = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
     return counted.groupBy("id", "asking").agg(ordered.alias("elements"))
@@ -100,8 +103,8 @@ def _best_in_buckets(members: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             ids, lists = batch["sets"].flatten().flatten()
-            elements, starts, sizes = lists.flatten().to_numpy(), lists.offsets.to_numpy(), lists.value_lengths().to_numpy()
-            partners, both = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+            elements, starts = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+            sizes, partners, both = np.diff(starts), np.zeros(len(ids), np.int64), np.zeros(len(ids))
             for first, last in pairwise(batch["sets"].offsets.to_pylist()):
                 own, rows = sizes[first:last], np.arange(last - first)
                 distinct, columns = np.unique(elements[starts[first] : starts[last]], return_inverse=True)

@@ -61,7 +61,8 @@ def _opened(entry: Column) -> Column:
     plain = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number"))
 
     def found(kind: Column, inside: Column) -> Column:
-        return F.struct(F.struct(path.alias("field_path"), kind.alias("json_type")).alias("seen"), inside.alias("inside"))
+        seen = F.struct(path.alias("field_path"), kind.alias("json_type"))
+        return F.struct(seen.alias("seen"), inside.alias("inside"))
 
     return (
         F.when(value.try_cast("map<string, variant>").isNotNull(), found(F.lit("object"), members))

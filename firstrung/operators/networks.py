@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
-from firstrung.operators.lineage import checkpoint, stage
+from firstrung.operators.lineage import checkpoint, passing_stages, stage
 
 DAMPING = 0.85
 
@@ -84,18 +84,20 @@ def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     once, until a turn adds less than ``min_gain`` to the modularity. There is no randomness, and
     with whole-number weights the result does not depend on partitioning.
     """
-    arcs = stage(_arcs(links))
-    members = stage(_nodes(arcs).select("node", "strength", F.col("node").alias("community")))
-    total = float(members.agg(F.sum("strength")).first()[0] or 1)
-    between, modularity = arcs, -math.inf
-    while True:
-        moved = stage(_move_nodes(arcs, stage(_merge_communities(members, between, total)), total))
-        between = stage(_arcs_between_communities(arcs, moved))
-        before, modularity = modularity, _modularity(between, total)
-        if modularity >= before:
-            members = moved
-        if modularity <= before + min_gain:
-            break
+    with passing_stages(links.sparkSession) as keep:
+        arcs = keep(_arcs(links))
+        members = keep(_nodes(arcs).select("node", "strength", F.col("node").alias("community")))
+        total = float(members.agg(F.sum("strength")).first()[0] or 1)
+        between, modularity = arcs, -math.inf
+        while True:
+            moved = keep(_move_nodes(arcs, keep(_merge_communities(members, between, total)), total))
+            between = keep(_arcs_between_communities(arcs, moved))
+            before, modularity = modularity, _modularity(between, total)
+            if modularity >= before:
+                members = moved
+            if modularity <= before + min_gain:
+                break
+        members = stage(members)
     names = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
     return lookup(members, names, ["community"]).select("node", F.col("name").alias("community"), "community_size")
 

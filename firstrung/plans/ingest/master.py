@@ -75,9 +75,10 @@ def merge(master: DataFrame, updates: DataFrame, extra: Sequence[str] = ()) -> D
 def merge_with_actions(master: DataFrame, updates: DataFrame) -> DataFrame:
     """Like :func:`merge`, with a ``merge_action`` of ``inserted``, ``replaced`` or ``untouched``."""
     posting = F.struct(*(name for name in schemas.MASTER.names if name != "uuid"))
-    both = master.select("uuid", posting.alias("old")).join(updates.select("uuid", posting.alias("new")), "uuid", "full")
+    old, new = master.select("uuid", posting.alias("old")), updates.select("uuid", posting.alias("new"))
     action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "untouched").otherwise("replaced")
-    return both.withColumn("row", F.coalesce("new", "old")).select("uuid", "row.*", action.alias("merge_action"))
+    merged = old.join(new, "uuid", "full").withColumn("row", F.coalesce("new", "old"))
+    return merged.select("uuid", "row.*", action.alias("merge_action"))
 
 
 def batch_counts(decoded: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firstrung.operators.cosine import nearest_by_cosine
 from firstrung.operators.joins import lookup
-from firstrung.operators.lineage import checkpoint, stage
+from firstrung.operators.lineage import checkpoint, passing_stages, stage
 from firstrung.operators.ordering import with_row_number
 from firstrung.operators.quantiles import WEIGHT, histogram, quantiles
 from firstrung.plans.reports.statistics import PAY
@@ -44,11 +44,13 @@ def best_reachable(rows: DataFrame, reused: int = REUSED_SKILLS, min_postings: i
     )
     roles = with_row_number(checkpoint(described), [F.desc("median_salary"), "role"], "rank")
     goals = roles.withColumn("goal", F.col("rank") * _RANK_STEP).drop("role")
-    while True:
-        goals = stage(_after_one_more_move(goals))
-        if goals.where("improved").isEmpty():
-            break
-    reached = roles.join(goals.select("rank", "goal"), "rank").select(
+    with passing_stages(rows.sparkSession) as keep:
+        while True:
+            goals = keep(_after_one_more_move(goals))
+            if goals.where("improved").isEmpty():
+                break
+        goals = stage(goals.select("rank", "goal"))
+    reached = roles.join(goals, "rank").select(
         "role",
         "median_salary",
         F.call_function("div", F.col("goal"), F.lit(_RANK_STEP)).alias("rank"),

@@ -1,8 +1,9 @@
 """Run a stream delivery by delivery (one micro-batch at a time) into saved tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,16 +63,15 @@ class LiveTable:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the delivery that first brings it.
 
-    Streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges
-    them before the shuffle, and a row is new as long as all its copies bear one delivery's time.
+    Streaming ``dropDuplicates`` on its own would send all copies of a row to one task, so they are
+    first merged within each batch of rows that a task reads.
     """
-    delivered = stream.withColumn("_delivered", F.current_timestamp())
-    return (
-        delivered.groupBy(*stream.columns)
-        .agg((F.min("_delivered") == F.max("_delivered")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema.toNullable()).dropDuplicates()
 
 
 def add_counts(totals: SavedTable, changes: DataFrame, keys: Sequence[str], number: int) -> DataFrame:
