@@ -63,24 +63,26 @@ def _words(text: str) -> Column:
 
 
 def _by_title(rejected: DataFrame, known: DataFrame) -> DataFrame:
-    """The longest known role that stands word for word in a piece; the most posted on ties."""
+    """The longest known role that stands word for word in a piece; the first on ties."""
     spellings = known.withColumn("run", _words("role")).where(F.size("run") > 0)
     roles = top_per_group(spellings, ["run"], [F.desc("postings"), "role"], 1, "spelling")
     longest = roles.select(F.max(F.size("run"))).scalar()
     runs = (
-        rejected.select("uuid", F.explode("pieces").alias("piece"))
+        rejected.select("uuid", F.posexplode("pieces").alias("piece_no", "piece"))
         .where(~mentions_senior(F.col("piece")))
-        .select("uuid", _words("piece").alias("words"), F.coalesce(longest, F.lit(1)).alias("longest"))
+        .select("uuid", "piece_no", _words("piece").alias("words"), F.coalesce(longest, F.lit(1)).alias("longest"))
         .select("*", F.posexplode("words").alias("start", "word"))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("longest", F.size("words") - F.col("start")))))
         .select(
             "uuid",
             "length",
+            "piece_no",
+            "start",
             F.slice("words", F.col("start") + 1, F.col("length")).alias("run"),
             (F.col("length") / F.size("words")).alias("confidence"),
         )
     )
-    order = [F.desc("length"), F.desc("postings"), "role", F.desc("confidence")]
+    order = [F.desc("length"), "piece_no", "start"]
     best = top_per_group(lookup(runs, roles, ["run"]), ["uuid"], order, 1, "place")
     return best.select("uuid", F.struct("role", "confidence").alias("by_title"))
 

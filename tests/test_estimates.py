@@ -177,3 +177,16 @@ def test_garbled_titles_recover_the_roles_that_they_had(spark, sample_dir):
     assert sum(map(len, right.values())) == len(truth)
     assert np.mean(right["title"]) >= 0.95
     assert np.mean(right["skills"]) >= 0.6
+
+
+def test_recovered_roles_mostly_agree_with_the_editors(spark, large_sample_dir):
+    reviews = table_rows(large_sample_dir, "role_reviews")
+    reviews.sort(key=lambda row: (row["reviewed_at"], row["review_id"]))
+    meant = {row["uuid"]: row["role"].strip().lower() for row in reviews if row["role"]}
+    master = read_table(spark, large_sample_dir, "job_master")
+    # Editors also name roles that no title yields or that are too rare to be known, and so to be offered.
+    named = with_roles(master.where(is_junior())).select("uuid", "role").distinct()
+    known = {role.lower() for role, postings in tuples(named.groupBy("role").count()) if postings >= 5}
+    recovered = {uuid: (role or "").lower() for uuid, _, role, _, _ in tuples(recovered_roles(master))}
+    agreed = [role == meant[uuid] for uuid, role in recovered.items() if meant.get(uuid) in known]
+    assert len(agreed) > 200 and np.mean(agreed) >= 0.8
