@@ -16,7 +16,7 @@ def archive(spark, workspace) -> Archive:
 @pytest.fixture
 def batches(spark):
     def rows(first: int, last: int, text: str = "first"):
-        return spark.range(first, last + 1, numPartitions=1).select(F.col("id").alias("batch_id"), F.lit(text).alias("text"))
+        return spark.range(first, last + 1, numPartitions=1).toDF("batch_id").withColumn("text", F.lit(text))
 
     return rows
 

@@ -40,7 +40,8 @@ def test_each_file_is_read_by_its_own_header_and_a_repeat_changes_nothing(spark,
     reordered = batch_file_text([posting("a", title='x,"y"', posted_raw="03/02/2026"), posting("NA")])
     files = as_files(
         with_columns(reordered, list(range(11, -1, -1))),
-        'salary maximum,"uuid",Title,uuid,salary minimum,newPostingDate,type\n9,b,ignored,z,1,2026/02/04,"N/A"\n9,c,short',
+        'salary maximum,"uuid",Title,uuid,salary minimum,newPostingDate,type\n'
+        '9,b,ignored,z,1,2026/02/04,"N/A"\n9,c,short',
         "uuid,salary minimum,salary maximum,skills\nstored,1,2,Excel\nb,5,5,[]\n",
     )
     stored = [posting("a"), posting("stored", title="N/A", posted_raw="31/12/2025")]
@@ -61,7 +62,8 @@ def test_each_file_is_read_by_its_own_header_and_a_repeat_changes_nothing(spark,
 
 
 def test_a_migration_sets_malformed_lists_aside_and_keeps_the_earlier_row(spark, workspace):
-    rows = [posting("a", title="N/A"), *(posting("a", skills=text) for text in ("Excel, Filing", "['a', 'b", "Nonesuch"))]
+    malformed = ("Excel, Filing", "['a', 'b", "Nonesuch")
+    rows = [posting("a", title="N/A"), *(posting("a", skills=text) for text in malformed)]
     master = ingest.restore_master(frame(spark, as_files(batch_file_text(rows)), schemas.BATCH_FILE), workspace)
     assert_same(master, frame(spark, rows[:1], schemas.MASTER))
     rejected = [record for *_, record in tuples(workspace.rejected_records.read())]
@@ -95,11 +97,13 @@ def test_a_column_gets_the_first_type_that_all_its_values_fit(spark, tmp_path):
     }
     files = as_files(*("\n".join([f"c{number}", *values]) for number, values in enumerate(cases)))
     found = queries.infer_csv_schema(spark, write_tables(tmp_path, batch_files=files)).collect()
-    assert {row.column_name: row.inferred_type for row in found} == {f"c{n}": kind for n, kind in enumerate(cases.values())}
+    expected = {f"c{number}": kind for number, kind in enumerate(cases.values())}
+    assert {row.column_name: row.inferred_type for row in found} == expected
 
 
 def test_files_that_disagree_are_shown_and_still_form_one_table(spark, workspace, tmp_path):
-    files = as_files('pay,day\n1,2026-01-02\n,N/A\nshort\n2,"open', '"day",pay,Pay,,pay\n,2.5,x,true,3\n', "pay\n", "", "\n")
+    damaged = 'pay,day\n1,2026-01-02\n,N/A\nshort\n2,"open'
+    files = as_files(damaged, '"day",pay,Pay,,pay\n,2.5,x,true,3\n', "pay\n", "", "\n")
     found = queries.infer_csv_schema(spark, write_tables(tmp_path / "data", batch_files=files), workspace.root)
     assert tuples(found) == [
         ("1.csv", 1, "pay", 1, 1, "bigint", "double"),

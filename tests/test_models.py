@@ -75,9 +75,9 @@ def test_hundreds_of_categories_are_all_learnt(spark, tmp_path):
 
 
 def test_a_well_paid_role_is_priced_near_its_pay_despite_yearly_amounts(spark, tmp_path):
-    usual = {"Clerk": 2400, "Cook": 2600, "Pilot": 12_500}
+    usual, earlier = {"Clerk": 2400, "Cook": 2600, "Pilot": 12_500}, date(2025, 6, 1)
     past = [
-        role_posting(f"{role}{n}", role, (pay + n % 200 - 100) * (12 if n % 13 == 0 else 1), posted_date=date(2025, 6, 1))
+        role_posting(f"{role}{n}", role, (pay + n % 200 - 100) * (12 if n % 13 == 0 else 1), posted_date=earlier)
         for role, pay in usual.items()
         for n in range(1000)
     ]

@@ -113,8 +113,9 @@ def test_json_paths_are_counted_at_any_depth(spark):
 
 def test_json_paths_need_no_python_however_deep(spark):
     text = '{"rows": [{"twice": 1, "twice": 1e999, "a": ' + "[" * 21 + '"x"' + "]" * 21 + "}]}"
+    rows = frame(spark, [("g", text)], "label string, text string")
     with executed_plans(spark) as plans:
-        found = tuples(json_path_counts(frame(spark, [("g", text)], "label string, text string"), "label", "text", "rows"))
+        found = tuples(json_path_counts(rows, "label", "text", "rows"))
     assert len(found) == 23 and {("g", "a" + "[]" * 21, "string", 1, 1), ("g", "twice", "number", 1, 1)} < set(found)
     assert plans and not any("InArrow" in plan or "Python" in plan for plan in plans)
 
@@ -248,7 +249,8 @@ def test_closest_sets_miss_nothing_however_crowded_the_buckets(spark, chance, ma
     found = tuples(closest_sets(rows, max_bucket=max_bucket))
     assert len(found) == len(sets)
     for name, other, similarity in found:
-        exact = {key: len(sets[name] & theirs) / len(sets[name] | theirs) for key, theirs in sets.items() if key != name}
+        own = sets[name]
+        exact = {key: len(own & theirs) / len(own | theirs) for key, theirs in sets.items() if key != name}
         assert similarity == exact.get(other)
         assert max(exact.values()) < 0.6 or similarity >= 0.9 * max(exact.values())
 
@@ -282,7 +284,7 @@ def test_a_solver_that_cannot_converge_says_so():
 
 def test_stray_periods_cost_no_further_jobs(spark):
     def jobs(strays: int) -> int:
-        rows = [(unit, period, float(unit * period % 7)) for unit in range(3 + strays) for period in (0, unit, unit + 1)]
+        rows = [(unit, month, float(unit * month % 7)) for unit in range(3 + strays) for month in (0, unit, unit + 1)]
         with executed_plans(spark) as plans:
             fixed_effects.period_effects(frame(spark, rows, "u int, month int, v double"), ["u"], "month", "v")
         return len(plans)

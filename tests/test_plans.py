@@ -39,7 +39,8 @@ def test_a_body_must_be_exactly_one_json_object(spark):
     # Each of these is broken on purpose, to continue or close whatever text is put around it.
     full = '{"results":[{"uuid":"a"}]}'
     tails = [',"total":1', ",{}", "]}", "}", ',{}]} ', '],"x":[1', ',"whole":true}']
-    bodies = [*(full + tail for tail in tails), f'null,"page":{full}', '{"results":[]},"a":{}', f"[{full}]", f" {full}\n"]
+    others = [f'null,"page":{full}', '{"results":[]},"a":{}', f"[{full}]"]
+    bodies = [*(full + tail for tail in tails), *others, f" {full}\n"]
     responses = frame(spark, [response(batch, 0, body=body) for batch, body in enumerate(bodies)], schemas.RESPONSE)
     outcomes = [outcome for _, _, outcome, _ in sorted(tuples(pages.page_outcomes(responses)))]
     assert outcomes == ["error"] * 10 + ["accepted"]
