@@ -63,8 +63,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
 
     def hashes(all_words: Column) -> Column:
-        def shingle_hash(_: Column, start: Column) -> Column:
-            return F.xxhash64(F.concat_ws(" ", F.slice(all_words, start + 1, shingle_words)))
+        def shingle_hash(first: Column, start: Column) -> Column:
+            later = (F.get(all_words, start + step) for step in range(1, shingle_words))
+            return F.xxhash64(F.concat_ws(" ", first, *later))
 
         count = F.greatest(F.size(all_words) - shingle_words + 1, F.lit(1))
         return F.transform(F.slice(all_words, 1, count), shingle_hash)
