@@ -23,12 +23,12 @@ CHUNK_BYTES = 2 << 20
 
 def character_classes() -> np.ndarray:
     """The class of every code point by the tokenizers library, whose Unicode tables are its own."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     classes = np.full(0x110000, OTHER, np.uint8)
-    for kind, members in {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}.items():
-        only_members = normalizers.Replace(Regex(f"[^{members}]+"), "")
-        for start in range(0, len(everything), 1 << 16):
-            classes[_code_points(only_members.normalize_str(everything[start : start + (1 << 16)]))] = kind
+    patterns = {LETTER: r"[^\p{L}]+", NUMBER: r"[^\p{N}]+", SPACE: r"\S+"}
+    for plane in np.arange(len(classes), dtype=np.uint32).reshape(-1, 1 << 16):
+        characters = plane.tobytes().decode("utf-32-le", errors="ignore")
+        for kind, others in patterns.items():
+            classes[_code_points(normalizers.Replace(Regex(others), "").normalize_str(characters))] = kind
     return classes
 
 

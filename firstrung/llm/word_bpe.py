@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from firstrung.llm.blocks import byte_strings, byte_view, list_view, number_lists, offsets_of
+from firstrung.llm.blocks import byte_strings, byte_view, list_view, number_lists
 from firstrung.llm.merges import MergeList
 from firstrung.llm.pretokens import NUMBER, SPACE, byte_classes, character_classes, continues, join_contractions
 
@@ -32,7 +32,8 @@ class WordEncoder:
         if steps != _NORMALIZERS or json.dumps(_SPLIT_PATTERN) not in json.dumps(tokenizer["pre_tokenizer"]):
             raise ValueError("Only tokenizers that split lower-cased text into words and digits are supported")
         self._merges, self._classes = MergeList(tokenizer["model"]), character_classes()
-        self._normalizer = Tokenizer.from_str(json.dumps(tokenizer)).normalizer
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._normalizer = Tokenizer.from_str(json.dumps(tokenizer | no_model)).normalizer
         added = sorted(tokenizer["added_tokens"], key=lambda token: -len(token["content"]))
         self._special_texts = pa.array([token["content"] for token in added], pa.large_string())
         self._special_ids = pa.array([[token["id"]] for token in added], pa.list_(pa.int32()))
