@@ -15,6 +15,7 @@ INLINE = frozenset(
     "tt u var wbr".split()
 )
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+PARAGRAPHS = frozenset("blockquote p pre".split())
 
 # The open elements that a start tag ends without an end tag. Any block also ends a paragraph.
 _ENDS = {

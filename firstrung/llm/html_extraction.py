@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.llm.documents import whole_text
-from firstrung.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from firstrung.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, Element, parse_blocks
 from firstrung.llm.html_layout import Layout
 from firstrung.llm.min_cut import source_side
 
@@ -100,7 +100,7 @@ def _features(block: Block, layout: Layout) -> list[float]:
         min(round(2 * math.log(block.text.count(" ") + 1)) / 2, 4.5),
         0.0 if tag in HEADINGS else round(block.link_share, 1),
         float(block.text[-1] in ".!?…。"),
-        float(tag in ("blockquote", "p", "pre")),
+        float(tag in PARAGRAPHS),
         float(tag == "h1"),
         float(block.element in layout.densest),
     ]

@@ -1,10 +1,11 @@
 """What a page's markup and the spread of its text say about each of its blocks."""
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable
 
-from firstrung.llm.html_blocks import HEADINGS, Block, Element
+from firstrung.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, Element
 
 # Tags, ARIA roles and words in classes and ids by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -41,7 +42,7 @@ _TITLE_BONUS = 3
 class Layout:
     """Sets of elements: ``furniture``, the marked ``article``, if any, and the ``densest`` part.
 
-    The densest part is found from the text alone, as the container in which most of it gathers.
+    The densest part is found without the article's mark, so it serves on pages that have none.
     """
 
     def __init__(self, elements: list[Element], blocks: list[Block]):
@@ -50,12 +51,7 @@ class Layout:
         self.furniture = self._find_furniture(blocks)
         rest = [block for block in blocks if block.element not in self.furniture]
         self.article = self._within(self._find_articles(self._text_below(rest)))
-        gathered = self._text_below(rest, _DECAY)
-        with_title = {block.element.box.parent for block in rest if block.element.box.tag == "h1"}
-        for block in rest:
-            if block.element.box.parent in with_title and block.element.box.tag not in HEADINGS:
-                gathered[block.element.box.parent] += _TITLE_BONUS * block.plain_length
-        self.densest = self._within([max(gathered, key=gathered.get)] if gathered else [])
+        self.densest = self._within(self._find_densest(rest))
 
     def _find_furniture(self, blocks: list[Block]) -> set[Element]:
         """Names and forms also wrap whole pages, as in ``sidebar-layout``; those mark nothing."""
@@ -92,6 +88,26 @@ class Layout:
         # A small article without the title is a teaser beside the real text.
         return [best] if best and (best in self._titled or 4 * text[best] >= text[scope]) else mains
 
+    def _find_densest(self, blocks: list[Block]) -> list[Element]:
+        """The container in which most text gathers, and those of its siblings that continue it."""
+        gathered, prose = self._text_below(blocks, _DECAY), defaultdict(float)
+        with_title = {block.element.box.parent for block in blocks if block.element.box.tag == "h1"}
+        for block in blocks:
+            box = block.element.box
+            if box.parent in with_title and box.tag not in HEADINGS:
+                gathered[box.parent] += _TITLE_BONUS * block.plain_length
+            if box.tag in PARAGRAPHS:
+                prose[box.parent] += block.plain_length
+        if not gathered:
+            return []
+        top = max(gathered, key=gathered.get)
+
+        def continues(sibling: Element) -> bool:
+            alike = (sibling.tag, sibling.attributes) == (top.tag, top.attributes) or sibling in with_title
+            return sibling.tag in PARAGRAPHS | HEADINGS or prose[sibling] > (0 if alike else prose[top] or math.inf)
+
+        return [top, *(element for element in self._elements if element.parent is top.parent and continues(element))]
+
     def _text_below(self, blocks: Iterable[Block], decay: float = 1.0) -> dict[Element, float]:
         """Characters outside links in each element. They start to decay above a block's container."""
         own, total = defaultdict(float), defaultdict(float)

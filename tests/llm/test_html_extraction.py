@@ -63,6 +63,22 @@ def test_layouts_that_training_never_saw(fitted, layout):
     assert content_blocks(LAYOUTS[layout], fitted) == content_blocks(LAYOUTS[layout], PRIOR) == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        '<h1>{}</h1><div class="x"><p>{}</div><div class="ad">Buy.</div><div class="x"><p>{}</div><div class="x"><p>{}',
+        '<div class="lead"><h1>{}</h1><p>{}</div><div class="rest"><p>{}<p>{}',
+        "<h2>{}</h2><p>{}<blockquote><p>{}</blockquote><p>{}<div>",
+        "<h1>{}</h1><div>{}</div><div>{}</div><div>{}",
+    ],
+)
+@pytest.mark.parametrize("repeats", [2, 12])
+def test_an_unmarked_article_in_several_containers_stays_whole(fitted, story, repeats):
+    blocks = ["The title", ONE, " ".join([TWO] * repeats), "Yes."]
+    page = f'<div><ul>{MENU}</ul></div><div id="a">{story.format(*blocks)}</div></div><div id="b"><p>{ASIDE}</div>'
+    assert content_blocks(page, fitted) == blocks
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
