@@ -3,8 +3,9 @@
 This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), applied again and again. With each
 set's elements ordered from rare to common, a similar set lacks only a few of them, so the first
 element that the two share is among the first few. Sets are put in a bucket for each of those. A
-crowded bucket is divided by the next shared element in the same way, and never cut short. Nothing
-is left to chance, so what is found does not depend on how many sets there are.
+crowded bucket is divided by the next shared element in the same way, for as long as that halves it.
+What is still large then is compared block by block, and never cut short. Nothing is left to chance,
+so what is found does not depend on how many sets there are.
 
 The task function is nested so that it travels with the task, and executors need not have this
 package installed.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint, passing_stages, stage
 
-# The most sets that are compared with each other directly.
+# Sets are compared in blocks of about this many.
 MAX_BUCKET = 512
 
 
@@ -67,21 +68,22 @@ def _offers(
     A member's ``place`` is that of its bucket's last element, and ``skipped`` counts those of its
     elements before that place which the bucket leaves out.
     """
-    size, crowded = F.size("elements"), F.col("members") > max_bucket
-    members = sets.withColumns({"bucket": F.lit(0), "place": F.lit(-1), "skipped": F.lit(0)})
+    size, crowded = F.size("elements"), (F.col("askers") > max_bucket) & (2 * F.col("members") <= F.col("before"))
+    members = sets.withColumns({"bucket": F.lit(0), "members": F.lit(2**62), "place": F.lit(-1), "skipped": F.lit(0)})
     while True:
         spare = F.floor(size * (1 - sure_from) + 1e-9).cast("int") - F.col("skipped")
         most = F.least(spare, size - F.col("place") - 2)
         moved = members.withColumn("step", F.explode(F.when(most >= 0, F.sequence(F.lit(0), most))))
         moved = moved.withColumns({"place": F.expr("place + step + 1"), "skipped": F.expr("skipped + step")})
         members = keep(moved.withColumn("bucket", F.xxhash64("bucket", F.expr("elements[place]"))).drop("step"))
-        buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.bool_or("asking").alias("asked"))
-        buckets = keep(buckets.where("asked AND members > 1"))
-        yield _best_in_buckets(lookup(members, buckets.where(~crowded), ["bucket"], "left_semi"))
+        counts = F.max("members").alias("before"), F.count("*").alias("members"), F.count_if("asking").alias("askers")
+        buckets = keep(members.groupBy("bucket").agg(*counts).where("askers > 0 AND members > 1"))
+        members = members.drop("members")
+        yield _best_in_buckets(lookup(members, buckets.where(~crowded), ["bucket"]), max_bucket)
         if buckets.where(crowded).isEmpty():
             return
         # Of the sets that share nothing further with a member, the smallest is the most similar.
-        members = _with_smallest(lookup(members, buckets.where(crowded), ["bucket"], "left_semi"), keep)
+        members = _with_smallest(lookup(members, buckets.where(crowded).select("bucket", "members"), ["bucket"]), keep)
         pairs = members.where(F.col("id") != F.col("other"))
         yield pairs.select(F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other"), "similarity")
         content = (F.col("id") != F.col("other")) & (F.col("similarity") > within * (1 - F.col("skipped") / size))
@@ -97,8 +99,8 @@ def _with_smallest(members: DataFrame, keep: Callable[[DataFrame], DataFrame]) -
     return lookup(members, keep(smallest), ["bucket"]).withColumns(compared).drop("least")
 
 
-def _best_in_buckets(members: DataFrame) -> DataFrame:
-    """For each member the most similar other one, from one matrix product per bucket."""
+def _best_in_buckets(members: DataFrame, block: int) -> DataFrame:
+    """For each member the most similar other one. Every block of askers meets every block of members."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -117,7 +119,12 @@ def _best_in_buckets(members: DataFrame) -> DataFrame:
                 best = (shared / np.add.outer(own, own)).argmax(axis=1)
                 partners[first:last], both[first:last] = first + best, shared[rows, best]
             similarity = both / (sizes + sizes[partners] - both)
-            yield pa.record_batch({"id": ids, "other": ids.take(partners), "similarity": similarity})
-
-    buckets = members.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("id", "elements"))).alias("sets"))
-    return buckets.select("sets").mapInArrow(compare, "id string, other string, similarity double")
+            yield pa.record_batch({"id": ids, "other": ids.take(partners), "similarity": similarity}).filter(both > 0)
+
+    height, width = F.ceil(F.col("askers") / block), F.ceil(F.col("members") / block)
+    row, column = F.pmod(F.hash("id"), height), F.pmod(F.xxhash64("id"), width)
+    as_asker = F.when(F.col("asking"), F.sequence(row * width, (row + 1) * width - 1)).otherwise(F.array())
+    as_member = F.sequence(column, height * width - 1, width)
+    tiled = members.withColumn("tile", F.explode(F.array_union(as_member, as_asker)))
+    tiles = tiled.groupBy("bucket", "tile").agg(F.sort_array(F.collect_list(F.struct("id", "elements"))).alias("sets"))
+    return tiles.select("sets").mapInArrow(compare, "id string, other string, similarity double")

@@ -255,6 +255,18 @@ def test_closest_sets_miss_nothing_however_crowded_the_buckets(spark, chance, ma
         assert max(exact.values()) < 0.6 or similarity >= 0.9 * max(exact.values())
 
 
+def test_a_crowd_of_long_near_copies_is_not_divided_without_end(spark, chance):
+    holds = np.array([[element < 50 for element in range(250)] for _ in range(600)])
+    for row in holds:
+        row[chance.sample(range(50), 3)], row[chance.sample(range(50, 250), 3)] = False, True
+    sets = [(f"{number:03d}", np.flatnonzero(row).tolist()) for number, row in enumerate(holds)]
+    with executed_plans(spark) as plans:
+        found = tuples(closest_sets(frame(spark, sets, "name string, e array<int>"), max_bucket=100))
+    shared = holds.astype(int) @ holds.T - 50 * np.eye(len(sets))
+    assert len(plans) < 15
+    assert (np.array([row[2] for row in found]) >= 0.9 * (shared / (100 - shared)).max(axis=1)).all()
+
+
 def test_closest_sets_find_near_copies_in_a_crowd(spark, like_a_cluster, configure, chance):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     sets = {}
