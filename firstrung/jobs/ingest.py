@@ -30,15 +30,19 @@ def ingest_responses(
     valid = pages.accepted_postings(decoded).where(master.is_valid())
     side_by_side(
         workspace.spark,
-        lambda: archive_batches(valid, workspace),
+        lambda: archive_batches(decoded, workspace),
         lambda: log_batches(master.run_log(decoded, _stored_master(workspace, seed)), workspace),
     )
     return store_postings(master.latest_valid(valid, pages.PAGE_ARRIVAL), workspace, seed)
 
 
-def archive_batches(valid: DataFrame, workspace: Workspace) -> None:
-    """Keep each batch's valid postings, sorted so that reading one batch skips most row groups."""
-    workspace.batch_archive.replace(valid.sortWithinPartitions(*pages.PAGE_ARRIVAL))
+def archive_batches(decoded: DataFrame, workspace: Workspace) -> None:
+    """Keep each batch's valid postings, in place of any from an earlier delivery of that batch.
+
+    They are sorted, so that reading one batch skips most row groups.
+    """
+    valid = pages.accepted_postings(decoded).where(master.is_valid())
+    workspace.batch_archive.replace(valid.sortWithinPartitions(*pages.PAGE_ARRIVAL), withdraw=decoded)
 
 
 def log_batches(entries: DataFrame, workspace: Workspace) -> None:

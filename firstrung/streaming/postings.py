@@ -44,7 +44,7 @@ def live_master(responses: DataFrame, workspace: Workspace, max_pages: int = MAX
         side_by_side(
             workspace.spark,
             lambda: upsert(valid, number),
-            lambda: archive_batches(valid, workspace.live),
+            lambda: archive_batches(decoded, workspace.live),
             lambda: log_batches(batch_counts(decoded), workspace.live),
         )
 

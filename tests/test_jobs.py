@@ -67,6 +67,9 @@ def test_the_log_follows_a_batch_that_gains_a_page(spark, workspace):
         master = ingest.ingest_responses(frame(spark, landed, schemas.RESPONSE), workspace)
     assert tuples(workspace.batch_log.read()) == [(1, False, 3, 3, 3, 3, ["a", "b", "c"])]
     assert master.count() == workspace.batch_archive.read_batch(1).count() == 3
+    ingest.ingest_responses(frame(spark, [*pages, response(1, 2, status=500)], schemas.RESPONSE), workspace)
+    assert tuples(workspace.batch_log.read()) == [(1, True, 0, 0, 3, 3, ["a", "b", "c"])]
+    assert workspace.batch_archive.read().isEmpty()
 
 
 def test_ingest_creates_the_master_and_later_writes_only_the_updates(spark, workspace):
