@@ -37,10 +37,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def checksum() -> Column:
+    """A 64-bit hash of a document's text."""
+    return F.xxhash64(whole_text()).alias("checksum")
+
+
 def key_columns() -> list[Column]:
     """The ``KEY`` of a document, which is never null."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return [doc_id.alias("id"), F.xxhash64(whole_text()).alias("checksum")]
+    return [doc_id.alias("id"), checksum()]
 
 
 def key_doc_id(column: str = "id") -> Column:

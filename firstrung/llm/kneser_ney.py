@@ -6,9 +6,14 @@ distinct words before it, and a discount D for each order and for c = 1, 2 and 3
 
     P(w | h) = (c(hw) - D) / c(h*) + (sum of the discounts after h) / c(h*) * P(w | shorter h)
 
-Every n-gram of the training text is counted and none is pruned. The counts are sharded by the hash
-of the whole n-gram. To score, each block of documents asks the shards for its distinct n-grams and
-interpolates their answers. A frequent n-gram is thus sent once per block, never once per use.
+Every word and n-gram of the training text is counted and none is pruned. The counts are sharded by
+the hash of the whole n-gram. To score, each block of documents asks the shards for its distinct
+n-grams and interpolates their answers. A frequent n-gram is thus sent once per block, never once
+per use.
+
+Within its shard an n-gram is known by a fingerprint, so no list of words is kept anywhere. Shards
+grow in number and not in size, which holds the chance that an n-gram is mistaken for another below
+4e-6 however large the model is.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,16 +26,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from firstrung.llm.blocks import offsets_of, run_offsets, text_blocks
-from firstrung.llm.documents import whole_text, words
-from firstrung.llm.parcels import PARCELS, Route, at_each_address, pack, scatter, shard_count, unpack, unpack_all
+from firstrung.llm.blocks import offsets_of, run_offsets
+from firstrung.llm.documents import checksum
+from firstrung.llm.parcels import PARCELS, Route, at_each_address, pack, shard_count, unpack, unpack_all
 from firstrung.llm.scratch import Store, passing_tables, store
-from firstrung.operators.joins import lookup
-from firstrung.operators.ordering import PLACE, total_before_slice, with_places
-
-START, END, UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+from firstrung.llm.word_blocks import START, WordBlocks, block_tokens, word_blocks
 
 # For an order with too few rare n-grams to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -38,33 +40,36 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Training tokens that one shard counts, and tokens to score whose questions one copy of it answers.
 _SHARD_TOKENS = 1 << 20
 
+_FINGERPRINT_BITS = 38
+
+# Less text than this is not worth a wave of its own.
+_WAVE_BYTES = 32 << 20
+
+_SUMMED = f"{PARCELS}, counts binary, tally array<long>"
+
 
 @dataclass(frozen=True)
 class NgramKeys:
-    """Numbers an n-gram by reading its word ids as digits. No id is 0, so orders never collide."""
+    """Names an n-gram by a number that holds, from the top, its shard, its order and its fingerprint."""
 
-    vocabulary: pa.Array
     order: int
+    shards: int
 
-    @property
-    def base(self) -> int:
-        return len(self.vocabulary) + _FIRST_WORD
+    def ending_at(self, tokens: np.ndarray) -> list[np.ndarray]:
+        """For each order from 0, the n-gram that ends at each token. ``START`` pads a text's beginning."""
+        hashes, opens_text = [np.zeros_like(tokens)], tokens == START
+        while len(hashes) <= self.order:
+            hashes.append(pd.util.hash_array(np.where(opens_text, 0, np.roll(hashes[-1], 1)) + tokens))
+        return [self._keys(hashed, order) for order, hashed in enumerate(hashes)]
 
-    def tokens(self, texts: pa.Array) -> np.ndarray:
-        """The word ids of all texts in a row, each text closed by ``END``."""
-        pieces = pc.ascii_split_whitespace(texts)
-        is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-        ids = pc.add(pc.index_in(pieces.flatten(), self.vocabulary), _FIRST_WORD).fill_null(UNKNOWN).to_numpy()
-        return np.insert(ids[is_word].astype(np.int64), offsets_of(is_word)[pieces.offsets.to_numpy()[1:]], END)
+    def homes(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each key."""
+        return (keys >> _FINGERPRINT_BITS) // (self.order + 1)
 
-    def ending_at(self, tokens: np.ndarray) -> list[np.ndarray]:
-        """For each order from 1, the n-gram that ends at each token. ``START`` pads a text's beginning."""
-        opens_text = np.roll(tokens, 1) == END
-        orders, padding = [tokens], START
-        while len(orders) < self.order:
-            orders.append(np.where(opens_text, padding, np.roll(orders[-1], 1)) * self.base + tokens)
-            padding = padding * self.base + START
-        return orders
+    def _keys(self, hashes: np.ndarray, order: int) -> np.ndarray:
+        homes = (hashes >> _FINGERPRINT_BITS) * self.shards >> (64 - _FINGERPRINT_BITS)
+        fingerprints = hashes & ((1 << _FINGERPRINT_BITS) - 1)
+        return ((homes * (self.order + 1) + order) << _FINGERPRINT_BITS | fingerprints).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -73,34 +78,45 @@ class KneserNeyModel:
 
     ``counts`` has a parcel per shard and order. Its records hold a key, that n-gram's count, and of
     the n-grams that extend it their total count and how many have the count 1, 2 and 3 or more.
-    ``discounts`` has three for each order from 1.
+    For each order from 1, ``sizes`` has the number of distinct n-grams and ``discounts`` has three.
+    ``learnt`` holds the ``checksum`` of every training text.
     """
 
     keys: NgramKeys
     counts: DataFrame
-    shards: int
+    sizes: list[int]
     discounts: list[tuple[float, float, float]]
+    learnt: DataFrame
 
 
-def train(texts: DataFrame, order: int = 3, vocabulary_size: int = 50_000, keep: Store = store) -> KneserNeyModel:
-    """Count all n-grams in the column ``text``, which is read twice, and ``keep`` the counts.
+def train(texts: DataFrame, order: int = 3, keep: Store = store) -> KneserNeyModel:
+    """Count all n-grams in the column ``text``, which is read once, and ``keep`` the counts.
 
-    The vocabulary is the most frequent words among those seen twice in a ``lang``. Counts are divided
-    by the root of their language's size, so that small languages get their share, and ties go by
-    spelling. All other words count as one unknown word, so the model learns where such words occur.
+    Orders are counted from the highest down. A shard cannot tell an n-gram's words from its key, so
+    it returns each total to one of the blocks that sent it. That block credits the n-gram's ending
+    and its context, which is how every distinct n-gram counts once toward the order below.
     """
-    if order < 1 or (vocabulary_size + _FIRST_WORD) ** order >= 2**63:
-        raise ValueError("The order must be positive, and the vocabulary small enough for an n-gram to fit 63 bits")
-    texts = texts.select("lang", whole_text().alias("text"))
-    vocabulary, word_count = _vocabulary(texts, vocabulary_size)
-    keys, route = NgramKeys(vocabulary, order), Route(shard_count(texts.sparkSession, word_count, _SHARD_TOKENS))
-    sent, tables = texts.select("text").mapInArrow(partial(_send_longest, keys=keys, route=route), PARCELS), []
-    for _ in range(order + 1):
-        tables.insert(0, keep(at_each_address(route.deliver(sent), _sum_shard, f"{PARCELS}, rare array<long>")))
-        sent = tables[0].mapInArrow(partial(_send_shorter, base=keys.base, route=route), PARCELS)
-    rare = [table.agg(*(F.sum(F.col("rare")[place]) for place in range(4))).first() for table in tables[1:]]
-    counts = reduce(DataFrame.union, tables).drop("rare")
-    return KneserNeyModel(keys, counts, route.addresses, [estimate_discounts(found) for found in rare])
+    if order < 1:
+        raise ValueError("The order must be positive")
+    with passing_tables(texts.sparkSession) as hold:
+        blocks = word_blocks(texts, [checksum()], hold)
+        shards = shard_count(texts.sparkSession, blocks.token_count, _SHARD_TOKENS)
+        if shards * (order + 1) >> (63 - _FINGERPRINT_BITS):
+            raise ValueError("There is too much training text for a key to name its shard")
+        keys, there, tables = NgramKeys(order, shards), Route(shards), []
+        rows, total_up = blocks.rows.drop("docs"), partial(_sum_shard, back=blocks.route)
+        sent = rows.mapInArrow(partial(_send_longest, keys=keys, route=there), PARCELS)
+        for length in reversed(range(order + 1)):
+            if tables:
+                totals = blocks.route.deliver(tables[0].select("address", "parcel").dropna())
+                credit = partial(_send_shorter, order=length, keys=keys, route=there)
+                sent = at_each_address(rows.unionByName(totals, allowMissingColumns=True), credit, PARCELS)
+            tables.insert(0, keep(at_each_address(there.deliver(sent), total_up, _SUMMED)))
+        learnt = keep(blocks.rows.select(F.inline("docs")).distinct())
+    tallies = [table.agg(*(F.sum(F.col("tally")[place]) for place in range(5))).first() for table in tables[1:]]
+    sizes, discounts = [tally[0] or 0 for tally in tallies], [estimate_discounts(tally[1:]) for tally in tallies]
+    counts = reduce(DataFrame.union, tables).select("address", "counts").dropna()
+    return KneserNeyModel(keys, counts, sizes, discounts, learnt)
 
 
 def estimate_discounts(rare: Sequence[int | None]) -> tuple[float, float, float]:
@@ -113,159 +129,127 @@ def estimate_discounts(rare: Sequence[int | None]) -> tuple[float, float, float]
 
 
 def perplexities(
-    docs: DataFrame, model: KneserNeyModel, carried: Sequence[Column | str], unknown_words: int = 10**7, waves: int = 4
+    docs: DataFrame, model: KneserNeyModel, carried: Sequence[Column | str], unseen_words: int = 10**7, waves: int = 8
 ) -> DataFrame:
     """For each row the ``carried`` columns, ``n_tokens`` (its words and its end) and ``perplexity``.
 
-    The unknown word's probability is shared evenly by ``unknown_words`` possible spellings, or
-    gibberish would be the most probable text of all. The corpus is scored in several ``waves``,
-    one after the other, which divides the scratch space needed and has no effect on the result.
+    What the lowest order's discounts set free is shared evenly by the model's words and
+    ``unseen_words`` more. The corpus is scored in up to so many ``waves``, one after the other. Each
+    scans ``docs`` again, so they trade time for scratch space, and they have no effect on the result.
     """
-    texts = docs.select(F.struct(*carried).alias("doc"), whole_text().alias("text"))
-    kind = texts.schema["doc"].dataType.toNullable()
-    layout = StructType().add("parcel", "binary").add("n_tokens", "long").add("docs", ArrayType(kind))
-    result = StructType().add("doc", kind).add("n_tokens", "long").add("perplexity", "double")
-    score = partial(
-        _score_block, keys=model.keys, shards=model.shards, discounts=model.discounts, unknown_words=unknown_words
-    )
-    with passing_tables(docs.sparkSession) as keep:
-        blocks = keep(with_places(texts.mapInArrow(partial(_token_blocks, keys=model.keys), layout)))
-        block_count, token_count = blocks.agg(F.count("*"), F.sum("n_tokens")).first()
-        number = total_before_slice(blocks, F.lit(1)) + F.col(PLACE)
-        # A wave has at least a block for each shard's task, where there are that many.
-        per_wave = max(-(-block_count // waves), model.shards)
-        copies = (token_count or 0) // waves // (model.shards * _SHARD_TOKENS) + 1
-        scored = []
-        for first in range(0, max(block_count, 1), per_wave):
-            wave = blocks.select((number - first).cast("int").alias("address"), "parcel", "docs")
-            wave = wave.where(F.col("address").between(0, per_wave - 1))
-            answers = _answers(wave, model, copies, Route(per_wave))
-            scored.append(store(at_each_address(wave.unionByName(answers, allowMissingColumns=True), score, result)))
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    waves, scored = min(waves, text_bytes // _WAVE_BYTES + 1), []
+    score = partial(_score_block, keys=model.keys, discounts=model.discounts, outcomes=model.sizes[0] + unseen_words)
+    for wave in range(waves):
+        with passing_tables(docs.sparkSession) as hold:
+            blocks = word_blocks(docs.where(F.pmod(F.xxhash64("text"), waves) == wave), carried, hold)
+            kind = blocks.rows.schema["docs"].dataType.elementType
+            result = StructType().add("doc", kind).add("n_tokens", "long").add("perplexity", "double")
+            together = blocks.rows.unionByName(_answers(blocks, model), allowMissingColumns=True)
+            scored.append(store(at_each_address(together, score, result)))
     return reduce(DataFrame.union, scored).select("doc.*", "n_tokens", "perplexity")
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
-    """The chosen words, and the number of words in all texts."""
-    with passing_tables(texts.sparkSession) as keep:
-        spelt = texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
-        counts = keep(spelt.groupBy("lang", "word").count())
-        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-        weight = F.max(F.col("count") / F.sqrt("total")).alias("weight")
-        weighed = lookup(counts.where(F.col("count") > 1), totals, ["lang"]).groupBy("word").agg(weight)
-        chosen = [row.word for row in weighed.orderBy(F.desc("weight"), "word").take(size)]
-        return pa.array(chosen, pa.string()), counts.agg(F.sum("count")).first()[0] or 0
-
-
-def _answers(blocks: DataFrame, model: KneserNeyModel, copies: int, back: Route) -> DataFrame:
-    """Join the blocks' n-grams to their counts. Each of a shard's ``copies`` serves some of the blocks."""
-    there = Route(model.shards * copies)
-    asked = blocks.drop("docs").mapInArrow(partial(_ask, keys=model.keys, shards=model.shards, route=there), PARCELS)
-    addresses = F.sequence("address", F.lit(there.addresses - 1), F.lit(model.shards))
-    counts = model.counts.select(F.explode(addresses).alias("address"), F.col("parcel").alias("counts"))
-    together = there.deliver(asked).unionByName(counts, allowMissingColumns=True)
-    return back.deliver(at_each_address(together, partial(_answer, route=back), PARCELS))
-
-
-def _summed(records: np.ndarray) -> np.ndarray:
-    """One record per key, which is the first field, in key order and with the other fields added up."""
-    order = np.argsort(records[0])
-    firsts = run_offsets(records[0][order])[:-1]
-    return np.stack([records[0][order[firsts]], *(np.add.reduceat(field[order], firsts) for field in records[1:])])
-
-
-def _send_to_shards(records: np.ndarray, route: Route) -> list[pa.RecordBatch]:
-    return route.send(np.vstack([scatter(records[0], route.addresses), records])).to_batches()
-
-
 def _send_longest(batches: Iterator[pa.RecordBatch], keys: NgramKeys, route: Route) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in text_blocks(batch["text"]):
-            ngrams, counts = np.unique(keys.ending_at(keys.tokens(batch["text"][rows]))[-1], return_counts=True)
-            yield from _send_to_shards(_counted(ngrams, counts), route)
-
-
-def _send_shorter(batches: Iterator[pa.RecordBatch], base: int, route: Route) -> Iterator[pa.RecordBatch]:
-    """Each n-gram is one more word before its ending, and one more extension of its beginning."""
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            ngrams, counts = unpack(parcel.as_py())[:2]
-            ngrams, counts = ngrams[counts > 0], counts[counts > 0]
-            first_digit = 1
-            while first_digit * base <= ngrams.max(initial=0):
-                first_digit *= base
-            yield from _send_to_shards(_counted(*np.unique(ngrams % first_digit, return_counts=True)), route)
-            extended = np.stack([ngrams // base, np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2])
-            yield from _send_to_shards(_summed(extended), route)
+        for block, tokens in block_tokens(batch):
+            ngrams, places = np.unique(keys.ending_at(tokens)[-1], return_inverse=True)
+            credits = np.zeros((5, len(ngrams)), np.int64)
+            credits[0] = np.bincount(places[tokens != START], minlength=len(ngrams))
+            yield from _send_credits(ngrams, credits, block, keys, route).to_batches()
 
 
-def _counted(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.vstack([ngrams, counts, np.zeros((4, len(ngrams)), np.int64)])
-
+def _send_shorter(rows: pa.Table, order: int, keys: NgramKeys, route: Route) -> pa.Table:
+    """Each n-gram returned to a block is one more word before its ending and one more after its context."""
+    totals = rows["parcel"].drop_null()
+    if not len(totals):
+        return route.send(np.empty((1, 0), np.int64))
+    (_, numbers, counts), (block, tokens) = unpack_all(totals), next(block_tokens(rows))
+    shorter, longer = keys.ending_at(tokens)[order : order + 2]
+    ngrams, places = np.unique(shorter, return_inverse=True)
+    by_key = np.argsort(longer)
+    ends = by_key[run_offsets(longer[by_key])[numbers]]
+    endings, contexts, credits = places[ends], places[ends - 1], np.zeros((5, len(ngrams)), np.int64)
+    credits[0] = np.bincount(endings, minlength=len(ngrams))
+    credits[1:] = [np.bincount(contexts, part, len(ngrams)) for part in (counts, counts == 1, counts == 2, counts > 2)]
+    return _send_credits(ngrams, credits, block, keys, route)
 
-def _sum_shard(rows: pa.Table) -> pa.Table:
-    records = _summed(unpack_all(rows["parcel"])[1:])
-    rare = [np.count_nonzero(records[1] == count) for count in (1, 2, 3, 4)]
-    return pa.table({"address": rows["address"][:1], "parcel": [pack(records)], "rare": [rare]})
 
+def _send_credits(ngrams: np.ndarray, credits: np.ndarray, block: int, keys: NgramKeys, route: Route) -> pa.Table:
+    """Records of the shard's address, the block's, the n-gram's number there, its key and its credits."""
+    numbers = np.flatnonzero(credits.any(axis=0))
+    ngrams, senders = ngrams[numbers], np.full(len(numbers), block)
+    return route.send(np.vstack([keys.homes(ngrams), senders, numbers, ngrams, credits.take(numbers, axis=1)]))
 
-def _token_blocks(batches: Iterator[pa.RecordBatch], keys: NgramKeys) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_blocks(batch["text"]):
-            tokens, docs = keys.tokens(batch["text"][rows]), batch["doc"][rows]
-            listed = pa.ListArray.from_arrays([0, len(docs)], docs)
-            yield pa.record_batch({"parcel": [pack(tokens[None])], "n_tokens": [len(tokens)], "docs": listed})
 
+def _sum_shard(rows: pa.Table, back: Route) -> pa.Table:
+    """Parcels that return the totals, and a row with the shard's ``counts`` in key order.
 
-def _questions(orders: list[np.ndarray], base: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct n-grams and contexts, by shard and then by key, and the shard of each."""
-    # Every other context is the n-gram that ends a token earlier.
-    padding = [ngrams[:1] // base for ngrams in orders]
-    asked = np.sort(np.concatenate([*orders, *padding]))
-    asked = asked[run_offsets(asked)[:-1]]
-    homes = scatter(asked, shards)
-    order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-    return asked[order], homes[order]
+    That row's ``tally`` is the number of n-grams, and of those with the counts 1, 2, 3 and 4.
+    """
+    _, blocks, numbers, ngrams, *credits = unpack_all(rows["parcel"])
+    by_key = np.argsort(ngrams)
+    firsts = run_offsets(ngrams[by_key])[:-1]
+    counts = np.stack([ngrams[by_key[firsts]], *(np.add.reduceat(field[by_key], firsts) for field in credits)])
+    chosen, totals = by_key[firsts][counts[1] > 0], counts[1][counts[1] > 0]
+    tally = [len(totals), *(np.count_nonzero(totals == count) for count in (1, 2, 3, 4))]
+    shard = pa.table({"address": rows["address"][:1], "counts": [pack(counts)], "tally": [tally]})
+    returned = back.send(np.stack([blocks[chosen], numbers[chosen], totals]))
+    return pa.concat_tables([returned, shard], promote_options="default")
+
+
+def _answers(blocks: WordBlocks, model: KneserNeyModel) -> DataFrame:
+    """Join the blocks' n-grams to their counts. A shard that would be asked too much has several copies."""
+    shards = model.keys.shards
+    there = Route(shards * (blocks.token_count // (shards * _SHARD_TOKENS) + 1))
+    asked = blocks.rows.drop("docs").mapInArrow(partial(_ask, keys=model.keys, route=there), PARCELS)
+    addresses = F.sequence("address", F.lit(there.addresses - 1), F.lit(shards))
+    counts = model.counts.select(F.explode(addresses).alias("address"), "counts")
+    together = there.deliver(asked).unionByName(counts, allowMissingColumns=True)
+    return blocks.route.deliver(at_each_address(together, partial(_answer, route=blocks.route), PARCELS))
 
 
-def _ask(batches: Iterator[pa.RecordBatch], keys: NgramKeys, shards: int, route: Route) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], keys: NgramKeys, route: Route) -> Iterator[pa.RecordBatch]:
     """Records of the shard's address, the block's, the question's number and its key."""
     for batch in batches:
-        for block, parcel in zip(batch["address"].to_pylist(), batch["parcel"]):
-            asked, homes = _questions(keys.ending_at(unpack(parcel.as_py())[0]), keys.base, shards)
-            addresses = (homes + block * shards) % route.addresses
+        for block, tokens in block_tokens(batch):
+            asked = np.concatenate([ngrams[run_offsets(ngrams)[:-1]] for ngrams in np.sort(keys.ending_at(tokens))])
+            addresses = keys.homes(asked) + block * keys.shards % route.addresses
             records = np.stack([addresses, np.full(len(asked), block), np.arange(len(asked)), asked])
             yield from route.send(records).to_batches()
 
 
 def _answer(rows: pa.Table, route: Route) -> pa.Table:
     """Records of the block's address, the question's number and the counts, for the keys that have any."""
-    questions, counts = rows["parcel"].drop_null(), rows["counts"].drop_null()
-    if not len(questions) or not len(counts):
+    questions, orders = rows["parcel"].drop_null(), rows["counts"].drop_null()
+    if not len(questions) or not len(orders):
         return route.send(np.empty((1, 0), np.int64))
-    questions, counts = unpack_all(questions), unpack_all(counts)
-    places = pd.Index(counts[0]).get_indexer(questions[3])
-    found = np.flatnonzero(places >= 0)
+    counts = np.hstack(sorted((unpack(parcel.as_py()) for parcel in orders), key=lambda records: records[0, 0]))
+    questions = unpack_all(questions)
+    places = np.searchsorted(counts[0, :-1], questions[3])
+    found = np.flatnonzero(counts[0][places] == questions[3])
     return route.send(np.vstack([questions[1:3].take(found, axis=1), counts[1:].take(places[found], axis=1)]))
 
 
-def _score_block(rows: pa.Table, keys: NgramKeys, shards: int, discounts: list[tuple], unknown_words: int) -> pa.Table:
-    is_block = rows["docs"].is_valid()
-    tokens = unpack_all(rows["parcel"].filter(is_block))[0]
-    orders = keys.ending_at(tokens)
-    asked = pd.Index(_questions(orders, keys.base, shards)[0])
-    known = np.zeros((5, len(asked)), np.int64)
-    for parcel in rows["parcel"].filter(pc.invert(is_block)):
+def _score_block(rows: pa.Table, keys: NgramKeys, discounts: list[tuple], outcomes: int) -> pa.Table:
+    _, tokens = next(block_tokens(rows))
+    numbers, question_count = [], 0
+    for ngrams in keys.ending_at(tokens):
+        asked, places = np.unique(ngrams, return_inverse=True)
+        numbers.append(question_count + places)
+        question_count += len(asked)
+    known = np.zeros((5, question_count), np.int64)
+    for parcel in rows["parcel"].drop_null():
         answers = unpack(parcel.as_py())
         known[:, answers[1]] = answers[2:]
-    # Any word, the unknown one or the end can come next.
-    probabilities = np.full(len(tokens), 1 / (len(keys.vocabulary) + 2))
-    for ngrams, order_discounts in zip(orders, discounts):
-        counts, contexts = known[0][asked.get_indexer(ngrams)], asked.get_indexer(ngrams // keys.base)
+    predicted = np.flatnonzero(tokens != START)
+    probabilities = np.full(len(predicted), 1 / outcomes)
+    for order, order_discounts in enumerate(discounts, 1):
+        counts, contexts = known[0][numbers[order][predicted]], numbers[order - 1][predicted - 1]
         own = counts - np.array([0, *order_discounts])[np.minimum(counts, 3)]
         freed = sum(discount * extensions[contexts] for discount, extensions in zip(order_discounts, known[2:]))
         totals = known[1][contexts]
         np.divide(own + freed * probabilities, totals, out=probabilities, where=totals > 0)
-    surprise = np.log(unknown_words) * (tokens == UNKNOWN) - np.log(probabilities)
-    offsets = np.concatenate([[0], np.flatnonzero(tokens == END) + 1])
-    perplexity = np.exp(np.add.reduceat(surprise, offsets[:-1]) / np.diff(offsets))
-    return pa.table({"doc": pc.list_flatten(rows["docs"]), "n_tokens": np.diff(offsets), "perplexity": perplexity})
+    lengths = np.diff(np.flatnonzero(tokens == START), append=len(tokens)) - 1
+    perplexity = np.exp(-np.add.reduceat(np.log(probabilities), offsets_of(lengths)[:-1]) / lengths)
+    return pa.table({"doc": pc.list_flatten(rows["docs"]), "n_tokens": lengths, "perplexity": perplexity})

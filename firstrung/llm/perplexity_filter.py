@@ -24,7 +24,6 @@ class PerplexityRules:
     """
 
     order: int = 3
-    vocabulary_size: int = 50_000
     quantile: float = 0.7
     margin: float = 20.0
 
@@ -38,7 +37,7 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules
 
     A null text is an empty one, which has only its end to predict. A null ``lang`` is a language of
     its own. Repeated rows and null ids are scored like any others, and other columns are ignored.
-    Without trusted text all words are unknown and equally likely. No rows give no rows.
+    Without trusted text all words are unseen and equally likely. No rows give no rows.
     """
     judged = _judged(docs, trusted, rules)
     return judged.select(key_doc_id().alias("doc_id"), "lang", "n_tokens", "perplexity", "threshold", "kept")
@@ -52,14 +51,11 @@ def keep_fluent_documents(docs: DataFrame, trusted: DataFrame, rules: Perplexity
 
 def _judged(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules) -> DataFrame:
     with passing_tables(docs.sparkSession) as keep:
-        with passing_tables(docs.sparkSession) as hold:
-            training = hold(trusted.select(*key_columns(), "lang", "text"))
-            model = kneser_ney.train(training, rules.order, rules.vocabulary_size, keep)
-            learnt = store(training.select("checksum").distinct())
+        model = kneser_ney.train(trusted, rules.order, keep)
         scores = kneser_ney.perplexities(docs, model, [*key_columns(), "lang"])
-    # In steps of a thousandth of the logarithm, each task sums a language up in a few thousand counts.
-    usual = F.exp(F.percentile(F.ceil(1000 * F.log("perplexity")), rules.quantile) / 1000)
-    unseen = lookup(scores, learnt, ["checksum"], "left_anti")
-    thresholds = unseen.groupBy("lang").agg((rules.margin * usual).alias("threshold"))
+        # In steps of a thousandth of the logarithm, each task sums a language up in a few thousand counts.
+        usual = F.exp(F.percentile(F.ceil(1000 * F.log("perplexity")), rules.quantile) / 1000)
+        unseen = lookup(scores, model.learnt, ["checksum"], "left_anti")
+        thresholds = store(unseen.groupBy("lang").agg((rules.margin * usual).alias("threshold")))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return lookup(scores, store(thresholds), ["lang"], "left").withColumn("kept", kept)
+    return lookup(scores, thresholds, ["lang"], "left").withColumn("kept", kept)

@@ -5,19 +5,20 @@ import pytest
 
 from firstrung.llm import blocks, kneser_ney
 from firstrung.llm.perplexity_filter import PerplexityRules, judge_perplexity, keep_fluent_documents
-from tests.llm.corpus import awkward_rows, documents, prose, words_of
+from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, documents, prose, words_of
+
+UNSEEN_WORDS = 10**7
 
 
 class TextbookModel:
     """The same estimates, written down with dictionaries. Markers hold a space, which no word does."""
 
-    def __init__(self, texts, order, vocabulary_size):
-        frequencies = Counter(word for text in texts for word in words_of(text))
-        ranked = sorted((word for word in frequencies if frequencies[word] > 1), key=lambda w: (-frequencies[w], w))
-        self.order, self.words = order, set(ranked[:vocabulary_size])
-        self.after, self.discounts = defaultdict(dict), {}
+    def __init__(self, texts, order):
+        self.order, self.words = order, {word for text in texts for word in [*words_of(text), " end"]}
+        self.after, self.discounts, self.sizes = defaultdict(dict), {}, []
         counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
         for size in range(order, 0, -1):
+            self.sizes.insert(0, len(counts))
             for ngram, count in counts.items():
                 self.after[ngram[:-1]][ngram[-1]] = count
             n, self.discounts[size] = Counter(counts.values()), [0, 0.5, 1, 1.5]
@@ -28,13 +29,12 @@ class TextbookModel:
             counts = Counter(ngram[1:] for ngram in counts)
 
     def ngrams(self, text):
-        words = [word if word in self.words else " unknown" for word in words_of(text)]
-        tokens = [*[" start"] * (self.order - 1), *words, " end"]
+        tokens = [*[" start"] * (self.order - 1), *words_of(text), " end"]
         return list(zip(*(tokens[step:] for step in range(self.order))))
 
     def probability(self, ngram):
         if not ngram:
-            return 1 / (len(self.words) + 2)
+            return 1 / (len(self.words) + UNSEEN_WORDS)
         lower, after, discounts = self.probability(ngram[1:]), self.after[ngram[:-1]], self.discounts[len(ngram)]
         if not after:
             return lower
@@ -42,7 +42,7 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + freed * lower) / sum(after.values())
 
     def perplexity(self, text):
-        shares = [self.probability(ngram) / (1e7 if ngram[-1] == " unknown" else 1) for ngram in self.ngrams(text)]
+        shares = [self.probability(ngram) for ngram in self.ngrams(text)]
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 
@@ -52,23 +52,29 @@ def test_sharded_scores_equal_the_textbook_model(spark, configure, monkeypatch,
     configure({"spark.sql.shuffle.partitions": 3})
     monkeypatch.setattr(blocks, "TEXT_BLOCK", 20_000)
     monkeypatch.setattr(kneser_ney, "_SHARD_TOKENS", 1500)
+    monkeypatch.setattr(kneser_ney, "_WAVE_BYTES", 50_000)
     texts = [*(prose(seed, 120) for seed in range(200)), None, "", " x ", "never seen words\n"]
     training = [*texts[:30], texts[0], "", None]
-    textbook = TextbookModel(training, order, 300)
+    textbook = TextbookModel(training, order)
     for ngram in textbook.ngrams(texts[40])[:4]:
-        outcomes = [*textbook.words, " unknown", " end"]
-        assert sum(textbook.probability((*ngram[:-1], word)) for word in outcomes) == pytest.approx(1)
-    model = kneser_ney.train(documents(spark, [(0, text, "en") for text in training]), order, 300)
+        seen = sum(textbook.probability((*ngram[:-1], word)) for word in textbook.words)
+        assert seen + UNSEEN_WORDS * textbook.probability((*ngram[:-1], " unseen")) == pytest.approx(1)
+    model = kneser_ney.train(documents(spark, [(0, text, "en") for text in training]), order)
+    assert model.sizes == textbook.sizes
     docs = documents(spark, [(place, text, "en") for place, text in enumerate(texts)])
     scored = sorted(kneser_ney.perplexities(docs, model, ["doc_id"], waves=2).collect())
     assert [row.n_tokens for row in scored] == [len(words_of(text)) + 1 for text in texts]
     assert [row.perplexity for row in scored] == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-9)
 
 
-def test_a_small_language_gets_its_share_of_the_vocabulary(spark):
-    rows = [(1, prose(1, 40_000), "en"), (2, prose(2, 400, "klmpuy"), "xx")]
-    vocabulary = kneser_ney.train(documents(spark, rows), order=1, vocabulary_size=100).keys.vocabulary.to_pylist()
-    assert len(set(vocabulary) & set(words_of(rows[1][1]))) >= 5
+def test_every_word_is_told_apart_however_many_there_are(spark):
+    texts = [" ".join(f"w{number}" for number in range(first, first + 30_000)) for first in range(0, 150_000, 30_000)]
+    training, asked = [*texts[:4], *AWKWARD_TEXTS], [*texts, *AWKWARD_TEXTS]
+    model = kneser_ney.train(documents(spark, [(0, text, "en") for text in training]), order=1)
+    assert model.sizes == [len({word for text in training for word in words_of(text)}) + 1]
+    docs = documents(spark, [(place, text, "en") for place, text in enumerate(asked)])
+    scored = [row.perplexity for row in sorted(kneser_ney.perplexities(docs, model, ["doc_id"]).collect())]
+    assert scored[:4] == pytest.approx([scored[0]] * 4) and scored.pop(4) > 50 * max(scored)
 
 
 def two_languages():
@@ -99,7 +105,7 @@ def test_awkward_rows_without_any_trusted_text(spark):
     judged = judge_perplexity(documents(spark, rows), documents(spark, [])).collect()
     expected = [(key, lang, len(words_of(text)) + 1) for key, text, lang in rows]
     assert Counter(row[:3] for row in judged) == Counter(expected)
-    assert all(row.kept and row.perplexity == pytest.approx(2 * 1e7 ** (1 - 1 / row.n_tokens)) for row in judged)
+    assert all(row.kept and row.perplexity == pytest.approx(UNSEEN_WORDS) for row in judged)
 
 
 def test_no_documents(spark):
