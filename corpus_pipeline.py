@@ -62,8 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences that all stages make of a folder's ``documents``.
 
     Null and empty texts go at the first stage. Nulls elsewhere and any further columns pass through
-    to the last, which ignores them. Repeated rows stay or go together, and no documents give no
-    sequences.
+    to the last, which ignores them. Of repeated rows at most one is packed, and no documents give
+    no sequences.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:

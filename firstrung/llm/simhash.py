@@ -49,14 +49,24 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 1024
 ) -> DataFrame:
-    """The document with the smallest id of each group, unchanged. Its repeated rows stay with it."""
+    """The document with the smallest id of each group, unchanged and as one row.
+
+    Of its repeated rows the same one stays in every run, even if they differ in other columns.
+    Nulls and empty tables are treated as in :func:`near_duplicate_groups`.
+    """
     grouped = _with_first_of_group(docs, shingle_words, max_distance, max_bucket)
-    firsts = grouped.where(F.struct(*KEY) == F.col("first")).select(*KEY)
-    return beside(docs, firsts, "left_semi").select("doc.*")
+    firsts = store(grouped.where(F.struct(*KEY) == F.col("first")).select(*KEY, "repeated"))
+    kept, repeated = beside(docs, firsts.where("NOT repeated"), "left_semi").select("doc"), firsts.where("repeated")
+    if not repeated.isEmpty():
+        # Only these texts are aggregated. Wrapping their key leaves Spark free to split a hot one in the join.
+        copies = beside(docs, repeated, "left_semi").groupBy(F.struct(*KEY))
+        chosen = F.min_by("doc", F.xxhash64(F.col("doc").cast("string")))
+        kept = kept.union(copies.agg(chosen.alias("doc")).select("doc"))
+    return kept.select("doc.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Each document's ``KEY`` and its 64-bit ``fingerprint``.
+    """Each document's ``KEY``, its 64-bit ``fingerprint`` and whether it is ``repeated`` in several rows.
 
     A bit is set if it is set in the XXH64 of over half the text's shingles, repeats included. Only
     A to Z are lower-cased. A text with fewer words than a shingle is one shingle.
@@ -72,13 +82,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     keyed = docs.select(*key_columns(), "text")
-    shingles = keyed.select(*KEY, F.explode_outer(let(words(lowered), hashes)).alias("h"))
+    shingles = keyed.select(*KEY, F.posexplode_outer(let(words(lowered), hashes)).alias("start", "h"))
     # Each sum counts two bits, 32 apart. A text's shingles are summed before they leave their task.
     sums = [F.expr(f"sum(shiftright(h, {bit}) & {1 << 32 | 1})").alias(f"set{bit}") for bit in range(32)]
-    votes = shingles.groupBy(*KEY).agg(F.count("h").alias("shingles"), *sums)
+    repeated = (F.count_if(F.coalesce("start", F.lit(0)) == 0) > 1).alias("repeated")
+    votes = shingles.groupBy(*KEY).agg(F.count("h").alias("shingles"), repeated, *sums)
     counts = [f"shiftright(set{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}" for bit in range(64)]
     bits = [f"if(2 * ({count}) > shingles, shiftleft(1L, {bit}), 0L)" for bit, count in enumerate(counts)]
-    return votes.select(*KEY, _union(F.expr(f"array({', '.join(bits)})")).alias("fingerprint"))
+    return votes.select(*KEY, _union(F.expr(f"array({', '.join(bits)})")).alias("fingerprint"), "repeated")
 
 
 def hamming_links(values: DataFrame, max_distance: int = 2, max_bucket: int = 1024) -> DataFrame:

@@ -123,13 +123,14 @@ def run_pipeline(spark, folder, rows):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = [*((row[0], 1) for row in rows[:20]), (None, 1), (25, None)]
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    return {doc_id for row in corpus_pipeline.run(spark, str(folder)).collect() for doc_id in row.doc_ids}
+    sequences = corpus_pipeline.run(spark, str(folder)).collect()
+    return Counter(doc_id for row in sequences for doc_id, start in zip(row.doc_ids, row.starts) if start == 0)
 
 
 def test_the_pipeline_on_awkward_rows(spark, tmp_path):
     rows = [*((seed, prose(seed, 300), "en") for seed in range(30)), (30, prose(0, 300), "en"), *awkward_rows()]
-    assert run_pipeline(spark, tmp_path, rows) == {*range(30), 1010, 1050, 1051, None}
+    assert run_pipeline(spark, tmp_path, rows) == Counter([*range(30), 1010, 1050, 1051, 1051, None])
 
 
 def test_the_pipeline_on_no_documents(spark, tmp_path):
-    assert run_pipeline(spark, tmp_path, []) == set()
+    assert run_pipeline(spark, tmp_path, []) == Counter()

@@ -80,7 +80,13 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, [*rows, (7, "other words here", "en"), (7, "other words here", "en")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [2, 5, 7, 7]
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 5, 7]
+
+
+def test_the_same_one_of_many_repeated_rows_stays(spark, like_a_cluster):
+    rows = [*((1, "one text in many rows", lang) for lang in ["en", "de", None] * 20), *[(None, None, None)] * 2]
+    kept = [tuples(drop_near_duplicates(documents(spark, some))) for some in (rows, rows[::-1])]
+    assert Counter(row[0] for row in kept[0]) == {1: 1, None: 1} and kept[0] == kept[1]
 
 
 def test_no_documents(spark):
