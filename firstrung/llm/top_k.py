@@ -10,11 +10,12 @@ greatest, it gives the cosine that a vector there needs at least:
 - Otherwise the vectors that are too short are pruned.
 
 What remains is verified by exact integer products. Buckets have a fixed number of rows, so equal
-lengths never crowd one, and each task holds one bucket and one block of queries at a time.
+lengths never crowd one. A task works on a *tile*: a shelf of buckets and a party of query blocks,
+both bounded. A query thus travels once per shelf, its bar rises from bucket to bucket within the
+task, and only its best k of the whole shelf travel on.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 from firstrung.llm.blocks import list_view
 from firstrung.llm.parcels import pack, unpack
 from firstrung.llm.scratch import passing_tables, store
-from firstrung.operators.joins import lookup
 from firstrung.operators.ordering import with_row_number
 from firstrung.operators.ranking import top_per_group
+from firstrung.session import shuffle_partitions
 
 _MATCHES = "query_id long, vec_id long, score long"
 
@@ -34,6 +35,7 @@ _MATCHES = "query_id long, vec_id long, score long"
 MAX_LENGTH = 3e9
 
 _NO_BAR = -(2**63)
+_NO_MATCHES = np.empty((3, 0), np.int64)
 
 # Bounds are computed in floating point and loosened by this much, so rounding never prunes a match.
 _SLACK = 1e-6
@@ -44,6 +46,9 @@ _FOCUS = 8
 # Each pass visits so many times the buckets of all before it, and then raises the bars.
 _GROWTH = 8
 
+# The most buckets, and the most blocks of queries, in one tile.
+_SHELF, _PARTY = 64, 32
+
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
     """Each component x as the whole number ``floor(scale * x)``; null where x is not finite."""
@@ -74,15 +79,13 @@ def top_inner_products(
     with passing_tables(spark) as keep:
         buckets = keep(_packed(_in_groups(keep(_usable(vectors)), bucket_size), ["vec_id"]))
         waiting = _in_groups(keep(_usable(queries)), block_size)
-        first, count = 0, buckets.count()
-        while first < count:
+        first, count, blocks = 0, buckets.count(), -(-waiting.count() // block_size)
+        while blocks and first < count:
             last = min(_GROWTH * first, count - 1)
             visited = buckets.where(F.col("number").between(first, last))
             asking = _still_asking(waiting, best, k, visited.agg(F.max("longest")).first()[0])
-            visits = _packed(asking, ["vec_id", "bar"]).select(
-                F.col("parcel").alias("queries"), F.explode(F.expr(f"sequence({first}L, {last}L)")).alias("number")
-            )
-            found = lookup(visits, visited, ["number"]).mapInArrow(partial(_visit, k=k), _MATCHES)
+            tiles = _tiles(visited, last + 1 - first, _packed(asking, ["vec_id", "bar"]), blocks)
+            found = tiles.groupBy("tile").applyInArrow(lambda tile: _search_tile(tile, k), _MATCHES)
             matches = best.drop("rank").union(found)
             best, first = keep(top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")), last + 1
         return store(best.select("query_id", "rank", "vec_id", "score"))
@@ -169,22 +172,50 @@ def _still_asking(queries: DataFrame, best: DataFrame, k: int, longest: float) -
     return barred.where(F.col("bar") <= F.col("length") * longest * (1 + _SLACK))
 
 
-def _visit(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, stored in zip(batch["queries"], batch["parcel"]):
-            block, stored = unpack(block.as_py()), unpack(stored.as_py())
-            width = max(len(block) - 2, len(stored) - 1)
-            queries, vectors = (np.pad(part, [(0, width - len(part)), (0, 0)]).T for part in (block[2:], stored[1:]))
-            bucket, matches = Bucket(stored[0], vectors), [np.empty((3, 0), np.int64)]
-            for askers, places in bucket.candidates(queries, block[1]):
-                matches.append(_verified(block[0][askers], block[1][askers], queries[askers], bucket, places, k))
-            yield pa.record_batch(list(np.concatenate(matches, axis=1)), ["query_id", "vec_id", "score"])
+def _tiles(buckets: DataFrame, bucket_count: int, blocks: DataFrame, block_count: int) -> DataFrame:
+    """Deal buckets to shelves and blocks to parties, and send each to every ``tile`` that it is part of."""
+    partitions = shuffle_partitions(buckets.sparkSession)
+    shelves = max(-(-bucket_count // _SHELF), min(bucket_count, partitions))
+    parties = max(-(-block_count // _PARTY), min(block_count, partitions // shelves))
+    of_shelf = F.expr(f"sequence(number % {shelves}, {shelves * parties - 1}L, {shelves}L)")
+    of_party = F.expr(f"sequence(number % {parties} * {shelves}, (number % {parties} + 1) * {shelves} - 1)")
+    stored = buckets.select(F.explode(of_shelf).alias("tile"), "longest", "parcel")
+    asking = blocks.select(F.explode(of_party).alias("tile"), F.col("parcel").alias("queries"))
+    return stored.unionByName(asking, allowMissingColumns=True).repartition(partitions, "tile")
+
+
+def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    shelf = tile.select(["longest", "parcel"]).drop_null().sort_by([("longest", "descending")])
+    matches = [_search_shelf(unpack(block.as_py()), shelf, k) for block in tile["queries"].drop_null()]
+    return pa.table(list(np.hstack([_NO_MATCHES, *matches])), ["query_id", "vec_id", "score"])
+
+
+def _search_shelf(block: np.ndarray, shelf: pa.Table, k: int) -> np.ndarray:
+    """Query id, vector id and score of each query's best ``k`` on the shelf that reach its bar."""
+    query_ids, bars, best = block[0], block[1], _NO_MATCHES
+    reach = np.linalg.norm(block[2:], axis=0) * (1 + _SLACK)
+    for longest, parcel in zip(shelf["longest"].to_pylist(), shelf["parcel"]):
+        if (bars > reach * longest).all():
+            break
+        stored = unpack(parcel.as_py())
+        width = max(len(block) - 2, len(stored) - 1)
+        queries, vectors = (np.pad(part, [(0, width - len(part)), (0, 0)]).T for part in (block[2:], stored[1:]))
+        bucket, matches = Bucket(stored[0], vectors), [best]
+        for askers, places in bucket.candidates(queries, bars):
+            rows, ids, scores = _verified(query_ids[askers], bars[askers], queries[askers], bucket, places, k)
+            matches.append(np.stack([askers[rows], ids, scores]))
+        best = np.hstack(matches)
+        best = best[:, np.lexsort([best[1], -best[2], best[0]])]
+        ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
+        bars[best[0, ranks == k]] = best[2, ranks == k]
+        best = best[:, ranks <= k]
+    return np.stack([query_ids[best[0]], best[1], best[2]])
 
 
 def _verified(
     query_ids: np.ndarray, bars: np.ndarray, queries: np.ndarray, bucket: Bucket, places: np.ndarray, k: int
 ) -> np.ndarray:
-    """Query id, vector id and score of each query's best ``k`` candidates that reach its bar."""
+    """Query's place, vector id and score of each query's best ``k`` candidates that reach its bar."""
     places = places[np.argsort(bucket.ids[places])]
     ids, vectors = bucket.ids[places], bucket.vectors[places]
     # Below 2**53 every partial sum is exact in floating point, where matrix products are fast.
@@ -196,4 +227,4 @@ def _verified(
         floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, [-k]])
     tied = scores == floor
     rows, columns = np.nonzero((scores > floor) | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))
-    return np.stack([query_ids[rows], ids[columns], scores[rows, columns]])
+    return np.stack([rows, ids[columns], scores[rows, columns]])

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from firstrung.llm import top_k
 from firstrung.llm.top_k import Bucket, quantized, top_inner_products
 from tests.llm.corpus import with_clashing_columns
 from tests.support import evaluate, frame, tuples
@@ -36,6 +37,16 @@ def test_the_search_equals_brute_force(spark, shape):
     assert sorted(tuples(found)) == brute_force(rows[::10], rows, 5)
 
 
+@pytest.mark.parametrize(("shelf", "party"), [(64, 32), (5, 2)])
+def test_tiles_of_many_buckets_and_blocks_lose_no_tie(spark, configure, monkeypatch, shelf, party):
+    configure({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(top_k, "_SHELF", shelf)
+    monkeypatch.setattr(top_k, "_PARTY", party)
+    rows = list(enumerate(np.random.default_rng(1).integers(-2, 3, (700, 4)).tolist()))
+    found = top_inner_products(table(spark, rows[::10]), table(spark, rows), 5, bucket_size=10, block_size=16)
+    assert sorted(tuples(found)) == brute_force(rows[::10], rows, 5)
+
+
 @pytest.mark.parametrize("shape", ["unequal lengths", "tight clusters"])
 def test_pruning_spares_most_products_but_no_match(shape):
     vectors = made_up_vectors(shape)
