@@ -32,7 +32,7 @@ from firstrung.llm.blocks import offsets_of, run_offsets
 from firstrung.llm.documents import checksum
 from firstrung.llm.parcels import PARCELS, Route, at_each_address, pack, shard_count, unpack, unpack_all
 from firstrung.llm.scratch import Store, passing_tables, store
-from firstrung.llm.word_blocks import START, WordBlocks, block_tokens, word_blocks
+from firstrung.llm.word_blocks import HASH_BITS, Ngrams, WordBlock, WordBlocks, blocks_among, word_blocks
 
 # For an order with too few rare n-grams to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -50,34 +50,29 @@ _SUMMED = f"{PARCELS}, counts binary, tally array<long>"
 
 @dataclass(frozen=True)
 class NgramKeys:
-    """Names an n-gram by a number that holds, from the top, its shard, its order and its fingerprint."""
+    """Names an n-gram by a number that holds, from the top, its order, its shard and its fingerprint."""
 
     order: int
     shards: int
 
-    def ending_at(self, tokens: np.ndarray) -> list[np.ndarray]:
-        """For each order from 0, the n-gram that ends at each token. ``START`` pads a text's beginning."""
-        hashes, opens_text = [np.zeros_like(tokens)], tokens == START
-        while len(hashes) <= self.order:
-            hashes.append(pd.util.hash_array(np.where(opens_text, 0, np.roll(hashes[-1], 1)) + tokens))
-        return [self._keys(hashed, order) for order, hashed in enumerate(hashes)]
+    def of(self, ngrams: Ngrams, order: int) -> np.ndarray:
+        """The keys of these n-grams, which ascend with their hashes."""
+        divisor = -(-(1 << (HASH_BITS - _FINGERPRINT_BITS)) // self.shards)
+        return (ngrams.hashes // divisor).view(np.int64) + (order * self.shards << _FINGERPRINT_BITS)
 
     def homes(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each key."""
-        return (keys >> _FINGERPRINT_BITS) // (self.order + 1)
-
-    def _keys(self, hashes: np.ndarray, order: int) -> np.ndarray:
-        homes = (hashes >> _FINGERPRINT_BITS) * self.shards >> (64 - _FINGERPRINT_BITS)
-        fingerprints = hashes & ((1 << _FINGERPRINT_BITS) - 1)
-        return ((homes * (self.order + 1) + order) << _FINGERPRINT_BITS | fingerprints).view(np.int64)
+        return (keys >> _FINGERPRINT_BITS).astype(np.uint32) % self.shards
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """A trained model.
 
-    ``counts`` has a parcel per shard and order. Its records hold a key, that n-gram's count, and of
-    the n-grams that extend it their total count and how many have the count 1, 2 and 3 or more.
+    ``counts`` has a parcel per shard and order. Its records hold a key, that n-gram's count and,
+    below the highest order, the total count of the n-grams that extend it and how many of them have
+    the count 1, 2 and 3 or more.
+
     For each order from 1, ``sizes`` has the number of distinct n-grams and ``discounts`` has three.
     ``learnt`` holds the ``checksum`` of every training text.
     """
@@ -101,7 +96,7 @@ def train(texts: DataFrame, order: int = 3, keep: Store = store) -> KneserNeyMod
     with passing_tables(texts.sparkSession) as hold:
         blocks = word_blocks(texts, [checksum()], hold)
         shards = shard_count(texts.sparkSession, blocks.token_count, _SHARD_TOKENS)
-        if shards * (order + 1) >> (63 - _FINGERPRINT_BITS):
+        if shards * (order + 1) >> (HASH_BITS - _FINGERPRINT_BITS):
             raise ValueError("There is too much training text for a key to name its shard")
         keys, there, tables = NgramKeys(order, shards), Route(shards), []
         rows, total_up = blocks.rows.drop("docs"), partial(_sum_shard, back=blocks.route)
@@ -139,7 +134,7 @@ def perplexities(
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     waves, scored = min(waves, text_bytes // _WAVE_BYTES + 1), []
-    score = partial(_score_block, keys=model.keys, discounts=model.discounts, outcomes=model.sizes[0] + unseen_words)
+    score = partial(_score_block, discounts=model.discounts, outcomes=model.sizes[0] + unseen_words)
     for wave in range(waves):
         with passing_tables(docs.sparkSession) as hold:
             blocks = word_blocks(docs.where(F.pmod(F.xxhash64("text"), waves) == wave), carried, hold)
@@ -152,11 +147,10 @@ def perplexities(
 
 def _send_longest(batches: Iterator[pa.RecordBatch], keys: NgramKeys, route: Route) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, tokens in block_tokens(batch):
-            ngrams, places = np.unique(keys.ending_at(tokens)[-1], return_inverse=True)
-            credits = np.zeros((5, len(ngrams)), np.int64)
-            credits[0] = np.bincount(places[tokens != START], minlength=len(ngrams))
-            yield from _send_credits(ngrams, credits, block, keys, route).to_batches()
+        for block in blocks_among(batch):
+            ngrams = block.ngrams(keys.order)
+            counts = np.bincount(np.delete(ngrams.places, block.starts), minlength=len(ngrams.ends))
+            yield from route.send(_credits(block, keys.of(ngrams, keys.order), [counts], keys)).to_batches()
 
 
 def _send_shorter(rows: pa.Table, order: int, keys: NgramKeys, route: Route) -> pa.Table:
@@ -164,22 +158,18 @@ def _send_shorter(rows: pa.Table, order: int, keys: NgramKeys, route: Route) ->
     totals = rows["parcel"].drop_null()
     if not len(totals):
         return route.send(np.empty((1, 0), np.int64))
-    (_, numbers, counts), (block, tokens) = unpack_all(totals), next(block_tokens(rows))
-    shorter, longer = keys.ending_at(tokens)[order : order + 2]
-    ngrams, places = np.unique(shorter, return_inverse=True)
-    by_key = np.argsort(longer)
-    ends = by_key[run_offsets(longer[by_key])[numbers]]
-    endings, contexts, credits = places[ends], places[ends - 1], np.zeros((5, len(ngrams)), np.int64)
-    credits[0] = np.bincount(endings, minlength=len(ngrams))
-    credits[1:] = [np.bincount(contexts, part, len(ngrams)) for part in (counts, counts == 1, counts == 2, counts > 2)]
-    return _send_credits(ngrams, credits, block, keys, route)
+    (_, numbers, counts), block = unpack_all(totals), next(blocks_among(rows))
+    ngrams, ends = block.ngrams(order), block.ngrams(order + 1).ends[numbers]
+    endings, contexts, size = ngrams.places[ends], ngrams.places[ends - 1], len(ngrams.ends)
+    after = [np.bincount(contexts, part, size) for part in (counts, counts == 1, counts == 2, counts > 2)]
+    return route.send(_credits(block, keys.of(ngrams, order), [np.bincount(endings, None, size), *after], keys))
 
 
-def _send_credits(ngrams: np.ndarray, credits: np.ndarray, block: int, keys: NgramKeys, route: Route) -> pa.Table:
-    """Records of the shard's address, the block's, the n-gram's number there, its key and its credits."""
-    numbers = np.flatnonzero(credits.any(axis=0))
-    ngrams, senders = ngrams[numbers], np.full(len(numbers), block)
-    return route.send(np.vstack([keys.homes(ngrams), senders, numbers, ngrams, credits.take(numbers, axis=1)]))
+def _credits(block: WordBlock, ngrams: np.ndarray, counts: list[np.ndarray], keys: NgramKeys) -> np.ndarray:
+    """Records of the shard's address, the block's, the n-gram's number there, its key and its counts, if any."""
+    numbers = np.flatnonzero(sum(counts[:2]) > 0)
+    ngrams, senders = ngrams[numbers], np.full(len(numbers), block.address)
+    return np.array([keys.homes(ngrams), senders, numbers, ngrams, *(field[numbers] for field in counts)], np.int64)
 
 
 def _sum_shard(rows: pa.Table, back: Route) -> pa.Table:
@@ -212,44 +202,49 @@ def _answers(blocks: WordBlocks, model: KneserNeyModel) -> DataFrame:
 def _ask(batches: Iterator[pa.RecordBatch], keys: NgramKeys, route: Route) -> Iterator[pa.RecordBatch]:
     """Records of the shard's address, the block's, the question's number and its key."""
     for batch in batches:
-        for block, tokens in block_tokens(batch):
-            asked = np.concatenate([ngrams[run_offsets(ngrams)[:-1]] for ngrams in np.sort(keys.ending_at(tokens))])
-            addresses = keys.homes(asked) + block * keys.shards % route.addresses
-            records = np.stack([addresses, np.full(len(asked), block), np.arange(len(asked)), asked])
+        for block in blocks_among(batch):
+            asked = np.concatenate([keys.of(block.ngrams(order), order) for order in range(keys.order + 1)])
+            addresses = keys.homes(asked) + block.address * keys.shards % route.addresses
+            records = np.stack(np.broadcast_arrays(addresses, block.address, np.arange(len(asked)), asked))
             yield from route.send(records).to_batches()
 
 
 def _answer(rows: pa.Table, route: Route) -> pa.Table:
-    """Records of the block's address, the question's number and the counts, for the keys that have any."""
-    questions, orders = rows["parcel"].drop_null(), rows["counts"].drop_null()
-    if not len(questions) or not len(orders):
-        return route.send(np.empty((1, 0), np.int64))
-    counts = np.hstack(sorted((unpack(parcel.as_py()) for parcel in orders), key=lambda records: records[0, 0]))
-    questions = unpack_all(questions)
-    places = np.searchsorted(counts[0, :-1], questions[3])
-    found = np.flatnonzero(counts[0][places] == questions[3])
-    return route.send(np.vstack([questions[1:3].take(found, axis=1), counts[1:].take(places[found], axis=1)]))
-
-
-def _score_block(rows: pa.Table, keys: NgramKeys, discounts: list[tuple], outcomes: int) -> pa.Table:
-    _, tokens = next(block_tokens(rows))
-    numbers, question_count = [], 0
-    for ngrams in keys.ending_at(tokens):
-        asked, places = np.unique(ngrams, return_inverse=True)
-        numbers.append(question_count + places)
-        question_count += len(asked)
-    known = np.zeros((5, question_count), np.int64)
+    """Order by order, records of the block's address, the question's number and the key's counts, if any."""
+    answers = [route.send(np.empty((1, 0), np.int64))]
+    if questions := [unpack(parcel.as_py())[1:] for parcel in rows["parcel"].drop_null()]:
+        blocks, numbers, asked = np.hstack(sorted(questions, key=lambda records: records[0, 0]))
+        for parcel in rows["counts"].drop_null():
+            ngrams, *counts = unpack(parcel.as_py())
+            in_range = np.flatnonzero((asked >= ngrams[0]) & (asked <= ngrams[-1]))
+            places = np.searchsorted(ngrams, asked[in_range])
+            hits = np.flatnonzero(ngrams[places] == asked[in_range])
+            found, places = in_range[hits], places[hits]
+            answers.append(route.send(np.stack([blocks[found], numbers[found], *(field[places] for field in counts)])))
+    return pa.concat_tables(answers)
+
+
+def _score_block(rows: pa.Table, discounts: list[tuple], outcomes: int) -> pa.Table:
+    """Interpolate once per distinct n-gram, from the lowest order up."""
+    block = next(blocks_among(rows))
+    orders = [block.ngrams(order) for order in range(len(discounts) + 1)]
+    bounds = offsets_of([len(ngrams.ends) for ngrams in orders])
+    known = np.zeros((5, bounds[-1]), np.int64)
     for parcel in rows["parcel"].drop_null():
-        answers = unpack(parcel.as_py())
-        known[:, answers[1]] = answers[2:]
-    predicted = np.flatnonzero(tokens != START)
-    probabilities = np.full(len(predicted), 1 / outcomes)
+        _, numbers, *counts = unpack(parcel.as_py())
+        for field, values in zip(known, counts):
+            field[numbers] = values
+    known, probabilities = np.split(known, bounds[1:-1], axis=1), np.array([1 / outcomes])
     for order, order_discounts in enumerate(discounts, 1):
-        counts, contexts = known[0][numbers[order][predicted]], numbers[order - 1][predicted - 1]
+        ends, shorter = orders[order].ends, orders[order - 1].places
+        counts, (_, totals, *extensions), contexts = known[order][0], known[order - 1], shorter[ends - 1]
         own = counts - np.array([0, *order_discounts])[np.minimum(counts, 3)]
-        freed = sum(discount * extensions[contexts] for discount, extensions in zip(order_discounts, known[2:]))
-        totals = known[1][contexts]
-        np.divide(own + freed * probabilities, totals, out=probabilities, where=totals > 0)
-    lengths = np.diff(np.flatnonzero(tokens == START), append=len(tokens)) - 1
-    perplexity = np.exp(-np.add.reduceat(np.log(probabilities), offsets_of(lengths)[:-1]) / lengths)
+        freed = sum(discount * number for discount, number in zip(order_discounts, extensions))[contexts]
+        probabilities, totals = probabilities[shorter[ends]], totals[contexts]
+        # A context that was never seen leaves everything to the shorter one.
+        probabilities = (own + (freed + (totals == 0)) * probabilities) / np.maximum(totals, 1)
+    surprise = -np.log(probabilities)[orders[-1].places]
+    surprise[block.starts] = 0
+    lengths = np.diff(block.starts, append=len(surprise)) - 1
+    perplexity = np.exp(np.add.reduceat(surprise, block.starts) / lengths)
     return pa.table({"doc": pc.list_flatten(rows["docs"]), "n_tokens": lengths, "perplexity": perplexity})

@@ -26,14 +26,14 @@ def pack(records: np.ndarray) -> bytes:
     A field is kept as its excess over its least value, or as its steps if it ascends. The bytes of
     each weight in a field are compressed on their own, and left out if they are all zero.
     """
-    records = np.ascontiguousarray(records, np.int64)
+    records = np.asarray(records, np.int64)
     least, ascending = records.min(axis=1), (records[:, 1:] >= records[:, :-1]).all(axis=1)
-    coded = records - least[:, None]
+    coded = np.subtract(records, least[:, None], order="C")
     for field in np.flatnonzero(ascending):
-        coded[field, 1:] = np.diff(records[field])
+        np.subtract(records[field, 1:], records[field, :-1], out=coded[field, 1:])
     used, planes = np.bitwise_or.reduce(coded, axis=1), coded.view(np.uint8)
     header, codec = np.concatenate([records.shape, least, ascending, used]).tobytes(), pa.Codec("zstd")
-    frames = (codec.compress(planes[at // 8, at % 8 :: 8].tobytes()) for at in np.flatnonzero(used.view(np.uint8)))
+    frames = (codec.compress(planes[at // 8, at % 8 :: 8].copy()) for at in np.flatnonzero(used.view(np.uint8)))
     return b"".join([header, *frames])
 
 
@@ -47,7 +47,8 @@ def unpack(parcel: bytes) -> np.ndarray:
         records.view(np.uint8)[at // 8, at % 8 :: 8] = plane
     for field in np.flatnonzero(ascending & (used != 0)):
         np.cumsum(records[field], out=records[field])
-    records += least[:, None]
+    for field in np.flatnonzero(least):
+        records[field] += least[field]
     return records
 
 
@@ -108,10 +109,10 @@ class Route:
 
     def _divide(self, records: np.ndarray, width: int) -> pa.Table:
         ranges = (records[0] // width).astype(np.min_scalar_type(self.addresses))
-        order = np.argsort(ranges, kind="stable")
+        order, in_order = np.argsort(ranges, kind="stable"), (ranges[1:] >= ranges[:-1]).all()
         addresses, parcels = [], []
         for start, stop in pairwise(run_offsets(ranges[order])):
-            contents = records.take(order[start:stop], axis=1)
+            contents = records[:, start:stop] if in_order else records.take(order[start:stop], axis=1)
             # A sum spreads the senders over the range, and is the same when a task is run again.
             first = contents[0, 0] // width * width
             addresses.append(first + contents[0].sum() % min(width, self.addresses - first))

@@ -17,8 +17,11 @@ from firstrung.llm.parcels import Route, pack, unpack
 from firstrung.llm.scratch import Store
 from firstrung.operators.ordering import PLACE, total_before_slice, with_places
 
-# In place of a word's hash: the tokens that open and close each text.
-START, END = 1, 2
+# Arbitrary hashes for the tokens that open and close each text.
+START, END = 0x243F6A8885A308D3, 0x13198A2E03707344
+
+# An n-gram's hash is the polynomial in this odd base with its words' hashes as coefficients.
+HASH_BITS, _BASE = 63, 0xD1342543DE82EF95
 
 
 @dataclass(frozen=True)
@@ -45,11 +48,60 @@ def word_blocks(docs: DataFrame, carried: Sequence[Column | str], keep: Store) -
     return WordBlocks(blocks.select(address, "words", "tokens", "docs"), Route(block_count), token_count or 0)
 
 
-def block_tokens(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """In a task: the address of each block among the rows, and its tokens as unsigned 64-bit hashes."""
+@dataclass(frozen=True)
+class Ngrams:
+    """A block's n-grams of one order: their ``hashes``, and for each a token that it ``ends`` at.
+
+    ``places`` has for every token the number of the n-gram that ends there.
+    """
+
+    hashes: np.ndarray
+    ends: np.ndarray
+    places: np.ndarray
+
+
+class WordBlock:
+    """In a task: one block, whose texts are each opened by ``START`` and closed by ``END``."""
+
+    def __init__(self, address: int, words: bytes, tokens: bytes):
+        self.address, self.words, self.tokens = address, unpack(words)[0].view(np.uint64), unpack(tokens)[0]
+        self.starts = np.flatnonzero(self.tokens == np.searchsorted(self.words, np.uint64(START)))
+
+    def ngrams(self, order: int) -> Ngrams:
+        """The n-grams by ascending hash. ``START`` pads each text's beginning.
+
+        To sort fast, positions ride in the hashes' lowest bits. Should two hashes differ only there,
+        they may be listed more than once, and share their tokens out among the entries.
+        """
+        positions = np.arange(len(self.tokens))
+        if order == 0:
+            return Ngrams(np.zeros(1, np.uint64), positions[:1], np.zeros_like(positions))
+        if order == 1:
+            ends = np.empty(len(self.words), np.int64)
+            ends[self.tokens] = positions
+            return Ngrams(self.words, ends, self.tokens)
+        hashes, low = self._hashes(order), (1 << len(positions).bit_length()) - 1
+        by_hash = np.sort(hashes.view(np.int64) & ~low | positions) & low
+        hashes, places = hashes[by_hash], np.empty_like(positions)
+        is_new = np.append(True, hashes[1:] != hashes[:-1])
+        places[by_hash], firsts = np.cumsum(is_new) - 1, np.flatnonzero(is_new)
+        return Ngrams(hashes[firsts], by_hash[firsts], places)
+
+    def _hashes(self, order: int) -> np.ndarray:
+        hashes = own = self.words[self.tokens]
+        for _ in range(order - 1):
+            hashes = np.roll(hashes, 1)
+            hashes[self.starts] = 0
+            hashes *= _BASE
+            hashes += own
+        return hashes & ((1 << HASH_BITS) - 1)
+
+
+def blocks_among(rows: pa.Table | pa.RecordBatch) -> Iterator[WordBlock]:
+    """In a task: the rows that are blocks."""
     for address, words, tokens in zip(rows["address"], rows["words"], rows["tokens"]):
         if tokens.is_valid:
-            yield address.as_py(), unpack(words.as_py())[0][unpack(tokens.as_py())[0]].view(np.uint64)
+            yield WordBlock(address.as_py(), words.as_py(), tokens.as_py())
 
 
 def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,9 +114,9 @@ def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _tokenized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     pieces = pc.ascii_split_whitespace(texts)
-    spelt = pieces.flatten().cast(pa.binary())
-    is_word, coded = pc.binary_length(spelt).to_numpy() > 0, spelt.dictionary_encode()
-    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    coded = pieces.flatten().cast(pa.binary()).filter(is_word).dictionary_encode()
+    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False) >> (64 - HASH_BITS)
     words, places = np.unique(np.append(hashes.view(np.int64), [START, END]), return_inverse=True)
     bounds = offsets_of(is_word)[pieces.offsets.to_numpy()].repeat(2)[1:-1]
-    return words, np.insert(places[coded.indices.to_numpy()[is_word]], bounds, np.tile(places[-2:], len(texts)))
+    return words, np.insert(places[coded.indices.to_numpy()], bounds, np.tile(places[-2:], len(texts)))

@@ -1,10 +1,13 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from firstrung.llm import blocks, kneser_ney
+from firstrung.llm.parcels import pack
 from firstrung.llm.perplexity_filter import PerplexityRules, judge_perplexity, keep_fluent_documents
+from firstrung.llm.word_blocks import END, START, WordBlock
 from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, documents, prose, words_of
 
 UNSEEN_WORDS = 10**7
@@ -77,6 +80,13 @@ def test_every_word_is_told_apart_however_many_there_are(spark):
     assert scored[:4] == pytest.approx([scored[0]] * 4) and scored.pop(4) > 50 * max(scored)
 
 
+def test_ngrams_whose_hashes_differ_only_in_their_lowest_bits_stay_apart():
+    tokens = [4, 0, 1, 0, 2, 0, 1, 0, 0, 2, 3]
+    block = WordBlock(0, pack(np.array([[16, 17, 18, END, START]])), pack(np.array([tokens])))
+    pairs, ngrams = list(zip([4, *tokens], tokens)), block.ngrams(2)
+    assert [pairs[end] for end in ngrams.ends[ngrams.places]] == pairs
+
+
 def two_languages():
     letters = {"en": "aeinorst", None: "klmpuy"}
     return [(seed, prose(seed, 200, letters[lang]), lang) for seed, lang in enumerate([None, "en", "en", "en"] * 40)]
