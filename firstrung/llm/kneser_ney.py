@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from firstrung.llm.blocks import offsets_of, run_offsets
 from firstrung.llm.documents import checksum
@@ -74,7 +74,8 @@ class KneserNeyModel:
     the count 1, 2 and 3 or more.
 
     For each order from 1, ``sizes`` has the number of distinct n-grams and ``discounts`` has three.
-    ``learnt`` holds the ``checksum`` of every training text.
+    ``learnt`` holds the ``checksum`` of every training text. ``novelty`` is the share of a fresh
+    text's longest n-grams that the model can expect never to have seen, by Good and Turing's estimate.
     """
 
     keys: NgramKeys
@@ -82,6 +83,7 @@ class KneserNeyModel:
     sizes: list[int]
     discounts: list[tuple[float, float, float]]
     learnt: DataFrame
+    novelty: float
 
 
 def train(texts: DataFrame, order: int = 3, keep: Store = store) -> KneserNeyModel:
@@ -111,7 +113,8 @@ def train(texts: DataFrame, order: int = 3, keep: Store = store) -> KneserNeyMod
     tallies = [table.agg(*(F.sum(F.col("tally")[place]) for place in range(5))).first() for table in tables[1:]]
     sizes, discounts = [tally[0] or 0 for tally in tallies], [estimate_discounts(tally[1:]) for tally in tallies]
     counts = reduce(DataFrame.union, tables).select("address", "counts").dropna()
-    return KneserNeyModel(keys, counts, sizes, discounts, learnt)
+    novelty = (tallies[-1][1] or 0) / max(blocks.token_count, 1)
+    return KneserNeyModel(keys, counts, sizes, discounts, learnt, novelty)
 
 
 def estimate_discounts(rare: Sequence[int | None]) -> tuple[float, float, float]:
@@ -128,6 +131,9 @@ def perplexities(
 ) -> DataFrame:
     """For each row the ``carried`` columns, ``n_tokens`` (its words and its end) and ``perplexity``.
 
+    With them come ``n_unseen``, the tokens whose longest n-gram the model lacks, and the text's
+    ``sketch``, in some band of which near copies are likely to agree.
+
     What the lowest order's discounts set free is shared evenly by the model's words and
     ``unseen_words`` more. The corpus is scored in up to so many ``waves``, one after the other. Each
     scans ``docs`` again, so they trade time for scratch space, and they have no effect on the result.
@@ -140,9 +146,10 @@ def perplexities(
             blocks = word_blocks(docs.where(F.pmod(F.xxhash64("text"), waves) == wave), carried, hold)
             kind = blocks.rows.schema["docs"].dataType.elementType
             result = StructType().add("doc", kind).add("n_tokens", "long").add("perplexity", "double")
+            result.add("n_unseen", "long").add("sketch", ArrayType(LongType()))
             together = blocks.rows.unionByName(_answers(blocks, model), allowMissingColumns=True)
             scored.append(store(at_each_address(together, score, result)))
-    return reduce(DataFrame.union, scored).select("doc.*", "n_tokens", "perplexity")
+    return reduce(DataFrame.union, scored).select("doc.*", "n_tokens", "perplexity", "n_unseen", "sketch")
 
 
 def _send_longest(batches: Iterator[pa.RecordBatch], keys: NgramKeys, route: Route) -> Iterator[pa.RecordBatch]:
@@ -247,4 +254,8 @@ def _score_block(rows: pa.Table, discounts: list[tuple], outcomes: int) -> pa.Ta
     surprise[block.starts] = 0
     lengths = np.diff(block.starts, append=len(surprise)) - 1
     perplexity = np.exp(np.add.reduceat(surprise, block.starts) / lengths)
-    return pa.table({"doc": pc.list_flatten(rows["docs"]), "n_tokens": lengths, "perplexity": perplexity})
+    unseen, sketches = (known[-1][0] == 0)[orders[-1].places], block.sketches()
+    unseen[block.starts] = False
+    sketch = pa.ListArray.from_arrays(np.arange(len(sketches) + 1) * sketches.shape[1], sketches.ravel())
+    scores = {"doc": pc.list_flatten(rows["docs"]), "n_tokens": lengths, "perplexity": perplexity}
+    return pa.table(scores | {"n_unseen": np.add.reduceat(unseen, block.starts, dtype=np.int64), "sketch": sketch})

@@ -3,6 +3,10 @@
 What counts as a usual perplexity depends on the language and on how much trusted text it has, so
 each language gets its threshold from a quantile of its own documents. A bare quantile would reject
 a fixed share of even a flawless corpus; the threshold therefore lies a margin above it.
+
+How often a text was copied says nothing about what is usual. Copies of junk would lift the quantile
+until all junk passes, and near copies of a trusted text would lower it until clean text fails. The
+quantile therefore counts a group of copies once, and leaves out what the model knows by heart.
 """
 
 from dataclasses import dataclass
@@ -13,14 +17,16 @@ from pyspark.sql import functions as F
 from firstrung.llm import kneser_ney
 from firstrung.llm.documents import KEY, beside, key_columns, key_doc_id
 from firstrung.llm.scratch import passing_tables, store
+from firstrung.llm.word_blocks import SKETCH_BANDS
 from firstrung.operators.joins import lookup
+from firstrung.operators.ranking import first_per_key
 
 
 @dataclass(frozen=True)
 class PerplexityRules:
     """The model's shape, and the threshold: ``margin`` times a language's ``quantile`` of perplexity.
 
-    A margin of 1 keeps just that share of each language, for instance its best third.
+    A margin of 1 keeps just that share of each language's distinct texts, for instance its best third.
     """
 
     order: int = 3
@@ -31,9 +37,11 @@ class PerplexityRules:
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules = PerplexityRules()) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and whether it is ``kept``.
 
-    The model is trained on all of ``trusted``. It knows those texts by heart, so the quantiles are
-    taken over all the other documents. A perplexity at the threshold is kept, and so is all of a
-    language that has no other documents and therefore a null threshold.
+    The model is trained on all of ``trusted``. It knows those texts by heart, and also any text with
+    under half the unseen n-grams that it expects of a fresh one. The quantiles are taken over all the
+    other texts. There, copies count once, and so do near copies as far as MinHash finds them. Every
+    row is judged, whether it counted or not. A perplexity at the threshold is kept, and so is all of
+    a language that has no other texts and therefore a null threshold.
 
     A null text is an empty one, which has only its end to predict. A null ``lang`` is a language of
     its own. Repeated rows and null ids are scored like any others, and other columns are ignored.
@@ -55,7 +63,21 @@ def _judged(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules) -> Data
         scores = kneser_ney.perplexities(docs, model, [*key_columns(), "lang"])
         # In steps of a thousandth of the logarithm, each task sums a language up in a few thousand counts.
         usual = F.exp(F.percentile(F.ceil(1000 * F.log("perplexity")), rules.quantile) / 1000)
-        unseen = lookup(scores, model.learnt, ["checksum"], "left_anti")
-        thresholds = store(unseen.groupBy("lang").agg((rules.margin * usual).alias("threshold")))
+        originals = _without_copies(_fresh(scores, model))
+        thresholds = store(originals.groupBy("lang").agg((rules.margin * usual).alias("threshold")))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return lookup(scores, thresholds, ["lang"], "left").withColumn("kept", kept)
+
+
+def _fresh(scores: DataFrame, model: kneser_ney.KneserNeyModel) -> DataFrame:
+    """The texts not known by heart. A large model knows most n-grams of any clean text, so no fixed share would do."""
+    novel = scores.where(F.col("n_unseen") >= F.floor(model.novelty * F.col("n_tokens") / 2))
+    return lookup(novel, model.learnt, ["checksum"], "left_anti")
+
+
+def _without_copies(scores: DataFrame) -> DataFrame:
+    """One row for each text that comes first in every band of its sketch, within its language."""
+    text = ["checksum", "perplexity"]
+    bands = scores.select("lang", *text, F.posexplode("sketch").alias("band", "value"))
+    firsts = first_per_key(bands, ["lang", "band", "value"], text)
+    return firsts.groupBy("lang", *text).count().where(F.col("count") == SKETCH_BANDS)

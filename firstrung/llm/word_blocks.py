@@ -23,6 +23,9 @@ START, END = 0x243F6A8885A308D3, 0x13198A2E03707344
 # An n-gram's hash is the polynomial in this odd base with its words' hashes as coefficients.
 HASH_BITS, _BASE = 63, 0xD1342543DE82EF95
 
+# A text's sketch has so many bands, drawn from its runs of so many words.
+SKETCH_BANDS, _SHINGLE_WORDS = 6, 4
+
 
 @dataclass(frozen=True)
 class WordBlocks:
@@ -87,6 +90,19 @@ class WordBlock:
         places[by_hash], firsts = np.cumsum(is_new) - 1, np.flatnonzero(is_new)
         return Ngrams(hashes[firsts], by_hash[firsts], places)
 
+    def sketches(self) -> np.ndarray:
+        """For each text a row of ``SKETCH_BANDS`` bands, each made of two MinHash values.
+
+        Two texts agree in a band with a chance of about the square of their shingles' Jaccard similarity.
+        """
+        hashes, least = self._hashes(_SHINGLE_WORDS), []
+        for _ in range(2 * SKETCH_BANDS):
+            hashes *= _BASE
+            # Every text opens alike, which says nothing about it.
+            hashes[self.starts] = 2**64 - 1
+            least.append(np.minimum.reduceat(hashes, self.starts))
+        return (np.column_stack(least[::2]) * _BASE + np.column_stack(least[1::2])).view(np.int64)
+
     def _hashes(self, order: int) -> np.ndarray:
         hashes = own = self.words[self.tokens]
         for _ in range(order - 1):

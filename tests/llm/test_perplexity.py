@@ -102,6 +102,32 @@ def test_gibberish_goes_and_unseen_clean_text_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [*range(160), 159]
 
 
+@pytest.mark.parametrize("group", ["junk copies", "junk near copies", "trusted near copies", "trusted excerpts"])
+def test_a_group_of_a_third_of_the_rows_changes_no_other_verdict(spark, group):
+    clean = two_languages()
+    # The junk and all the groups are made up for this test.
+    junk = [(500 + seed, prose(seed, 100).replace(" ", "%% "), lang) for seed, lang in enumerate(["en", "en", None])]
+    known = [words_of(text) for _, text, lang in clean[:130] if lang is None]
+    member = {
+        "junk copies": lambda n: junk[2][1],
+        "junk near copies": lambda n: " ".join(f"x{n}" if at == n else w for at, w in enumerate(words_of(junk[2][1]))),
+        "trusted near copies": lambda n: f"{clean[0][1]} x{n}",
+        "trusted excerpts": lambda n: " ".join(known[n // 3][n % 3 * 66 :][:66]),
+    }[group]
+    docs = documents(spark, [*clean, *junk, *((1000 + n, member(n), None) for n in range(82))])
+    judged = judge_perplexity(docs, documents(spark, clean[:130])).collect()
+    assert sorted(row.doc_id for row in judged if row.kept and row.doc_id < 1000) == [*range(160)]
+    assert [row.kept for row in judged if row.doc_id >= 1000] == [group.startswith("trusted")] * 82
+
+
+def test_fresh_texts_set_the_threshold_even_if_the_model_knows_most_of_their_ngrams(spark):
+    # Corrupted on purpose for this test.
+    clean, junk = two_languages(), (500, prose(0, 100).replace(" ", "%% "), "en")
+    docs, trusted = documents(spark, [*clean, junk]), documents(spark, clean[:130])
+    judged = judge_perplexity(docs, trusted, PerplexityRules(order=1)).collect()
+    assert [row.doc_id for row in judged if not row.kept] == [500]
+
+
 def test_without_a_margin_each_language_keeps_its_quantile(spark, like_a_cluster):
     rows, rules = two_languages(), PerplexityRules(order=2, quantile=0.5, margin=1)
     judged = judge_perplexity(documents(spark, rows), documents(spark, rows[:80]), rules).collect()
