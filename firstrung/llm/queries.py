@@ -68,7 +68,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest whole-number inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", top_k.quantized("embedding", scale=256).alias("vector"))
+    vectors = embeddings.select("vec_id", top_k.quantized("embedding", scale=256, wide=True).alias("vector"))
     return top_k.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 

@@ -29,12 +29,13 @@ from firstrung.operators.ordering import with_row_number
 from firstrung.operators.ranking import top_per_group
 from firstrung.session import shuffle_partitions
 
-_MATCHES = "query_id long, vec_id long, score long"
+# A score beyond a long is held as the nearest long, the sign of its overflow and its wide form.
+_MATCHES = "query_id long, vec_id long, score long, overflow long, wide binary"
 
-# Longer vectors could have products that a long does not hold.
-MAX_LENGTH = 3e9
+# Two's complement of this width holds any inner product of doubles, and sorts like numbers of one sign.
+_WIDE_BYTES = 264
 
-_NO_BAR = -(2**63)
+_NO_BAR, _MAX_LONG = -(2**63), 2**63 - 1
 _NO_MATCHES = np.empty((3, 0), np.int64)
 
 # Bounds are computed in floating point and loosened by this much, so rounding never prunes a match.
@@ -50,12 +51,16 @@ _GROWTH = 8
 _SHELF, _PARTY = 64, 32
 
 
-def quantized(vector: Column | str, scale: int = 256) -> Column:
-    """Each component x as the whole number ``floor(scale * x)``; null where x is not finite."""
+def quantized(vector: Column | str, scale: int = 256, wide: bool = False) -> Column:
+    """Each component x as the whole number ``floor(scale * x)``; null where that is not finite in its type.
+
+    The type is long, or if ``wide`` double, which also holds the whole numbers of the very largest floats.
+    """
 
     def whole(component: Column) -> Column:
         scaled = scale * component.cast("double")
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        floored = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return floored.when(F.abs(scaled) < float("inf"), scaled) if wide else floored
 
     return F.transform(vector, whole)
 
@@ -68,13 +73,17 @@ def top_inner_products(
     Both tables have a ``vec_id`` and a whole-number ``vector``. A query never matches its own id,
     and ties go to the smaller id. The two sizes have no effect on the result.
 
-    Rows take no part if their id, their vector or any component is null, or if the vector is longer
-    than ``MAX_LENGTH``. Components that a vector lacks count as 0. Repeated rows count once, and
-    queries that share an id share one ranking. Other columns are ignored; no rows give no rows.
+    Components are integers or doubles of any size, and ranks always follow the exact products. A
+    match whose product does not fit a long keeps its rank and has a null ``score``.
+
+    Rows take no part if their id, their vector or any component is null or not finite. Components
+    that a vector lacks count as 0. Repeated rows count once, and queries that share an id share one
+    ranking. Other columns are ignored; no rows give no rows.
     """
     if k < 1:
         raise ValueError("At least one match must be asked for")
-    spark = vectors.sparkSession
+    spark, kinds = vectors.sparkSession, (_kind(queries), _kind(vectors))
+    order = [F.desc("overflow"), F.desc("score"), F.desc("wide"), "vec_id"]
     best = spark.createDataFrame([], f"{_MATCHES}, rank int")
     with passing_tables(spark) as keep:
         buckets = keep(_packed(_in_groups(keep(_usable(vectors)), bucket_size), ["vec_id"]))
@@ -85,10 +94,11 @@ def top_inner_products(
             visited = buckets.where(F.col("number").between(first, last))
             asking = _still_asking(waiting, best, k, visited.agg(F.max("longest")).first()[0])
             tiles = _tiles(visited, last + 1 - first, _packed(asking, ["vec_id", "bar"]), blocks)
-            found = tiles.groupBy("tile").applyInArrow(lambda tile: _search_tile(tile, k), _MATCHES)
+            found = tiles.groupBy("tile").applyInArrow(lambda tile: _search_tile(tile, k, kinds), _MATCHES)
             matches = best.drop("rank").union(found)
-            best, first = keep(top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")), last + 1
-        return store(best.select("query_id", "rank", "vec_id", "score"))
+            best, first = keep(top_per_group(matches, ["query_id"], order, k, "rank")), last + 1
+        score = F.when(F.col("overflow") == 0, F.col("score")).alias("score")
+        return store(best.select("query_id", "rank", "vec_id", score))
 
 
 class Bucket:
@@ -137,11 +147,18 @@ class Bucket:
         return inside[(seen @ direction[focus] + np.sqrt(unseen)) * self.lengths[inside] >= needed]
 
 
+def _kind(rows: DataFrame) -> type:
+    """The 64-bit type that holds this table's components exactly."""
+    return np.float64 if rows.select("vector").dtypes[0][1] in ("array<float>", "array<double>") else np.int64
+
+
 def _usable(rows: DataFrame) -> DataFrame:
-    plain = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    vector = F.col("vector").cast("array<long>" if _kind(rows) is np.int64 else "array<double>")
+    plain = rows.select(F.col("vec_id").cast("long"), vector)
+    finite = F.forall("vector", lambda part: F.abs(part.cast("double")) < float("inf"))
     squares = F.aggregate("vector", F.lit(0.0), lambda so_far, part: so_far + F.pow(part, 2))
     measured = plain.withColumn("length", F.sqrt(squares))
-    return measured.where(F.col("vec_id").isNotNull() & (F.col("length") <= MAX_LENGTH)).distinct()
+    return measured.where(F.col("vec_id").isNotNull() & finite).distinct()
 
 
 def _in_groups(rows: DataFrame, size: int) -> DataFrame:
@@ -151,15 +168,15 @@ def _in_groups(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _packed(rows: DataFrame, leading: list[str]) -> DataFrame:
-    """One parcel per group, whose records hold the ``leading`` columns and then the components."""
+    """One parcel per group, whose records hold the ``leading`` columns and then the components' bits."""
 
     def to_parcel(group: pa.Table) -> pa.Table:
         group = group.sort_by("place")
         values, offsets = list_view(group["vector"].combine_chunks())
         present = np.arange(np.diff(offsets).max()) < np.diff(offsets)[:, None]
-        matrix = np.zeros(present.shape, np.int64)
+        matrix = np.zeros(present.shape, values.dtype)
         matrix[present] = values
-        parcel = pack(np.vstack([*(group[name].to_numpy() for name in leading), matrix.T]))
+        parcel = pack(np.vstack([*(group[name].to_numpy() for name in leading), matrix.view(np.int64).T]))
         return pa.table({"number": group["number"][:1], "longest": group["length"][:1], "parcel": [parcel]})
 
     return rows.groupBy("number").applyInArrow(to_parcel, "number long, longest double, parcel binary")
@@ -184,32 +201,38 @@ def _tiles(buckets: DataFrame, bucket_count: int, blocks: DataFrame, block_count
     return stored.unionByName(asking, allowMissingColumns=True).repartition(partitions, "tile")
 
 
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+def _search_tile(tile: pa.Table, k: int, kinds: tuple[type, type]) -> pa.Table:
     shelf = tile.select(["longest", "parcel"]).drop_null().sort_by([("longest", "descending")])
-    matches = [_search_shelf(unpack(block.as_py()), shelf, k) for block in tile["queries"].drop_null()]
-    return pa.table(list(np.hstack([_NO_MATCHES, *matches])), ["query_id", "vec_id", "score"])
+    matches = [_search_shelf(unpack(block.as_py()), shelf, k, kinds) for block in tile["queries"].drop_null()]
+    query_ids, ids, scores = np.hstack([_NO_MATCHES, *matches])
+    nearest = np.clip(scores, _NO_BAR, _MAX_LONG)
+    overflow, wide = np.sign(scores - nearest), np.full(len(scores), None)
+    for place in np.flatnonzero(overflow):
+        wide[place] = scores[place].to_bytes(_WIDE_BYTES, signed=True)
+    longs = np.array([query_ids, ids, nearest, overflow], np.int64)
+    return pa.table([*longs, pa.array(wide, pa.binary())], ["query_id", "vec_id", "score", "overflow", "wide"])
 
 
-def _search_shelf(block: np.ndarray, shelf: pa.Table, k: int) -> np.ndarray:
+def _search_shelf(block: np.ndarray, shelf: pa.Table, k: int, kinds: tuple[type, type]) -> np.ndarray:
     """Query id, vector id and score of each query's best ``k`` on the shelf that reach its bar."""
-    query_ids, bars, best = block[0], block[1], _NO_MATCHES
-    reach = np.linalg.norm(block[2:], axis=0) * (1 + _SLACK)
+    query_ids, bars, asked, best = block[0], block[1], block[2:].view(kinds[0]), _NO_MATCHES
+    reach = np.linalg.norm(asked, axis=0) * (1 + _SLACK)
     for longest, parcel in zip(shelf["longest"].to_pylist(), shelf["parcel"]):
         if (bars > reach * longest).all():
             break
         stored = unpack(parcel.as_py())
-        width = max(len(block) - 2, len(stored) - 1)
-        queries, vectors = (np.pad(part, [(0, width - len(part)), (0, 0)]).T for part in (block[2:], stored[1:]))
+        width, parts = max(len(asked), len(stored) - 1), (asked, stored[1:].view(kinds[1]))
+        queries, vectors = (np.pad(part, [(0, width - len(part)), (0, 0)]).T for part in parts)
         bucket, matches = Bucket(stored[0], vectors), [best]
         for askers, places in bucket.candidates(queries, bars):
             rows, ids, scores = _verified(query_ids[askers], bars[askers], queries[askers], bucket, places, k)
-            matches.append(np.stack([askers[rows], ids, scores]))
+            matches.append(np.stack([askers[rows.astype(np.int64)], ids, scores]))
         best = np.hstack(matches)
         best = best[:, np.lexsort([best[1], -best[2], best[0]])]
         ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
-        bars[best[0, ranks == k]] = best[2, ranks == k]
+        bars[best[0, ranks == k].astype(np.int64)] = np.clip(best[2, ranks == k], _NO_BAR, _MAX_LONG)
         best = best[:, ranks <= k]
-    return np.stack([query_ids[best[0]], best[1], best[2]])
+    return np.stack([query_ids[best[0].astype(np.int64)], best[1], best[2]])
 
 
 def _verified(
@@ -218,8 +241,11 @@ def _verified(
     """Query's place, vector id and score of each query's best ``k`` candidates that reach its bar."""
     places = places[np.argsort(bucket.ids[places])]
     ids, vectors = bucket.ids[places], bucket.vectors[places]
+    bound = np.linalg.norm(queries, axis=1).max() * bucket.lengths[0]
+    if not bound * (1 + _SLACK) < _MAX_LONG:
+        return _verified_wide(query_ids, bars, queries, ids, vectors, k)
     # Below 2**53 every partial sum is exact in floating point, where matrix products are fast.
-    kind = np.float64 if np.linalg.norm(queries, axis=1).max() * bucket.lengths[0] < 2**52 else np.int64
+    kind = np.float64 if bound < 2**52 else np.int64
     scores = (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64)
     scores[query_ids[:, None] == ids] = _NO_BAR
     floor = np.maximum(bars, _NO_BAR + 1)[:, None]
@@ -228,3 +254,22 @@ def _verified(
     tied = scores == floor
     rows, columns = np.nonzero((scores > floor) | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))
     return np.stack([rows, ids[columns], scores[rows, columns]])
+
+
+def _verified_wide(
+    query_ids: np.ndarray, bars: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> np.ndarray:
+    """The same in Python's unbounded integers. Those are slow, so floating point first rules out what it safely can."""
+    exact, matches = np.frompyfunc(int, 1, 1), []
+    rounded, lengths = vectors.astype(np.float64), np.linalg.norm(vectors, axis=1)
+    for row, (query, bar) in enumerate(zip(queries, bars.tolist())):
+        others, bar = ids != query_ids[row], -np.inf if bar == _NO_BAR else bar
+        rough, error = rounded @ query, _SLACK * np.linalg.norm(query) * lengths
+        bounded = others & np.isfinite(rough + error)
+        least = np.sort((rough - error)[bounded])
+        floor = max(float(bar), least[-k] if len(least) >= k else -np.inf)
+        places = np.flatnonzero(others & ~(bounded & (rough + error < floor)))
+        scores = exact(vectors[places]) @ exact(query)
+        top = np.argsort(-scores, kind="stable")[:k]
+        matches += [(row, int(ids[places[at]]), scores[at]) for at in top if scores[at] >= bar]
+    return np.array(matches, object).reshape(-1, 3).T

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from firstrung.llm import top_k
+from firstrung.llm.queries import nearest_vectors
 from firstrung.llm.top_k import Bucket, quantized, top_inner_products
 from tests.llm.corpus import with_clashing_columns
 from tests.support import evaluate, frame, tuples
@@ -16,7 +17,7 @@ def brute_force(queries, vectors, k):
     for query_id, query in queries:
         scores = [(-sum(a * b for a, b in zip(query, vector)), key) for key, vector in vectors if key != query_id]
         ranked += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)]
-    return sorted(ranked)
+    return [(*match, score if -(2**63) <= score < 2**63 else None) for *match, score in sorted(ranked)]
 
 
 def made_up_vectors(shape):
@@ -60,13 +61,30 @@ def test_pruning_spares_most_products_but_no_match(shape):
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [2, 0]), (2, [-3, -1, 9]), (3, [0, 0]), (4, []), (5, [-1])]
-    unusable = [(6, None), (7, [1, None]), (None, [5, 5]), (8, [2**62, 1])]
+    usable = [(1, [2, 0]), (2, [-3, -1, 9]), (3, [0, 0]), (4, []), (5, [-1]), (8, [2**62, 1])]
+    unusable = [(6, None), (7, [1, None]), (None, [5, 5])]
     rows = table(spark, [*usable, usable[0], *unusable])
     assert sorted(tuples(top_inner_products(rows, rows, 5, bucket_size=2))) == brute_force(usable, usable, 5)
     assert sorted(tuples(top_inner_products(rows, rows, 1, bucket_size=2))) == brute_force(usable, usable, 1)
 
 
+@pytest.mark.parametrize("k", [2, 20])
+def test_products_at_and_beyond_the_ends_of_a_long_rank_exactly(spark, k):
+    top = 2**63 - 1
+    long = [[top, 0], [top, 1], [top, 2], [top, -top], [top - 1, -top], [-top, -3], [-top, -2], [-top, -1], [top, 1]]
+    rows = list(enumerate([[1, 1], [-1, -1], [0, 0], [-top - 1], *long]))
+    found = top_inner_products(table(spark, rows), table(spark, rows), k, bucket_size=4)
+    assert sorted(tuples(found)) == brute_force(rows, rows, k)
+
+
+def test_every_finite_embedding_asks_and_is_found(spark, tmp_path):
+    finite = [(0, [1.0, 0.0]), (50, [2e7, 0.0]), (100, [-0.5, 2.0**127]), (1, [0.25, -0.5]), (2, [0.75, 2.0**126])]
+    rows = [*finite, (3, [float("inf"), 0.0]), (150, [float("nan"), 1.0])]
+    frame(spark, rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    whole = [(key, [int(256 * part) for part in vector]) for key, vector in finite]
+    assert sorted(tuples(nearest_vectors(spark, str(tmp_path)))) == brute_force(whole[:3], whole, 5)
+
+
 def test_components_are_rounded_down(spark):
     vectors = [[0.5, -0.001, 0.0], [float("nan"), float("inf"), None, 3e38], None]
     assert evaluate(spark, quantized, vectors, "array<float>") == [[128, -1, 0], [None] * 4, None]
