@@ -267,6 +267,30 @@ def test_a_crowd_of_long_near_copies_is_not_divided_without_end(spark, chance):
     assert (np.array([row[2] for row in found]) >= 0.9 * (shared / (100 - shared)).max(axis=1)).all()
 
 
+def test_buckets_that_fit_a_task_are_divided_without_further_passes(spark, chance):
+    sets = [(f"s{number}", sorted(chance.sample(range(30), 6))) for number in range(500)]
+
+    def passes(max_bucket: int) -> int:
+        with executed_plans(spark) as plans:
+            closest_sets(frame(spark, sets, "name string, e array<int>"), max_bucket=max_bucket)
+        return len(plans)
+
+    assert passes(8) == passes(1000)
+
+
+@pytest.mark.parametrize("max_task_sets", [4, 60])
+def test_closest_sets_miss_nothing_in_buckets_too_large_for_a_task(spark, chance, max_task_sets):
+    sets = {f"s{number}": set(chance.sample("abcdefghijklmn", chance.randint(1, 7))) for number in range(400)}
+    rows = frame(spark, [(name, sorted(elements)) for name, elements in sets.items()], "name string, e array<string>")
+    found = tuples(closest_sets(rows, max_bucket=4, max_task_sets=max_task_sets))
+    assert len(found) == len(sets)
+    for name, other, similarity in found:
+        own = sets[name]
+        exact = {key: len(own & theirs) / len(own | theirs) for key, theirs in sets.items() if key != name}
+        assert similarity == exact.get(other)
+        assert max(exact.values()) < 0.6 or similarity >= 0.9 * max(exact.values())
+
+
 def test_closest_sets_find_near_copies_in_a_crowd(spark, like_a_cluster, configure, chance):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     sets = {}
