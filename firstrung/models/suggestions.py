@@ -6,6 +6,9 @@ fire, so one strong rule outweighs the weak ones that every general skill collec
 by their rank in popularity, which is quicker to add up than a name and also breaks ties.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from firstrung.operators.itemsets import Baskets
 from firstrung.operators.joins import lookup
 from firstrung.operators.lineage import checkpoint
 from firstrung.operators.ordering import with_row_number
-from firstrung.operators.ranking import top_per_group
 from firstrung.plans.skills.together import skill_sets
+from firstrung.session import shuffle_partitions
 from firstrung.sources.workspace import Workspace
 
 SUGGESTIONS = 5
@@ -30,6 +33,10 @@ MIN_CONFIDENCE = 0.1
 # Added to a skill's postings, so that a rare one does not make certain rules.
 CONFIDENCE_PRIOR = 3
 
+# Postings are scored in batches that show about this many skills, and a task gets about this many batches.
+SKILLS_PER_BATCH = 65_536
+_BATCHES_PER_TASK = 8
+
 # Scores are whole numbers of this many parts, so they add up the same in any order.
 _SCORE_PARTS = 1_000_000
 
@@ -88,20 +95,47 @@ def _fit(training: Baskets) -> DataFrame:
 def _best_candidates(postings: DataFrame, model: DataFrame, count: int) -> DataFrame:
     """The most popular skills enter without a score, to fill the places that rules leave open.
 
-    Postings are partitioned before they fan out. While the model is small enough for Spark to
-    broadcast, adding up and ranking the candidates then needs no further shuffle.
+    A posting fans out to hundreds of offers. Each batch of postings therefore meets the rules of
+    the skills that it shows, and only its best candidates become rows. More postings make more
+    batches, not larger ones. The task function is nested so that it travels with the task.
     """
-    popular = F.sequence(F.lit(1), F.size("shown") + count)
-    fillers = F.transform(popular, lambda candidate: _offer(candidate, F.lit(0)))
-    shown_and_none = F.explode(F.array_append("shown", F.lit(None).cast("string")))
-    scored = (
-        lookup(postings.repartition("uuid").withColumn("skill", shown_and_none), model, ["skill"], "left")
-        .select("uuid", F.inline(F.when(F.col("skill").isNull(), fillers).otherwise(F.col("offers"))))
-        .groupBy("uuid", "candidate")
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score") >= 0)
-    )
-    return top_per_group(scored, ["uuid"], [F.desc("score"), "candidate"], count, "suggestion_rank")
+
+    def score(batch: pa.Table, rules: pa.Table) -> pa.Table:
+        uuids = batch["uuid"].combine_chunks().dictionary_encode(null_encoding="encode")
+        shown = batch["shown"].combine_chunks()
+        own, sizes = uuids.indices.to_numpy().astype(np.int64), shown.value_lengths().to_numpy()
+        fired = rules["offers"].combine_chunks().take(pc.index_in(shown.flatten(), rules["skill"].combine_chunks()))
+        offered, scores = (column.to_numpy() for column in fired.flatten().flatten())
+        places = sizes + count
+        fillers = np.arange(places.sum()) - (places.cumsum() - places).repeat(places) + 1
+        owners = np.append(own.repeat(sizes).repeat(fired.value_lengths().fill_null(0)), own.repeat(places))
+        candidates = np.append(offered, fillers)
+
+        width = candidates.max() + 1
+        pairs, pair_of = np.unique(owners * width + candidates, return_inverse=True)
+        totals, scored = np.zeros(len(pairs), np.int64), pair_of[: len(scores)]
+        np.add.at(totals, scored, scores.clip(0))
+        totals[scored[scores == _VETO]] = _VETO
+        (owners, candidates), totals = np.divmod(pairs[totals >= 0], width), totals[totals >= 0]
+
+        ranks = np.arange(len(owners)) - owners.searchsorted(owners) + 1
+        best = np.lexsort((-totals, owners))[ranks <= count]
+        return pa.table(
+            {
+                "uuid": uuids.dictionary.take(owners[best]),
+                "suggestion_rank": ranks[ranks <= count].astype(np.int32),
+                "candidate": candidates[best],
+            }
+        )
+
+    batches = (postings.agg(F.sum(F.size("shown"))).first()[0] or 0) // SKILLS_PER_BATCH + 1
+    tasks = max(shuffle_partitions(postings.sparkSession), batches // _BATCHES_PER_TASK)
+    number = F.pmod(F.xxhash64("uuid"), F.lit(batches))
+    batched = postings.select(number.alias("batch"), "uuid", "shown")
+    needed = postings.select(number.alias("batch"), F.explode("shown").alias("skill")).distinct()
+    rules = lookup(needed, model.select("skill", "offers"), ["skill"])
+    batched, rules = (rows.repartition(tasks, "batch").groupBy("batch") for rows in (batched, rules))
+    return batched.cogroup(rules).applyInArrow(score, "uuid string, suggestion_rank int, candidate long")
 
 
 def _hit_rates(tested: DataFrame, suggested: DataFrame, model: DataFrame, count: int) -> DataFrame:

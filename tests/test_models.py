@@ -9,13 +9,14 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from firstrung.models import demand, queries
+from firstrung.models import demand, queries, suggestions
 from firstrung.models.classifiers import latest_verdicts
 from firstrung.sources import schemas
 from firstrung.sources.tables import read_table
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same,
+    executed_plans,
     frame,
     posting,
     role_posting,
@@ -161,6 +162,25 @@ def test_suggestions_fall_back_on_popular_skills_until_candidates_run_out(spark,
     assert found == [("c0", 1, "Filing"), ("c0", 2, "Audit")]
 
 
+def test_suggestions_add_up_the_saved_rules_batch_by_batch(spark, sample_dir, workspace, monkeypatch):
+    monkeypatch.setattr(suggestions, "SKILLS_PER_BATCH", 1000, raising=False)
+    with executed_plans(spark) as plans:
+        found = tuples(queries.skill_suggestions(spark, sample_dir, workspace.root))
+    model = {row.skill: row for row in workspace.table("models/suggestions").read().collect()}
+    names, expected = {row.popularity: skill for skill, row in model.items()}, []
+    for row in (row for row in table_rows(sample_dir, "job_master") if len(skill_set(row)) >= 3):
+        hidden = next(skill for skill in row["skills"] if skill is not None) if is_held_out(row) else None
+        shown = skill_set(row) - {hidden}
+        scores = Counter(dict.fromkeys(range(1, len(shown) + 6), 0))
+        for skill in shown & model.keys():
+            scores.update(dict(model[skill].offers))
+        ranked = sorted((-score, candidate) for candidate, score in scores.items() if names[candidate] not in shown)
+        expected += [(row["uuid"], rank, names[candidate]) for rank, (_, candidate) in enumerate(ranked[:5], 1)]
+    assert sorted(found) == sorted(expected)
+    groupings = [line for plan in plans for line in plan.splitlines() if line.startswith("Keys")]
+    assert groupings and not any("uuid#" in keys and "candidate#" in keys for keys in groupings)
+
+
 def test_the_forecast_halves_the_error_of_the_yearly_mean(spark, large_sample_dir, workspace):
     statement = "SELECT category, strftime(posted_date, '%Y-%m'), count(DISTINCT uuid) FROM role_postings GROUP BY ALL"
     actual = Counter({row[:2]: row[2] for row in tuples(run_sql(statement, large_sample_dir))})
