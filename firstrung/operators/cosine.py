@@ -10,15 +10,20 @@ Srikant, "Scaling Up All Pairs Similarity Search", 2007):
    finds its candidates through the rest, and keeps those that could still reach the bar.
 4. Candidates are verified on whole vectors, by a matrix product for each two blocks.
 
-No task holds more than two blocks, and no neighbour is ever lost.
+Blocks travel in shards, and steps 3 and 4 run where two shards meet, so the products of a pair
+are never shuffled. No task holds more than two shards, and no neighbour is ever lost.
+
+Task functions are nested so that they travel with the task, and executors need not have this package.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup
@@ -32,8 +37,8 @@ _MARGIN = 1e-8
 
 BLOCK_SIZE = 512
 
-# Those who probe a common feature are spread over a shard for every so many of its holders.
-VECTORS_PER_SHARD = 2000
+# The blocks of a shard hold about this many vectors together.
+VECTORS_PER_SHARD = 8192
 
 # The norm that a vector leaves out, as a share of its bar. Less finds more and prunes harder.
 _LEFT_OUT_SHARE = 0.8
@@ -41,6 +46,7 @@ _LEFT_OUT_SHARE = 0.8
 # A feature that more vectors of a block hold goes through a dense product, not pair by pair.
 _DENSE_FROM = 32
 
+_PAIR = "vector string, home long, bar double, other string, block long"
 _MATCH = "vector string, other string, similarity double, rounded double"
 
 
@@ -51,14 +57,12 @@ def nearest_by_cosine(entries: DataFrame, count: int, block_size: int = BLOCK_SI
     has ``vector``, ``rank`` from 1, ``other`` and ``similarity``; ties go to the least ``other``.
     """
     vectors = _in_blocks(checkpoint(entries.toDF("vector", "feature", "value")), block_size)
-    best_matches = _matcher(count)
-    at_home = checkpoint(vectors.groupBy("block").applyInArrow(lambda block: best_matches(block, block), _MATCH))
-
-    tile = ["block", "home"]
-    pairs = stage(_candidates(vectors, at_home, count))
-    visitors = lookup(pairs.select(*tile, "vector").distinct(), vectors.drop("block"), ["vector"])
-    hosts = lookup(pairs.select("home", F.col("other").alias("vector")).distinct(), vectors, ["vector"])
-    away = visitors.groupBy(*tile).cogroup(hosts.toDF(*hosts.columns).groupBy(*tile)).applyInArrow(best_matches, _MATCH)
+    match_at_home, screen, verify = _task_functions(count)
+    at_home = checkpoint(vectors.groupBy("block").applyInArrow(match_at_home, _MATCH))
+
+    shard_blocks = math.ceil(VECTORS_PER_SHARD / block_size)
+    pairs = stage(_candidates(vectors, at_home, count, shard_blocks, screen))
+    away = _verified(vectors, pairs, shard_blocks, verify)
     best = top_per_group(at_home.union(away), ["vector"], [F.desc("rounded"), "other"], count, "rank")
     return best.select("vector", "rank", "other", "similarity")
 
@@ -86,29 +90,42 @@ def _in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     return numbered.select("vector", F.floor((F.col("number") - 1) / block_size).alias("block"), "norm", "parts")
 
 
-def _candidates(vectors: DataFrame, at_home: DataFrame, count: int) -> DataFrame:
+def _candidates(vectors: DataFrame, at_home: DataFrame, count: int, shard_blocks: int, screen: Callable) -> DataFrame:
     """Each ``vector`` and its ``home`` block, with every ``other`` of another ``block`` that might reach its bar."""
     # Of vectors that are alike, only the first few by name can ever be chosen.
     alike = vectors.withColumn("parts", F.sort_array("parts"))
     eligible = top_per_group(alike, ["norm", "parts"], ["vector"], count + 1, "rank")
-    shards = F.ceil(F.col("holders") / VECTORS_PER_SHARD)
-    index = eligible.select(F.col("vector").alias("other"), "block", "norm", F.inline("parts")).select(
-        "feature",
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-        "other",
-        "block",
-        (F.col("value") / F.col("norm")).alias("theirs"),
-    )
-    probes = _probes(vectors, at_home, count).withColumn("shard", F.pmod(F.hash("vector"), shards))
-    met = (
-        probes.join(index, ["feature", "shard"])
-        .where(F.col("block") != F.col("home"))
-        .groupBy("vector", "home", "bar", "left_out", "other", "block")
-        .agg(F.sum(F.col("unit") * F.col("theirs")).alias("dot"), F.sum(F.col("theirs") ** 2).alias("spent"))
+    shards = F.sequence(F.lit(0), F.lit((vectors.agg(F.max("block")).first()[0] or 0) // shard_blocks))
+    probes = (
+        _probes(vectors, at_home, count)
+        .groupBy("vector", F.col("home").alias("block"), "norm", "bar", "left_out")
+        .agg(F.collect_list(F.struct("feature", "value")).alias("parts"))
     )
-    # The features left out can only meet what the other vector has not spent on the probed ones.
-    bound = F.col("dot") + F.sqrt(F.col("left_out") * (1 + _MARGIN - F.col("spent")))
-    return met.where(bound >= F.col("bar") - _MARGIN).select("vector", "home", "other", "block")
+    return _meet(probes, eligible.drop("rank"), shards, shard_blocks, screen, _PAIR)
+
+
+def _verified(vectors: DataFrame, pairs: DataFrame, shard_blocks: int, verify: Callable) -> DataFrame:
+    """The matches among the candidates. A vector goes once to each shard, with the blocks that it ``meets``."""
+    visitors = pairs.select("vector", "bar", F.col("block").alias("met")).distinct().groupBy("vector", "bar")
+    hosts = pairs.select(F.col("other").alias("vector"), F.col("home").alias("met")).distinct().groupBy("vector")
+    sides = (lookup(side.agg(F.collect_list("met").alias("meets")), vectors, ["vector"]) for side in (visitors, hosts))
+    shards = F.array_distinct(F.transform("meets", lambda block: F.floor(block / shard_blocks)))
+    return _meet(*sides, shards, shard_blocks, verify, _MATCH)
+
+
+def _meet(
+    visitors: DataFrame, hosts: DataFrame, shards: Column, shard_blocks: int, task: Callable, schema: str
+) -> DataFrame:
+    """Run ``task`` on each shard of visitors together with each shard of hosts. A row meets its ``shards``."""
+    own = F.floor(F.col("block") / shard_blocks)
+
+    def sent(rows: DataFrame, visiting: bool, here: str, there: str) -> DataFrame:
+        columns = {"features": F.col("parts.feature"), "values": F.col("parts.value"), "visiting": F.lit(visiting)}
+        return rows.withColumns(columns | {here: own}).drop("parts").withColumn(there, F.explode(shards))
+
+    tile = "visiting_shard", "hosting_shard"
+    both = sent(visitors, True, *tile).unionByName(sent(hosts, False, *tile[::-1]), allowMissingColumns=True)
+    return both.groupBy(*tile).applyInArrow(task, schema)
 
 
 def _probes(vectors: DataFrame, at_home: DataFrame, count: int) -> DataFrame:
@@ -130,26 +147,22 @@ def _probes(vectors: DataFrame, at_home: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _matcher(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that gives each visiting vector its ``count`` best matches among the hosts.
-
-    It is built here so that it travels with the task, and executors need not have this package.
-    """
+def _task_functions(count: int) -> tuple[Callable, Callable, Callable]:
+    """The functions of steps 2, 3 and 4, for ``count`` neighbours."""
 
     def unpacked(vectors: pa.Table) -> tuple[np.ndarray, ...]:
         """Row, feature and value of every part, in order of feature."""
-        parts = vectors["parts"].combine_chunks()
-        features, values = (parts.flatten().field(name).to_numpy() for name in ("feature", "value"))
-        rows, order = np.repeat(np.arange(len(parts)), parts.value_lengths()), features.argsort()
+        features, values = (vectors[name].combine_chunks().flatten().to_numpy() for name in ("features", "values"))
+        rows, order = np.arange(len(vectors)).repeat(pc.list_value_length(vectors["features"])), features.argsort()
         return rows[order], features[order], values[order]
 
-    def dot_products(visitors: pa.Table, hosts: pa.Table) -> np.ndarray:
-        (rows, features, values), (host_rows, host_features, host_values) = sides = unpacked(visitors), unpacked(hosts)
+    def dot_products(shape: tuple[int, int], *sides: tuple[np.ndarray, ...]) -> np.ndarray:
+        (rows, features, values), (host_rows, host_features, host_values) = sides
         first = host_features.searchsorted(features)
         partners = host_features.searchsorted(features, "right") - first
 
         common = np.unique(features[partners > _DENSE_FROM])
-        dense = [np.zeros((len(side), len(common))) for side in (visitors, hosts)]
+        dense = [np.zeros((length, len(common))) for length in shape]
         for matrix, (side_rows, side_features, side_values) in zip(dense, sides):
             kept = np.isin(side_features, common)
             matrix[side_rows[kept], common.searchsorted(side_features[kept])] = side_values[kept]
@@ -158,14 +171,17 @@ def _matcher(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         partners[partners > _DENSE_FROM] = 0
         own = np.repeat(np.arange(len(rows)), partners)
         theirs = np.arange(len(own)) + (first + partners - partners.cumsum())[own]
-        np.add.at(dots.ravel(), rows[own] * len(hosts) + host_rows[theirs], values[own] * host_values[theirs])
+        np.add.at(dots.ravel(), rows[own] * shape[1] + host_rows[theirs], values[own] * host_values[theirs])
         return dots
 
     def best_matches(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         hosts = hosts.sort_by("vector")
-        similarity = np.minimum(dot_products(visitors, hosts) / np.outer(visitors["norm"], hosts["norm"]), 1)
+        dots = dot_products((len(visitors), len(hosts)), unpacked(visitors), unpacked(hosts))
+        similarity = np.minimum(dots / np.outer(visitors["norm"], hosts["norm"]), 1)
         itself = pc.index_in(visitors["vector"], hosts["vector"]).fill_null(-1).to_numpy()
         similarity[itself >= 0, itself[itself >= 0]] = 0
+        if "bar" in visitors.column_names:
+            similarity[similarity < visitors["bar"].to_numpy()[:, None] - _MARGIN] = 0
         rounded = np.where(similarity > 0, similarity.round(TIE_DECIMALS), -1)
         best = np.argsort(-rounded, kind="stable")[:, :count]
         rows, ranks = np.nonzero(np.take_along_axis(similarity, best, axis=1))
@@ -179,4 +195,48 @@ def _matcher(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             }
         )
 
-    return best_matches
+    def match_at_home(block: pa.Table) -> pa.Table:
+        parts = block["parts"].combine_chunks()
+        for name in ("feature", "value"):
+            block = block.append_column(f"{name}s", pa.ListArray.from_arrays(parts.offsets, parts.values.field(name)))
+        return best_matches(block, block)
+
+    def blocks_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, pa.Table]]:
+        tile = pa.Table.from_batches(batches)
+        for side in (tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"]))):
+            yield {block: side.filter(pc.equal(side["block"], block)) for block in side["block"].unique().to_pylist()}
+
+    def at_unit_length(vectors: pa.Table) -> tuple[np.ndarray, ...]:
+        rows, features, values = unpacked(vectors)
+        return rows, features, values / vectors["norm"].to_numpy()[rows]
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        homes, blocks = blocks_by_side(batches)
+        index = {block: at_unit_length(hosts) for block, hosts in blocks.items()}
+        for home, visitors in homes.items():
+            probes, asking = at_unit_length(visitors), visitors.select(["vector", "block", "bar"])
+            bar, left_out = (visitors[name].to_numpy()[:, None] for name in ("bar", "left_out"))
+            for block in blocks.keys() - {home}:
+                hosts, theirs = blocks[block].select(["vector", "block"]), index[block]
+                dot = dot_products((len(visitors), len(hosts)), probes, theirs)
+                spent = dot_products(dot.shape, (*probes[:2], np.ones_like(probes[2])), (*theirs[:2], theirs[2] ** 2))
+                # The features left out can only meet what the other vector has not spent on the probed ones.
+                bound = dot + np.sqrt(left_out * (1 + _MARGIN - spent))
+                rows, columns = np.nonzero((dot > 0) & (bound >= bar - _MARGIN))
+                pairs = [*asking.take(rows).columns, *hosts.take(columns).columns]
+                yield from pa.table(pairs, ["vector", "home", "bar", "other", "block"]).to_batches()
+
+    def by_block_met(vectors: pa.Table) -> dict[int, np.ndarray]:
+        meets = vectors["meets"].combine_chunks()
+        rows, blocks = meets.value_parent_indices().to_numpy(), meets.flatten().to_numpy()
+        return {block: rows[blocks == block] for block in np.unique(blocks).tolist()}
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        homes, blocks = sides = tuple(blocks_by_side(batches))
+        visits, visited = ({block: by_block_met(vectors) for block, vectors in side.items()} for side in sides)
+        for home, block in product(homes, blocks):
+            if block in visits[home]:
+                visitors, hosts = homes[home].take(visits[home][block]), blocks[block].take(visited[block][home])
+                yield from best_matches(visitors, hosts).to_batches()
+
+    return match_at_home, screen, verify

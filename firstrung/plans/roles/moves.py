@@ -24,7 +24,8 @@ _RANK_STEP = 1 << 31
 def nearest_roles(rows: DataFrame, count: int = 5, min_postings: int = MIN_POSTINGS) -> DataFrame:
     """For each well-supported role, the ``count`` others closest by cosine of skill frequencies."""
     sizes = rows.groupBy("role").agg(F.count_distinct("uuid").alias("postings"))
-    profiles = lookup(skill_frequencies(rows), sizes.where(F.col("postings") >= min_postings), ["role"], "left_semi")
+    supported = stage(sizes.where(F.col("postings") >= min_postings))
+    profiles = lookup(skill_frequencies(rows), supported, ["role"], "left_semi")
     return nearest_by_cosine(profiles, count).toDF("role", "similarity_rank", "similar_role", "similarity")
 
 
