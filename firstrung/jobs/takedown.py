@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.jobs import analysis
-from firstrung.operators.joins import lookup
+from firstrung.operators.joins import lookup, sift
+from firstrung.operators.lineage import stage
 from firstrung.plans.ingest.reviews import deciding_reviews
 from firstrung.plans.reports.published import report_on
 from firstrung.session import side_by_side
@@ -57,8 +58,10 @@ def _all_rows(workspace: Workspace) -> DataFrame:
 
 def _blocked_with_counts(reviews: DataFrame, workspace: Workspace) -> DataFrame:
     """A uuid that was blocked before keeps its counts, as its rows may be gone by now."""
-    scams = deciding_reviews(reviews).where("is_scam").select("uuid", F.col("review_id").alias("blocking_review_id"))
-    doomed = lookup(workspace.without_blocked(_all_rows(workspace)), scams, ["uuid"], "left_semi")
+    confirmed = deciding_reviews(reviews).where("is_scam")
+    scams = stage(confirmed.select("uuid", F.col("review_id").alias("blocking_review_id")))
+    suspects, _ = sift(_all_rows(workspace), scams.select("uuid"))
+    doomed = lookup(workspace.without_blocked(suspects), scams, ["uuid"], "left_semi")
     counts = doomed.groupBy("uuid").agg(*(F.count_if(F.col("counted_as") == name).alias(name) for name in REMOVED))
     if workspace.blocked.exists():
         counts = counts.union(workspace.blocked.read().select("uuid", *REMOVED))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstrung.operators.joins import sift
 from firstrung.sources import files
 from firstrung.sources.saved import Version, VersionedFolder
 
@@ -18,6 +19,9 @@ _KIND, _INDEX = "segments", "_SEGMENTS"
 # A segment with this many rows is never merged with others.
 _LARGE_ROWS = 1_000_000
 
+# A segment with this many rows is not sorted again when it loses some.
+_UNMOVED_ROWS = 50_000
+
 
 class Segment(NamedTuple):
     """An unchanging Parquet folder below the archive's own, and what it holds."""
@@ -86,8 +90,7 @@ class Archive(VersionedFolder):
         parts = {} if delivered is None else {"delivered": delivered}
         if rewritten:
             # Kept apart from the delivery, or runs that each overlap the last would carry on ever more.
-            rest = self._rows(schema, rewritten).join(leaving, leaving.columns, "left_anti")
-            parts["carried"] = rest.select(*schema.names).orderBy("batch_id")
+            parts["carried"] = self._carried(schema, rewritten, leaving)
 
         def write(version: Version) -> None:
             written = [self._write_segment(rows, f"{version.name}/{part}") for part, rows in parts.items()]
@@ -99,11 +102,22 @@ class Archive(VersionedFolder):
             self.publish(write, _KIND)
         return self
 
+    def _carried(self, schema: StructType, segments: list[Segment], leaving: DataFrame) -> DataFrame:
+        """The rows that stay. Small segments are merged by batch, while large ones keep the order they have."""
+        large = [segment for segment in segments if segment.rows >= _UNMOVED_ROWS]
+        moved = self._rows(schema, [segment for segment in segments if segment not in large])
+        unmoved = moved.limit(0)
+        if large:
+            suspects, unmoved = sift(self._rows(schema, large), leaving)
+            moved = moved.union(suspects)
+        return unmoved.unionByName(moved.join(leaving, leaving.columns, "left_anti").orderBy("batch_id"))
+
     def _holding(self, schema: StructType, segments: list[Segment], keys: DataFrame) -> list[Segment]:
         if not segments:
             return []
         name = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1).alias("segment")
-        found = self._rows(schema, segments).select(*keys.columns, name).join(keys, keys.columns, "left_semi")
+        suspects, _ = sift(self._rows(schema, segments).select(*keys.columns, name), keys)
+        found = suspects.join(keys, keys.columns, "left_semi")
         names = {row.segment for row in found.select("segment").distinct().collect()}
         return [segment for segment in segments if segment.name in names]
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from firstrung.operators.joins import sift
 from firstrung.sources import catalog, files
 from firstrung.sources.schemas import LONG, record
 
@@ -173,10 +174,10 @@ class SavedTable(VersionedFolder):
 
     def remove(self, keys: DataFrame) -> "SavedTable":
         """Take out every row that agrees with one of ``keys``, so that no current file holds it."""
-        rows = self.read()
-        if len(self.current()) == 1 and rows.join(keys, keys.columns, "left_semi").isEmpty():
+        suspects, others = sift(self.read(), keys)
+        if len(self.current()) == 1 and suspects.join(keys, keys.columns, "left_semi").isEmpty():
             return self
-        return self.write(rows.join(keys, keys.columns, "left_anti").select(*rows.columns))
+        return self.write(others.unionByName(suspects.join(keys, keys.columns, "left_anti")))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
