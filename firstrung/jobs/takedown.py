@@ -1,5 +1,6 @@
 """Take postings that moderators confirmed as scams out of the saved tables, and keep them out."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial, reduce
 
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.jobs import analysis
-from firstrung.operators.joins import lookup, sift
-from firstrung.operators.lineage import stage
+from firstrung.operators.joins import lookup
+from firstrung.operators.lineage import passing_stages, stage
 from firstrung.plans.ingest.reviews import deciding_reviews
 from firstrung.plans.reports.published import report_on
 from firstrung.session import side_by_side
@@ -30,11 +31,18 @@ def take_down(reviews: DataFrame, workspace: Workspace, as_of: date) -> DataFram
     admits them, and a run that stops is finished by running it again. Snapshots are history and stay
     as they are; superseded versions hold the rows until they are expired.
     """
-    tables = _cleared_tables(workspace)
-    blocked = workspace.blocked.write(_blocked_with_counts(reviews, workspace)).read()
-    side_by_side(workspace.spark, *(partial(table.remove, blocked.select("uuid")) for table in tables))
+    spark, tables = workspace.spark, _cleared_tables(workspace)
+    confirmed = deciding_reviews(reviews).where("is_scam")
+    scams = stage(confirmed.select("uuid", F.col("review_id").alias("blocking_review_id")))
+    uuids = scams.select("uuid")
+    with passing_stages(spark) as store:
+        # One search of each table serves both the counts and the removal.
+        suspects = side_by_side(spark, *(partial(store, table.suspects(uuids)) for table in tables))
+        counted = _blocked_with_counts(scams, _all_rows(suspects, tables.values()), workspace)
+        blocked = workspace.blocked.write(counted).read()
+        side_by_side(spark, *(partial(table.remove, uuids, found) for table, found in zip(tables, suspects)))
     _republish(workspace, as_of)
-    left = _all_rows(workspace).groupBy("uuid").agg(
+    left = _all_rows((table.read() for table in tables), tables.values()).groupBy("uuid").agg(
         F.count("*").alias("rows_left"), F.bool_or(F.col("counted_as") == "master_removed").alias("stored")
     )
     account = blocked.join(left, "uuid", "full").where(F.col("stored") | F.col("blocking_review_id").isNotNull())
@@ -51,16 +59,13 @@ def _cleared_tables(workspace: Workspace) -> dict[Archive | SavedTable, str]:
     return {workspace.master: "master_removed"} | {table: count for table, count in others.items() if table.exists()}
 
 
-def _all_rows(workspace: Workspace) -> DataFrame:
-    tables = _cleared_tables(workspace).items()
-    return reduce(DataFrame.union, (table.read().select("uuid", F.lit(to).alias("counted_as")) for table, to in tables))
+def _all_rows(parts: Iterable[DataFrame], counts: Iterable[str]) -> DataFrame:
+    labelled = (rows.select("uuid", F.lit(count).alias("counted_as")) for rows, count in zip(parts, counts))
+    return reduce(DataFrame.union, labelled)
 
 
-def _blocked_with_counts(reviews: DataFrame, workspace: Workspace) -> DataFrame:
+def _blocked_with_counts(scams: DataFrame, suspects: DataFrame, workspace: Workspace) -> DataFrame:
     """A uuid that was blocked before keeps its counts, as its rows may be gone by now."""
-    confirmed = deciding_reviews(reviews).where("is_scam")
-    scams = stage(confirmed.select("uuid", F.col("review_id").alias("blocking_review_id")))
-    suspects, _ = sift(_all_rows(workspace), scams.select("uuid"))
     doomed = lookup(workspace.without_blocked(suspects), scams, ["uuid"], "left_semi")
     counts = doomed.groupBy("uuid").agg(*(F.count_if(F.col("counted_as") == name).alias(name) for name in REMOVED))
     if workspace.blocked.exists():

@@ -14,7 +14,7 @@ from firstrung.operators.joins import sift
 from firstrung.sources import files
 from firstrung.sources.saved import Version, VersionedFolder
 
-_KIND, _INDEX = "segments", "_SEGMENTS"
+_KIND, _INDEX, _SEGMENT = "segments", "_SEGMENTS", "_segment"
 
 # A segment with this many rows is never merged with others.
 _LARGE_ROWS = 1_000_000
@@ -77,20 +77,42 @@ class Archive(VersionedFolder):
             segments = [] if first is None else _spanning(segments, first, last)
         return self._advance(rows.schema, rows, batches, segments)
 
-    def remove(self, keys: DataFrame) -> "Archive":
-        """Take out every row that agrees with one of ``keys`` in all their columns."""
+    def suspects(self, keys: DataFrame) -> DataFrame:
+        """The rows that may agree with one of ``keys``, among them all that do, each with its segment's name.
+
+        Of several segments, only those in whose key columns a match is found are read in full.
+        """
         schema, segments = self._index()
-        return self._advance(schema, None, keys, segments)
+        if len(segments) > 1:
+            segments = self._holding(schema, segments, keys)
+        return self._suspects_in(schema, segments, keys)
+
+    def remove(self, keys: DataFrame, suspects: DataFrame | None = None) -> "Archive":
+        """Take out every row that agrees with one of ``keys`` in all their columns.
+
+        Passing the :meth:`suspects` of the same keys, stored since the last write, spares searching again.
+        """
+        schema, segments = self._index()
+        return self._advance(schema, None, keys, segments, suspects)
 
     def _advance(
-        self, schema: StructType, delivered: DataFrame | None, leaving: DataFrame, suspects: list[Segment]
+        self,
+        schema: StructType,
+        delivered: DataFrame | None,
+        leaving: DataFrame,
+        searched: list[Segment],
+        suspects: DataFrame | None = None,
     ) -> "Archive":
         leaving, segments = leaving.distinct(), self.segments()
-        rewritten = sorted({*self._holding(schema, suspects, leaving), *self._piled_up(segments)})
+        holding = set(self._holding(schema, searched, leaving, suspects))
+        rewritten = sorted({*holding, *self._piled_up(segments)})
+        if not holding.issuperset(rewritten):
+            # Stored suspects do not cover a segment that is merged without losing rows.
+            suspects = None
         parts = {} if delivered is None else {"delivered": delivered}
         if rewritten:
             # Kept apart from the delivery, or runs that each overlap the last would carry on ever more.
-            parts["carried"] = self._carried(schema, rewritten, leaving)
+            parts["carried"] = self._carried(schema, rewritten, leaving, suspects)
 
         def write(version: Version) -> None:
             written = [self._write_segment(rows, f"{version.name}/{part}") for part, rows in parts.items()]
@@ -102,25 +124,34 @@ class Archive(VersionedFolder):
             self.publish(write, _KIND)
         return self
 
-    def _carried(self, schema: StructType, segments: list[Segment], leaving: DataFrame) -> DataFrame:
+    def _carried(
+        self, schema: StructType, segments: list[Segment], leaving: DataFrame, suspects: DataFrame | None
+    ) -> DataFrame:
         """The rows that stay. Small segments are merged by batch, while large ones keep the order they have."""
         large = [segment for segment in segments if segment.rows >= _UNMOVED_ROWS]
         moved = self._rows(schema, [segment for segment in segments if segment not in large])
         unmoved = moved.limit(0)
         if large:
-            suspects, unmoved = sift(self._rows(schema, large), leaving)
-            moved = moved.union(suspects)
+            found, unmoved = sift(self._rows(schema, large), leaving)
+            if suspects is not None:
+                found = suspects.where(F.col(_SEGMENT).isin([segment.name for segment in large])).drop(_SEGMENT)
+            moved = moved.union(found)
         return unmoved.unionByName(moved.join(leaving, leaving.columns, "left_anti").orderBy("batch_id"))
 
-    def _holding(self, schema: StructType, segments: list[Segment], keys: DataFrame) -> list[Segment]:
+    def _holding(
+        self, schema: StructType, segments: list[Segment], keys: DataFrame, suspects: DataFrame | None = None
+    ) -> list[Segment]:
         if not segments:
             return []
-        name = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1).alias("segment")
-        suspects, _ = sift(self._rows(schema, segments).select(*keys.columns, name), keys)
+        suspects = self._suspects_in(schema, segments, keys) if suspects is None else suspects
         found = suspects.join(keys, keys.columns, "left_semi")
-        names = {row.segment for row in found.select("segment").distinct().collect()}
+        names = {row[_SEGMENT] for row in found.select(_SEGMENT).distinct().collect()}
         return [segment for segment in segments if segment.name in names]
 
+    def _suspects_in(self, schema: StructType, segments: list[Segment], keys: DataFrame) -> DataFrame:
+        suspects, _ = sift(self._rows(schema, segments).withColumn(_SEGMENT, F.col("_metadata.file_path")), keys)
+        return suspects.withColumn(_SEGMENT, F.regexp_extract(_SEGMENT, r"([^/]+/[^/]+)/[^/]+$", 1))
+
     def _piled_up(self, segments: list[Segment]) -> list[Segment]:
         by_size = defaultdict(list)
         for segment in segments[:-1]:

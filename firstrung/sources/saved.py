@@ -172,9 +172,17 @@ class SavedTable(VersionedFolder):
         self.publish(write_patch, PATCH, number)
         return self
 
-    def remove(self, keys: DataFrame) -> "SavedTable":
-        """Take out every row that agrees with one of ``keys``, so that no current file holds it."""
-        suspects, others = sift(self.read(), keys)
+    def suspects(self, keys: DataFrame) -> DataFrame:
+        """The rows that may agree with one of ``keys``, among them all that do."""
+        return sift(self.read(), keys)[0]
+
+    def remove(self, keys: DataFrame, suspects: DataFrame | None = None) -> "SavedTable":
+        """Take out every row that agrees with one of ``keys``, so that no current file holds it.
+
+        Passing the :meth:`suspects` of the same keys, stored since the last write, spares searching again.
+        """
+        found, others = sift(self.read(), keys)
+        suspects = found if suspects is None else suspects
         if len(self.current()) == 1 and suspects.join(keys, keys.columns, "left_semi").isEmpty():
             return self
         return self.write(others.unionByName(suspects.join(keys, keys.columns, "left_anti")))

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from firstrung.operators.lineage import stage
 from firstrung.sources.archive import Archive
 from tests.support import local_path, tuples
 
@@ -54,6 +55,19 @@ def test_rows_are_withdrawn_and_removed(archive, batches):
     assert archive.versions() == archive.remove(batches(0, 0, "second").select("text")).versions()
 
 
+@pytest.mark.parametrize("sizes", [(4, 4, 1), (4, 4, 4, 4)], ids=["large and small", "piled up"])
+def test_stored_suspects_lose_no_row_that_only_resembles_a_key(archive, batches, monkeypatch, sizes):
+    monkeypatch.setattr("firstrung.operators.joins.SIEVE_WORDS", 1)
+    monkeypatch.setattr("firstrung.sources.archive._UNMOVED_ROWS", 2)
+    for number, size in enumerate(sizes):
+        archive.replace(batches(10 * number, 10 * number + size - 1))
+    staying = [row for row in tuples(archive.read()) if row[0] not in (0, 20)]
+    keys = batches(-300, 0).union(batches(20, 20)).select("batch_id")
+    suspects = stage(archive.suspects(keys))
+    assert {batch // 10 for batch, *_ in tuples(suspects)} == {0, 2}
+    assert tuples(archive.remove(keys, suspects).read()) == staying
+
+
 def test_a_stopped_delivery_leaves_the_archive_as_it_was(archive, batches, stopping_at):
     archive.replace(batches(1, 2))
     with stopping_at(archive.folder):

@@ -2,12 +2,26 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from firstrung.jobs import analysis, ingest, queries, sql
 from firstrung.jobs.refresh import full_refresh
 from firstrung.jobs.takedown import take_down
+from firstrung.operators import joins
 from firstrung.sources import schemas
 from firstrung.sources.tables import read_table
-from tests.support import STAMP, assert_same, frame, posting, response, run_sql, tuples
+from tests.support import (
+    STAMP,
+    assert_same,
+    executed_plans,
+    frame,
+    observation,
+    posting,
+    response,
+    role_posting,
+    run_sql,
+    tuples,
+)
 
 AS_OF = date(2026, 4, 15)
 
@@ -47,3 +61,47 @@ def test_a_scam_leaves_the_report_and_returns_only_once_it_is_cleared(spark, wor
     assert workspace.batch_archive.read().where("uuid = 'scam'").isEmpty()
     take_down(reviews(False, True, None, False), workspace, AS_OF)
     assert ingest.ingest_responses(landed(3), workspace).count() == 6
+
+
+@pytest.fixture
+def saved_tables(spark, workspace, monkeypatch) -> list:
+    """Three tables with null, empty and repeated uuids, in which every segment counts as large."""
+    monkeypatch.setattr("firstrung.sources.archive._UNMOVED_ROWS", 1)
+    uuids = ["scam", "scam", "fair", "fair", "", None]
+    rows = frame(spark, [observation(uuid, 1) for uuid in uuids], schemas.OBSERVATION)
+    return [
+        workspace.observation_archive.replace(rows),
+        workspace.master.write(rows.select(*schemas.MASTER.names)),
+        workspace.clean.write(frame(spark, map(role_posting, uuids[:-1]), schemas.CLEAN)),
+    ]
+
+
+def confirming(spark, *uuids):
+    return frame(spark, [(n, uuid, datetime(2026, 4, 1), True) for n, uuid in enumerate(uuids)], schemas.REVIEW)
+
+
+def test_each_table_is_searched_once_and_copied_once(spark, workspace, saved_tables, monkeypatch):
+    # Actions run in turn here, as threads share the job description by which the plans are found.
+    monkeypatch.setattr("firstrung.jobs.takedown.side_by_side", lambda _, *actions: [action() for action in actions])
+    folders = [table.location() for table in saved_tables]
+    with executed_plans(spark) as plans:
+        take_down(confirming(spark, "scam"), workspace, AS_OF)
+    assert [sum(folder in plan for plan in plans) for folder in folders] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_null_empty_and_repeated_uuids_are_accounted_for(spark, workspace, saved_tables, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    reviews = confirming(spark, "scam", "", None, "scam", *(f"unknown{n}" for n in range(300)))
+    versions = []
+    for _ in range(2):
+        account = take_down(reviews, workspace, AS_OF).where("uuid IS NULL OR uuid NOT LIKE 'unknown%'")
+        assert tuples(account) == [
+            ("", 1, 1, 1, 1, 0),
+            ("fair", None, 0, 0, 0, 6),
+            ("scam", 3, 2, 2, 2, 0),
+            (None, 2, 0, 0, 0, 0),
+            (None, None, 0, 0, 0, 2),
+        ]
+        versions.append([table.versions() for table in saved_tables])
+    assert versions[0] == versions[1]
