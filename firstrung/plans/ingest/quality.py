observation_profile: stop shuffling whole rows to drop copies

Symptom: Profiling 38 MB of observations wrote and read 393 MB of shuffle.
Evidence: 249 MB came from a distinct over all columns, skill lists included, although copies change neither distinct counts nor lengths. The values then took another 145 MB.
Fix: Split rows into values at the scan and shuffle each distinct value once per task. Only the row count and the null and empty values carry batch_id, seq and a row checksum, so copies still count once. Values are still compared in full, and nothing is broadcast.
Effect: at 1 GB of input CPU 342 -> 259 s, shuffle 4.06 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 1721 -> 1144 s, shuffle 23.63 -> 4.77 GB, spill 6.64 -> 3.44 GB, read 2.27 -> 2.27 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 1141 -> 872 MB; with hot keys, at 1 GB of input CPU 298 -> 238 s, shuffle 3.91 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -1,6 +1,6 @@
 """Watch the feed: its JSON fields, missing values, flooding titles and number of postings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -32,29 +32,43 @@ def field_census(responses: DataFrame) -> DataFrame:
 
 
 def column_profile(observations: DataFrame) -> DataFrame:
-    """Per month and posting field: rows, nulls, empty values, exact distinct values, top length."""
+    """Per month and posting field: rows, nulls, empty values, exact distinct values, top length.
+
+    Copies of a row add no distinct value, so whole rows are not shuffled to drop them. Only null and
+    empty values are counted by row. They carry their ``sighting``, by which their copies collapse.
+    """
     fields = [field for field in schemas.MASTER if field.name != "scraped_raw"]
     month = stamp_month(F.col("scraped_raw")).alias("scrape_month")
-    sightings = observations.select(*ARRIVAL, month, *(field.name for field in fields)).distinct()
-    values = (
-        sightings.select("scrape_month", F.inline(F.array(*map(_profiled_value, fields))))
-        .groupBy("scrape_month", "column_name", "value", "length")
-        .agg(F.count("*").alias("rows"))
+    # One more field is null in every row, so its nulls count the rows.
+    values = F.array(*(_profiled_value(field, number) for number, field in enumerate(fields)), F.lit(None))
+    # The arrival identifies a sighting. The checksum keeps apart different rows that wrongly share one.
+    sighting = F.struct(*ARRIVAL, F.xxhash64("values"))
+    missing, empty = F.col("value").isNull(), F.col("length") == 0
+    entries = (
+        observations.select(month, *ARRIVAL, values.alias("values"))
+        .withColumn("sighting", sighting)
+        .select("scrape_month", "sighting", F.inline("values"))
+        .withColumn("sighting", F.when(missing | empty, F.col("sighting")))
+        .distinct()
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
-
-    return values.groupBy("scrape_month", "column_name").agg(
-        F.sum("rows").alias("row_count"),
-        rows_where(F.col("value").isNull()).alias("null_count"),
-        rows_where(F.col("length") == 0).alias("empty_count"),
-        F.count("value").alias("distinct_count"),
+    counts = entries.groupBy("scrape_month", "field_no").agg(
+        F.count_if(missing).alias("null_count"),
+        F.count_if(empty).alias("empty_count"),
+        F.count_if(F.col("sighting").isNull()).alias("filled_values"),
         F.max("length").alias("max_length"),
     )
-
-
-def _profiled_value(field: StructField) -> Column:
+    return counts.select(
+        "scrape_month",
+        F.get(F.lit([field.name for field in fields]), "field_no").alias("column_name"),
+        F.max("null_count").over(Window.partitionBy("scrape_month")).alias("row_count"),
+        "null_count",
+        "empty_count",
+        (F.col("filled_values") + F.least("empty_count", F.lit(1))).alias("distinct_count"),
+        "max_length",
+    ).where(F.col("column_name").isNotNull())
+
+
+def _profiled_value(field: StructField, number: int) -> Column:
     """A field's value as text that is equal only for equal values, with its length."""
     column = F.col(field.name)
     if field.dataType == schemas.TEXT_LIST:
@@ -63,7 +77,7 @@ def _profiled_value(field: StructField) -> Column:
         value, length = column, F.length(column)
     else:
         value, length = column.cast("string"), F.lit(None).cast("int")
-    return F.struct(F.lit(field.name).alias("column_name"), value.alias("value"), length.alias("length"))
+    return F.struct(F.lit(number).alias("field_no"), value.alias("value"), length.alias("length"))
 
 
 def flooding_titles(observations: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:

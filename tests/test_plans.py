@@ -82,6 +82,28 @@ def test_the_last_valid_arrival_wins_whatever_its_times(spark):
     ]
 
 
+def test_the_profile_counts_copies_once_and_all_rows_that_differ(spark):
+    rows = [
+        observation("a", 1, 0, title="", skills=[]),
+        observation("a", 1, 1, title="", skills=[]),
+        observation(None, 1, 2, title=" ", skills=None),
+        # These pairs are corrupted on purpose: each shares an arrival but has its null in another place.
+        observation("b", 2, 0, title=None, position="Clerk"),
+        observation("b", 2, 0, title="Clerk", position=None),
+        observation("", None, None, skills=[None, "Filing"]),
+        observation("", None, None, skills=["Filing", None]),
+        observation("c", 3, 0, title=None, scraped_raw=None),
+    ]
+    profile = quality.column_profile(frame(spark, rows * 3, schemas.OBSERVATION).repartition(3))
+    figures = {(month, name): counts for month, name, *counts in tuples(profile)}
+    assert len(figures) == 22
+    assert figures["2026-03", "uuid"] == [7, 1, 2, 3, 1]
+    assert figures["2026-03", "title"] == [7, 1, 2, 3, 5]
+    assert figures["2026-03", "skills"] == [7, 1, 2, 4, 2]
+    assert figures["2026-03", "salary_minimum"] == [7, 0, 0, 1, None]
+    assert figures[None, "title"] == [1, 1, 0, 0, None]
+
+
 def test_cleaning_rules_can_be_changed(spark):
     rows = [
         posting("at the floor", salary_minimum=1000, salary_maximum=2000),
@@ -226,6 +248,13 @@ def test_the_upsert_scans_each_input_once(spark, sample_dir, like_a_cluster):
     assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
 
 
+def test_the_profile_takes_one_scan_and_shuffles_no_whole_rows(spark, sample_dir):
+    plan = physical_plan(named_queries()["observation_profile"](spark, sample_dir))
+    _, before_splitting = plan.split("Generate")
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in before_splitting
+
+
 def test_flooding_titles_take_one_scan_that_no_single_task_merges(spark, sample_dir):
     with executed_plans(spark) as plans:
         quality.flooding_titles(read_table(spark, sample_dir, "observations")).collect()
