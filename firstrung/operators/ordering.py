posting_versions: slice only the postings that are too crowded for one task

Symptom: The version history of 38 MB of observations wrote 290 MB of shuffle and read 362 MB.
Evidence: Every posting went through seven shuffles: 73 MB to drop copies (read twice, to sample ranges), 76 MB into range slices and 141 MB to join the slices up again. Only a very common posting needs slices.
Fix: Count keys in hash buckets and slice only the crowded buckets, at most four per shuffle partition. All other postings take one shuffle by uuid and one sort, in which their copies are dropped too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 418 -> 276 s, shuffle 2.93 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 1264 -> 650 s, shuffle 17.76 -> 3.47 GB, spill 0.13 -> 0.00 GB, read 1.95 -> 3.90 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 906 -> 201 MB; with hot keys, at 1 GB of input CPU 434 -> 369 s, shuffle 3.09 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.64 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 605 -> 252 MB.

@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstrung.operators.lineage import checkpoint
+from firstrung.session import shuffle_partitions
 
 SLICE, PLACE = "_slice", "_place"
 
 # The bits of ``monotonically_increasing_id`` that count the rows within a partition.
 _PLACE_BITS = (1 << 33) - 1
 
+# Keys are counted in this many hash buckets per shuffle partition. A bucket is crowded if it
+# holds more than this share of an average partition's rows.
+_BUCKETS_PER_PARTITION, _CROWDED_SHARE = 64, 0.25
+
 
 def sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``SLICE`` of a total ``order`` and its ``PLACE`` in that slice, from 0.
@@ -56,12 +61,61 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     return slices.select(*rows.columns, total.alias(name))
 
 
-def equal_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def equal_runs(
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], distinct: bool = False
+) -> DataFrame:
     """Collapse each key's rows, in ``order``, into longest unbroken runs of equal ``values``.
 
     Gives the key, the values, ``run_no`` from 1, ``run_length``, and the ``order`` columns of the
-    run's first row and of the next run's as the structs ``run_start`` and ``next_start``.
+    run's first row and of the next run's as the structs ``run_start`` and ``next_start``. Rows with
+    a null key are left out. With ``distinct``, rows equal in key, order and values count once.
+
+    Joining up slices takes several shuffles, so only crowded keys are sliced; the others are
+    shuffled once. ``rows`` is scanned three times, so pass it checkpointed if it is costly.
     """
+    rows = rows.select(key, *order, *values).where(F.col(key).isNotNull())
+    is_crowded = _is_crowded(rows, key)
+    crowded = rows.where(is_crowded).distinct() if distinct else rows.where(is_crowded)
+    runs = _runs_in_one_task(rows.where(~is_crowded), key, order, values, distinct)
+    return runs.unionByName(_runs_across_slices(crowded, key, order, values))
+
+
+def _is_crowded(rows: DataFrame, key: str) -> Column:
+    """Whether the key's hash bucket is too full for one task. Fetches a few numbers per shuffle partition at most."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    counts = checkpoint(rows.groupBy(bucket.alias("bucket")).count())
+    total = counts.select(F.sum("count")).scalar()
+    crowded = counts.where(F.col("count") > total * _CROWDED_SHARE / partitions)
+    return bucket.isin([row.bucket for row in crowded.collect()])
+
+
+def _runs_in_one_task(
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], distinct: bool
+) -> DataFrame:
+    """The runs of keys that are kept whole. All windows share one shuffle and one sort."""
+    start, value = F.col("start"), F.col("value")
+    in_order = Window.partitionBy(key).orderBy(start, value)
+    rows = rows.repartition(key).select(key, F.struct(*order).alias("start"), F.struct(*values).alias("value"))
+    rows = rows.withColumn("opens", ~value.eqNullSafe(F.lag(value).over(in_order)))
+    if distinct:
+        rows = rows.withColumn("later", start != F.lag(start).over(in_order)).where(F.col("opens") | F.col("later"))
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = rows.withColumns(
+        {PLACE: F.row_number().over(in_order) - 1, "key_rows": F.count("*").over(whole_key)}
+    ).where("opens")
+    return starts.select(
+        key,
+        "value.*",
+        F.row_number().over(in_order).cast("long").alias("run_no"),
+        (F.coalesce(F.lead(PLACE).over(in_order), "key_rows") - F.col(PLACE)).alias("run_length"),
+        start.alias("run_start"),
+        F.lead(start).over(in_order).alias("next_start"),
+    )
+
+
+def _runs_across_slices(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The runs of keys that may each span many tasks."""
     slices = sliced(rows.select(key, *order, F.struct(*values).alias("value")), [key, *order])
     in_slice = Window.partitionBy(key, SLICE).orderBy(PLACE)
     # Candidates are the rows that start a run as far as their own slice can tell.

@@ -22,8 +22,8 @@ def version_history(observations: DataFrame, columns: Sequence[str] = VERSIONED_
 
     ``until_batch_id`` is the batch in which the next version began, null for the current one.
     """
-    sightings = observations.where(is_valid()).select("uuid", *ARRIVAL, *columns).distinct()
-    return equal_runs(sightings, "uuid", ARRIVAL, columns).select(
+    sightings = observations.where(is_valid()).select("uuid", *ARRIVAL, *columns)
+    return equal_runs(sightings, "uuid", ARRIVAL, columns, distinct=True).select(
         "uuid",
         F.col("run_no").alias("version_no"),
         *columns,

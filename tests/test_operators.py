@@ -87,6 +87,13 @@ def test_runs_are_stitched_across_slices(spark, like_a_cluster, configure, chanc
     assert sorted(tuples(found), key=lambda run: (run[0], run[2])) == expected
 
 
+def test_runs_count_every_copy_and_leave_out_null_keys(spark):
+    lengths = {"hot": 100, **{f"{number}": 2 for number in range(200)}}
+    rows = [(key, 0, "x") for key, length in {**lengths, None: 3}.items() for _ in range(length)]
+    found = equal_runs(frame(spark, rows, "key string, time int, state string"), "key", ["time"], ["state"])
+    assert sorted(tuples(found.select("key", "run_length"))) == sorted(lengths.items())
+
+
 def test_quantiles_match_numpy(spark, like_a_cluster, chance):
     groups = {size: [chance.randrange(-20, 20) for _ in range(size)] for size in (1, 2, 3, 10, 11, 500)}
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, value long")

@@ -1,12 +1,14 @@
 """The posting logic on cases worked out by hand, and the shape of its physical plans."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from firstrung.cli import named_queries
+from firstrung.operators import ordering
 from firstrung.plans.cleaning.postings import clean_postings
-from firstrung.plans.ingest import master, pages, quality
+from firstrung.plans.ingest import history, master, pages, quality
 from firstrung.plans.lifetimes import returns
 from firstrung.plans.reports import periods, published, statistics
 from firstrung.plans.roles import moves, recovery
@@ -82,6 +84,23 @@ def test_the_last_valid_arrival_wins_whatever_its_times(spark):
     ]
 
 
+def test_versions_ignore_copies_and_invalid_rows_however_often_a_posting_is_seen(spark, like_a_cluster):
+    titles = {None: "Clerk", 1: None, 2: None, 3: "", 4: "Clerk"}
+    rows, expected = [observation(None, 5), observation("hot", 6, salary_maximum=None)], []
+    for number, (uuid, times) in enumerate({"hot": 60, "": 1, **{f"{n}": 1 for n in range(200)}}.items()):
+        seqs = range(100 * number, 100 * number + times)
+        rows += [observation(uuid, batch, seq, title=title) for batch, title in titles.items() for seq in seqs]
+        expected += [
+            (uuid, 1, "Clerk", None, 1, times),
+            (uuid, 2, None, 1, 3, 2 * times),
+            (uuid, 3, "", 3, 4, times),
+            (uuid, 4, "Clerk", 4, None, times),
+        ]
+    versions = history.version_history(frame(spark, rows + rows[::2] + rows[::3], schemas.OBSERVATION).repartition(3))
+    found = versions.select("uuid", "version_no", "title", "from_batch_id", "until_batch_id", "sightings")
+    assert sorted(tuples(found)) == sorted(expected)
+
+
 def test_the_profile_counts_copies_once_and_all_rows_that_differ(spark):
     rows = [
         observation("a", 1, 0, title="", skills=[]),
@@ -248,6 +267,17 @@ def test_the_upsert_scans_each_input_once(spark, sample_dir, like_a_cluster):
     assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
 
 
+def test_only_crowded_postings_are_sliced_and_the_others_are_shuffled_once(spark, sample_dir):
+    observations = read_table(spark, sample_dir, "observations")
+    promoted = observations.groupBy("uuid").count().orderBy("count", ascending=False).first().uuid
+    with patch.object(ordering, "sliced", wraps=ordering.sliced) as slicing:
+        plan = physical_plan(history.version_history(observations))
+    uuids = tuples(slicing.call_args.args[0].select("uuid"))
+    assert uuids.count((promoted,)) > 0.9 * len(uuids)
+    above_the_scan, _ = plan.split("FileScan")
+    assert (above_the_scan.count("Exchange"), above_the_scan.count("Sort")) == (1, 1)
+
+
 def test_the_profile_takes_one_scan_and_shuffles_no_whole_rows(spark, sample_dir):
     plan = physical_plan(named_queries()["observation_profile"](spark, sample_dir))
     _, before_splitting = plan.split("Generate")
