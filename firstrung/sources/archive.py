@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -160,9 +160,11 @@ class Archive(VersionedFolder):
         return next((alike for alike in by_size.values() if len(alike) >= self.merge_from), [])
 
     def _write_segment(self, rows: DataFrame, name: str) -> Segment:
-        rows.write.parquet(f"{self.folder}/{name}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
-        return Segment(name, *written.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first())
+        """The segment is summed up while it is written, which spares reading it back."""
+        summary = Observation()
+        batches = F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
+        rows.observe(summary, *batches, F.count("*").alias("rows")).write.parquet(f"{self.folder}/{name}")
+        return Segment(name, **summary.get)
 
     def _index(self) -> tuple[StructType, list[Segment]]:
         index = json.loads(files.read_text(self.spark, f"{self.location()}/{_INDEX}"))

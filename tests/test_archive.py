@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from firstrung.operators.lineage import stage
 from firstrung.sources.archive import Archive
-from tests.support import local_path, tuples
+from tests.support import executed_plans, frame, local_path, tuples
 
 
 @pytest.fixture
@@ -68,6 +68,18 @@ def test_stored_suspects_lose_no_row_that_only_resembles_a_key(archive, batches,
     assert tuples(archive.remove(keys, suspects).read()) == staying
 
 
+@pytest.mark.parametrize(
+    ("batch_ids", "listed"),
+    [([7, None, 3, 7, -1], [(3, 7, 4)]), ([None], [(None, None, 1)]), ([-1], []), ([], [])],
+)
+def test_a_segment_is_listed_without_being_read_back(spark, archive, batch_ids, listed):
+    rows = stage(frame(spark, zip(batch_ids), "batch_id long")).where("batch_id IS DISTINCT FROM -1")
+    with executed_plans(spark) as plans:
+        archive.replace(rows.orderBy("batch_id"))
+    assert [segment[1:] for segment in archive.segments()] == listed
+    assert len(plans) == 1
+
+
 def test_a_stopped_delivery_leaves_the_archive_as_it_was(archive, batches, stopping_at):
     archive.replace(batches(1, 2))
     with stopping_at(archive.folder):
