@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firstrung.jobs import analysis
 from firstrung.operators.joins import lookup
-from firstrung.operators.lineage import passing_stages, stage
+from firstrung.operators.lineage import checkpoint, passing_stages, stage
 from firstrung.plans.ingest.reviews import deciding_reviews
 from firstrung.plans.reports.published import report_on
 from firstrung.session import side_by_side
@@ -80,4 +80,5 @@ def _republish(workspace: Workspace, as_of: date) -> None:
     if analysis.layer_table(workspace, "bronze.clean_jobs").exists():
         analysis.analyse(workspace.clean.read(), workspace, as_of)
     else:
-        analysis.export_timeframe_report(report_on(workspace.clean.read(), as_of), workspace)
+        # The export's sort samples its input first, which would rank every role's skills twice.
+        analysis.export_timeframe_report(checkpoint(report_on(workspace.clean.read(), as_of)), workspace)

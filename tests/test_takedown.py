@@ -105,3 +105,15 @@ def test_null_empty_and_repeated_uuids_are_accounted_for(spark, workspace, saved
         ]
         versions.append([table.versions() for table in saved_tables])
     assert versions[0] == versions[1]
+
+
+def test_the_report_is_not_computed_again_to_sort_it(spark, workspace):
+    uuids = ["scam", *(f"fair{n}" for n in range(5))]
+    workspace.master.write(frame(spark, map(posting, uuids), schemas.MASTER))
+    workspace.clean.write(frame(spark, map(role_posting, uuids), schemas.CLEAN))
+    with executed_plans(spark) as plans:
+        take_down(confirming(spark, "scam"), workspace, AS_OF)
+    (export,) = (plan for plan in plans if "exports/timeframe_report" in plan)
+    assert "Sort" in export and "Window" not in export
+    report = analysis.read_timeframe_report(workspace).drop("timeframe")
+    assert tuples(report) == [("Clerk", 2500, 2500, "Filing", 5)] * 3
